@@ -72,16 +72,23 @@ def percent(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:
     return ratio(as_column(part) * 100, whole, places)
 
 
+def mean_of_cents(cents: ColumnOrName, count: ColumnOrName) -> Column:
+    """The mean, as money, of ``count`` amounts that add up to so many cents."""
+    return ratio(cents, as_column(count) * 100)
+
+
 def mean(amount: ColumnOrName) -> Column:
     """Aggregate: the mean of the non-null amounts, rounded to cents."""
-    return ratio(F.sum(amount), F.count(amount))
+    return mean_of_cents(F.sum(to_cents(amount)), F.count(amount))
 
 
-def exceeds_mean(
-    amount: ColumnOrName, factor: Decimal | float, summed: ColumnOrName, count: ColumnOrName
-) -> Column:
-    """Whether ``amount`` is strictly above ``factor`` times ``summed / count``, unrounded."""
-    return as_column(amount) * as_column(count) > as_column(summed) * F.lit(Decimal(str(factor)))
+def multiple_of_mean(factor: Decimal | float, cents: ColumnOrName, count: ColumnOrName) -> Column:
+    """``factor`` times a mean, cut off at whole cents; null if ``count`` is 0.
+
+    For positive amounts, being above this is the same as being above the unrounded multiple.
+    """
+    scaled = as_column(cents) * F.lit(Decimal(str(factor)))
+    return F.call_function("div", scaled.cast("bigint"), F.nullif(as_column(count), F.lit(0)))
 
 
 def within(gap: ColumnOrName, tolerance: Decimal = ONE_CENT) -> Column:

@@ -45,7 +45,7 @@ def month_number(month: ColumnOrName = "month") -> Column:
 
 
 def month_name(number: ColumnOrName) -> Column:
-    return F.element_at(_month_names(), as_column(number).cast("int"))
+    return F.try_element_at(_month_names(), as_column(number).cast("int"))
 
 
 def quarter_name(month: ColumnOrName = "month") -> Column:

@@ -39,10 +39,11 @@ def cluster_expense_profiles(
     lines: DataFrame, clusters: int = 6, shares: Mapping[str, str] = PROFILE_ACCOUNTS
 ) -> DataFrame:
     """`expense_profiles` with a ``cluster_id`` from 0. Every entity weighs the same."""
-    profiles, (count,) = materialize_and_measure(
-        expense_profiles(lines, shares), "profiles", [F.count("*")]
+    profile = F.struct(*shares)
+    profiles, (count, varied) = materialize_and_measure(
+        expense_profiles(lines, shares), "profiles", [F.count("*"), F.min(profile) < F.max(profile)]
     )
-    if count == 0:
+    if not varied:
         return profiles.select("entity_id", F.lit(0).alias("cluster_id"), *shares)
     points = profiles.withColumn("features", array_to_vector(F.array(*shares)))
     # K-means draws its seeds per partition, so the layout must follow from the data alone.

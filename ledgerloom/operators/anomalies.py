@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.lines import if_positive
-from ledgerloom.functions.money import exceeds_mean, ratio
+from ledgerloom.functions.money import mean_of_cents, multiple_of_mean, to_cents
 from ledgerloom.functions.periods import ENTITY_YEAR
 from ledgerloom.operators.windows import with_group_totals
 
@@ -31,9 +31,11 @@ def posting_anomalies(
     )
     high_debit, high_credit = _is_high("debit", factor), _is_high("credit", factor)
     flag = F.when(high_debit, "HIGH DEBIT ANOMALY").otherwise("HIGH CREDIT ANOMALY")
+    # A sort reads its input twice. Shuffling the few findings first spares the second search.
     return (
         compared.where(high_debit | high_credit)
         .select(*line, _average("debit"), _average("credit"), flag.alias("anomaly_flag"))
+        .repartition("txn_id")
         .orderBy(*by, "txn_date", "txn_id")
     )
 
@@ -76,12 +78,14 @@ def _debits_above_average(
 
 
 def _statistics(side: str) -> dict[str, Column]:
-    return {f"{side}_sum": F.sum(if_positive(side)), f"{side}_count": F.count(if_positive(side))}
+    positive = if_positive(side)
+    return {f"{side}_cents": F.sum(to_cents(positive)), f"{side}_count": F.count(positive)}
 
 
 def _is_high(side: str, factor: Decimal) -> Column:
-    return exceeds_mean(side, factor, f"{side}_sum", f"{side}_count")
+    limit = multiple_of_mean(factor, f"{side}_cents", f"{side}_count")
+    return (F.col(side) > 0) & (to_cents(side) > limit)
 
 
 def _average(side: str) -> Column:
-    return ratio(f"{side}_sum", f"{side}_count").alias(f"avg_{side}")
+    return mean_of_cents(f"{side}_cents", f"{side}_count").alias(f"avg_{side}")

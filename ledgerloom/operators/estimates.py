@@ -67,7 +67,10 @@ def frequent_descriptions(lines: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy(F.col("task") % _SKETCH_MERGERS)
         .agg(sketch.alias("sketch"), F.count("*").alias("described"))
     )
-    overall = partial.agg(merged.alias("sketch"), F.sum("described").alias("described"))
+    # Grouping by a constant gives no row, instead of an error, when there is no sketch to merge.
+    overall = partial.groupBy(F.lit("all")).agg(
+        merged.alias("sketch"), F.sum("described").alias("described")
+    )
     counts = F.call_function("approx_top_k_estimate", F.col("sketch"), counters)
     return (
         overall.select("described", F.inline(counts))

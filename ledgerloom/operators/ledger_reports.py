@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.lines import posted_value
-from ledgerloom.functions.money import as_money, percent, ratio, total_or_null
+from ledgerloom.functions.money import as_money, mean, percent, ratio, total_or_null
 from ledgerloom.functions.periods import ENTITY_YEAR, period_index
 from ledgerloom.operators.chart import BALANCE_SHEET_TYPES, classify_lines
 from ledgerloom.operators.windows import partition_for_sort
@@ -117,7 +117,7 @@ def voucher_analysis(lines: DataFrame, by: Sequence[str] = ENTITY_YEAR) -> DataF
         F.count("*").alias("transaction_count"),
         total_or_null("debit").alias("total_debit"),
         total_or_null("credit").alias("total_credit"),
-        ratio(total_or_null(posted_value()), F.count(posted_value())).alias("avg_txn_value"),
+        mean(posted_value()).alias("avg_txn_value"),
     )
     return _with_share(vouchers, by, "transaction_count", "pct_of_transactions").orderBy(
         *by, F.desc("transaction_count"), "voucher_type"

@@ -210,8 +210,7 @@ def _with_sliced_windows(
     slices = Window.partitionBy(*by).orderBy("_slice")
     inherited = F.struct(*(f.carry(name, slices).alias(name) for name, f in functions.items()))
     carries = (
-        _with_slice(basis, cuts, by, order)
-        .where(F.col("_cuts").isNotNull())
+        _with_slice(basis, cuts, by, order, how="inner")
         .groupBy(*by, "_slice")
         .agg(*(f.summary.alias(name) for name, f in functions.items()))
         .select(*by, "_slice", inherited.alias("_carry"))
@@ -224,7 +223,7 @@ def _with_sliced_windows(
         for name, f in functions.items()
     ]
     return (
-        _with_slice(rows, cuts, by, order)
+        _with_slice(rows, cuts, by, order, how="left")
         .select(*rows.columns, "_slice", scatter.alias("_scatter"))
         .join(F.broadcast(carries), [*by, "_slice"], "left")
         .select(*rows.columns, *stitched)
@@ -232,15 +231,15 @@ def _with_sliced_windows(
 
 
 def _with_slice(
-    rows: DataFrame, cuts: DataFrame, by: Sequence[str], order: Sequence[str]
+    rows: DataFrame, cuts: DataFrame, by: Sequence[str], order: Sequence[str], how: str
 ) -> DataFrame:
     """Place each row among its group's cuts by binary search.
 
     Slice 0 lies before the first cut, slice 1 is that cut itself, slice 2 follows it, and so on.
-    A group without cuts is all slice 0.
+    Groups without cuts are all slice 0, or drop out if ``how`` is ``inner``.
     """
     if by:
-        placed = rows.join(F.broadcast(cuts), list(by), "left")
+        placed = rows.join(F.broadcast(cuts), list(by), how)
     else:
         placed = rows.withColumn("_cuts", cuts.scalar())
     placed = placed.withColumns({"_position": F.struct(*order), "_passed": F.lit(0)})
@@ -249,6 +248,8 @@ def _with_slice(
         further = passed + (1 << bit)
         reached = F.try_element_at("_cuts", further) <= position
         placed = placed.withColumn("_passed", F.when(reached, further).otherwise(passed))
-    return placed.withColumn("_on_cut", F.get("_cuts", passed - 1).eqNullSafe(position)).withColumn(
-        "_slice", 2 * passed - F.col("_on_cut").cast("int")
-    )
+    on_cut = F.get("_cuts", passed - 1).eqNullSafe(position)
+    found = F.struct((2 * passed - on_cut.cast("int")).alias("_slice"), on_cut.alias("_on_cut"))
+    # Spark traces a join key back by substituting every projection into the next, which would
+    # triple the expression with each step of the search. It does not trace through a generator.
+    return placed.select(*rows.columns, F.inline(F.array(found)))

@@ -105,10 +105,14 @@ def build_ledger_database(
 
 
 def build_and_report(
-    measures: DataFrame, rules: DataFrame, accounts: DataFrame, output: str
+    measures: DataFrame,
+    rules: DataFrame,
+    accounts: DataFrame,
+    output: str,
+    opening: Decimal = OPENING_BALANCE,
 ) -> DataFrame:
     """Build the database, publish the short reports under ``reports/``, return the scorecard."""
-    books = build_ledger_database(measures, rules, accounts, output)
+    books = build_ledger_database(measures, rules, accounts, output, opening)
     return publish_reports(books, short_reports(books), f"{output}/reports")["health_scorecard"]
 
 

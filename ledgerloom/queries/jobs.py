@@ -8,7 +8,7 @@ from ledgerloom.functions.periods import ENTITY_PERIOD
 from ledgerloom.plans import database, ledger_store, report_pack, statement_jobs, summary_refresh
 from ledgerloom.sources.scratch import scratch_path
 from ledgerloom.sources.statement_files import read_statements
-from ledgerloom.sources.tables import read_books, read_delivery, read_table, read_tables
+from ledgerloom.sources.tables import read_books, read_delivery, read_feed, read_table, read_tables
 
 
 def convert_statements_to_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +78,14 @@ def run_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_journal_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's good new lines to a stored ledger; returns each feed row's outcome."""
-    feed = read_delivery(spark, data_dir, "journal_feed")
+    feed = read_feed(spark, data_dir)
     lines, accounts = read_tables(spark, data_dir, "journal_lines", "accounts")
     return ledger_store.load_journal_feed(feed, lines, accounts, scratch_path(spark, "ledger"))
 
 
 def merge_journal_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into a stored ledger; returns every line and how it changed."""
-    feed = read_delivery(spark, data_dir, "journal_feed")
+    feed = read_feed(spark, data_dir)
     lines, accounts = read_tables(spark, data_dir, "journal_lines", "accounts")
     folder = scratch_path(spark, "ledger")
     return ledger_store.merge_journal_corrections(feed, lines, accounts, folder).select(

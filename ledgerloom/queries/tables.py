@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "journal_lines")
 
 def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered feed row in the journal's declared columns and types."""
-    feed = standardize_feed(tables.read_delivery(spark, data_dir, "journal_feed"))
+    feed = standardize_feed(tables.read_feed(spark, data_dir))
     lines = feed.withColumnRenamed("sent_at", "posted_at")
     return tables.conform_table(lines, "transactions", keep=["feed_id"])
 
@@ -36,9 +36,8 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A journal bulk-loaded in two deliveries: the stored lines, then the feed's new lines."""
-    lines, feed, accounts = tables.read_tables(
-        spark, data_dir, "journal_lines", "journal_feed", "accounts"
-    )
+    feed = tables.read_feed(spark, data_dir)
+    lines, accounts = tables.read_tables(spark, data_dir, "journal_lines", "accounts")
     offered = oldest(valid_lines(validate_feed(feed, accounts)), ["txn_id"], "feed_id")
     output = scratch_path(spark, "journal")
     tables.append_table(lines, output, "transactions")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.frames import union_all
 from ledgerloom.sources.schemas import COLUMN_DEFAULTS
-from ledgerloom.sources.tables import has_table, read_table, spread
+from ledgerloom.sources.tables import has_table, read_table, spread, stream_table
 
 # The account code of a statement that shows an entity's whole books.
 WHOLE_BOOKS = "ALL"
@@ -31,14 +32,25 @@ def read_statement_files(
     is not a number gets a ``statement_id`` hashed from its path. Numbers must not repeat.
     """
     files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(str(location))
-    return _as_exports(files.unionByName(_empty_files(files), allowMissingColumns=True), start_year)
-
-
-def stream_statement_files(
-    spark: SparkSession, location: str, start_year: int | None = None
+    exports = _as_exports(union_all([files, _empty_files(files)]), start_year)
+    clash = exports.groupBy("statement_id").count().where(F.col("count") > 1).first()
+    if clash:
+        raise ValueError(f"Several files in {location} are numbered {clash.statement_id}.")
+    return exports
+
+
+def stream_statements(
+    spark: SparkSession,
+    location: str,
+    start_year: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """`read_statement_files` as a stream, which picks up each non-empty file as it arrives."""
+    """`read_statements` as a stream, which picks up each non-empty file as it arrives."""
+    if has_table(spark, location, "statement_exports"):
+        return stream_table(spark, location, "statement_exports", files_per_batch)
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_FILE_OPTIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _as_exports(reader.load(str(location)), start_year)
 
 

@@ -50,6 +50,11 @@ def read_delivery(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform_table(read_table(spark, root, name).drop(*omitted), name)
 
 
+def read_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The delivered ``journal_feed``, shared among the cores for parsing."""
+    return spread(read_delivery(spark, root, "journal_feed"), "feed_id")
+
+
 def stream_table(
     spark: SparkSession, root: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -120,9 +120,10 @@ def _zip_batch(sheets: pa.Array) -> pa.Array:
 def _zip_workbook(sheet: str) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
-        for name, markup in {**_FIXED_PARTS, _SHEET_PART: sheet}.items():
-            # A bare ZipInfo has a fixed date, so equal sheets give equal bytes.
-            archive.writestr(zipfile.ZipInfo(name), _DECLARATION + markup, zipfile.ZIP_DEFLATED)
+        # A bare ZipInfo has a fixed date, so equal sheets give equal bytes.
+        for name, markup in _FIXED_PARTS.items():
+            archive.writestr(zipfile.ZipInfo(name), _DECLARATION + markup)
+        archive.writestr(zipfile.ZipInfo(_SHEET_PART), _DECLARATION + sheet, zipfile.ZIP_DEFLATED)
     return buffer.getvalue()
 
 

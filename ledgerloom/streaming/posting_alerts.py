@@ -5,14 +5,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import exceeds_mean, from_cents, ratio, to_cents
+from ledgerloom.functions.money import from_cents, mean_of_cents, multiple_of_mean, to_cents
 from ledgerloom.operators.anomalies import ANOMALY_FACTOR
 from ledgerloom.operators.windows import running_sum, with_ordered_windows
-from ledgerloom.plans.running import run_together
 from ledgerloom.streaming.job import StreamJob, cached
 
 _ACCOUNT = ["entity_id", "account_code"]
-_HISTORY = "entity_id bigint, account_code string, lines bigint, cents bigint"
+_HISTORY = "entity_id bigint, account_code string, last_id bigint, lines bigint, cents bigint"
 _ALERT = (
     "txn_id bigint, entity_id bigint, account_code string, debit decimal(18,2), "
     "prior_lines bigint, prior_avg_debit decimal(18,2)"
@@ -22,9 +21,9 @@ _ALERT = (
 class PostingAlertStream(StreamJob):
     """Appends a debit to ``alerts`` if it exceeds ``factor`` times the mean of those before it.
 
-    Batches must arrive in order of ``txn_id``; the order within a batch does not matter. An
-    account's history is two numbers in the ``histories`` table. Unlike a stateful function, which
-    would pass all of an account's lines through one task, this lets a busy account be split.
+    An account's lines must arrive in order of ``txn_id``, or the job stops; the order within a
+    batch does not matter. Its history is one row of the ``histories`` table. Unlike a stateful
+    function, which would pass all its lines through one task, this lets a busy account be split.
     """
 
     def __init__(self, spark: SparkSession, folder: str, factor: Decimal = ANOMALY_FACTOR):
@@ -41,16 +40,10 @@ class PostingAlertStream(StreamJob):
     def store(self, batch: DataFrame, increment: int) -> None:
         with cached(batch) as debits:
             # A stored history has no id, so it sorts ahead of its account's new lines.
-            known = self.histories.lookup(debits.select(*_ACCOUNT).distinct(), before=increment)
+            known = self.histories.lookup(debits, before=increment)
             entries = debits.unionByName(known, allowMissingColumns=True)
-            histories = entries.groupBy(*_ACCOUNT).agg(
-                F.sum("lines").alias("lines"), F.sum("cents").alias("cents")
-            )
-            run_together(
-                self.spark,
-                lambda: self.alerts.write(self._alerts(entries), increment),
-                lambda: self.histories.write(histories, increment),
-            )
+            self.histories.write(_extended_histories(entries), increment)
+            self.alerts.write(self._alerts(entries), increment)
 
     def result(self) -> DataFrame:
         return self.alerts.history()
@@ -58,16 +51,25 @@ class PostingAlertStream(StreamJob):
     def _alerts(self, entries: DataFrame) -> DataFrame:
         so_far = {f"{name}_so_far": running_sum(name, ["txn_id"]) for name in ("lines", "cents")}
         prior_lines = F.col("lines_so_far") - F.col("lines")
-        prior_total = from_cents(F.col("cents_so_far") - F.col("cents"))
-        debit = from_cents("cents")
+        prior_cents = F.col("cents_so_far") - F.col("cents")
         return (
             with_ordered_windows(entries, _ACCOUNT, so_far)
-            .where(exceeds_mean(debit, self.factor, prior_total, prior_lines))
-            .withColumns(
-                {
-                    "debit": debit,
-                    "prior_lines": prior_lines,
-                    "prior_avg_debit": ratio(prior_total, prior_lines),
-                }
+            .where(F.col("cents") > multiple_of_mean(self.factor, prior_cents, prior_lines))
+            .select(
+                "txn_id",
+                *_ACCOUNT,
+                from_cents("cents").alias("debit"),
+                prior_lines.alias("prior_lines"),
+                mean_of_cents(prior_cents, prior_lines).alias("prior_avg_debit"),
             )
         )
+
+
+def _extended_histories(entries: DataFrame) -> DataFrame:
+    first_new, last_known = F.min("txn_id"), F.max("last_id")
+    disorder = F.raise_error(F.format_string("Line %d arrived after line %d", first_new, last_known))
+    return entries.groupBy(*_ACCOUNT).agg(
+        F.when(first_new <= last_known, disorder).otherwise(F.max("txn_id")).alias("last_id"),
+        F.sum("lines").alias("lines"),
+        F.sum("cents").alias("cents"),
+    )

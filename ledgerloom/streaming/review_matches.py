@@ -61,10 +61,11 @@ class ReviewMatchStream(StreamJob):
 
     def _match(self, lines: DataFrame, reviews: DataFrame) -> DataFrame:
         lag = F.col("reviewed_at") - F.col("posted_at")
+        whole_hours = F.call_function("div", lag, F.lit(timedelta(hours=1)))
         return (
             reviews.join(lines, "txn_id")
             .where(lag.between(F.lit(timedelta(0)), F.lit(self.horizon)))
-            .withColumn("lag_hours", F.timestamp_diff("HOUR", "posted_at", "reviewed_at").cast("int"))
+            .withColumn("lag_hours", whole_hours.cast("int"))
             .select(*self.matches.schema.names)
         )
 
