@@ -169,7 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", choices=_STREAMS, required=True)
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
-    command(_query, needs_output=False).add_argument("name", choices=named_queries(), metavar="name")
+    query = command(_query, needs_output=False)
+    query.add_argument("name", choices=named_queries(), metavar="name")
     command(_sql, needs_output=False).add_argument("text", help="one SQL statement")
     commands.add_parser("list", help="Show the named queries.")
 

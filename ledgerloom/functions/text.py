@@ -31,7 +31,8 @@ def strip(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether a value is null, empty or only white space."""
-    return F.coalesce(strip(as_column(text).cast("string")) == "", F.lit(True))
+    has_content = as_column(text).cast("string").rlike(r"\P{IsWhite_Space}")
+    return ~F.coalesce(has_content, F.lit(False))
 
 
 def parse_number(text: ColumnOrName) -> Column:

@@ -58,7 +58,8 @@ def suggestion_accuracy(suggestions: DataFrame) -> DataFrame:
 
 def _terms() -> Column:
     """The words of the whole description, the kind of line and its order of magnitude."""
-    text = F.lower(F.coalesce("description", F.lit("")))
+    # Going through upper case also equates letters such as "ß" and "ss".
+    text = F.lower(F.upper(F.coalesce("description", F.lit(""))))
     words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
     kind = F.concat_ws(":", F.lit("kind"), "txn_type", "voucher_type")
     size = F.concat_ws(":", F.lit("size"), F.floor(F.log2(gross_value() + 1)))

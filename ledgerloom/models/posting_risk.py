@@ -38,10 +38,10 @@ def score_posting_risk(
     ``label`` is the line's latest verdict, if any. It plays no part in the line's ``risk_score``.
     """
     closed = reviews.where(F.col("is_error").isNotNull())
-    verdicts = newest(closed, ["txn_id"], "reviewed_at", "review_id").select(
-        "txn_id", F.col("is_error").alias("label")
-    )
-    described = materialize(warning_signs(lines, accounts).join(verdicts, "txn_id", "left"), "signs")
+    latest = newest(closed, ["txn_id"], "reviewed_at", "review_id")
+    verdicts = materialize(latest.select("txn_id", F.col("is_error").alias("label")), "verdicts")
+    signs = warning_signs(lines, accounts)
+    described = materialize(signs.join(verdicts, "txn_id", "left"), "signs")
     is_earlier = F.col("year") < from_year
     risk = _fit(described.where(is_earlier & F.col("label").isNotNull()))
     return described.where(~is_earlier).select(
@@ -64,9 +64,10 @@ def warning_signs(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         (F.datediff("posted_at", "txn_date") > LATE_AFTER_DAYS).alias("late"),
         (~F.hour("posted_at").between(*OFFICE_HOURS)).alias("at_night"),
     )
-    compared = with_group_totals(own, ["fingerprint"], {"first_id": F.min("txn_id")})
+    account = ["entity_id", "account_code"]
+    compared = with_group_totals(own, account, {"usual": F.avg("magnitude")})
     compared = with_group_totals(
-        compared, ["entity_id", "account_code"], {"usual": F.avg("magnitude")}
+        compared, [*account, "fingerprint"], {"first_id": F.min("txn_id")}, basis=own
     )
     excess = F.col("magnitude") - F.col("usual")
     return (
@@ -104,7 +105,9 @@ def _magnitude(value: Column) -> Column:
 def _fit(labelled: DataFrame) -> Column:
     """The probability of an error as an expression over `SIGNS`."""
     observed = labelled.groupBy(*SIGNS, "label").count()
-    patterns = observed.union(_prior(labelled)).repartition(1).sortWithinPartitions(*observed.columns)
+    # A few hundred rows at most. Summing them in a fixed order makes the fit exactly repeatable.
+    patterns = observed.union(_prior(labelled)).repartition(1)
+    patterns = patterns.sortWithinPartitions(*patterns.columns)
     training = patterns.select(
         array_to_vector(F.array(*SIGNS).cast("array<double>")).alias("features"),
         F.col("label").cast("double"),

@@ -14,14 +14,13 @@ UNKNOWN_CATEGORY = "Not in the chart"
 # A mix holds square roots of shares, so that small categories count too. They are whole multiples
 # of 1 / _UNIT, which makes their sums independent of the order of rows.
 _UNIT = 10_000
-_MIN_SPREAD = 0.03 * _UNIT
 
 
 def unusual_month_scores(
     lines: DataFrame,
     accounts: DataFrame,
     entities: DataFrame,
-    threshold: float = 8.0,
+    threshold: float = 3.5,
     industry_weight: float = 3.0,
 ) -> DataFrame:
     """One row per entity and calendar month with lines, with its ``score`` and the main reason.
@@ -29,9 +28,9 @@ def unusual_month_scores(
     A month's mix is how the value of its lines divides among the categories of accounts. The
     normal mean and spread of each category are learned from the entity's *other* months, so that
     an odd month cannot vouch for itself, plus ``industry_weight`` months' worth of its industry,
-    which steadies young entities. The score is the distance from that mean, counted in spreads;
-    a month above ``threshold`` is ``unusual``. ``category`` departs most, with ``share`` of the
-    month's value where ``normal_share`` was to be expected.
+    which steadies young entities. A month with few lines is allowed a wider spread. The score is
+    the distance from the mean, counted in spreads; a month above ``threshold`` is ``unusual``.
+    ``category`` departs most, with ``share`` of the value where ``normal_share`` was expected.
     """
     # There is at most one category per account of the chart.
     (categories,) = accounts.agg(F.collect_set("category")).first()
@@ -57,8 +56,10 @@ def unusual_month_scores(
         evidence = F.col("other_months") + industry_weight
         mean = (part.own_sum - part.mix + industry_weight * part.peer_mean) / evidence
         square = (part.own_squares - part.mix**2 + industry_weight * part.peer_square) / evidence
+        # Chance alone gives the root of a share among n equal lines a variance of 1 / 4n.
+        variance = square - mean**2 + _UNIT**2 / (4 * F.col("equal_lines"))
         return F.struct(
-            ((part.mix - mean) ** 2 / (square - mean**2 + _MIN_SPREAD**2)).alias("squared"),
+            ((part.mix - mean) ** 2 / variance).alias("squared"),
             F.get(F.lit(categories), index).alias("category"),
             ((part.mix / _UNIT) ** 2).alias("share"),
             ((mean / _UNIT) ** 2).alias("normal_share"),
@@ -89,6 +90,9 @@ def _mixes(lines: DataFrame, accounts: DataFrame, categories: list[str]) -> Data
         share = F.try_divide(F.sum(F.when(F.col("slot") == number, F.col("cents"))), F.sum("cents"))
         return or_zero(F.floor(F.sqrt(share) * _UNIT))
 
+    # Lines of unequal value carry as much evidence as this smaller number of equal ones.
+    exact = F.col("cents").cast("decimal(19,0)")
+    equal_lines = F.coalesce(F.try_divide(F.sum("cents") ** 2, F.sum(exact * exact)), F.lit(1.0))
     return (
         lines.where(is_calendar_month())
         .join(accounts.select("account_code", "category"), "account_code", "left")
@@ -96,6 +100,7 @@ def _mixes(lines: DataFrame, accounts: DataFrame, categories: list[str]) -> Data
         .groupBy(*ENTITY_PERIOD)
         .agg(
             F.count("*").alias("line_count"),
+            equal_lines.alias("equal_lines"),
             F.array(*map(part, range(1, len(categories) + 1))).alias("mix"),
         )
     )

@@ -33,7 +33,9 @@ def duplicate_postings(lines: DataFrame) -> DataFrame:
     That is entity, date, account, side, voucher type, amounts and the whole description, up to
     letter case and outer spaces. ``copies`` counts the original too.
     """
-    postings = lines.select("txn_id", *posting_identity())
+    # The whole identity is compared. Its hash only leads, so that sorting rarely has to.
+    identity = posting_identity()
+    postings = lines.select("txn_id", F.xxhash64(*identity).alias("fingerprint"), *identity)
     sets = {"original_txn_id": F.min("txn_id"), "copies": F.count("*")}
     return (
         with_group_totals(postings, postings.drop("txn_id").columns, sets)
@@ -48,7 +50,7 @@ def match_offsetting_lines(lines: DataFrame) -> DataFrame:
     Each side is numbered and equal numbers pair up, so the work is linear however many lines share
     an amount.
     """
-    item = ["entity_id", "account_code", "amount"]
+    item = ["amount", "entity_id", "account_code"]
     movements = lines.where(or_zero("debit") != or_zero("credit")).select(
         "entity_id",
         "account_code",
@@ -57,13 +59,18 @@ def match_offsetting_lines(lines: DataFrame) -> DataFrame:
         "txn_date",
         "txn_id",
     )
-    queued = with_ordered_windows(
-        movements, [*item, "is_debit"], {"turn": row_number(["txn_date", "txn_id"])}
-    )
+    oldest_first = ["txn_date", "txn_id"]
+    so_far = {
+        "lines": row_number(oldest_first),
+        "debits": running_sum(F.col("is_debit").cast("int"), oldest_first),
+    }
+    turn = F.when(F.col("is_debit"), F.col("debits")).otherwise(F.col("lines") - F.col("debits"))
+    queued = with_ordered_windows(movements, item, so_far).withColumn("turn", turn)
 
     def of_side(is_debit: bool, name: str) -> Column:
         return F.max(F.when(F.col("is_debit") == is_debit, F.col(name)))
 
+    pair = ["debit_txn_id", "credit_txn_id"]
     return (
         queued.groupBy(*item, "turn")
         .agg(
@@ -71,8 +78,8 @@ def match_offsetting_lines(lines: DataFrame) -> DataFrame:
             of_side(False, "txn_id").alias("credit_txn_id"),
             F.datediff(of_side(False, "txn_date"), of_side(True, "txn_date")).alias("days_apart"),
         )
-        .dropna(subset=["debit_txn_id", "credit_txn_id"])
-        .select("debit_txn_id", "credit_txn_id", *item, "days_apart")
+        .dropna(subset=pair)
+        .select(*pair, "entity_id", "account_code", "amount", "days_apart")
     )
 
 

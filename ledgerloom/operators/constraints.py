@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.frames import union_all
 from ledgerloom.functions.lines import broken_rules
-from ledgerloom.functions.text import strip
+from ledgerloom.functions.text import is_blank
 from ledgerloom.sources.schemas import TABLES
 
 
@@ -19,7 +19,7 @@ def check_required(
     With a ``row_id``, copies of a row count once.
     """
     # A flag is null for a null value. Flags, not texts, are what gets deduplicated.
-    blank = [(strip(F.col(name).cast("string")) == "").alias(f"_{name}") for name in columns]
+    blank = [F.when(F.isnotnull(name), is_blank(name)).alias(f"_{name}") for name in columns]
     flags = rows.select(*by, *blank, row_id).distinct() if row_id else rows.select(*by, *blank)
     counts = [
         F.struct(

@@ -39,11 +39,14 @@ def account_type_breakdown(
 ) -> DataFrame:
     """Accounts in use, debits, credits and net per account type and category."""
     debit, credit = total_or_null("debit"), total_or_null("credit")
+    per_account = lines.groupBy(*by, "account_code").agg(
+        debit.alias("debit"), credit.alias("credit")
+    )
     return (
-        classify_lines(lines, accounts)
+        classify_lines(partition_for_sort(per_account, by), accounts)
         .groupBy(*by, "account_type", "category")
         .agg(
-            F.count_distinct("account_code").alias("accounts"),
+            F.count("*").alias("accounts"),
             debit.alias("total_debit"),
             credit.alias("total_credit"),
             as_money(credit - debit).alias("net_amount"),

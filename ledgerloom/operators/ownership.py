@@ -144,12 +144,14 @@ def _double(level: DataFrame) -> DataFrame:
 
 def _same_ancestors(lower: DataFrame, upper: DataFrame) -> bool:
     """Whether climbing no longer narrows the set of ancestors, which is then the ring members."""
-    return _unrooted(lower).join(_unrooted(upper).select("ancestor").distinct(), "ancestor", "left_anti").isEmpty()
+    before, after = (_unrooted(level).select("ancestor").distinct() for level in (lower, upper))
+    return before.count() == after.count()
 
 
 def _rings(top: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``ring``, named by its lowest id, of entities that lead into one and of those on one."""
-    names = _unrooted(top).select(F.col("entity_id").alias("ancestor"), F.col("lowest").alias("ring"))
-    bound = materialize(_unrooted(top).join(names, "ancestor"), "rings")
+    endless = _unrooted(top)
+    names = endless.select(F.col("entity_id").alias("ancestor"), F.col("lowest").alias("ring"))
+    bound = materialize(endless.join(names, "ancestor"), "rings")
     members = bound.select(F.col("ancestor").alias("entity_id"), "ring").distinct()
     return bound.select("entity_id", "ring"), members

@@ -48,6 +48,16 @@ def derive_accruals(measures: DataFrame, accruals: Sequence[Accrual] = ACCRUALS)
     )
 
 
+def posting_schedule(rules: DataFrame, accruals: Sequence[Accrual] = ACCRUALS) -> DataFrame:
+    """The rules that name a measure or accrual, with the ``line_no`` that each gets in a month.
+
+    A name has one rule at most, so these are a handful of rows, safe to sort and broadcast.
+    """
+    line_no = F.row_number().over(Window.orderBy("day_offset", "measure_name"))
+    in_use = rules.where(F.col("measure_name").isin(_posted_measures(accruals)))
+    return in_use.coalesce(1).withColumn("line_no", line_no)
+
+
 def expand_postings(
     measures: DataFrame, rules: DataFrame, accruals: Sequence[Accrual] = ACCRUALS
 ) -> DataFrame:
@@ -56,16 +66,12 @@ def expand_postings(
     The rule fixes account, side, day, description and voucher type. ``line_no`` numbers a month's
     lines by day. A line stays in its period even if its day falls in the next month.
     """
-    names = [*MEASURES, *(accrual.name for accrual in accruals)]
+    names = _posted_measures(accruals)
     carried = [name for name in measures.columns if name not in names]
-    # Measure names are unique, so this window and the broadcast hold one row per name at most.
-    schedule = rules.where(F.col("measure_name").isin(names)).withColumn(
-        "line_no", F.row_number().over(Window.orderBy("day_offset", "measure_name"))
-    )
     is_debit, amount = F.col("txn_type") == "Debit", F.col("amount")
     return (
         measures.unpivot(carried, names, "measure_name", "amount")
-        .join(F.broadcast(schedule), "measure_name")
+        .join(F.broadcast(posting_schedule(rules, accruals)), "measure_name")
         .select(
             *carried,
             "line_no",
@@ -78,3 +84,7 @@ def expand_postings(
             "voucher_type",
         )
     )
+
+
+def _posted_measures(accruals: Sequence[Accrual]) -> list[str]:
+    return [*MEASURES, *(accrual.name for accrual in accruals)]

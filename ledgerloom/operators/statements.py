@@ -183,7 +183,7 @@ def newest_periods(dated: DataFrame) -> DataFrame:
 
 def statement_restatements(documents: DataFrame) -> DataFrame:
     """The periods, matched by position, in which a statement differs from its previous version."""
-    usable = materialize(documents.where(is_usable()), "statement-versions")
+    usable = materialize(documents, "documents").where(is_usable())
     links = with_ordered_windows(
         usable.select(*VERSION_KEY, "statement_id"),
         VERSION_KEY,

@@ -225,8 +225,7 @@ def _month_identity(by: Sequence[str]) -> list[str]:
 
 
 def _tier(place: Column, size: Column, tiers: int) -> Column:
-    """The tier of a place, when tiers are as equal as can be and earlier ones take the remainder."""
-    last_places = [
-        tier * F.floor(size / tiers) + F.least(F.lit(tier), size % tiers) for tier in range(1, tiers)
-    ]
+    """The tier of a place. Tiers are as equal as can be, and earlier ones take the remainder."""
+    even_share, remainder = F.floor(size / tiers), size % tiers
+    last_places = [tier * even_share + F.least(F.lit(tier), remainder) for tier in range(1, tiers)]
     return sum(((place > last).cast("int") for last in last_places), F.lit(1))

@@ -5,7 +5,8 @@ in a sample of bounded size. If there is none, they use a plain window. Otherwis
 work on the large groups. The sample decides only how work is shared, never a result.
 
 Looking takes two light passes over the input when the function is called, so the input should
-be a scan or a materialized table, and must give the same rows each time that it is read.
+be a scan or a materialized table, and must give the same rows each time that it is read. A group
+with a null in its key is computed correctly, but is not split.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName
+from ledgerloom.sources.scratch import materialize
 
 MIN_SPLIT_ROWS_SETTING = "spark.ledgerloom.minSplitRows"
 DEFAULT_MIN_SPLIT_ROWS = 100_000
@@ -120,28 +122,56 @@ def with_ordered_windows(
 
 
 def with_group_totals(
-    rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]
+    rows: DataFrame,
+    by: Sequence[str],
+    aggregates: Mapping[str, Column],
+    *,
+    basis: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the aggregates of its whole group.
 
     Large groups are aggregated and their few totals broadcast back, so their rows are not
-    shuffled at all. The other groups take a window.
+    shuffled at all. The other groups take a window. ``basis`` is as in `with_ordered_windows`.
     """
+    basis = rows if basis is None else basis
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     if not by:
-        overall = rows.agg(F.struct(*named)).scalar()
+        overall = basis.agg(F.struct(*named)).scalar()
         return rows.withColumn("_totals", overall).select(*rows.columns, "_totals.*")
     windowed = {name: value.over(Window.partitionBy(*by)) for name, value in aggregates.items()}
-    sample = _sample_large_groups(rows, by)
+    sample = _sample_large_groups(basis, by)
     if sample is None:
         return rows.withColumns(windowed)
     keys, large = list(by), F.broadcast(sample)
-    large_totals = rows.join(large, keys, "left_semi").groupBy(*keys).agg(*named)
+    large_totals = basis.join(large, keys, "left_semi").groupBy(*keys).agg(*named)
     in_large = rows.join(F.broadcast(large_totals), keys)
     in_small = rows.join(large, keys, "left_anti").withColumns(windowed)
     return in_large.unionByName(in_small).select(*rows.columns, *aggregates)
 
 
+def materialize_numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Materialize rows, numbered from 1 without gaps in an order that has no ties.
+
+    For rows that are costly to compute, and would be written out anyway, this is cheaper than
+    `row_number`: once they are sorted, each partition needs only the size of those before it.
+    """
+    placed = (
+        rows.repartitionByRange(_shuffle_partitions(rows), *order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_part": F.spark_partition_id(), "_index": F.monotonically_increasing_id()})
+    )
+    stored = materialize(placed, "sorted")
+    # This window and the broadcast have one row per shuffle partition.
+    last_number = F.sum("_size").over(Window.orderBy("_part"))
+    shifts = (
+        stored.groupBy("_part")
+        .agg(F.count("*").alias("_size"), F.max("_index").alias("_last_index"))
+        .select("_part", (last_number - F.col("_last_index")).alias("_shift"))
+    )
+    number = F.col("_index") + F.col("_shift")
+    return stored.join(F.broadcast(shifts), "_part").select(*rows.columns, number.alias(name))
+
+
 def partition_for_sort(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Partition rows so that a window over ``by`` and a later sort need no further shuffle."""
     return rows.repartitionByRange(*by) if by else rows
@@ -162,12 +192,15 @@ def _plus_carry(local: Column, carry: Column) -> Column:
     return local + F.coalesce(carry, F.lit(0))
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
 def _sample_limit(rows: DataFrame) -> int:
     """The most rows that a sample may have; it aims at half as many."""
-    conf = rows.sparkSession.conf
-    partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(partitions or conf.get("spark.sql.shuffle.partitions"))
-    return 2 * min(_SAMPLE_ROWS_PER_PARTITION * partitions, _MAX_SAMPLE_ROWS) - 1
+    return 2 * min(_SAMPLE_ROWS_PER_PARTITION * _shuffle_partitions(rows), _MAX_SAMPLE_ROWS) - 1
 
 
 def _sample_large_groups(
@@ -204,9 +237,8 @@ def _with_sliced_windows(
     order: Sequence[str],
     functions: Mapping[str, OrderedFunction],
 ) -> DataFrame:
-    cuts = sample.coalesce(1).groupBy(*by).agg(
-        F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts")
-    )
+    positions = F.sort_array(F.collect_set(F.struct(*order)))
+    cuts = sample.coalesce(1).groupBy(*by).agg(positions.alias("_cuts"))
     slices = Window.partitionBy(*by).orderBy("_slice")
     inherited = F.struct(*(f.carry(name, slices).alias(name) for name, f in functions.items()))
     carries = (

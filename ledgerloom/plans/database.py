@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 
 from ledgerloom.frames import union_all
 from ledgerloom.functions.money import total
-from ledgerloom.operators.balances import (
-    OPENING_BALANCE,
-    assign_sequence,
-    monthly_rollup,
-    roll_forward_balance,
-)
+from ledgerloom.operators.balances import OPENING_BALANCE, monthly_rollup, roll_forward_balance
 from ledgerloom.operators.chart import attach_account_names, check_account_refs
 from ledgerloom.operators.constraints import check_table
-from ledgerloom.operators.postings import derive_accruals, expand_postings, latest_submissions
+from ledgerloom.operators.postings import (
+    derive_accruals,
+    expand_postings,
+    latest_submissions,
+    posting_schedule,
+)
+from ledgerloom.operators.windows import materialize_numbered
 from ledgerloom.plans.report_pack import publish_reports, short_reports
 from ledgerloom.plans.running import report, run_together
-from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import (
     Books,
     conform_table,
     has_table,
+    store_table,
     table_row_counts,
     write_table,
 )
@@ -74,32 +75,30 @@ def build_ledger_database(
     """Turn monthly measures into a fresh database, replacing any earlier one in ``output``.
 
     The journal has one line per entity, month and posting rule, with its ``line_no`` in the month.
-    Summaries are rolled up from the stored lines and numbered per entity in calendar order.
+    Summaries add up those lines and are numbered per entity in calendar order.
     """
-
-    def store(rows: DataFrame, name: str, *keep: str) -> DataFrame:
-        return write_table(conform_table(rows, name, keep), output, name)
-
-    # A rule with an unknown code fails here, while the earlier database is still whole.
-    spark = measures.sparkSession
-    months, _ = run_together(
+    spark, load_order = measures.sparkSession, ["entity_id", "base_date"]
+    months, lines_per_month = run_together(
         spark,
-        lambda: materialize(latest_submissions(measures), "submissions"),
-        attach_account_names(rules, accounts).agg(F.max("account_name")).first,
+        partial(materialize_numbered, latest_submissions(measures), load_order, "month_id"),
+        partial(_count_checked_rules, rules, accounts),
     )
-    numbered = assign_sequence(months, ["entity_id", "base_date"], {"month_id": ()})
-    rule_count = rules.agg(F.count("*")).scalar()
     lines = (
-        attach_account_names(expand_postings(derive_accruals(numbered), rules), accounts)
-        .withColumn("txn_id", (F.col("month_id") - 1) * rule_count + F.col("line_no"))
+        expand_postings(derive_accruals(months), rules)
+        .withColumn("txn_id", (F.col("month_id") - 1) * lines_per_month + F.col("line_no"))
         .withColumnRenamed("submitted_at", "posted_at")
     )
-    chart, journal = run_together(
-        spark, partial(store, accounts, "accounts"), partial(store, lines, "transactions", "line_no")
+    journal = attach_account_names(lines, accounts)
+    summary = roll_forward_balance(monthly_rollup(lines), opening).withColumnRenamed(
+        "period_no", "summary_id"
     )
-    balances = roll_forward_balance(monthly_rollup(journal), opening)
-    summary = store(balances.withColumnRenamed("period_no", "summary_id"), "monthly_summary")
-    books = Books(chart, journal, summary)
+    stored = run_together(
+        spark,
+        partial(store_table, accounts, output, "accounts"),
+        partial(store_table, journal, output, "transactions", keep=["line_no"]),
+        partial(store_table, summary, output, "monthly_summary"),
+    )
+    books = Books(*stored)
     report(table_row_counts(books._asdict()), output, "row_counts")
     return books
 
@@ -116,6 +115,12 @@ def build_and_report(
     return publish_reports(books, short_reports(books), f"{output}/reports")["health_scorecard"]
 
 
+def _count_checked_rules(rules: DataFrame, accounts: DataFrame) -> int:
+    """How many rules apply. One with an unknown code fails here, before any table is replaced."""
+    named = attach_account_names(posting_schedule(rules), accounts)
+    return named.agg(F.count("account_name")).first()[0]
+
+
 def _control_totals(stored: Books, rejected: DataFrame) -> DataFrame:
     none = F.lit(0).cast("bigint")
     sources = {

@@ -11,6 +11,8 @@ from ledgerloom.sources.schemas import JOURNAL, JOURNAL_FEED
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import conform_table
 
+_REPLACED = ("entity_id", "year", "month", "debit", "credit", "feed_id", "change_kind")
+
 
 class LedgerStore:
     """The ``ledger`` and ``quarantine`` tables in a folder, for one writer at a time.
@@ -35,14 +37,16 @@ class LedgerStore:
             self.ledger.write(conform_table(lines, "transactions").withColumns(origin), 0)
 
     def corrections(self, validated: DataFrame, increment: int) -> DataFrame:
-        """The fed lines that are newer than the stored ones, each with the line it ``replaces``."""
+        """The fed lines that are newer than the stored ones, each with what it ``replaces``."""
         offered = valid_lines(validated)
-        stored = self.ledger.lookup(offered, before=increment)
+        stored = self.ledger.lookup(offered, before=increment).select(
+            "txn_id", F.struct(*_REPLACED).alias("replaces")
+        )
         replaced = F.col("replaces")
         is_new = replaced.isNull() | (replaced.change_kind == "inserted")
         return (
             newest(offered, ["txn_id"], "feed_id")
-            .join(stored.select("txn_id", F.struct("*").alias("replaces")), "txn_id", "left")
+            .join(stored, "txn_id", "left")
             .where(replaced.feed_id.isNull() | (replaced.feed_id < F.col("feed_id")))
             .withColumn("change_kind", F.when(is_new, "inserted").otherwise("updated"))
         )
@@ -74,7 +78,7 @@ def load_journal_feed(
     outcomes = materialize(outcomes, "feed-outcomes")
     refused = outcomes.where(F.col("outcome") != "loaded")
     reasons = refused.select("feed_id", F.col("outcome").alias("reason"))
-    store.quarantine.write(feed.join(reasons, "feed_id").distinct(), increment)
+    store.quarantine.write(feed.distinct().join(reasons, "feed_id"), increment)
     return outcomes
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.frames import union_all
 from ledgerloom.functions.lines import SIDES
-from ledgerloom.operators.balances import assign_sequence
 from ledgerloom.operators.chart import attach_account_names
 from ledgerloom.operators.statements import (
     cross_check_periods,
@@ -22,13 +21,15 @@ from ledgerloom.operators.statements import (
     with_statement_totals,
 )
 from ledgerloom.operators.summary_reports import monthly_pnl
+from ledgerloom.operators.windows import materialize_numbered
 from ledgerloom.plans.running import report, run_together
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.statement_files import WHOLE_BOOKS
-from ledgerloom.sources.tables import conform_table, write_table
+from ledgerloom.sources.tables import store_table, write_table
 from ledgerloom.sources.workbooks import export_workbooks, save_workbooks
 
-_CHECKED = ("statement_id", "sides_equal", "balance_ok")
+_SOURCE = ("statement_id",)
+_CHECKED = (*_SOURCE, "sides_equal", "balance_ok")
 
 
 def convert_statements_to_workbooks(exports: DataFrame, output: str) -> DataFrame:
@@ -63,7 +64,7 @@ def statements_to_reports(exports: DataFrame, output: str) -> DataFrame:
     set_aside = union_all([unusable_documents(documents), _undatable_periods(dated)])
     summary, _ = run_together(
         exports.sparkSession,
-        lambda: _store(months, output, "monthly_summary", _CHECKED),
+        lambda: store_table(months, output, "monthly_summary", _CHECKED),
         lambda: write_table(set_aside, output, "quarantine"),
     )
     profit_and_loss, _ = run_together(
@@ -93,10 +94,9 @@ def statements_to_journal(exports: DataFrame, accounts: DataFrame, output: str)
     )
 
     def store_journal() -> DataFrame:
-        lines = materialize(_as_lines(newest_periods(dated)), "statement-lines")
         order = ["entity_id", "txn_date", "account_code", "txn_type"]
-        numbered = attach_account_names(assign_sequence(lines, order, {"txn_id": ()}), accounts)
-        return _store(numbered, output, "transactions", ("statement_id",))
+        lines = materialize_numbered(_as_lines(newest_periods(dated)), order, "txn_id")
+        return store_table(attach_account_names(lines, accounts), output, "transactions", _SOURCE)
 
     journal, _ = run_together(
         exports.sparkSession, store_journal, lambda: write_table(set_aside, output, "quarantine")
@@ -124,10 +124,6 @@ def _origin(rows: DataFrame) -> list[str]:
     return [name for name in known if name in rows.columns]
 
 
-def _store(rows: DataFrame, output: str, name: str, keep: tuple[str, ...]) -> DataFrame:
-    return write_table(conform_table(rows, name, keep), output, name)
-
-
 def _publish_workbooks(documents: DataFrame, output: str) -> DataFrame:
     sheets = with_statement_totals(flatten_statements(documents))
     rows = write_table(sheets, output, "workbook_rows")

@@ -92,10 +92,16 @@ def write_table(rows: DataFrame, root: str, name: str, mode: str = "overwrite")
     """
     path = table_path(root, name)
     partition_by = TABLES[name].partition_by if name in TABLES else ()
-    rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def store_table(rows: DataFrame, root: str, name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace a declared table by the rows, conformed to it; see `conform_table`."""
+    return write_table(conform_table(rows, name, keep), root, name)
+
+
 def append_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Bulk-load rows into a declared table and return a scan of the whole table."""
     return write_table(conform_table(rows, name), root, name, mode="append")

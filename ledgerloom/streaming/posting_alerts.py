@@ -66,10 +66,10 @@ class PostingAlertStream(StreamJob):
 
 
 def _extended_histories(entries: DataFrame) -> DataFrame:
-    first_new, last_known = F.min("txn_id"), F.max("last_id")
-    disorder = F.raise_error(F.format_string("Line %d arrived after line %d", first_new, last_known))
+    first_new, last_old = F.min("txn_id"), F.max("last_id")
+    disorder = F.raise_error(F.format_string("Line %d arrived after line %d", first_new, last_old))
     return entries.groupBy(*_ACCOUNT).agg(
-        F.when(first_new <= last_known, disorder).otherwise(F.max("txn_id")).alias("last_id"),
+        F.when(first_new <= last_old, disorder).otherwise(F.max("txn_id")).alias("last_id"),
         F.sum("lines").alias("lines"),
         F.sum("cents").alias("cents"),
     )

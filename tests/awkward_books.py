@@ -102,12 +102,13 @@ def _export(draw, statement_id):
     text = statement(*periods)
     uneven = text.replace("</ENVELOPE>", "<DSPPERIOD>June</DSPPERIOD></ENVELOPE>")
     copy = statement(("April", 1, 3, 2), ("May", 2, 2, "2.01"))
+    odd = ["\ufeff" + text, uneven, copy, copy, text[:-3], "", None]
     return dict(
         statement_id=statement_id,
         entity_id=draw.choice(_ENTITIES),
         account_code=draw.choice(["ALL", "ALL", "ALL", "5001", "5001", "9999"]),
         start_year=draw.choice([2023, 2023, 2024]),
-        xml_text=draw.choice([text] * 5 + ["\ufeff" + text, uneven, copy, copy, text[:-3], "", None]),
+        xml_text=draw.choice([text] * 5 + odd),
     )
 
 

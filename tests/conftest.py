@@ -5,6 +5,9 @@ from pyspark.sql import SparkSession
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run very many short queries, for which optimizing compilation does not pay.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,8 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.leafNodeDefaultParallelism", "3")
         .config("spark.driver.memory", "6g")
-        # The tests run very many short queries, for which optimizing compilation does not pay.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the time zone, so the tests use one with daylight saving time.
         .config("spark.sql.session.timeZone", "America/Santiago")

@@ -62,7 +62,8 @@ def test_one_job_rebuilds_the_database_and_publishes_the_short_reports(spark, fo
 
 
 def test_short_reports_put_odd_months_in_the_fourth_quarter(spark):
-    pack = short_reports(books_of(spark, [], [dict(month="Jan", total_credit=4, net_profit_loss=1)]))
+    summary = [dict(month="Jan", total_credit=4, net_profit_loss=1)]
+    pack = short_reports(books_of(spark, [], summary))
     assert rows_of(pack["quarterly_performance"](), "quarter", "margin_pct") == [("Q4", 25)]
     assert values_of(pack["month_ranking"](), "tier") == ["High"]
 

@@ -8,7 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import multiple_of_mean, percent, total, total_or_null
+from ledgerloom.functions.money import ONE_CENT, multiple_of_mean, percent, total, total_or_null
 from ledgerloom.functions.periods import month_number, period_index, quarter_name, year_and_month
 from ledgerloom.operators.cleaning import clean_amounts, standardize_fields
 from tests.support import rows_of, table
@@ -29,7 +29,7 @@ def exact_percent(part, whole, places):
 @example([(123449999, 10**9), (1, 20000), (-1, 20000), (1, -2000), (5, 0), (LARGEST, 1)])
 @example([(12345 * 10**12 - 1, 10**17), (12345 * 10**12, 10**17)])
 def test_percentages_are_rounded_once_and_half_away_from_zero(spark, pairs):
-    amounts = [dict(debit=Decimal(part) / 100, credit=Decimal(whole) / 100) for part, whole in pairs]
+    amounts = [dict(debit=part * ONE_CENT, credit=whole * ONE_CENT) for part, whole in pairs]
     found = table(spark, "journal_lines", amounts).select(
         percent("debit", "credit"), percent("debit", "credit", places=1)
     )
@@ -48,7 +48,8 @@ def test_totals_keep_every_cent_and_differ_only_on_nulls(spark):
 
 
 def test_a_multiple_of_the_mean_is_cut_off_not_rounded(spark):
-    limits = [multiple_of_mean(1.5, F.lit(total), F.lit(n)) for total, n in [(7, 2), (8, 3), (0, 0)]]
+    cases = [(7, 2), (8, 3), (0, 0)]
+    limits = [multiple_of_mean(1.5, F.lit(summed), F.lit(count)) for summed, count in cases]
     assert spark.range(1).select(*limits).first() == (5, 4, None)
 
 

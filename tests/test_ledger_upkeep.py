@@ -94,8 +94,8 @@ def test_a_refresh_restates_later_balances_and_counts_no_line_twice(spark, folde
     summary.refresh(lines)
     summary.refresh(lines)
     assert summary.applied_through() == cut
-    changes = summary.changes_since(refreshes=1)
-    assert rows_of(changes, "month", "closing_balance", "change_kind", order=["closing_balance"]) == [
+    changes = summary.changes_since(refreshes=1).orderBy("closing_balance")
+    assert rows_of(changes, "month", "closing_balance", "change_kind") == [
         ("January", 101, "unchanged"),
         ("March", 103, "restated"),
         ("April", 104, "new"),

@@ -23,6 +23,10 @@ def sample(spark, sample_data):
     return lambda name: read_table(spark, f"{sample_data}/sf0.01", name)
 
 
+def area_under_roc(positives, negatives):
+    return (np.sign(np.subtract.outer(positives, negatives)).mean() + 1) / 2
+
+
 def test_forecasts_beat_the_mean_and_ignore_the_forecast_year(sample):
     measures = sample("monthly_measures")
     forecasts = forecast_sales(measures, 2024)
@@ -66,7 +70,8 @@ def test_suggestions_ignore_letter_case_and_the_lines_own_account(spark):
     assert undescribed[0] in ("5001", "5002")
     untrained = suggest_account_codes(table(spark, "journal_lines", asked), chart, 2024)
     assert rows_of(untrained, *shown) == [(None, None)] * 3
-    one_class = suggest_account_codes(table(spark, "journal_lines", booked[:1] + asked), chart, 2024)
+    one_example = table(spark, "journal_lines", booked[:1] + asked)
+    one_class = suggest_account_codes(one_example, chart, 2024)
     assert rows_of(one_class, *shown) == [("5002", 1)] * 3
 
 
@@ -74,10 +79,8 @@ def test_risk_scores_rank_held_out_errors_without_seeing_their_reviews(sample):
     lines, reviews, accounts = map(sample, ["journal_lines", "audit_reviews", "accounts"])
     scored = score_posting_risk(lines, reviews, accounts, 2024)
     rows = scored.collect()
-    errors, sound = (
-        np.array([row.risk_score for row in rows if row.label is label]) for label in (True, False)
-    )
-    area = (np.sign(errors[:, None] - sound).mean() + 1) / 2
+    errors, sound = ([r.risk_score for r in rows if r.label is label] for label in (True, False))
+    area = area_under_roc(errors, sound)
     assert len(errors) + len(sound) > 500 and area > 0.7
     assert ranking_quality(scored).first().area_under_roc == pytest.approx(area)
 
@@ -105,7 +108,8 @@ def test_clusters_explain_most_of_the_spread_and_are_repeatable(sample):
     lines = sample("journal_lines")
     rows = rows_of(cluster_expense_profiles(lines), order=["entity_id"])
     clusters, profiles = np.array(rows)[:, 1], np.array(rows)[:, 2:]
-    within = sum(profiles[clusters == c].var(axis=0).sum() * (clusters == c).mean() for c in set(clusters))
+    groups = [profiles[clusters == cluster] for cluster in set(clusters)]
+    within = sum(group.var(axis=0).sum() * len(group) for group in groups) / len(profiles)
     assert set(clusters) <= set(range(6)) and np.allclose(profiles.sum(axis=1), 1)
     assert within < 0.45 * profiles.var(axis=0).sum()
     assert rows_of(cluster_expense_profiles(lines.repartition(7)), order=["entity_id"]) == rows
@@ -132,7 +136,7 @@ def test_cost_models_are_exact_at_the_borders_of_breaking_even(spark):
         for month, (sales, cost) in enumerate(zip(revenues, series), 1)
     ]
     measures += [
-        dict(entity_id=6, base_date=date(2023, n, 1), sales=n * 10**13, rent=n * 10**12 + 9 * 10**11)
+        dict(entity_id=6, base_date=date(2023, n, 1), sales=n * 10**13, rent=(10 * n + 9) * 10**11)
         for n in (1, 2, 3)
     ]
     found = fit_cost_model(table(spark, "monthly_measures", measures))
@@ -157,9 +161,9 @@ def test_a_changed_mix_is_unusual_but_a_busy_month_is_not(spark):
         )
         for entity, wages in [(1, 300), (2, 900), (3, 600)]
         for month in MONTHS
-        for code, usual in [("4001", 1000), ("5001", 600), ("5002", wages)]
+        for code, usual in [("4001", 1000), ("5001", 600), ("5002", wages)] * 5
     ]
-    lines += [dict(entity_id=2, month="June", account_code="9999", debit=1500)]
+    lines += [dict(entity_id=2, month="June", account_code="9999", debit=1500)] * 5
     lines += [dict(entity_id=1, month="MAY", account_code="5810", debit=9000)]
     scores = unusual_month_scores(
         table(spark, "journal_lines", lines),
@@ -169,3 +173,15 @@ def test_a_changed_mix_is_unusual_but_a_busy_month_is_not(spark):
     assert len(values_of(scores, "score")) == 36
     unusual = rows_of(scores.where("unusual"), "entity_id", "month", "category")
     assert unusual == [(2, "June", "Not in the chart")]
+
+
+def test_months_with_planted_misbookings_score_above_the_rest(sample):
+    planted = (F.col("year") == 2023) & (F.col("month") == "June") & (F.col("entity_id") <= 40)
+    misbooked = F.when(planted & F.col("account_code").startswith("4"), "3110")
+    code = misbooked.otherwise(F.col("account_code"))
+    lines = sample("journal_lines").withColumn("account_code", code)
+    scores = unusual_month_scores(lines, sample("accounts"), sample("entities"))
+    rows = rows_of(scores, planted, "score", "unusual")
+    changed, others = ([score for mark, score, _ in rows if mark is side] for side in (True, False))
+    assert area_under_roc(changed, others) > 0.8
+    assert np.mean([unusual for mark, _, unusual in rows if not mark]) < 0.05

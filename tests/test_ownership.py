@@ -56,7 +56,7 @@ def test_roots(spark, parents):
 @pytest.mark.parametrize("parents", GRAPHS.values(), ids=GRAPHS)
 def test_consolidation_counts_each_member_once(spark, parents):
     revenue = {entity: entity**2 + 1 for entity in [*parents, 404] if entity % 3}
-    lines = [dict(entity_id=key, account_code="4001", credit=value) for key, value in revenue.items()]
+    lines = [dict(entity_id=key, account_code="4001", credit=revenue[key]) for key in revenue]
     members, totals = Counter(), Counter()
     for entity in revenue.keys() & parents.keys():
         for owner in owners_of(entity, parents):

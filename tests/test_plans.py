@@ -18,8 +18,11 @@ SHUFFLES = {
     "month_ranking": 1,
     "income_statement": 1,
     "accrual_check": 1,
+    "duplicate_postings": 1,
+    "match_offsetting_lines": 1,
     "first_digit_audit": 1,
     "receivables_payables_ageing": 1,
+    "account_type_breakdown": 2,
     "top_expense_accounts": 2,
     "voucher_analysis": 2,
     "expense_pivot": 2,

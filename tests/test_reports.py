@@ -54,7 +54,8 @@ def chart(spark):
 
 
 def summary_of(spark, **series):
-    return table(spark, "monthly_summary", [dict(zip(series, row)) for row in zip(*series.values())])
+    rows = [dict(zip(series, row)) for row in zip(*series.values())]
+    return table(spark, "monthly_summary", rows)
 
 
 @pytest.mark.parametrize("name", ORDERS)
@@ -75,7 +76,8 @@ def test_months_come_in_the_order_of_their_first_line(books, reports, name):
 
 def test_a_scope_is_reported_as_if_it_were_the_only_books(spark, books, reports):
     scope = (F.col("entity_id") == 1) & (F.col("year") == 2023)
-    alone = Books(books.accounts, books.transactions.where(scope), books.monthly_summary.where(scope))
+    accounts, lines, summary = books
+    alone = Books(accounts, lines.where(scope), summary.where(scope))
     for name, rows in collect_all(spark, full_reports(alone, by=())).items():
         in_scope = [row for row in reports[name] if (row.entity_id, row.year) == (1, 2023)]
         assert rows == [tuple(row[column] for column in rows[0].asDict()) for row in in_scope], name
@@ -128,8 +130,8 @@ def test_scorecard_options_give_the_conventional_figures(spark, chart):
     inputs = summary, table(spark, "journal_lines", lines), chart
     shown = "year_end_balance", "debt_to_asset_ratio"
     assert rows_of(summary_reports.health_scorecard(*inputs), *shown) == [(30, 0.7)]
-    conventional = summary_reports.health_scorecard(*inputs, year_end="last", conventional_ratio=True)
-    assert rows_of(conventional, *shown) == [(20, 1.43)]
+    usual = summary_reports.health_scorecard(*inputs, year_end="last", conventional_ratio=True)
+    assert rows_of(usual, *shown) == [(20, 1.43)]
 
 
 def test_empty_books_have_one_scorecard_of_nulls(spark, chart):
@@ -139,7 +141,7 @@ def test_empty_books_have_one_scorecard_of_nulls(spark, chart):
 
 
 def test_a_name_under_two_categories_is_one_row_only_without_categories(spark, chart):
-    freight = [dict(account_code=code, account_name="Freight", debit=3) for code in ("5110", "5410")]
+    freight = [dict(row, debit=3) for row in CHART if row["account_name"] == "Freight"]
     lines = table(spark, "journal_lines", freight)
     for with_category, shares in [(True, [50, 50]), (False, [100])]:
         expenses = ledger_reports.top_expense_accounts(lines, chart, with_category=with_category)
@@ -162,13 +164,14 @@ def test_a_pivot_cell_is_null_only_if_all_lines_are_null_on_its_account(spark):
 
 def test_working_capital_ignores_settlements_and_merges_years_without_a_scope(spark):
     moves = [dict(debit=10), dict(credit=4), dict(debit=1, year=2024, txn_date=date(2024, 1, 1))]
-    lines = table(spark, "journal_lines", [dict(m, account_name="Accounts Receivable") for m in moves])
+    receivables = [dict(move, account_name="Accounts Receivable") for move in moves]
+    lines = table(spark, "journal_lines", receivables)
     assert rows_of(ledger_reports.working_capital(lines, by=())) == [("January", 11, 0, 11)]
 
 
 def test_exactly_twice_the_average_is_no_anomaly(spark):
     amounts = {1: [1, 1, 4, 0, -3, None], 2: [1, 1, "4.01"]}
-    lines = [dict(entity_id=key, debit=debit) for key, debits in amounts.items() for debit in debits]
+    lines = [dict(entity_id=key, debit=debit) for key in amounts for debit in amounts[key]]
     found = anomalies.posting_anomalies(table(spark, "journal_lines", lines))
     assert rows_of(found, "entity_id", "debit", "avg_debit", "avg_credit") == [(2, 4.01, 2, None)]
 

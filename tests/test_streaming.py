@@ -133,7 +133,8 @@ def test_a_running_job_picks_up_xml_files(spark, tmp_path, folder):
 def test_alerts_refuse_a_batch_that_is_older_than_an_accounts_history(spark, tmp_path, folder):
     def deliver_and_run(*ids):
         deliver(tmp_path, "journal_lines", [dict(txn_id=txn_id, debit=1) for txn_id in ids])
-        PostingAlertStream(spark, folder).catch_up(stream_table(spark, str(tmp_path), "journal_lines"))
+        lines = stream_table(spark, str(tmp_path), "journal_lines")
+        PostingAlertStream(spark, folder).catch_up(lines)
 
     deliver_and_run(5)
     with pytest.raises(StreamingQueryException, match="Line 4 arrived after line 5"):

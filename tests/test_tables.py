@@ -66,6 +66,8 @@ def test_later_increments_supersede_earlier_ones_once_they_are_finished(spark, f
     wanted = table(spark, "journal_lines", [dict(txn_id=key) for key in (2, 2, 3, 9)])
     assert rows_of(stored.lookup(wanted), order=["txn_id"]) == [(2, None), (3, "a")]
     assert stored.history().count() == 6
+    with pytest.raises(ValueError, match="moved on"):
+        stored.write(wanted, 1)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

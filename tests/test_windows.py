@@ -71,9 +71,16 @@ def test_no_task_gets_a_large_group(rows, by):
     assert largest_task(numbered) < ROWS / 4
 
 
+def test_materialized_rows_are_numbered_like_a_plain_window(rows):
+    expected = rows.withColumn("n", F.row_number().over(Window.orderBy("score", "id")))
+    found = windows.materialize_numbered(rows, ["score", "id"], "n")
+    assert_same_rows(found.collect(), expected.collect())
+
+
 def test_no_task_gets_a_large_tie(rows):
     tied = rows.withColumn("score", (F.col("id") < 10).cast("int"))
-    assert largest_task(windows.with_ordered_windows(tied, [], {"r": windows.rank(["score"])})) < ROWS / 4
+    ranked = windows.with_ordered_windows(tied, [], {"rank": windows.rank(["score"])})
+    assert largest_task(ranked) < ROWS / 4
 
 
 def test_without_a_large_group_the_plan_is_one_plain_window(rows):
