@@ -83,7 +83,7 @@ def _build_and_report(spark: SparkSession, args: argparse.Namespace) -> DataFram
 
 def _load_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load chart, journal and summary as a ledger database, under their constraints."""
-    source = tables.read_books(spark, args.input, reader=tables.read_delivery)
+    source = database.read_source_books(spark, args.input)
     return database.load_ledger_tables(source, args.output, replace=not args.only_absent)
 
 

@@ -12,6 +12,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """A column's least and greatest value as constants, by which another scan can skip files.
+
+    Both are null if there is no value, so that nothing lies between them.
+    """
+    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    least, greatest = (F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)
+    return least, greatest
+
+
 def newest(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
     """Per key, the row with the highest version. Rows that tie must be copies of each other.
 

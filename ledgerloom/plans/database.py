@@ -3,7 +3,7 @@
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.frames import union_all
@@ -20,10 +20,13 @@ from ledgerloom.operators.postings import (
 from ledgerloom.operators.windows import materialize_numbered
 from ledgerloom.plans.report_pack import publish_reports, short_reports
 from ledgerloom.plans.running import report, run_together
+from ledgerloom.sources.schemas import TABLES
 from ledgerloom.sources.tables import (
     Books,
+    book_tables,
     conform_table,
     has_table,
+    read_delivery,
     store_table,
     table_row_counts,
     write_table,
@@ -36,6 +39,19 @@ class ConstraintViolation(ValueError):
     """A source has nulls in a required column or repeats a unique key."""
 
 
+def read_source_books(spark: SparkSession, root: str) -> Books:
+    """The three tables as delivered. One without ids is numbered from 1, in file order."""
+
+    def read(name: str) -> DataFrame:
+        rows, id_column = read_delivery(spark, root, name), TABLES[name].columns[0]
+        if id_column in rows.columns:
+            return rows
+        placed = rows.select("*", "_metadata.file_path", "_metadata.row_index")
+        return materialize_numbered(placed, ["file_path", "row_index"], id_column)
+
+    return Books(*map(read, book_tables(spark, root)))
+
+
 def load_ledger_tables(source: Books, output: str, replace: bool = True) -> DataFrame:
     """Bulk-load three tables under their constraints; return row counts and control totals.
 

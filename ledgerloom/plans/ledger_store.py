@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.frames import newest, oldest
+from ledgerloom.frames import newest, oldest, value_range
 from ledgerloom.operators.feed import TYPED_FIELDS, rejected_rows, valid_lines, validate_feed
 from ledgerloom.plans.running import run_together
 from ledgerloom.sources.increments import IncrementalTable
@@ -36,10 +36,15 @@ class LedgerStore:
             origin = {"feed_id": F.lit(None).cast("bigint"), "change_kind": F.lit("kept")}
             self.ledger.write(conform_table(lines, "transactions").withColumns(origin), 0)
 
+    def stored_versions(self, offered: DataFrame, increment: int) -> DataFrame:
+        """The lines that had the offered ids before a step. Files of other ids are skipped."""
+        in_range = F.col("txn_id").between(*value_range(offered, "txn_id"))
+        return self.ledger.lookup(offered, before=increment).where(in_range)
+
     def corrections(self, validated: DataFrame, increment: int) -> DataFrame:
         """The fed lines that are newer than the stored ones, each with what it ``replaces``."""
         offered = valid_lines(validated)
-        stored = self.ledger.lookup(offered, before=increment).select(
+        stored = self.stored_versions(offered, increment).select(
             "txn_id", F.struct(*_REPLACED).alias("replaces")
         )
         replaced = F.col("replaces")
@@ -63,11 +68,12 @@ def load_journal_feed(
     feed = conform_table(feed, "journal_feed")
     store, validated = _open_and_validate(feed, lines, accounts, folder)
     increment = store.ledger.next_increment()
-    first_offers = oldest(valid_lines(validated), ["txn_id"], "feed_id")
-    new_lines = first_offers.join(store.ledger.history(), "txn_id", "left_anti")
+    offered = valid_lines(validated)
+    taken = store.stored_versions(offered, increment)
+    new_lines = oldest(offered, ["txn_id"], "feed_id").join(taken, "txn_id", "left_anti")
     store.ledger.write(new_lines.withColumn("change_kind", F.lit("inserted")), increment)
 
-    loaded = store.ledger.history().select("feed_id", F.lit("loaded").alias("fate"), *TYPED_FIELDS)
+    loaded = store.ledger.current().select("feed_id", F.lit("loaded").alias("fate"), *TYPED_FIELDS)
     outcome = F.coalesce("fate", "reason", F.lit("duplicate_key"))
     outcomes = (
         validated.select("feed_id", "txn_id", "reason")

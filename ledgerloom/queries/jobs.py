@@ -8,7 +8,7 @@ from ledgerloom.functions.periods import ENTITY_PERIOD
 from ledgerloom.plans import database, ledger_store, report_pack, statement_jobs, summary_refresh
 from ledgerloom.sources.scratch import scratch_path
 from ledgerloom.sources.statement_files import read_statements
-from ledgerloom.sources.tables import read_books, read_delivery, read_feed, read_table, read_tables
+from ledgerloom.sources.tables import read_books, read_feed, read_table, read_tables
 
 
 def convert_statements_to_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def build_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_ledger_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load chart, journal and summary under their constraints; returns the control totals."""
-    source = read_books(spark, data_dir, reader=read_delivery)
+    source = database.read_source_books(spark, data_dir)
     return database.load_ledger_tables(source, scratch_path(spark, "database"))
 
 
@@ -76,6 +76,12 @@ def run_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_pack.run_report_pack(read_books(spark, data_dir), scratch_path(spark, "reports"))
 
 
+def run_short_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sixteen reports in their short form; returns their manifest."""
+    books, output = read_books(spark, data_dir), scratch_path(spark, "reports")
+    return report_pack.run_report_pack(books, output, short=True)
+
+
 def load_journal_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's good new lines to a stored ledger; returns each feed row's outcome."""
     feed = read_feed(spark, data_dir)

@@ -1,4 +1,4 @@
-"""The declared tables. A schema is always given to Spark and never inferred."""
+"""The declared tables: their columns, keys, defaults and partitioning."""
 
 from dataclasses import dataclass
 

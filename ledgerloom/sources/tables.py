@@ -1,6 +1,6 @@
 """Parquet tables in a folder: table ``name`` lives at ``<root>/<name>.parquet``."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,22 +37,26 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, name) for name in names]
 
 
-def read_books(spark: SparkSession, root: str, reader: Callable = read_table) -> Books:
-    """The chart, the journal (under either of its names) and the summary stored in a folder."""
+def book_tables(spark: SparkSession, root: str) -> tuple[str, str, str]:
+    """The names under which a folder holds the `Books`; the journal has two possible ones."""
     journal = "transactions" if has_table(spark, root, "transactions") else "journal_lines"
-    return Books(*(reader(spark, root, name) for name in ("accounts", journal, "monthly_summary")))
+    return "accounts", journal, "monthly_summary"
+
+
+def read_books(spark: SparkSession, root: str) -> Books:
+    return Books(*read_tables(spark, root, *book_tables(spark, root)))
 
 
 def read_delivery(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Like `read_table`, but a column that the files leave out takes its default, not null."""
-    delivered = spark.read.option("mergeSchema", True).parquet(table_path(root, name)).columns
-    omitted = set(TABLES[name].columns) - {column.lower() for column in delivered}
-    return conform_table(read_table(spark, root, name).drop(*omitted), name)
+    """Scan a table that awaits `conform_table`, with the columns and types that its files have."""
+    return spark.read.option("mergeSchema", True).parquet(table_path(root, name))
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The delivered ``journal_feed``, shared among the cores for parsing."""
-    return spread(read_delivery(spark, root, "journal_feed"), "feed_id")
+    """The ``journal_feed`` with its declared schema, and defaults for columns that it omits."""
+    feed = read_table(spark, root, "journal_feed")
+    omitted = feed.drop(*read_delivery(spark, root, "journal_feed").columns).columns
+    return spread(conform_table(feed.drop(*omitted), "journal_feed"), "feed_id")
 
 
 def stream_table(

@@ -7,7 +7,8 @@ state has one row per result row, however many lines pass.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.lines import month_status, side_totals
+from ledgerloom.functions.lines import month_status
+from ledgerloom.functions.money import from_cents, or_zero, to_cents
 from ledgerloom.functions.periods import ENTITY, ENTITY_PERIOD
 from ledgerloom.operators.balances import monthly_rollup
 from ledgerloom.streaming.job import StreamJob
@@ -50,12 +51,17 @@ class VoucherActivityStream(StreamJob):
         self.activity = self.table("activity", _ACTIVITY, ["window_start", "voucher_type"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        # Without a time zone, every day has 24 hours and windows start at midnight.
-        window = F.window(F.col("txn_date").cast("timestamp_ntz"), f"{self.days} days", "1 day")
+        # Plain dates aggregate several times faster than time windows, and have no time zone.
+        days_back = F.explode(F.lit(list(range(self.days))))
         return (
-            lines.groupBy(window, "voucher_type")
-            .agg(F.count("*").alias("transaction_count"), *side_totals())
-            .withColumn("window_start", F.col("window.start").cast("date"))
+            lines.withColumns({side: to_cents(or_zero(side)) for side in ("debit", "credit")})
+            .withColumn("days_back", days_back)
+            .groupBy(F.date_sub("txn_date", "days_back").alias("window_start"), "voucher_type")
+            .agg(
+                F.count("*").alias("transaction_count"),
+                from_cents(F.sum("debit")).alias("total_debit"),
+                from_cents(F.sum("credit")).alias("total_credit"),
+            )
         )
 
     def store(self, batch: DataFrame, increment: int) -> None:

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.periods import wall_clock
+from ledgerloom.frames import value_range
 from ledgerloom.plans.running import run_together
 from ledgerloom.sources.schemas import AUDIT_REVIEWS
 from ledgerloom.streaming.job import StreamJob
@@ -48,8 +48,10 @@ class ReviewMatchStream(StreamJob):
         lines, reviews = self.lines.increment(increment), self.reviews.increment(increment)
         found = self._match(lines, reviews)
         if increment > 1:
-            reviewable = _near(reviews, "reviewed_at", "posted_at", earlier=self.horizon)
-            waiting = _near(lines, "posted_at", "reviewed_at", later=self.horizon)
+            first_review, last_review = value_range(reviews, "reviewed_at")
+            first_entry, last_entry = value_range(lines, "posted_at")
+            reviewable = F.col("posted_at").between(first_review - self.horizon, last_review)
+            waiting = F.col("reviewed_at").between(first_entry, last_entry + self.horizon)
             old_lines = self.lines.history(before=increment).where(reviewable)
             old_reviews = self.reviews.history(before=increment).where(waiting)
             found = found.union(self._match(old_lines, reviews))
@@ -68,17 +70,3 @@ class ReviewMatchStream(StreamJob):
             .withColumn("lag_hours", whole_hours.cast("int"))
             .select(*self.matches.schema.names)
         )
-
-
-def _near(
-    arrivals: DataFrame,
-    arrival_time: str,
-    other_time: str,
-    earlier: timedelta = timedelta(0),
-    later: timedelta = timedelta(0),
-) -> Column:
-    """Whether ``other_time`` is in reach of any arrival, as constants that a scan can skip by."""
-    first, last = arrivals.agg(F.min(arrival_time), F.max(arrival_time)).first()
-    if first is None:
-        return F.lit(False)
-    return F.col(other_time).between(wall_clock(first) - earlier, wall_clock(last) + later)

@@ -4,10 +4,12 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from ledgerloom.functions.periods import MONTHS
 from ledgerloom.plans import database
 from ledgerloom.plans.report_pack import run_report_pack, short_reports
 from ledgerloom.sources.tables import Books, read_books
@@ -90,6 +92,24 @@ def test_loading_quarantines_unknown_codes_and_never_doubles(spark, folder):
     assert [row["txn_id"] for row in stored_rows(folder, "quarantine")] == [2]
 
 
+def test_one_companys_loosely_typed_tables_get_types_ids_and_an_entity(spark, tmp_path, folder):
+    month = dict(year=2023, total_debit=0.1, total_credit=0.3, closing_balance=1.0)
+    line = dict(CHART[0], month="May", year=2023, txn_type="Debit", voucher_type="Journal")
+    delivered = {
+        "accounts": CHART,
+        "transactions": [dict(line, txn_date="2023-05-03", debit=0.1 + 0.2)],
+        "monthly_summary": [dict(month, month=name, net_profit_loss=0.2) for name in MONTHS],
+    }
+    for name, rows in delivered.items():
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    database.load_ledger_tables(database.read_source_books(spark, str(tmp_path)), folder)
+    _, journal, summary = read_books(spark, folder)
+    assert rows_of(journal, "txn_id", "entity_id", "txn_date", "debit", "credit") == [
+        (1, 1, date(2023, 5, 3), 0.3, 0)
+    ]
+    assert rows_of(summary, "summary_id", "month", order=["summary_id"]) == [*enumerate(MONTHS, 1)]
+
+
 def test_loading_checks_constraints_before_it_writes(spark, folder):
     source = books_of(spark, [dict(txn_id=4), dict(txn_id=4, month=None)], chart=CHART + CHART[:1])
     with pytest.raises(database.ConstraintViolation) as refusal:

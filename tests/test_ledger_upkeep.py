@@ -7,7 +7,7 @@ import pytest
 
 from ledgerloom.plans.ledger_store import LedgerStore, load_journal_feed, merge_journal_corrections
 from ledgerloom.plans.summary_refresh import StoredSummary
-from tests.support import CHART, Interruption, interrupted_write, rows_of, table
+from tests.support import CHART, Interruption, interrupted_write, plan_of, rows_of, settings, table
 
 
 @pytest.fixture
@@ -77,6 +77,14 @@ def test_merging_keeps_the_newest_valid_version_through_stops_and_reruns(spark,
     assert rows_of(store.quarantine.current(), "debit", "reason") == [("oops", "bad_value")]
 
 
+def test_a_lookup_skips_the_ledgers_files_by_id(spark, ledger, folder):
+    store = LedgerStore(spark, folder)
+    store.open(ledger[0])
+    offered = table(spark, "journal_lines", [dict(txn_id=2), dict(txn_id=9)])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        assert "GreaterThanOrEqual(txn_id,2)" in plan_of(store.stored_versions(offered, 1))
+
+
 def test_a_refresh_restates_later_balances_and_counts_no_line_twice(spark, folder):
     early, cut = datetime(2024, 6, 30), datetime(2024, 9, 8)
     entries = [("January", early), ("March", early), ("May", early), ("March", cut), ("April", cut)]

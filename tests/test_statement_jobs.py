@@ -6,9 +6,13 @@ from decimal import Decimal
 from pathlib import Path
 from xml.etree import ElementTree
 
+from pyspark import TaskContext
+
+from ledgerloom.operators.statements import flatten_statements, parse_statements
 from ledgerloom.plans import statement_jobs
 from ledgerloom.sources.statement_files import read_statements
 from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.workbooks import export_workbooks, save_workbooks
 from tests.support import CHART, assert_same_rows, rows_of, statement, table
 
 HEADINGS = ("Month", "Debit Amount", "Credit Amount", "Closing Balance")
@@ -59,6 +63,20 @@ def test_a_rerun_replaces_workbooks_and_bad_documents_are_reported(spark, tmp_pa
     assert rows_of(spark.read.parquet(f"{folder}/workbook_index.parquet")) == [(1, 2, "01/1.xlsx")]
 
 
+def test_a_task_that_dies_after_saving_leaves_each_workbook_once(spark, folder):
+    def die_the_first_time(batches):
+        saved = list(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+        yield from saved
+
+    exports = table(spark, "statement_exports", [dict(xml_text=statement(("May", 1, 2, 3)))] * 5)
+    workbooks = export_workbooks(flatten_statements(parse_statements(exports)))
+    index = save_workbooks(workbooks, f"{folder}/workbooks")
+    assert index.mapInArrow(die_the_first_time, index.schema).count() == 5
+    assert workbooks_in(folder) == dict.fromkeys(range(1, 6), [HEADINGS, ("May", 1, 2, 3)])
+
+
 def test_statements_reach_the_summary_the_report_and_workbooks(spark, folder):
     texts = [
         statement(("December", 9, 9, 9)),

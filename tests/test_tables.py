@@ -13,16 +13,17 @@ from ledgerloom.sources.scratch import materialize, scratch_path
 from tests.support import deliver, rows_of, table, values_of
 
 
-def test_an_omitted_amount_is_zero_but_an_explicit_null_stays(spark, folder):
+def test_an_omitted_amount_is_zero_but_an_explicit_null_stays(spark):
     lines = table(spark, "journal_lines", [dict(debit=None)]).drop("credit", "description")
-    lines.write.parquet(tables.table_path(folder, "journal_lines"))
-    loosely_typed = lines.withColumn("txn_date", lines.txn_date.cast("string"))
-    for found in (
-        tables.conform_table(loosely_typed, "transactions"),
-        tables.read_delivery(spark, folder, "journal_lines"),
-    ):
-        assert found.schema.toNullable() == JOURNAL.schema.toNullable()
-        assert rows_of(found, "debit", "credit", "description") == [(None, 0, None)]
+    found = tables.conform_table(lines, "transactions")
+    assert found.schema.toNullable() == JOURNAL.schema.toNullable()
+    assert rows_of(found, "debit", "credit", "description") == [(None, 0, None)]
+
+
+def test_a_column_that_the_feeds_files_omit_takes_its_default(spark, folder):
+    feed = table(spark, "journal_feed", [dict(debit=None)]).drop("credit")
+    feed.write.parquet(tables.table_path(folder, "journal_feed"))
+    assert rows_of(tables.read_feed(spark, folder), "debit", "credit") == [(None, "0")]
 
 
 def test_a_required_column_cannot_be_omitted(spark):
@@ -70,6 +71,22 @@ def test_later_increments_supersede_earlier_ones_once_they_are_finished(spark, f
         stored.write(wanted, 1)
 
 
+def test_a_full_increment_makes_the_earlier_ones_unnecessary(spark, folder):
+    schema = "entity_id bigint, description string"
+    stored = IncrementalTable(spark, folder, schema, ["entity_id"], full_every=2)
+    for number, step in enumerate([{1: "a", 2: "a", None: "a"}, {2: "b"}, {3: "c"}, {None: "d"}]):
+        rows = [dict(entity_id=key, description=text) for key, text in step.items()]
+        stored.write(table(spark, "journal_lines", rows), number)
+    assert rows_of(stored.current(), order=["entity_id"]) == [
+        (None, "d"),
+        (1, "a"),
+        (2, "b"),
+        (3, "c"),
+    ]
+    read = {Path(file).parent.name for file in stored.current().inputFiles()}
+    assert read == {"increment=2", "increment=3"}
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3), "numbers").inputFiles()
