@@ -15,7 +15,7 @@ from ledgerloom.plans.adhoc import run_sql
 from ledgerloom.plans.summary_refresh import StoredSummary
 from ledgerloom.queries.catalog import named_queries
 from ledgerloom.sources import tables
-from ledgerloom.sources.filesystem import qualified_uri
+from ledgerloom.sources.filesystem import qualified
 from ledgerloom.sources.statement_files import read_statements, stream_statements
 from ledgerloom.streaming.journal_feed import CorrectedTotalsStream, FeedQualityStream
 from ledgerloom.streaming.ledger_totals import MonthlySummaryStream, VoucherActivityStream
@@ -45,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"ledgerloom {args.command}").getOrCreate()
-    if args.output and qualified_uri(spark, args.output) == qualified_uri(spark, args.input):
+    if args.output and qualified(spark, args.output) == qualified(spark, args.input):
         parser.error("the output folder must differ from the input, whose tables it could replace")
     args.run(spark, args).show(args.show, truncate=False)
 

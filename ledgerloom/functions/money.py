@@ -23,6 +23,11 @@ def as_money(amount: ColumnOrName) -> Column:
     return as_column(amount).cast(MONEY)
 
 
+def as_money_or_null(amount: ColumnOrName) -> Column:
+    """Like `as_money`, but null instead of an error if the amount is too large."""
+    return as_column(amount).try_cast(MONEY)
+
+
 def or_zero(amount: ColumnOrName) -> Column:
     return F.coalesce(amount, F.lit(0))
 

@@ -1,29 +1,38 @@
-"""One-pass estimates over the whole ledger. Tasks exchange sketches of fixed size, not lines."""
+"""One-pass estimates over the whole ledger. Tasks exchange sketches of fixed size, not lines.
+
+Sketches are merged in two stages, so that no task receives one from every other.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.lines import posted_value, wording
+from ledgerloom.functions.money import from_cents, to_cents
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 _SKETCH_MERGERS = 256
 
 
-def approx_amount_quantiles(lines: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def approx_amount_quantiles(lines: DataFrame, sketch_size: int = 4096) -> DataFrame:
     """Typical and extreme line values per year and account, to set review thresholds.
 
-    Each estimate is one of the values, at most ``rank_error`` of their number from its true place.
+    Each estimate is one of the values. At the default size, its place among them is almost always
+    within 0.07% of the true one.
     """
-    quantiles = F.percentile_approx("value", list(QUANTILES.values()), round(1 / rank_error))
-    return (
-        lines.select("year", "account_code", posted_value().alias("value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("year", "account_code")
-        .agg(
-            F.count("*").alias("value_count"),
-            *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
+    partial = (
+        lines.where(posted_value().isNotNull())
+        .select("year", "account_code", to_cents(posted_value()).alias("cents"), _merger())
+        .groupBy("year", "account_code", "merger")
+        .agg(F.kll_sketch_agg_bigint("cents", sketch_size).alias("sketch"))
+    )
+    merged = F.kll_merge_agg_bigint("sketch", sketch_size)
+    return partial.groupBy("year", "account_code").agg(
+        F.kll_sketch_get_n_bigint(merged).alias("value_count"),
+        *(
+            from_cents(F.kll_sketch_get_quantile_bigint(merged, F.lit(quantile))).alias(name)
+            for name, quantile in QUANTILES.items()
+        ),
     )
 
 
@@ -35,7 +44,8 @@ def approx_account_reach(lines: DataFrame, precision: int = 14) -> DataFrame:
     """
     # Sketches skip empty strings, so descriptions are counted by their hashes.
     description = F.when(F.col("description").isNotNull(), F.xxhash64("description"))
-    yearly = lines.groupBy("account_code", "year").agg(
+    tagged = lines.select("*", _merger())
+    yearly = tagged.groupBy("account_code", "year", "merger").agg(
         F.count("*").alias("line_count"),
         F.hll_sketch_agg("entity_id", precision).alias("entities"),
         F.hll_sketch_agg(description, precision).alias("descriptions"),
@@ -60,11 +70,10 @@ def frequent_descriptions(lines: DataFrame, share: float = 0.002) -> DataFrame:
     counters = F.lit(round(16 / share))
     sketch = F.call_function("approx_top_k_accumulate", F.col("wording"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
-    # Sketches are merged in two stages, so that no task receives one from every other.
     partial = (
-        lines.select(wording().alias("wording"), F.spark_partition_id().alias("task"))
+        lines.select(wording().alias("wording"), _merger())
         .where(F.col("wording") != "")
-        .groupBy(F.col("task") % _SKETCH_MERGERS)
+        .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("described"))
     )
     # Grouping by a constant gives no row, instead of an error, when there is no sketch to merge.
@@ -77,3 +86,8 @@ def frequent_descriptions(lines: DataFrame, share: float = 0.002) -> DataFrame:
         .where(F.col("count") >= 0.75 * share * F.col("described"))
         .select(F.col("item").alias("wording"), F.col("count").alias("approx_lines"))
     )
+
+
+def _merger() -> Column:
+    """Which first-stage merge receives the sketches of the task that reads a row."""
+    return (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")

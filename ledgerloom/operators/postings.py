@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.frames import newest
@@ -51,11 +51,15 @@ def derive_accruals(measures: DataFrame, accruals: Sequence[Accrual] = ACCRUALS)
 def posting_schedule(rules: DataFrame, accruals: Sequence[Accrual] = ACCRUALS) -> DataFrame:
     """The rules that name a measure or accrual, with the ``line_no`` that each gets in a month.
 
-    A name has one rule at most, so these are a handful of rows, safe to sort and broadcast.
+    A name has one rule at most, so these are a handful of rows, safe to gather and broadcast.
     """
-    line_no = F.row_number().over(Window.orderBy("day_offset", "measure_name"))
-    in_use = rules.where(F.col("measure_name").isin(_posted_measures(accruals)))
-    return in_use.coalesce(1).withColumn("line_no", line_no)
+    rule = F.struct(*dict.fromkeys(["day_offset", "measure_name", *rules.columns]))
+    return (
+        rules.where(F.col("measure_name").isin(_posted_measures(accruals)))
+        .agg(F.sort_array(F.collect_list(rule)).alias("rules"))
+        .select(F.posexplode("rules").alias("index", "rule"))
+        .select("rule.*", (F.col("index") + 1).alias("line_no"))
+    )
 
 
 def expand_postings(

@@ -2,6 +2,7 @@
 
 `parse_statements` turns exports into *documents*, one row each, and `flatten_statements` turns
 documents into *period rows*. Neither shuffles: a document is flattened in the task that reads it.
+No document may fail a job, so a sum or difference that is too large for a money column is null.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.frames import newest
-from ledgerloom.functions.money import as_money, or_zero, totals, within
+from ledgerloom.functions.money import as_money_or_null, or_zero, within
 from ledgerloom.functions.periods import month_number
 from ledgerloom.functions.text import strip
 from ledgerloom.operators.cleaning import clean_amounts
@@ -20,6 +21,7 @@ from ledgerloom.sources.statement_xml import AMOUNT_TAGS, statement_content
 
 AMOUNTS = tuple(AMOUNT_TAGS)
 PERIOD_COLUMNS = ("period_pos", "month", *AMOUNTS)
+_MOVEMENTS = ("debit_amount", "credit_amount")
 
 # Exports that agree in these columns are versions of one statement.
 VERSION_KEY = ("entity_id", "account_code", "start_year")
@@ -97,7 +99,7 @@ def statement_totals(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per statement: ``period_rows``, summed debits and credits, and the last closing balance."""
     return rows.groupBy("statement_id", *keep).agg(
         F.max("period_pos").alias("period_rows"),
-        *totals("debit_amount", "credit_amount"),
+        *(as_money_or_null(F.sum(name)).alias(name) for name in _MOVEMENTS),
         F.max_by("closing_balance", "period_pos").alias("closing_balance"),
     )
 
@@ -109,8 +111,7 @@ def with_statement_totals(rows: DataFrame) -> DataFrame:
     total = F.struct(
         (F.col("period_pos") + 1).alias("period_pos"),
         F.lit("Total").alias("month"),
-        as_money(F.sum("debit_amount").over(statement)).alias("debit_amount"),
-        as_money(F.sum("credit_amount").over(statement)).alias("credit_amount"),
+        *(as_money_or_null(F.sum(name).over(statement)).alias(name) for name in _MOVEMENTS),
         "closing_balance",
     )
     # The last period emits the total. A union with an aggregate would parse every document twice.
@@ -148,7 +149,7 @@ def statement_to_summary(documents: DataFrame) -> DataFrame:
             {
                 "month_no": month_number(),
                 "year": F.col("start_year") + turns_so_far,
-                "net_profit_loss": as_money(F.col("total_credit") - F.col("total_debit")),
+                "net_profit_loss": as_money_or_null(F.col("total_credit") - F.col("total_debit")),
             }
         )
         .drop("year_turns")
@@ -208,7 +209,7 @@ def statement_restatements(documents: DataFrame) -> DataFrame:
     kind = F.when(older.isNull(), "added").when(newer.isNull(), "removed").otherwise("changed")
 
     def change(amount: str) -> Column:
-        return as_money(or_zero(newer[amount]) - or_zero(older[amount]))
+        return as_money_or_null(or_zero(newer[amount]) - or_zero(older[amount]))
 
     return compared.where(~newer.eqNullSafe(older)).select(
         "statement_id",

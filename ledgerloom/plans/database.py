@@ -67,14 +67,14 @@ def load_ledger_tables(source: Books, output: str, replace: bool = True) -> Data
 
     mode = "overwrite" if replace else "ignore"
     accounts = write_table(books.accounts, output, "accounts", mode)
-    lines = books.transactions
-    if not replace and has_table(spark, output, "transactions"):
-        lines = lines.limit(0)
+    keeps_journal = not replace and has_table(spark, output, "transactions")
+    lines = books.transactions.limit(0) if keeps_journal else books.transactions
+    lines_mode = "ignore" if keeps_journal else "overwrite"
     admitted = lines.join(accounts, "account_code", "left_semi").select(*lines.columns)
     journal, rejected, summary = run_together(
         spark,
-        lambda: write_table(admitted, output, "transactions", mode),
-        lambda: write_table(check_account_refs(lines, accounts), output, "quarantine", mode),
+        lambda: write_table(admitted, output, "transactions", lines_mode),
+        lambda: write_table(check_account_refs(lines, accounts), output, "quarantine", lines_mode),
         lambda: write_table(books.monthly_summary, output, "monthly_summary", mode),
     )
     controls = _control_totals(Books(accounts, journal, summary), rejected)

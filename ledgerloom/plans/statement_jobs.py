@@ -127,10 +127,10 @@ def _origin(rows: DataFrame) -> list[str]:
 def _publish_workbooks(documents: DataFrame, output: str) -> DataFrame:
     sheets = with_statement_totals(flatten_statements(documents))
     rows = write_table(sheets, output, "workbook_rows")
-    index = save_workbooks(export_workbooks(rows), f"{output}/workbooks")
+    workbooks = export_workbooks(rows)
     if "source_file" in documents.columns:
-        index = index.join(documents.select("statement_id", "source_file"), "statement_id")
-    write_table(index, output, "workbook_index")
+        workbooks = workbooks.join(documents.select("statement_id", "source_file"), "statement_id")
+    write_table(save_workbooks(workbooks, f"{output}/workbooks"), output, "workbook_index")
     return rows
 
 

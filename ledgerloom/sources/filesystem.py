@@ -13,10 +13,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
-def qualified_uri(spark: SparkSession, location: str) -> str:
-    """The location with the scheme and host that Spark would assume for it."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as Spark spells it, with the scheme and host that it assumes."""
     system, path = _resolve(spark, location)
-    return system.makeQualified(path).toUri().toASCIIString()
+    return system.makeQualified(path).toString()
 
 
 def create_transient_folder(spark: SparkSession, location: str) -> None:
@@ -29,5 +29,5 @@ def create_transient_folder(spark: SparkSession, location: str) -> None:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

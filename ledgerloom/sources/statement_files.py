@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.frames import union_all
+from ledgerloom.sources.filesystem import qualified
 from ledgerloom.sources.schemas import COLUMN_DEFAULTS
-from ledgerloom.sources.tables import has_table, read_table, spread, stream_table
+from ledgerloom.sources.tables import file_stream, has_table, read_table, spread, stream_table
 
 # The account code of a statement that shows an entity's whole books.
 WHOLE_BOOKS = "ALL"
@@ -24,7 +25,7 @@ def read_statements(spark: SparkSession, location: str, start_year: int | None =
 def read_statement_files(
     spark: SparkSession, location: str, start_year: int | None = None
 ) -> DataFrame:
-    """One export per XML file at or below a location, with its ``source_file``.
+    """One export per XML file at or below a location, with its relative ``source_file``.
 
     A statement names neither its owner nor its year, so these come from the path, as in
     ``entity_id=7/account_code=4001/start_year=2023/15.xml``. Every part is optional. Without
@@ -32,7 +33,7 @@ def read_statement_files(
     is not a number gets a ``statement_id`` hashed from its path. Numbers must not repeat.
     """
     files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(str(location))
-    exports = _as_exports(union_all([files, _empty_files(files)]), start_year)
+    exports = _as_exports(union_all([files, _empty_files(files)]), location, start_year)
     clash = exports.groupBy("statement_id").count().where(F.col("count") > 1).first()
     if clash:
         raise ValueError(f"Several files in {location} are numbered {clash.statement_id}.")
@@ -48,16 +49,15 @@ def stream_statements(
     """`read_statements` as a stream, which picks up each non-empty file as it arrives."""
     if has_table(spark, location, "statement_exports"):
         return stream_table(spark, location, "statement_exports", files_per_batch)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_FILE_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_exports(reader.load(str(location)), start_year)
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
+    return _as_exports(reader.load(str(location), **_FILE_OPTIONS), location, start_year)
 
 
 def _empty_files(files: DataFrame) -> DataFrame:
     """The files of zero bytes, which Spark lists but leaves out of a scan.
 
-    They are broken exports and have to be reported. Only names are compared; no file is opened.
+    They are broken exports and have to be reported. This compares the names in the listing that
+    Spark already holds, and opens no file.
     """
     listed = files.sparkSession.createDataFrame(zip(files.inputFiles()), "uri string")
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
@@ -68,9 +68,16 @@ def _empty_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _as_exports(files: DataFrame, start_year: int | None) -> DataFrame:
-    file_number = F.regexp_extract("path", r"/(\d+)\.\w+$", 1).try_cast("bigint")
-    hashed_path = F.shiftrightunsigned(F.xxhash64("path"), 1)
+def _as_exports(files: DataFrame, location: str, start_year: int | None) -> DataFrame:
+    root = qualified(files.sparkSession, location)
+    path = F.col("path")
+    source_file = (
+        F.when(path == root, F.substring_index(path, "/", -1))
+        .when(path.startswith(f"{root}/"), F.substr(path, F.lit(len(root) + 2)))
+        .otherwise(F.regexp_replace(path, r"^\w+:/+", ""))
+    )
+    file_number = F.regexp_extract(path, r"/(\d+)\.\w+$", 1).try_cast("bigint")
+    hashed_path = F.shiftrightunsigned(F.xxhash64(source_file), 1)
     return files.select(
         F.coalesce(file_number, hashed_path).alias("statement_id"),
         _from_path("entity_id", "bigint", COLUMN_DEFAULTS["entity_id"]),
@@ -78,7 +85,7 @@ def _as_exports(files: DataFrame, start_year: int | None) -> DataFrame:
         _from_path("start_year", "int", start_year),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").alias("xml_text"),
-        F.col("path").alias("source_file"),
+        source_file.alias("source_file"),
     )
 
 

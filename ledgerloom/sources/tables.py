@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom.frames import union_all
 from ledgerloom.sources.filesystem import exists
@@ -59,13 +60,17 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
     return spread(conform_table(feed.drop(*omitted), "journal_feed"), "feed_id")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. Unlike Spark's default, it also takes files with old dates."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, root: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a table as a stream: its present files first, then new ones as they arrive."""
-    reader = spark.readStream.schema(TABLES[name].schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(TABLES[name].schema)
     # Given as a pattern, the table may be a single file as well as a folder of files.
     return reader.parquet(table_path(root, f"{{{name}}}"))
 

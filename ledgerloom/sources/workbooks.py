@@ -9,6 +9,7 @@ import sys
 import zipfile
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.filesystem import qualified_uri
+from ledgerloom.sources.filesystem import qualified
 
 # The sheet's column headings, left to right.
 HEADINGS = {
@@ -84,14 +85,17 @@ def export_workbooks(rows: DataFrame) -> DataFrame:
 def save_workbooks(workbooks: DataFrame, folder: str) -> DataFrame:
     """An index of workbook files, which get saved from the executors when it is computed.
 
-    Statement 1234 goes to ``<folder>/34/1234.xlsx``, replacing an earlier file of that name; the
-    subfolders keep listings short. A file appears under its name only once it is complete, so
-    a task can be lost or run twice.
+    A workbook is named after its ``source_file``, if there is such a column. Otherwise statement
+    1234 goes to ``34/1234.xlsx``; the subfolders keep listings short. A file replaces an earlier
+    one of its name only once it is complete, so a task can be lost or run twice.
     """
-    uri = qualified_uri(workbooks.sparkSession, folder)
-    last_digits = F.substring(F.format_string("%02d", "statement_id"), -2, 2)
-    file = F.format_string("%s/%d.xlsx", last_digits, "statement_id")
-    named = workbooks.withColumn("file", file)
+    if "source_file" in workbooks.columns:
+        stem = F.regexp_replace("source_file", r"\.xml$", "")
+    else:
+        last_digits = F.substring(F.format_string("%02d", "statement_id"), -2, 2)
+        stem = F.concat_ws("/", last_digits, "statement_id")
+    named = workbooks.withColumn("file", F.concat(stem, F.lit(".xlsx")))
+    uri = quote(qualified(workbooks.sparkSession, folder), safe="/:@")
     return named.mapInArrow(partial(_save_batches, uri), named.drop("content").schema)
 
 

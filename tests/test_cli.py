@@ -35,7 +35,7 @@ def test_one_xml_file_becomes_a_workbook_and_a_database(spark, tmp_path, folder,
     export = tmp_path / "my books.xml"
     export.write_text(statement(("December", "", 5, 5), ("January", "", 7, 12)))
     main(["convert-statements", str(export), folder])
-    assert len(list(Path(folder).rglob("*.xlsx"))) == 1
+    assert list(Path(folder).rglob("*.xlsx")) == [Path(folder, "workbooks", "my books.xlsx")]
     main(["statements-to-reports", str(export), folder, "--start-year", "2030"])
     capsys.readouterr()
     main(["sql", folder, "SELECT max(year) FROM monthly_summary"])

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from ledgerloom.operators.reconciliation import reconcile_balances
+from ledgerloom.operators.windows import MIN_SPLIT_ROWS_SETTING
 from ledgerloom.queries.catalog import named_queries
-from tests.support import plan_of, settings
+from tests.support import plan_of, settings, table
 
 SHUFFLES = {
     "check_account_refs": 0,
@@ -66,3 +68,19 @@ def test_dating_periods_needs_no_shuffle(plan):
 
 def test_the_top_ten_are_cut_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan("high_debits"))
+
+
+def test_a_period_that_was_reported_very_often_is_split_in_the_join(spark):
+    reported = [dict(entity_id=n if n % 10 == 0 else 1, total_debit=n) for n in range(3000)]
+    summary = table(spark, "monthly_summary", reported)
+    as_if_large = {
+        MIN_SPLIT_ROWS_SETTING: 100,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, as_if_large):
+        result = reconcile_balances(summary, table(spark, "journal_lines", [{}]))
+        assert len(result.collect()) == 3000
+    assert "skew=true" in plan_of(result)

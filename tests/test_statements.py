@@ -4,7 +4,7 @@ import pytest
 
 from ledgerloom.operators import statements
 from ledgerloom.sources.statement_files import read_statements
-from tests.support import rows_of, statement, table
+from tests.support import rows_of, statement, table, values_of
 
 PERIOD = ("month", *statements.AMOUNTS)
 IN_ORDER = ("statement_id", "period_pos")
@@ -80,6 +80,13 @@ def test_the_totals_row_has_the_last_balance_not_the_highest(spark):
     ]
 
 
+def test_an_absurdly_large_total_is_null_and_fails_nothing(spark):
+    text = statement(*[("May", "9e15", 1, 0)] * 12)
+    rows = statements.flatten_statements(documents(spark, text))
+    assert rows_of(statements.statement_totals(rows)) == [(1, 12, None, 12, 0)]
+    assert (1, 13, "Total", None, 12, 0) in rows_of(statements.with_statement_totals(rows))
+
+
 def test_the_year_turns_when_the_month_falls(spark):
     labels = ["?", "November", "November", "JANUARY", " February ", "", "January", "March"]
     text = statement(*[(label, 0, 0, 0) for label in labels])
@@ -120,7 +127,10 @@ def test_files_are_read_in_their_own_encoding_and_described_by_their_path(spark,
         (1, "ALL", 2020, "malformed", None),
         (1, "ALL", 2020, "ok", ["März"]),
     ]
-    assert read_statements(spark, str(tmp_path / "2.XML")).count() == 1
+    sources = values_of(found, "source_file", order=["statement_id"])
+    assert sources[0] == str((nested / "1.xml").relative_to(tmp_path))
+    assert sources[1:] == ["2.XML", "3.xml", "4.xml", "Books 100% + Café.xml"]
+    assert values_of(read_statements(spark, str(tmp_path / "2.XML")), "source_file") == ["2.XML"]
 
 
 def test_files_with_the_same_number_are_refused(spark, tmp_path):

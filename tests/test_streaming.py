@@ -1,5 +1,6 @@
 """Each streaming job ends with the batch result, despite disorder, restarts and a crash."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -122,6 +123,8 @@ def test_a_running_job_picks_up_xml_files(spark, tmp_path, folder):
     try:
         for number in (2, 1):
             (tmp_path / "upload").write_text(statement(("May", number, 0, 0)))
+            # The second file to arrive is dated decades before the first.
+            os.utime(tmp_path / "upload", (number * 8e8, number * 8e8))
             (tmp_path / "upload").rename(inbox / f"{number}.xml")
             query.processAllAvailable()
     finally:
