@@ -42,16 +42,6 @@ def wording() -> Column:
     return F.coalesce(F.lower(F.trim("description")), F.lit(""))
 
 
-def posting_identity() -> list[Column]:
-    """What makes a posting. Lines that agree in all of it are copies, whatever their ids."""
-    return [
-        *map(F.col, ["entity_id", "txn_date", "account_code", "txn_type", "voucher_type"]),
-        or_zero("debit").alias("debit"),
-        or_zero("credit").alias("credit"),
-        wording().alias("wording"),
-    ]
-
-
 def broken_rules() -> dict[str, Column]:
     """For each documented rule, by name, whether the line breaks it. Null amounts count as 0."""
     debit, credit, side = or_zero("debit"), or_zero("credit"), F.col("txn_type")

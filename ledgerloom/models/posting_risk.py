@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.frames import newest
-from ledgerloom.functions.lines import broken_rules, gross_value, posting_identity, wording
+from ledgerloom.functions.lines import broken_rules, gross_value, wording
 from ledgerloom.functions.money import to_cents
+from ledgerloom.operators.audit import duplicate_postings
 from ledgerloom.operators.chart import mark_known_accounts
-from ledgerloom.operators.windows import with_group_totals
+from ledgerloom.operators.group_totals import with_group_totals
 from ledgerloom.sources.scratch import materialize
 
 SIGNS = ("large", "outsized", "doubled", "rounded", "undescribed", "ill_formed", "late", "at_night")
@@ -56,7 +57,6 @@ def warning_signs(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         "entity_id",
         "year",
         "account_code",
-        F.xxhash64(*posting_identity()).alias("fingerprint"),
         _magnitude(gross_value() + 1).alias("magnitude"),
         (to_cents(gross_value()) % 10_000 == 0).alias("rounded"),
         (wording() == "").alias("undescribed"),
@@ -64,20 +64,13 @@ def warning_signs(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         (F.datediff("posted_at", "txn_date") > LATE_AFTER_DAYS).alias("late"),
         (~F.hour("posted_at").between(*OFFICE_HOURS)).alias("at_night"),
     )
-    account = ["entity_id", "account_code"]
-    compared = with_group_totals(own, account, {"usual": F.avg("magnitude")})
-    compared = with_group_totals(
-        compared, [*account, "fingerprint"], {"first_id": F.min("txn_id")}, basis=own
-    )
+    repeats = duplicate_postings(lines).select("txn_id", F.lit(True).alias("doubled"))
     excess = F.col("magnitude") - F.col("usual")
     return (
-        compared.withColumns(
-            {
-                "large": excess > _magnitude(F.lit(LARGE_FACTOR)),
-                "outsized": excess > _magnitude(F.lit(OUTSIZED_FACTOR)),
-                "doubled": F.col("txn_id") != F.col("first_id"),
-            }
-        )
+        with_group_totals(own, ["entity_id", "account_code"], {"usual": F.avg("magnitude")})
+        .withColumn("large", excess > _magnitude(F.lit(LARGE_FACTOR)))
+        .withColumn("outsized", excess > _magnitude(F.lit(OUTSIZED_FACTOR)))
+        .join(materialize(repeats, "repeats"), "txn_id", "left")
         .select("txn_id", "entity_id", "year", *SIGNS)
         .fillna(False)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.lines import if_positive
 from ledgerloom.functions.money import mean_of_cents, multiple_of_mean, to_cents
 from ledgerloom.functions.periods import ENTITY_YEAR
-from ledgerloom.operators.windows import with_group_totals
+from ledgerloom.operators.group_totals import with_group_totals
 
 # How many times its account's average makes a line an anomaly, or merely a high debit.
 ANOMALY_FACTOR = Decimal("2")
@@ -25,11 +25,13 @@ def posting_anomalies(
 ) -> DataFrame:
     """Lines with an outsized debit or credit for their account name and side, by date."""
     line = ["txn_id", *by, "txn_date", "month", "account_name", "txn_type", "debit", "credit"]
-    candidates = lines.where((F.col("debit") > 0) | (F.col("credit") > 0)).select(*line)
     compared = with_group_totals(
-        candidates, [*by, "account_name", "txn_type"], _statistics("debit") | _statistics("credit")
+        lines.select(*line),
+        [*by, "account_name", "txn_type"],
+        _statistics("debit", factor) | _statistics("credit", factor),
+        having=_has_high("debit") | _has_high("credit"),
     )
-    high_debit, high_credit = _is_high("debit", factor), _is_high("credit", factor)
+    high_debit, high_credit = _is_high("debit"), _is_high("credit")
     flag = F.when(high_debit, "HIGH DEBIT ANOMALY").otherwise("HIGH CREDIT ANOMALY")
     # A sort reads its input twice. Shuffling the few findings first spares the second search.
     return (
@@ -73,18 +75,28 @@ def _debits_above_average(
 ) -> DataFrame:
     line = ["txn_id", *keep, "txn_date", "month", "account_name", "debit"]
     debits = lines.where(F.col("debit") > 0).select(*line)
-    compared = with_group_totals(debits, [*by, "account_name"], _statistics("debit"))
-    return compared.where(_is_high("debit", factor)).select(*line, _average("debit"))
+    compared = with_group_totals(
+        debits, [*by, "account_name"], _statistics("debit", factor), having=_has_high("debit")
+    )
+    return compared.where(_is_high("debit")).select(*line, _average("debit"))
+
+
+def _statistics(side: str, factor: Decimal) -> dict[str, Column]:
+    cents, count = F.sum(to_cents(if_positive(side))), F.count(if_positive(side))
+    return {
+        f"{side}_cents": cents,
+        f"{side}_count": count,
+        f"{side}_limit": multiple_of_mean(factor, cents, count),
+        f"{side}_largest": F.max(side),
+    }
 
 
-def _statistics(side: str) -> dict[str, Column]:
-    positive = if_positive(side)
-    return {f"{side}_cents": F.sum(to_cents(positive)), f"{side}_count": F.count(positive)}
+def _has_high(side: str) -> Column:
+    return to_cents(f"{side}_largest") > F.col(f"{side}_limit")
 
 
-def _is_high(side: str, factor: Decimal) -> Column:
-    limit = multiple_of_mean(factor, f"{side}_cents", f"{side}_count")
-    return (F.col(side) > 0) & (to_cents(side) > limit)
+def _is_high(side: str) -> Column:
+    return to_cents(side) > F.col(f"{side}_limit")
 
 
 def _average(side: str) -> Column:

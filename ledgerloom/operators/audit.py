@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.lines import gross_value, net_debit, posted_value, posting_identity
+from ledgerloom.functions.lines import gross_value, net_debit, posted_value, wording
 from ledgerloom.functions.money import as_money, from_cents, or_zero, to_cents, total
 from ledgerloom.functions.periods import (
     ENTITY_PERIOD,
@@ -14,12 +14,9 @@ from ledgerloom.functions.periods import (
     period_index,
     period_index_of,
 )
-from ledgerloom.operators.windows import (
-    row_number,
-    running_sum,
-    with_group_totals,
-    with_ordered_windows,
-)
+from ledgerloom.operators.group_totals import with_group_totals
+from ledgerloom.operators.windows import row_number, running_sum, with_ordered_windows
+from ledgerloom.sources.scratch import materialize
 
 SAMPLING_INTERVAL = Decimal("250000")
 
@@ -33,12 +30,20 @@ def duplicate_postings(lines: DataFrame) -> DataFrame:
     That is entity, date, account, side, voucher type, amounts and the whole description, up to
     letter case and outer spaces. ``copies`` counts the original too.
     """
-    # The whole identity is compared. Its hash only leads, so that sorting rarely has to.
-    identity = posting_identity()
-    postings = lines.select("txn_id", F.xxhash64(*identity).alias("fingerprint"), *identity)
+    fields = ["entity_id", "txn_date", "account_code", "txn_type", "voucher_type"]
+    amounts = {side: or_zero(side) for side in ("debit", "credit")}
+    postings = lines.select("txn_id", *fields, "description", *amounts).withColumns(amounts)
+    # A hash of the short fields rules out most lines, so only the rest are compared in full.
+    suspects = with_group_totals(
+        postings.withColumn("fingerprint", F.xxhash64(*fields, *amounts)),
+        ["fingerprint"],
+        {"alike": F.count("*")},
+        having=F.col("alike") > 1,
+    )
+    suspects = materialize(suspects.withColumn("description", wording()), "suspects")
     sets = {"original_txn_id": F.min("txn_id"), "copies": F.count("*")}
     return (
-        with_group_totals(postings, postings.drop("txn_id").columns, sets)
+        with_group_totals(suspects, [*fields, *amounts, "description"], sets)
         .where(F.col("txn_id") != F.col("original_txn_id"))
         .select("txn_id", "original_txn_id", "entity_id", "copies", "debit", "credit")
     )

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import as_money, totals
 from ledgerloom.functions.periods import ENTITY_YEAR
 from ledgerloom.operators.chart import PROFIT_AND_LOSS_TYPES, classify_lines
+from ledgerloom.operators.group_totals import with_group_totals
 from ledgerloom.operators.management import earned_revenue, incurred_expenses
-from ledgerloom.operators.windows import with_group_totals
 from ledgerloom.sources.scratch import materialize, materialize_and_measure
 
 

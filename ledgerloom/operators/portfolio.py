@@ -5,14 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import as_money, percent, total
 from ledgerloom.functions.periods import ENTITY_YEAR, period_index, year_and_month
+from ledgerloom.operators.group_totals import with_group_totals
 from ledgerloom.operators.management import restated_months
-from ledgerloom.operators.windows import (
-    group_size,
-    rank,
-    row_number,
-    with_group_totals,
-    with_ordered_windows,
-)
+from ledgerloom.operators.windows import group_size, rank, row_number, with_ordered_windows
 from ledgerloom.sources.scratch import materialize
 
 UNKNOWN_INDUSTRY = "Unknown"

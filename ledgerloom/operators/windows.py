@@ -1,8 +1,8 @@
 """Exact window functions that stay parallel when one group holds much of the data.
 
-A Spark window sends each group to a single task. The functions here first look for large groups
-in a sample of bounded size. If there is none, they use a plain window. Otherwise they split the
-work on the large groups. The sample decides only how work is shared, never a result.
+A Spark window sends each group to a single task. `with_ordered_windows` first looks for large
+groups in a sample of bounded size. If there is none, it uses a plain window. Otherwise it splits
+the large groups. The sample decides only how work is shared, never a result.
 
 Looking takes two light passes over the input when the function is called, so the input should
 be a scan or a materialized table, and must give the same rows each time that it is read. A group
@@ -121,34 +121,6 @@ def with_ordered_windows(
     return result.select(*rows.columns, *functions)
 
 
-def with_group_totals(
-    rows: DataFrame,
-    by: Sequence[str],
-    aggregates: Mapping[str, Column],
-    *,
-    basis: DataFrame | None = None,
-) -> DataFrame:
-    """Add to each row the aggregates of its whole group.
-
-    Large groups are aggregated and their few totals broadcast back, so their rows are not
-    shuffled at all. The other groups take a window. ``basis`` is as in `with_ordered_windows`.
-    """
-    basis = rows if basis is None else basis
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    if not by:
-        overall = basis.agg(F.struct(*named)).scalar()
-        return rows.withColumn("_totals", overall).select(*rows.columns, "_totals.*")
-    windowed = {name: value.over(Window.partitionBy(*by)) for name, value in aggregates.items()}
-    sample = _sample_large_groups(basis, by)
-    if sample is None:
-        return rows.withColumns(windowed)
-    keys, large = list(by), F.broadcast(sample)
-    large_totals = basis.join(large, keys, "left_semi").groupBy(*keys).agg(*named)
-    in_large = rows.join(F.broadcast(large_totals), keys)
-    in_small = rows.join(large, keys, "left_anti").withColumns(windowed)
-    return in_large.unionByName(in_small).select(*rows.columns, *aggregates)
-
-
 def materialize_numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Materialize rows, numbered from 1 without gaps in an order that has no ties.
 
@@ -177,6 +149,11 @@ def partition_for_sort(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*by) if by else rows
 
 
+def min_split_rows(rows: DataFrame) -> int:
+    """The size up to which a group is not worth splitting."""
+    return int(rows.sparkSession.conf.get(MIN_SPLIT_ROWS_SETTING, str(DEFAULT_MIN_SPLIT_ROWS)))
+
+
 def _counting(counter: Column, order: Sequence[str]) -> OrderedFunction:
     def local(window: WindowSpec) -> Column:
         return counter.over(window).cast("bigint")
@@ -204,15 +181,14 @@ def _sample_limit(rows: DataFrame) -> int:
 
 
 def _sample_large_groups(
-    rows: DataFrame, by: Sequence[str], columns: Sequence[str] = ()
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame | None:
     """Sampled rows of the large groups, or None if there is no such group.
 
     The sample is fixed as a local table, so that every part of a plan sees the same one. Its
     size limit also bounds everything that this module broadcasts.
     """
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(DEFAULT_MIN_SPLIT_ROWS))) if by else 0
+    min_rows = min_split_rows(rows) if by else 0
     row_count = rows.count()
     if row_count <= min_rows:
         return None
@@ -226,7 +202,7 @@ def _sample_large_groups(
             .drop("_sampled")
         )
     fixed = sample.toArrow()
-    return spark.createDataFrame(fixed, sample.schema) if fixed.num_rows else None
+    return rows.sparkSession.createDataFrame(fixed, sample.schema) if fixed.num_rows else None
 
 
 def _with_sliced_windows(

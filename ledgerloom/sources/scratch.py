@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from ledgerloom.sources.filesystem import create_transient_folder
 
@@ -38,13 +38,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def materialize_and_measure(
     rows: DataFrame, purpose: str, measures: Sequence[Column]
-) -> tuple[DataFrame, list]:
-    """`materialize`, and also the values of aggregates that are taken during the same pass."""
-    observation = Observation()
-    named = {f"measure_{index}": measure for index, measure in enumerate(measures)}
-    observed = rows.observe(observation, *(value.alias(name) for name, value in named.items()))
-    stored = materialize(observed, purpose)
-    return stored, [observation.get[name] for name in named]
+) -> tuple[DataFrame, Row]:
+    """`materialize`, and also the values of some aggregates over the stored rows."""
+    stored = materialize(rows, purpose)
+    return stored, stored.agg(*measures).first()
 
 
 def _shared_folder(spark: SparkSession) -> str:

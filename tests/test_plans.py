@@ -14,13 +14,13 @@ SHUFFLES = {
     "check_line_rules": 0,
     "repair_account_names": 0,
     "clean_amounts": 0,
+    "high_debits_overall": 0,
     "monthly_rollup": 1,
     "monthly_pnl": 1,
     "cumulative_profit": 1,
     "month_ranking": 1,
     "income_statement": 1,
     "accrual_check": 1,
-    "duplicate_postings": 1,
     "match_offsetting_lines": 1,
     "first_digit_audit": 1,
     "receivables_payables_ageing": 1,

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import windows
+from ledgerloom.operators import group_totals, windows
 from tests.support import assert_same_rows, plan_of, settings
 
 ROWS = 6000
@@ -56,13 +56,18 @@ def test_ordered_functions_equal_plain_windows(rows, by):
     assert_same_rows(found.collect(), expected.collect())
 
 
-@pytest.mark.parametrize("by", [["key"], []])
-def test_group_totals_equal_plain_windows(rows, by):
-    aggregates = {"total": F.sum("value"), "first": F.min("id")}
-    expected = rows.select("*", *(a.over(Window.partitionBy(*by)) for a in aggregates.values()))
-    found = windows.with_group_totals(rows, by, aggregates)
-    assert_same_rows(found.collect(), expected.collect())
-    assert largest_task(found) < ROWS / 4
+@pytest.mark.parametrize("broadcast_groups", [5, 10_000])
+@pytest.mark.parametrize("having", ["true", "lines < 9", "lines > 9"])
+def test_group_totals_equal_plain_windows(spark, rows, monkeypatch, broadcast_groups, having):
+    monkeypatch.setattr(group_totals, "MAX_BROADCAST_GROUPS", broadcast_groups)
+    keyed = rows.dropna(subset="key")
+    aggregates = {"total": F.sum("value"), "lines": F.count("*")}
+    group = Window.partitionBy("key")
+    expected = keyed.withColumns({name: value.over(group) for name, value in aggregates.items()})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = group_totals.with_group_totals(keyed, ["key"], aggregates, F.expr(having))
+        assert_same_rows(found.collect(), expected.where(having).collect())
+        assert largest_task(found) < ROWS / 4
 
 
 @pytest.mark.parametrize("by", [["key"], []])
