@@ -23,6 +23,10 @@ from ledgerloom.streaming.posting_alerts import PostingAlertStream
 from ledgerloom.streaming.review_matches import ReviewMatchStream
 from ledgerloom.streaming.statement_ingest import StatementIngestStream
 
+# Streaming state grows with the entities, so by default it is kept off the executors' heaps.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Each streaming job with the tables that it reads once, and the tables that it follows.
 _STREAMS = {
     "statement-ingest": (StatementIngestStream, [], ["statement_exports"]),
@@ -123,6 +127,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             return stream_statements(spark, args.input, args.start_year, args.files_per_batch)
         return tables.stream_table(spark, args.input, name, args.files_per_batch)
 
+    if not spark.sparkContext.getConf().contains(STATE_STORE_SETTING):
+        spark.conf.set(STATE_STORE_SETTING, _STATE_ON_DISK)
     kind, fixed, followed = _STREAMS[args.job]
     job = kind(spark, args.output, *tables.read_tables(spark, args.input, *fixed))
     job.start(*map(follow, followed), every=args.every).awaitTermination()

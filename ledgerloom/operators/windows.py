@@ -216,18 +216,18 @@ def _with_sliced_windows(
     positions = F.sort_array(F.collect_set(F.struct(*order)))
     cuts = sample.coalesce(1).groupBy(*by).agg(positions.alias("_cuts"))
     slices = Window.partitionBy(*by).orderBy("_slice")
-    inherited = F.struct(*(f.carry(name, slices).alias(name) for name, f in functions.items()))
+    inherited = [f.carry(name, slices).alias(f"_carry_{name}") for name, f in functions.items()]
     carries = (
         _with_slice(basis, cuts, by, order, how="inner")
         .groupBy(*by, "_slice")
         .agg(*(f.summary.alias(name) for name, f in functions.items()))
-        .select(*by, "_slice", inherited.alias("_carry"))
+        .select(*by, "_slice", *inherited)
     )
     # Rows that tie with a cut all get the same result, so any number of them can be scattered.
     scatter = F.when(F.col("_on_cut"), F.xxhash64(*rows.columns))
     window = Window.partitionBy(*by, "_slice", "_scatter").orderBy(*order)
     stitched = [
-        f.combine(f.local(window), F.col("_carry")[name]).alias(name)
+        f.combine(f.local(window), F.col(f"_carry_{name}")).alias(name)
         for name, f in functions.items()
     ]
     return (

@@ -73,7 +73,8 @@ def load_journal_feed(
     new_lines = oldest(offered, ["txn_id"], "feed_id").join(taken, "txn_id", "left_anti")
     store.ledger.write(new_lines.withColumn("change_kind", F.lit("inserted")), increment)
 
-    loaded = store.ledger.current().select("feed_id", F.lit("loaded").alias("fate"), *TYPED_FIELDS)
+    fed = store.ledger.current().where(F.col("feed_id").isNotNull())
+    loaded = fed.select("feed_id", F.lit("loaded").alias("fate"), *TYPED_FIELDS)
     outcome = F.coalesce("fate", "reason", F.lit("duplicate_key"))
     outcomes = (
         validated.select("feed_id", "txn_id", "reason")

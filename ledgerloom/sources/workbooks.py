@@ -9,6 +9,7 @@ import sys
 import zipfile
 from collections.abc import Iterator
 from functools import partial
+from string import ascii_uppercase
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -41,6 +42,7 @@ _FIXED_PARTS = {
     "[Content_Types].xml": (
         f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
         f'<Default Extension="rels" ContentType="{_MEDIA_TYPE}-package.relationships+xml"/>'
+        '<Default Extension="xml" ContentType="application/xml"/>'
         '<Override PartName="/xl/workbook.xml" '
         f'ContentType="{_MEDIA_TYPE}-officedocument.spreadsheetml.sheet.main+xml"/>'
         f'<Override PartName="/{_SHEET_PART}" '
@@ -64,8 +66,9 @@ def export_workbooks(rows: DataFrame) -> DataFrame:
     gathered for one sheet all come from one document, so they are never larger than it was.
     """
     label, *amounts = HEADINGS
-    header = _row([_text_cell(F.lit(heading)) for heading in HEADINGS.values()])
-    markup = _row([_text_cell(F.col(label)), *(_number_cell(F.col(name)) for name in amounts)])
+    header = _row(F.lit(1), [_text_cell(F.lit(heading)) for heading in HEADINGS.values()])
+    cells = [_text_cell(F.col(label)), *(_number_cell(F.col(name)) for name in amounts)]
+    markup = _row(F.col("period_pos") + 1, cells)
     sheets = rows.groupBy("statement_id").agg(
         F.sort_array(F.collect_list(F.struct("period_pos", markup.alias("markup")))).alias("rows")
     )
@@ -99,22 +102,24 @@ def save_workbooks(workbooks: DataFrame, folder: str) -> DataFrame:
     return named.mapInArrow(partial(_save_batches, uri), named.drop("content").schema)
 
 
-def _row(cells: list[Column]) -> Column:
-    return F.concat(F.lit("<row>"), *cells, F.lit("</row>"))
+def _row(number: Column, cells: list[Column]) -> Column:
+    """A sheet row from the markup that follows each cell's address; null for an empty cell."""
+    digits = number.cast("string")
+    addressed = [
+        F.concat(F.lit(f'<c r="{letter}'), digits, F.lit('"'), F.coalesce(cell, F.lit("/>")))
+        for letter, cell in zip(ascii_uppercase, cells)
+    ]
+    return F.concat(F.lit('<row r="'), digits, F.lit('">'), *addressed, F.lit("</row>"))
 
 
 def _text_cell(text: Column) -> Column:
     for character, escape in _ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(escape))
-    return _cell('<c t="inlineStr"><is><t>', text, "</t></is></c>")
+    return F.concat(F.lit(' t="inlineStr"><is><t>'), text, F.lit("</t></is></c>"))
 
 
 def _number_cell(number: Column) -> Column:
-    return _cell("<c><v>", number.cast("string"), "</v></c>")
-
-
-def _cell(opening: str, value: Column, closing: str) -> Column:
-    return F.coalesce(F.concat(F.lit(opening), value, F.lit(closing)), F.lit("<c/>"))
+    return F.concat(F.lit("><v>"), number.cast("string"), F.lit("</v></c>"))
 
 
 def _zip_batch(sheets: pa.Array) -> pa.Array:

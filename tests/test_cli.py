@@ -1,12 +1,13 @@
 """The command line, in the tests' own Spark session."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from ledgerloom.cli import main
+from ledgerloom.cli import STATE_STORE_SETTING, main
 from ledgerloom.plans.running import run_together
-from tests.support import statement
+from tests.support import settings, statement
 
 # Each command with its options, and something that it must leave in the output folder.
 COMMANDS = {
@@ -18,7 +19,7 @@ COMMANDS = {
     "load-feed": "quarantine/increment=1",
     "merge-feed": "ledger/increment=1",
     "refresh-summary --entered-before 2024-01-01": "progress/increment=0",
-    "stream --job feed-quality --files-per-batch 1": "days/increment=1",
+    "stream --job monthly-summary --files-per-batch 1": "summary/increment=1",
 }
 
 
@@ -28,7 +29,9 @@ def test_every_job_runs_from_an_input_to_an_output_folder(spark, sample_data, tm
         main([command, f"{sample_data}/sf0.001", str(tmp_path / command), *options])
         assert (tmp_path / command / COMMANDS[line] / "_SUCCESS").exists()
 
-    run_together(spark, *(lambda line=line: run(line) for line in COMMANDS))
+    with settings(spark, {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING)}):
+        run_together(spark, *(partial(run, line) for line in COMMANDS))
+    assert "RocksDB" in (tmp_path / "stream/checkpoint/offsets/0").read_text()
 
 
 def test_one_xml_file_becomes_a_workbook_and_a_database(spark, tmp_path, folder, capsys):

@@ -27,9 +27,12 @@ def sheet_of(path):
     assert link.get("Id") in sheet.attrib.values()
     typed = {override.get("PartName") for override in parts["[Content_Types].xml"]}
     assert f"/xl/{link.get('Target')}" in typed
+    rows = parts[f"xl/{link.get('Target')}"].findall(".//{*}row")
+    for number, row in enumerate(rows, 1):
+        assert [cell.get("r") for cell in row] == [f"{letter}{number}" for letter in "ABCD"]
     return [
         tuple((str if cell.get("t") else Decimal)("".join(cell.itertext())) for cell in row)
-        for row in parts[f"xl/{link.get('Target')}"].iterfind(".//{*}row")
+        for row in rows
     ]
 
 
