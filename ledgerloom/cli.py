@@ -9,6 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.periods import ENTITY_YEAR
 from ledgerloom.operators.balances import OPENING_BALANCE
 from ledgerloom.plans import database, ledger_store, report_pack, statement_jobs
 from ledgerloom.plans.adhoc import run_sql
@@ -94,7 +95,7 @@ def _load_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _report_pack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the sixteen standard reports."""
     books = tables.read_books(spark, args.input)
-    return report_pack.run_report_pack(books, args.output, args.short)
+    return report_pack.run_report_pack(books, args.output, args.short, args.by)
 
 
 def _load_feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -166,7 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     build, build_and_report = command(_build_database), command(_build_and_report)
     load = command(_load_tables)
     load.add_argument("--only-absent", action="store_true", help="keep tables that exist")
-    command(_report_pack).add_argument("--short", action="store_true", help="use the short forms")
+    pack = command(_report_pack)
+    pack.add_argument("--short", action="store_true", help="use the short forms")
+    pack.add_argument("--by", nargs="*", default=ENTITY_YEAR, help="scope: entity_id, year or none")
     command(_load_feed)
     command(_merge_feed)
     refresh = command(_refresh_summary)

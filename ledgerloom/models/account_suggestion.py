@@ -35,7 +35,9 @@ def suggest_account_codes(lines: DataFrame, accounts: DataFrame, from_year: int)
     suggestion, confidence = F.lit(None), F.lit(None)
     if codes:
         label = F.array_position(F.lit(codes), F.col("account_code")) - 1
-        model = NaiveBayes(smoothing=_SMOOTHING).fit(training.withColumn("label", label))
+        # One task merges a class's counts from all others, so there should be one per core at most.
+        examples = training.coalesce(lines.sparkSession.sparkContext.defaultParallelism)
+        model = NaiveBayes(smoothing=_SMOOTHING).fit(examples.withColumn("label", label))
         open_lines = model.transform(open_lines).withColumn("odds", vector_to_array("probability"))
         confidence = F.array_max("odds")
         suggestion = F.element_at(F.lit(codes), F.array_position("odds", confidence).cast("int"))

@@ -128,7 +128,8 @@ def build_and_report(
 ) -> DataFrame:
     """Build the database, publish the short reports under ``reports/``, return the scorecard."""
     books = build_ledger_database(measures, rules, accounts, output, opening)
-    return publish_reports(books, short_reports(books), f"{output}/reports")["health_scorecard"]
+    reports = publish_reports(measures.sparkSession, short_reports(books), f"{output}/reports")
+    return reports["health_scorecard"]
 
 
 def _count_checked_rules(rules: DataFrame, accounts: DataFrame) -> int:

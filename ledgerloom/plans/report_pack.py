@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.frames import union_all
@@ -125,7 +125,7 @@ def short_reports(books: Books, by: Sequence[str] = ENTITY_YEAR) -> Pack:
     }
 
 
-def publish_reports(books: Books, pack: Pack, output: str) -> dict[str, DataFrame]:
+def publish_reports(spark: SparkSession, pack: Pack, output: str) -> dict[str, DataFrame]:
     """Store each report as a table of its own, replacing an earlier one; return the stored ones.
 
     A report's files, taken in the order of their names, hold its rows in the report's order.
@@ -134,22 +134,28 @@ def publish_reports(books: Books, pack: Pack, output: str) -> dict[str, DataFram
     def publish(name: str) -> DataFrame:
         return write_table(pack[name](), output, name)
 
-    steps = [partial(publish, name) for name in pack]
-    return dict(zip(pack, run_together(books.accounts.sparkSession, *steps)))
+    return dict(zip(pack, run_together(spark, *(partial(publish, name) for name in pack))))
 
 
-def run_report_pack(books: Books, output: str, short: bool = False) -> DataFrame:
-    """Publish all sixteen reports per entity and year; return a manifest of what was stored."""
-    stored = publish_reports(books, short_reports(books) if short else full_reports(books), output)
+def run_report_pack(
+    books: Books, output: str, short: bool = False, by: Sequence[str] = ENTITY_YEAR
+) -> DataFrame:
+    """Publish all sixteen reports, and return a manifest of what was stored.
+
+    The manifest gives each report's ``row_count`` and, as ``entity_years``, its number of scopes.
+    """
+    spark = books.accounts.sparkSession
+    stored = publish_reports(spark, (short_reports if short else full_reports)(books, by), output)
     rows = union_all(
-        report_rows.select(F.lit(name).alias("report_name"), *ENTITY_YEAR)
+        report_rows.select(F.lit(name).alias("report_name"), *by)
         for name, report_rows in stored.items()
     )
-    sizes = rows.groupBy("report_name").agg(
-        F.count("*").alias("row_count"), F.count_distinct(*ENTITY_YEAR).alias("entity_years")
+    scopes = rows.groupBy("report_name", *by).count()
+    sizes = scopes.groupBy("report_name").agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("entity_years")
     )
     manifest = (
-        rows.sparkSession.tvf.posexplode(F.lit(list(stored)))
+        spark.tvf.posexplode(F.lit(list(stored)))
         .toDF("index", "report_name")
         .join(sizes, "report_name", "left")
         .select((F.col("index") + 1).alias("report_no"), *sizes.columns)

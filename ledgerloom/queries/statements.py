@@ -65,6 +65,12 @@ def statement_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cross_check_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each exported period has equal sides and a balance that follows from the last."""
+    checked = statements.cross_check_periods(statement_to_summary(spark, data_dir))
+    return checked.drop("month_no", "net_profit_loss")
+
+
 def statement_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed each time that a statement was exported again."""
     return statements.statement_restatements(read_statements(spark, data_dir))

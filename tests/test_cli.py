@@ -15,7 +15,7 @@ COMMANDS = {
     "build-database --opening 10": "row_counts.parquet",
     "build-and-report": "reports/health_scorecard.parquet",
     "load-tables --only-absent": "control_totals.parquet",
-    "report-pack --short": "high_debits.parquet",
+    "report-pack --short --by": "high_debits.parquet",
     "load-feed": "quarantine/increment=1",
     "merge-feed": "ledger/increment=1",
     "refresh-summary --entered-before 2024-01-01": "progress/increment=0",
