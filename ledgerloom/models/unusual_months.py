@@ -37,49 +37,57 @@ def unusual_month_scores(
     categories = sorted({*categories, UNKNOWN_CATEGORY})
     months = materialize(with_industry(_mixes(lines, accounts, categories), entities), "mixes")
 
-    parts = [F.col("mix")[index] for index in range(len(categories))]
+    # Chance alone gives the root of a share among n equal lines a variance of 1 / 4n.
+    chance = _UNIT**2 / (4 * F.col("equal_lines"))
+
+    def squared_departure(part: Column, normal: Column) -> Column:
+        return (part - normal.mean) ** 2 / (normal.square - normal.mean**2 + chance)
+
+    score = F.sqrt(F.aggregate("departures", F.lit(0.0), lambda so_far, more: so_far + more))
+    main = F.array_position("departures", F.array_max("departures")).cast("int")
+    return (
+        _with_normal_mix(months, len(categories), industry_weight)
+        .withColumn("departures", F.zip_with("mix", "normal", squared_departure))
+        .withColumns({"score": score, "main": main})
+        .select(
+            *ENTITY_PERIOD,
+            "industry",
+            "line_count",
+            "score",
+            (F.col("score") > threshold).alias("unusual"),
+            F.try_element_at(F.lit(categories), "main").alias("category"),
+            ((F.try_element_at("mix", "main") / _UNIT) ** 2).alias("share"),
+            ((F.try_element_at("normal", "main").mean / _UNIT) ** 2).alias("normal_share"),
+        )
+    )
+
+
+def _with_normal_mix(months: DataFrame, width: int, industry_weight: float) -> DataFrame:
+    """Add ``normal``: for each part of the mix, its expected ``mean`` and mean ``square``."""
+    parts = [F.col("mix")[index] for index in range(width)]
     squares = [part * part for part in parts]
     industries = months.groupBy("industry").agg(
         F.array(*map(F.avg, parts)).alias("peer_mean"),
         F.array(*map(F.avg, squares)).alias("peer_square"),
     )
     entity = Window.partitionBy("entity_id")
-    learned = months.withColumns(
-        {
-            "other_months": F.count("*").over(entity) - 1,
-            "own_sum": F.array(*(F.sum(part).over(entity) for part in parts)),
-            "own_squares": F.array(*(F.sum(square).over(entity) for square in squares)),
-        }
-    ).join(materialize(industries, "industry-mixes"), "industry")
-
-    def departure(part: Column, index: Column) -> Column:
+    own = {
+        "other_months": F.count("*").over(entity) - 1,
+        "own_sum": F.array(*(F.sum(part).over(entity) for part in parts)),
+        "own_squares": F.array(*(F.sum(square).over(entity) for square in squares)),
+    }
+
+    def normal(part: Column) -> Column:
         evidence = F.col("other_months") + industry_weight
         mean = (part.own_sum - part.mix + industry_weight * part.peer_mean) / evidence
         square = (part.own_squares - part.mix**2 + industry_weight * part.peer_square) / evidence
-        # Chance alone gives the root of a share among n equal lines a variance of 1 / 4n.
-        variance = square - mean**2 + _UNIT**2 / (4 * F.col("equal_lines"))
-        return F.struct(
-            ((part.mix - mean) ** 2 / variance).alias("squared"),
-            F.get(F.lit(categories), index).alias("category"),
-            ((part.mix / _UNIT) ** 2).alias("share"),
-            ((mean / _UNIT) ** 2).alias("normal_share"),
-        )
+        return F.struct(mean.alias("mean"), square.alias("square"))
 
     zipped = F.arrays_zip("mix", "own_sum", "own_squares", "peer_mean", "peer_square")
-    score = F.sqrt(F.aggregate("departures", F.lit(0.0), lambda so_far, d: so_far + d.squared))
     return (
-        learned.withColumn("departures", F.transform(zipped, departure))
-        .withColumns({"score": score, "main": F.array_max("departures")})
-        .select(
-            *ENTITY_PERIOD,
-            "industry",
-            "line_count",
-            "score",
-            (F.col("score") > threshold).alias("unusual"),
-            "main.category",
-            "main.share",
-            "main.normal_share",
-        )
+        months.withColumns(own)
+        .join(materialize(industries, "industry-mixes"), "industry")
+        .withColumn("normal", F.transform(zipped, normal))
     )
 
 
