@@ -50,7 +50,7 @@ def high_debits(
 ) -> DataFrame:
     """The ``limit`` largest of the debits that are high for their account name, in each scope.
 
-    Spark applies the limit before the shuffle as well, so a large scope sends on only a few rows.
+    Spark applies a limit of up to 1,000 before the shuffle too, so a large scope sends few rows.
     """
     largest_first = [F.desc("debit"), "txn_id"]
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*largest_first))

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerloom.sources.increments import IncrementalTable
 from ledgerloom.sources.statement_files import stream_statements
 from ledgerloom.sources.tables import read_tables, stream_table
 from ledgerloom.streaming.journal_feed import CorrectedTotalsStream, FeedQualityStream
@@ -62,6 +63,9 @@ def run_in_parts(spark, name, root):
 
     def run(job_class):
         job = job_class(spark, f"{root}/job", *read_tables(spark, root, *fixed))
+        for stored in vars(job).values():
+            if isinstance(stored, IncrementalTable):
+                stored.merge_every = 2
         job.catch_up(*(stream_table(spark, root, source) for source in followed))
         return job
 

@@ -71,9 +71,9 @@ def test_later_increments_supersede_earlier_ones_once_they_are_finished(spark, f
         stored.write(wanted, 1)
 
 
-def test_a_full_increment_makes_the_earlier_ones_unnecessary(spark, folder):
+def test_a_merged_increment_replaces_earlier_changes_but_not_the_starting_state(spark, folder):
     schema = "entity_id bigint, description string"
-    stored = IncrementalTable(spark, folder, schema, ["entity_id"], full_every=2)
+    stored = IncrementalTable(spark, folder, schema, ["entity_id"], merge_every=2)
     for number, step in enumerate([{1: "a", 2: "a", None: "a"}, {2: "b"}, {3: "c"}, {None: "d"}]):
         rows = [dict(entity_id=key, description=text) for key, text in step.items()]
         stored.write(table(spark, "journal_lines", rows), number)
@@ -84,7 +84,8 @@ def test_a_full_increment_makes_the_earlier_ones_unnecessary(spark, folder):
         (3, "c"),
     ]
     read = {Path(file).parent.name for file in stored.current().inputFiles()}
-    assert read == {"increment=2", "increment=3"}
+    assert read == {"increment=0", "increment=2", "increment=3"}
+    assert dict(rows_of(stored.increment(2))) == {2: "b", 3: "c"}
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
