@@ -4,11 +4,16 @@ import re
 
 import pytest
 
+from ledgerloom.operators import ownership
 from ledgerloom.operators.reconciliation import reconcile_balances
 from ledgerloom.operators.windows import MIN_SPLIT_ROWS_SETTING
 from ledgerloom.queries.catalog import named_queries
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.streaming.review_matches import ReviewMatchStream
 from tests.support import plan_of, settings, table
 
+MOSTLY_ONE_KEY = [number if number % 10 == 0 else 1 for number in range(3000)]
+
 SHUFFLES = {
     "check_account_refs": 0,
     "check_line_rules": 0,
@@ -70,17 +75,41 @@ def test_the_top_ten_are_cut_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan("high_debits"))
 
 
-def test_a_period_that_was_reported_very_often_is_split_in_the_join(spark):
-    reported = [dict(entity_id=n if n % 10 == 0 else 1, total_debit=n) for n in range(3000)]
-    summary = table(spark, "monthly_summary", reported)
-    as_if_large = {
+@pytest.fixture
+def as_if_large(spark):
+    """Thresholds at which a few thousand rows are treated like a large table."""
+    thresholds = {
         MIN_SPLIT_ROWS_SETTING: 100,
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        # A hot key is split along the tasks that scanned it, so there have to be several.
+        "spark.sql.files.maxPartitionBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
-    with settings(spark, as_if_large):
-        result = reconcile_balances(summary, table(spark, "journal_lines", [{}]))
-        assert len(result.collect()) == 3000
+    with settings(spark, thresholds):
+        yield
+
+
+def assert_hot_key_is_split(result):
+    assert len(result.collect()) == len(MOSTLY_ONE_KEY)
     assert "skew=true" in plan_of(result)
+
+
+def test_a_period_that_was_reported_very_often_is_split(spark, as_if_large):
+    reported = [dict(entity_id=key, total_debit=n) for n, key in enumerate(MOSTLY_ONE_KEY)]
+    summary = table(spark, "monthly_summary", reported)
+    assert_hot_key_is_split(reconcile_balances(summary, table(spark, "journal_lines", [{}])))
+
+
+def test_an_owner_of_very_many_entities_is_split(spark, as_if_large):
+    entities = table(spark, "entities", [dict(parent_entity_id=key) for key in MOSTLY_ONE_KEY])
+    first_level = ownership._direct_owners(entities)
+    assert_hot_key_is_split(first_level)
+    assert_hot_key_is_split(ownership._double(materialize(first_level, "owners")))
+
+
+def test_a_line_with_very_many_reviews_is_split(spark, as_if_large, folder):
+    lines = table(spark, "journal_lines", [dict(txn_id=key) for key in set(MOSTLY_ONE_KEY)])
+    reviews = table(spark, "audit_reviews", [dict(txn_id=key) for key in MOSTLY_ONE_KEY])
+    assert_hot_key_is_split(ReviewMatchStream(spark, folder)._match(lines, reviews))
