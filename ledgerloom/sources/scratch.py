@@ -24,7 +24,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folders[shared]}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write rows to scratch space and read them back.
 
     This cuts lineage, lets several consumers share one computation, and tells the planner the
@@ -32,7 +32,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
