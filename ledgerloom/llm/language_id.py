@@ -174,13 +174,17 @@ def _sum(vectors: list[_Vector]) -> np.ndarray:
 
 
 def _spherical_k_means(vectors: list[_Vector], k: int) -> np.ndarray:
-    """Up to ``k`` unit-length centroids as columns, starting from evenly spaced examples."""
+    """Up to ``k`` unit-length centroids as columns, starting from evenly spaced examples.
+
+    A cluster with less than a fifth of an even share is dissolved. Such are the mislabelled
+    examples, whose centroid would claim texts of the language that they are really in.
+    """
     clusters = [[vector] for vector in vectors[:: -(-len(vectors) // k)]]
     for _ in range(_CLUSTERING_PASSES):
         centroids, members = _centroids(clusters), defaultdict(list)
         for vector in vectors:
             members[_cosines(vector, centroids).argmax()].append(vector)
-        clusters = list(members.values())
+        clusters = [found for found in members.values() if 5 * k * len(found) >= len(vectors)]
     return _centroids(clusters)
 
 

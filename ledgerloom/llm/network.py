@@ -25,8 +25,10 @@ class Network:
     temperature: float = 1.0
 
     def logits(self, features: np.ndarray) -> np.ndarray:
-        hidden = (features - self.center) / self.scale @ self.hidden_weights + self.hidden_bias
-        return np.maximum(hidden, 0) @ self.output_weights + self.output_bias
+        # A matrix product would round a row differently depending on its place in the batch.
+        inputs = (features - self.center) / self.scale
+        hidden = np.einsum("ij,jk->ik", inputs, self.hidden_weights) + self.hidden_bias
+        return (np.maximum(hidden, 0) * self.output_weights).sum(axis=1) + self.output_bias
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return _sigmoid(self.logits(features) / self.temperature)

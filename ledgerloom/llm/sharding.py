@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.ordering import with_offsets
 
 _PLACEMENT = ("curve_index", "shard", "slot")
-_ROWS_PER_TASK = 100_000
 
 
 def assign_shards(
@@ -70,7 +69,7 @@ def shard_bounds(placed: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return placed.groupBy("shard").agg(F.count("*").alias("n_rows"), *bounds)
 
 
-def write_shards(placed: DataFrame, folder: str, rows_per_file: int = _ROWS_PER_TASK) -> None:
+def write_shards(placed: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
     """Store placed rows in one Parquet subfolder per shard, in files that follow the curve.
 
     The statistics of each file then bound all dimensions, which lets readers skip it.

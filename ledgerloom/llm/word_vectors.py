@@ -19,7 +19,7 @@ from ledgerloom.llm.tasks import fold
 
 BUCKETS = 1 << 15
 DIMENSIONS = 64
-POOLED_SIZE = 2 * DIMENSIONS + 2
+POOLED_SIZE = 2 * DIMENSIONS + 3
 
 _WINDOW = 2
 # Per sign, the two coordinates at which each bucket's index vector is not zero.
@@ -44,15 +44,16 @@ def train_word_vectors(docs: DataFrame) -> np.ndarray:
     """
     nothing = np.zeros((BUCKETS, DIMENSIONS), np.int64)
     sums = fold(texts_of(docs).select("text"), _context_sums, np.add, nothing).astype(np.float64)
-    # Frequent neighbours pull all words in one direction, which tells them no way apart.
+    # Frequent neighbours pull all words in one direction, which does not tell them apart.
     common = _unit(sums.sum(axis=0))
     return _unit(sums - np.outer(sums @ common, common)).astype(np.float32)
 
 
 def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Per text: the mean and deviation of its word vectors, and how many there are.
+    """Per text: the mean and deviation of its word vectors, and three measures of the pool itself.
 
-    The numbers of all and of distinct words are given as logarithms. Without words, all is zero.
+    Those are the logarithms of the number of vectors, of how often each occurs on average, and of
+    the chance that two of them are the same. Without words, all is zero.
     """
     buckets, bounds = word_buckets(texts)
     keys, counts = np.unique(row_numbers(bounds) * BUCKETS + buckets, return_counts=True)
@@ -61,14 +62,15 @@ def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     shares = (counts / np.repeat(n_words, n_distinct)).astype(np.float32)
 
     means = np.zeros((len(texts), DIMENSIONS), np.float32)
-    squares = np.zeros_like(means)
+    squares, concentrations = np.zeros_like(means), np.ones(len(texts))
     for row in np.flatnonzero(n_words):
         own = slice(key_bounds[row], key_bounds[row + 1])
         words = vectors.take(keys[own] % BUCKETS, axis=0)
         means[row], squares[row] = shares[own] @ words, shares[own] @ np.square(words)
+        concentrations[row] = shares[own] @ shares[own]
     deviations = np.sqrt(np.maximum(squares - means**2, 0))
-    sizes = np.log1p(np.column_stack([n_words, n_distinct]))
-    return np.hstack([means, deviations, sizes], dtype=np.float32)
+    measures = np.column_stack([n_words + 1, (n_words + 1) / (n_distinct + 1), concentrations])
+    return np.hstack([means, deviations, np.log(measures)], dtype=np.float32)
 
 
 def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
