@@ -7,11 +7,11 @@ which is many times faster than encoding the text anew.
 
 import os
 from collections.abc import Iterable, Iterator
-from pathlib import Path
 from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -21,18 +21,25 @@ from ledgerloom.llm.tasks import share, slices
 
 UINT16, UINT32 = np.dtype("<u2"), np.dtype("<u4")
 
-_BYTES = np.arange(256)
-_IS_ALPHANUMERIC = np.isin(_BYTES, list((ascii_letters + digits).encode()))
-_ENDS_WORD = np.isin(_BYTES, list(b" \n.,;:!?"))
-# In UTF-8, every white space character beyond ASCII begins with one of these bytes.
-_WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_STARTS_WORD = _IS_ALPHANUMERIC | (_BYTES >= 0xC0) & ~np.isin(_BYTES, _WHITE_SPACE_LEADS)
+# What a byte of UTF-8 can prove about a boundary, as flags.
+_ALPHANUMERIC, _ENDS_WORD, _STARTS_WORD, _VISIBLE, _LEADS_LETTER = 1, 2, 4, 8, 16
+# Every white space character beyond ASCII begins with one of these bytes.
+_WHITE_SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
+# These begin two-byte Latin and Cyrillic letters, and besides only the signs × and ÷.
+_LETTER_LEADS, _SIGN_ENDINGS = [0xC3, 0xC4, 0xC5, 0xD0, 0xD1], (0x97, 0xB7)
+_FLAGS = np.zeros(256, np.uint8)
+_FLAGS[list((ascii_letters + digits).encode())] |= _ALPHANUMERIC | _STARTS_WORD
+_FLAGS[list(b" \n.,;:!?")] |= _ENDS_WORD
+_FLAGS[list(set(range(0xC0, 0x100)) - _WHITE_SPACE_LEADS)] |= _STARTS_WORD
+_FLAGS[ord("!") : ord("~") + 1] |= _VISIBLE
+_FLAGS[_LETTER_LEADS] |= _LEADS_LETTER
 # A text with every kind of cut, which shows whether a tokenizer looks across them.
-_PROBE = "It's one of the 1,024.50 U.S. cases,\n\nand  so on... \u00c9tat: \u4e2d\u6587 x; yes!? No\n"
+_PROBE = "It's one of the 1,024.50 U.S. cases,\n\nand  so on...\nÉté: да, 中文 x; yes!? No\n"
 
-_CACHE_ENTRIES = 600_000
+# At about 160 bytes an entry, a worker's cache stays near 200 MB.
+_CACHE_ENTRIES = 1_250_000
 _LONGEST_CACHED = 64
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CALL = 256
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -47,14 +54,14 @@ class CachingEncoder:
     """
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
+        self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache: dict[str, bytes] = {}
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
 
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = _PROBE + "".join(f"a {token} b{token}c\n" for token in added)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = _PROBE + "".join(f"a {token} b{token}c\n{token}\nd " for token in added)
         pieces = cut(pa.array([probe]), _is_pretoken_boundary)
         in_pieces = self._encode(to_list(pieces.distinct.take(pieces.index)))
         self._may_cut = b"".join(in_pieces) == self._encode([probe])[0]
@@ -65,17 +72,16 @@ class CachingEncoder:
 
     def lookup(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece as a binary cell of unsigned 32-bit integers."""
-        strings = to_list(pieces)
-        found = list(map(self._cache.get, strings))
-        missing = [position for position, ids in enumerate(found) if ids is None]
+        strings = pieces.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._cache.get, strings), object, len(strings))
+        missing = np.flatnonzero(np.equal(found, None))
         if len(self._cache) + len(missing) > _CACHE_ENTRIES:
             self._cache.clear()
         for start in range(0, len(missing), _PIECES_PER_CALL):
-            positions = missing[start : start + _PIECES_PER_CALL]
-            for position, ids in zip(positions, self._encode([strings[i] for i in positions])):
-                found[position] = ids
-                if len(strings[position]) <= _LONGEST_CACHED:
-                    self._cache[strings[position]] = ids
+            some = missing[start : start + _PIECES_PER_CALL]
+            found[some] = self._encode(strings[some].tolist())
+        short = missing[pc.binary_length(pieces).to_numpy()[missing] <= _LONGEST_CACHED]
+        self._cache.update(zip(strings[short], found[short]))
         return pa.array(found, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,10 +90,10 @@ class CachingEncoder:
         ids, piece_bounds = from_binary(self.lookup(pieces.distinct).take(pieces.index), UINT32)
         return ids, piece_bounds[pieces.bounds]
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
+    def _encode(self, pieces: list[str]) -> np.ndarray:
         encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(pieces) + 1))
-        return to_list(to_binary(np.array(encoding.ids, UINT32), bounds))
+        return to_binary(np.array(encoding.ids, UINT32), bounds).to_numpy(zero_copy_only=False)
 
 
 def tokenize(
@@ -112,7 +118,12 @@ def tokenize(
 
 
 def _is_pretoken_boundary(data: np.ndarray) -> np.ndarray:
-    """After a word that ends in ASCII, and before the one space that leads a word."""
-    boundary = _IS_ALPHANUMERIC.take(data[:-1]) & _ENDS_WORD.take(data[1:])
-    boundary[:-1] |= (data[1:-1] == ord(" ")) & _STARTS_WORD.take(data[2:])
+    """After a word, before the one space that leads a word, and after a lone line break."""
+    flags = np.frombuffer(data.tobytes().translate(_FLAGS.tobytes()), np.uint8)
+    in_word, starts_word = flags & _ALPHANUMERIC > 0, flags[2:] & _STARTS_WORD > 0
+    is_sign = (data[1:] == _SIGN_ENDINGS[0]) | (data[1:] == _SIGN_ENDINGS[1])
+    in_word[1:] |= (flags[:-1] & _LEADS_LETTER > 0) & ~is_sign
+    boundary = in_word[:-1] & (flags[1:] & _ENDS_WORD > 0)
+    boundary[:-1] |= (data[1:-1] == ord(" ")) & starts_word
+    boundary[1:] |= (flags[:-2] & _VISIBLE > 0) & (data[1:-1] == ord("\n")) & starts_word
     return boundary
