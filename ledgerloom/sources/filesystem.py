@@ -1,6 +1,19 @@
 """The few questions about paths that DataFrames cannot answer, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+import re
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_ENTRY = pa.schema({"path": pa.string(), "modified": pa.float64(), "is_folder": pa.bool_()})
+_LEVELS_DEALT_OUT = 2
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -13,12 +26,40 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def literal_pattern(location: str) -> str:
+    """A pattern that matches this location only, for readers that expand wildcards."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", location)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as Spark spells it, with the scheme and host that it assumes."""
     system, path = _resolve(spark, location)
     return system.makeQualified(path).toString()
 
 
+def open_in_task(qualified_location: str) -> tuple[FileSystem, str]:
+    """The file system and path by which Python code on an executor reaches a location."""
+    return FileSystem.from_uri(quote(qualified_location, safe="/:@").replace("s3a://", "s3://", 1))
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    system, path = _resolve(spark, location)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    system, path = _resolve(spark, location)
+    stream = system.create(path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def create_transient_folder(spark: SparkSession, location: str) -> None:
     """Create a folder that must not exist yet and that lasts until the application ends."""
     system, path = _resolve(spark, location)
@@ -28,6 +69,52 @@ def create_transient_folder(spark: SparkSession, location: str) -> None:
     system.deleteOnExit(path)
 
 
+def empty_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files of zero bytes at or below a location, which Spark's scans leave out.
+
+    Gives each one's ``path`` and when it was ``modified``, as of the time of reading. The folders
+    of the first levels are dealt out, and the executors list what lies below them. Like Spark,
+    this skips names that begin with a dot or an underscore.
+    """
+    roots = F.lit(matching_paths(spark, location)).cast("array<string>")
+    entries = spark.tvf.explode(roots).selectExpr("col AS path", "0d AS modified", "true is_folder")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for _ in range(_LEVELS_DEALT_OUT):
+        entries = entries.mapInArrow(partial(_list, False), entries.schema).repartition(tasks)
+    found = entries.mapInArrow(partial(_list, True), entries.schema)
+    return found.select("path", F.timestamp_seconds("modified").alias("modified"))
+
+
+def _list(to_the_bottom: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its empty files and, unless they are listed too, its subfolders."""
+    for batch in batches:
+        found = [entry for entry in batch.to_pylist() if not entry["is_folder"]]
+        folders = batch["path"].filter(batch["is_folder"]).to_pylist()
+        while folders:
+            for entry in _entries(folders.pop()):
+                if entry["is_folder"] and to_the_bottom:
+                    folders.append(entry["path"])
+                else:
+                    found.append(entry)
+        yield pa.RecordBatch.from_pylist(found, _ENTRY)
+
+
+def _entries(location: str) -> Iterator[dict]:
+    system, path = open_in_task(location)
+    listed = {location: system.get_file_info(path)}
+    if listed[location].type == FileType.Directory:
+        inside = system.get_file_info(FileSelector(path))
+        listed = {f"{location}/{i.base_name}": i for i in inside if i.base_name[0] not in "._"}
+    for name, info in listed.items():
+        if info.type == FileType.Directory or info.size == 0:
+            modified = (info.mtime_ns or 0) / 1e9
+            yield {"path": name, "modified": modified, "is_folder": not info.is_file}
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+# The listing helpers travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

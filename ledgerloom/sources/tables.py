@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom.frames import union_all
-from ledgerloom.sources.filesystem import exists
+from ledgerloom.sources.filesystem import exists, literal_pattern
+from ledgerloom.sources.publication import require_finished
 from ledgerloom.sources.schemas import COLUMN_DEFAULTS, TABLES
 
 
@@ -29,7 +30,8 @@ def has_table(spark: SparkSession, root: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a stored table with its declared schema."""
+    """Scan a stored table with its declared schema, unless its folder is marked unfinished."""
+    require_finished(spark, root)
     spec = TABLES[name]
     return spark.read.schema(spec.schema).parquet(table_path(root, name)).select(*spec.columns)
 
@@ -38,10 +40,30 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, name) for name in names]
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table's files, none of which is opened: ``file`` (a URI), ``path`` and ``size``."""
+    require_finished(spark, root)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(table_path(root, name))
+    return files.selectExpr("_metadata.file_path AS file", "path", "length AS size")
+
+
+def read_table_files(spark: SparkSession, root: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """Scan some of the `table_files`, with each row's ``file``."""
+    spec = TABLES[name]
+    reader = spark.read.schema(spec.schema).option("basePath", root)
+    rows = reader.parquet(*map(literal_pattern, paths))
+    return rows.select(*spec.columns, F.col("_metadata.file_path").alias("file"))
+
+
+def journal_name(spark: SparkSession, root: str) -> str:
+    """Which of its two possible names the journal has in a folder."""
+    return "transactions" if has_table(spark, root, "transactions") else "journal_lines"
+
+
 def book_tables(spark: SparkSession, root: str) -> tuple[str, str, str]:
-    """The names under which a folder holds the `Books`; the journal has two possible ones."""
-    journal = "transactions" if has_table(spark, root, "transactions") else "journal_lines"
-    return "accounts", journal, "monthly_summary"
+    """The names under which a folder holds the `Books`."""
+    return "accounts", journal_name(spark, root), "monthly_summary"
 
 
 def read_books(spark: SparkSession, root: str) -> Books:
@@ -50,6 +72,7 @@ def read_books(spark: SparkSession, root: str) -> Books:
 
 def read_delivery(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan a table that awaits `conform_table`, with the columns and types that its files have."""
+    require_finished(spark, root)
     return spark.read.option("mergeSchema", True).parquet(table_path(root, name))
 
 

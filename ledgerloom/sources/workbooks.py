@@ -10,16 +10,14 @@ import zipfile
 from collections.abc import Iterator
 from functools import partial
 from string import ascii_uppercase
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.filesystem import qualified
+from ledgerloom.sources.filesystem import open_in_task, qualified
 
 # The sheet's column headings, left to right.
 HEADINGS = {
@@ -98,8 +96,8 @@ def save_workbooks(workbooks: DataFrame, folder: str) -> DataFrame:
         last_digits = F.substring(F.format_string("%02d", "statement_id"), -2, 2)
         stem = F.concat_ws("/", last_digits, "statement_id")
     named = workbooks.withColumn("file", F.concat(stem, F.lit(".xlsx")))
-    uri = quote(qualified(workbooks.sparkSession, folder), safe="/:@")
-    return named.mapInArrow(partial(_save_batches, uri), named.drop("content").schema)
+    save = partial(_save_batches, qualified(workbooks.sparkSession, folder))
+    return named.mapInArrow(save, named.drop("content").schema)
 
 
 def _row(number: Column, cells: list[Column]) -> Column:
@@ -136,8 +134,8 @@ def _zip_workbook(sheet: str) -> bytes:
     return buffer.getvalue()
 
 
-def _save_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, folder = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def _save_batches(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = open_in_task(location)
     for batch in batches:
         paths = [f"{folder}/{file}" for file in batch["file"].to_pylist()]
         for subfolder in {path.rpartition("/")[0] for path in paths}:

@@ -69,7 +69,7 @@ def _feed_row(draw, feed_id):
         feed_id=feed_id,
         sent_at=_moment(draw),
         txn_date=draw.choice(_FEED_DATES),
-        year=draw.choice(["2025", " 2024"] * 8 + ["FY25", " "]),
+        year=draw.choice(["2025", " 2024"] * 8 + ["FY25", "\u2003"]),
         debit=draw.choice(_FEED_AMOUNTS),
         credit=draw.choice(_FEED_AMOUNTS),
     )

@@ -199,3 +199,32 @@ def interrupted_write(table_name):
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def _executions(spark):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    return store, spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+
+@contextmanager
+def scans_of(spark, location):
+    """Gives a list that ends up with the rows read by each scan of files at or below a location."""
+    counts = []
+    spark.range(1).collect()
+    store, as_java = _executions(spark)
+    first = store.executionsList().last().executionId() + 1
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        yield counts
+    store, as_java = _executions(spark)
+    by_metric = {}
+    for execution in range(first, store.executionsList().last().executionId() + 1):
+        # The keys are longs, which a lookup from Python would miss as ints.
+        listed = store.executionMetrics(execution).mkString("\0").split("\0")
+        values = dict(pair.split(" -> ", 1) for pair in listed if pair)
+        for node in as_java(store.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet") and str(location) in node.desc():
+                ids = {each.name(): str(each.accumulatorId()) for each in as_java(node.metrics())}
+                if (metric := ids["number of output rows"]) in values:
+                    by_metric[metric] = int(values[metric].replace(",", ""))
+    counts += by_metric.values()
