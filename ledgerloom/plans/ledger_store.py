@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.frames import newest, oldest, value_range
+from ledgerloom.frames import newest, oldest
 from ledgerloom.operators.feed import TYPED_FIELDS, rejected_rows, valid_lines, validate_feed
 from ledgerloom.plans.running import run_together
+from ledgerloom.sources.buckets import BucketedTable
 from ledgerloom.sources.increments import IncrementalTable
 from ledgerloom.sources.schemas import JOURNAL, JOURNAL_FEED
 from ledgerloom.sources.scratch import materialize
@@ -18,33 +19,34 @@ class LedgerStore:
     """The ``ledger`` and ``quarantine`` tables in a folder, for one writer at a time.
 
     The ledger begins as a copy of the given lines. A job adds all its changes as one increment, so
-    it never rewrites, and cannot lose, a stored line. Every line remembers the ``feed_id`` that it
-    came from, which is how a repeated job knows that its work is done, and its ``change_kind``
-    against the first copy: ``kept``, ``updated`` or ``inserted``.
+    it cannot lose a stored line, and it reads only the buckets of the ids that it touches. Every
+    line remembers the ``feed_id`` that it came from, which is how a repeated job knows that its
+    work is done, and its ``change_kind`` against the first copy: ``kept``, ``updated``,
+    ``inserted`` or, for an entry of the year-end close, ``closing``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         line = JOURNAL.schema.add("feed_id", "long").add("change_kind", "string")
         rejected = JOURNAL_FEED.schema.add("reason", "string")
         self.spark = spark
-        self.ledger = IncrementalTable(spark, f"{folder}/ledger", line, ["txn_id"])
+        self.ledger = BucketedTable(spark, f"{folder}/ledger", line, ["txn_id"])
         self.quarantine = IncrementalTable(spark, f"{folder}/quarantine", rejected, ["feed_id"])
 
     def open(self, lines: DataFrame) -> None:
         """Store the first copy, unless an earlier run has."""
         if not self.ledger.increments():
-            origin = {"feed_id": F.lit(None).cast("bigint"), "change_kind": F.lit("kept")}
-            self.ledger.write(conform_table(lines, "transactions").withColumns(origin), 0)
+            self.post(lines, "kept")
 
-    def stored_versions(self, offered: DataFrame, increment: int) -> DataFrame:
-        """The lines that had the offered ids before a step. Files of other ids are skipped."""
-        in_range = F.col("txn_id").between(*value_range(offered, "txn_id"))
-        return self.ledger.lookup(offered, before=increment).where(in_range)
+    def post(self, lines: DataFrame, change_kind: str) -> None:
+        """Add lines that come from no feed, as the next increment."""
+        origin = {"feed_id": F.lit(None).cast("bigint"), "change_kind": F.lit(change_kind)}
+        lines = conform_table(lines, "transactions").withColumns(origin)
+        self.ledger.write(lines, self.ledger.next_increment())
 
     def corrections(self, validated: DataFrame, increment: int) -> DataFrame:
         """The fed lines that are newer than the stored ones, each with what it ``replaces``."""
         offered = valid_lines(validated)
-        stored = self.stored_versions(offered, increment).select(
+        stored = self.ledger.lookup(offered, before=increment).select(
             "txn_id", F.struct(*_REPLACED).alias("replaces")
         )
         replaced = F.col("replaces")
@@ -69,7 +71,7 @@ def load_journal_feed(
     store, validated = _open_and_validate(feed, lines, accounts, folder)
     increment = store.ledger.next_increment()
     offered = valid_lines(validated)
-    taken = store.stored_versions(offered, increment)
+    taken = store.ledger.lookup(offered, before=increment)
     new_lines = oldest(offered, ["txn_id"], "feed_id").join(taken, "txn_id", "left_anti")
     store.ledger.write(new_lines.withColumn("change_kind", F.lit("inserted")), increment)
 

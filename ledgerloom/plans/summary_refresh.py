@@ -1,81 +1,117 @@
-"""Keeps a stored monthly summary up to date without aggregating old lines again."""
+"""Keeps a stored monthly summary up to date without reading old lines again."""
 
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.periods import ENTITY, ENTITY_PERIOD, is_calendar_month, wall_clock
+from ledgerloom.functions.periods import ENTITY_PERIOD, is_calendar_month, wall_clock
 from ledgerloom.operators.balances import OPENING_BALANCE, monthly_rollup, roll_forward_balance
 from ledgerloom.sources.increments import IncrementalTable
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import journal_name, read_table_files, table_files
+
+# The most ledger files that one step applies, and so the most names that are collected.
+FILES_PER_STEP = 10_000
 
 _FIGURES = ("total_debit", "total_credit", "closing_balance")
 _SUMMARY = (
     "entity_id bigint, year int, month string, total_debit decimal(18,2), "
     "total_credit decimal(18,2), closing_balance decimal(18,2)"
 )
-_PROGRESS = "applied_through timestamp_ntz"
+_PROGRESS = "file string, size bigint, waiting_from timestamp_ntz"
+
+
+class LedgerRewritten(RuntimeError):
+    """A file that the summary includes is gone or has changed."""
 
 
 class StoredSummary:
-    """The ``summary`` table in a folder, and ``progress``: how far the ledger has been applied.
+    """The ``summary`` table in a folder, and ``progress``: which ledger files it includes.
 
-    Lines are taken by time of entry, so a line must reach the ledger before any refresh that sees
-    a line entered at that time or later. A refresh counts once its progress is written, which
-    happens last, so one that stops midway is simply done again.
+    The ledger must grow by new files, whose lines may have any time of entry or none. A file that
+    a cut-off left partly applied has that time as its ``waiting_from``. A step counts once its
+    progress is written, which happens last, so one that stops midway is simply done again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, opening: Decimal = OPENING_BALANCE):
+        self.spark = spark
         self.opening = opening
         self.months = IncrementalTable(spark, f"{folder}/summary", _SUMMARY, ENTITY_PERIOD)
-        self.progress = IncrementalTable(spark, f"{folder}/progress", _PROGRESS)
+        self.progress = IncrementalTable(spark, f"{folder}/progress", _PROGRESS, ["file"])
+
+    def steps(self) -> int:
+        """How many steps have been completed; see `changes_since`."""
+        return self.progress.next_increment()
+
+    def refresh(self, ledger_root: str, entered_before: datetime | None = None) -> None:
+        """Apply what is new in the journal of a folder, and upsert the months that change.
+
+        A late line changes its own month's totals and all later balances of its entity. With
+        ``entered_before``, later lines and lines without a time wait for a later refresh.
+        """
+        journal = journal_name(self.spark, ledger_root)
+        files = materialize(table_files(self.spark, ledger_root, journal), "ledger-files")
+        if lost := self.progress.current().join(files, ["file", "size"], "left_anti").first():
+            raise LedgerRewritten(f"{lost.file} is gone or has changed; start a new summary.")
+
+        cut = wall_clock(entered_before) if entered_before else F.lit(None).cast("timestamp_ntz")
+        has_more = F.col("waiting_from").isNotNull() & _is_before(F.col("waiting_from"), cut)
+        while True:
+            known = self.progress.current().withColumn("has_more", has_more).drop("size")
+            due = files.join(known, "file", "left").where("has_more IS NOT FALSE")
+            due = materialize(due.limit(FILES_PER_STEP), "due-files")
+            paths = [row.path for row in due.select("path").collect()]
+            if paths:
+                self._apply(read_table_files(self.spark, ledger_root, journal, paths), due, cut)
+            if len(paths) < FILES_PER_STEP:
+                return
 
-    def applied_through(self) -> datetime | None:
-        """The entry time of the latest line that the summary includes."""
-        return self.progress.history().agg(F.max("applied_through")).first()[0]
+    def current(self) -> DataFrame:
+        return self.months.current(before=self.steps())
 
-    def refresh(self, lines: DataFrame, entered_before: datetime | None = None) -> None:
-        """Apply the lines entered since the last refresh, and upsert the months that change.
+    def changes_since(self, steps: int) -> DataFrame:
+        """The summary with each month's ``change_kind`` against its state after so many steps.
 
-        A late line changes its own month's totals and all later balances of its entity.
+        A month is ``new``, ``restated`` in a total, ``rebalanced`` only, or ``unchanged``.
         """
-        increment = self.progress.next_increment()
-        fresh = lines.where(is_calendar_month() & F.col("posted_at").isNotNull())
-        if increment and (applied := self.applied_through()):
-            fresh = fresh.where(F.col("posted_at") > wall_clock(applied))
-        if entered_before:
-            fresh = fresh.where(F.col("posted_at") < wall_clock(entered_before))
-        last_entry = F.max("posted_at").alias("posted_at")
-        added = materialize(monthly_rollup(fresh, ENTITY, last_entry), "added-months")
-
-        stored = self.months.current(before=increment).join(added, "entity_id", "left_semi")
+        return _compare(self.current(), self.months.current(before=steps))
+
+    def _apply(self, lines: DataFrame, files: DataFrame, cut: Column) -> None:
+        step, entered = self.steps(), F.col("posted_at")
+        was_applied = F.coalesce(entered < F.col("waiting_from"), F.lit(False))
+        is_due = ~was_applied & _is_before(entered, cut) & is_calendar_month()
+        fresh = lines.join(F.broadcast(files), "file").where(is_due)
+        added = materialize(monthly_rollup(fresh), "added-months")
+
+        stored = self.months.current(before=step).join(added, "entity_id", "left_semi")
         parts = stored.unionByName(added, allowMissingColumns=True).withColumnsRenamed(
             {"total_debit": "debit", "total_credit": "credit"}
         )
         rebuilt = roll_forward_balance(monthly_rollup(parts), self.opening)
         changes = _compare(rebuilt, stored).where(F.col("change_kind") != "unchanged")
-        self.months.write(changes, increment)
-        self.progress.write(added.agg(F.max("posted_at").alias("applied_through")), increment)
+        self.months.write(changes, step)
 
-    def current(self) -> DataFrame:
-        return self.months.current(before=self.progress.next_increment())
+        waiting = lines.where(~_is_before(entered, cut)).select("file", cut.alias("waiting_from"))
+        applied = files.drop("waiting_from").join(waiting.distinct(), "file", "left")
+        self.progress.write(applied, step)
 
-    def changes_since(self, refreshes: int) -> DataFrame:
-        """The summary with each month's ``change_kind`` against its state after so many refreshes.
 
-        A month is ``new``, ``restated`` in a total, ``rebalanced`` only, or ``unchanged``.
-        """
-        return _compare(self.current(), self.months.current(before=refreshes))
+def refresh_monthly_summary(
+    spark: SparkSession, ledger_root: str, folder: str, first_cut: datetime
+) -> DataFrame:
+    """Build the summary up to ``first_cut``, apply all other lines, and show what they changed."""
+    summary = StoredSummary(spark, folder)
+    summary.refresh(ledger_root, entered_before=first_cut)
+    first_build = summary.steps()
+    summary.refresh(ledger_root)
+    return summary.changes_since(first_build)
 
 
-def refresh_monthly_summary(lines: DataFrame, folder: str, first_cut: datetime) -> DataFrame:
-    """Build the summary up to ``first_cut``, apply all later lines, and show what they changed."""
-    summary = StoredSummary(lines.sparkSession, folder)
-    summary.refresh(lines, entered_before=first_cut)
-    summary.refresh(lines)
-    return summary.changes_since(refreshes=1)
+def _is_before(time: Column, cut: Column) -> Column:
+    """Everything lies before a missing cut-off, and a missing time before no other."""
+    return F.coalesce(time < cut, cut.isNull())
 
 
 def _compare(months: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -2,12 +2,25 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from ledgerloom.plans import summary_refresh
 from ledgerloom.plans.ledger_store import LedgerStore, load_journal_feed, merge_journal_corrections
-from ledgerloom.plans.summary_refresh import StoredSummary
-from tests.support import CHART, Interruption, interrupted_write, plan_of, rows_of, settings, table
+from ledgerloom.plans.summary_refresh import LedgerRewritten, StoredSummary
+from ledgerloom.sources.buckets import IDS_PER_RUN
+from ledgerloom.sources.tables import store_table
+from tests.support import (
+    CHART,
+    Interruption,
+    deliver,
+    interrupted_write,
+    plan_of,
+    rows_of,
+    scans_of,
+    table,
+)
 
 
 @pytest.fixture
@@ -77,35 +90,87 @@ def test_merging_keeps_the_newest_valid_version_through_stops_and_reruns(spark,
     assert rows_of(store.quarantine.current(), "debit", "reason") == [("oops", "bad_value")]
 
 
-def test_a_lookup_skips_the_ledgers_files_by_id(spark, ledger, folder):
+def test_a_merge_of_an_old_and_a_new_id_reads_only_their_buckets(spark, ledger, folder):
+    ids = [run * IDS_PER_RUN + n for run in range(10) for n in range(20)]
+    lines = table(spark, "journal_lines", [dict(txn_id=txn_id) for txn_id in ids])
+    feed = table(spark, "journal_feed", [dict(txn_id=n, debit="5") for n in (3, ids[-1] + 1)])
+    with scans_of(spark, f"{folder}/ledger") as read:
+        merged = merge_journal_corrections(feed, lines, ledger[1], folder)
+    assert sum(read) == 2 * 20
+    kinds = merged.groupBy("change_kind").count()
+    assert dict(rows_of(kinds)) == {"kept": 199, "updated": 1, "inserted": 1}
+
+
+def test_a_bucket_that_keeps_changing_is_compacted_on_its_own(spark, ledger, folder):
+    def correct(txn_id, debit, step):
+        line = table(spark, "journal_lines", [dict(txn_id=txn_id, debit=debit)])
+        store.ledger.write(line.selectExpr("*", "1L AS feed_id", "'updated' AS change_kind"), step)
+
+    def stored(**when):
+        return rows_of(store.ledger.current(**when), "txn_id", "debit", order=["txn_id"])
+
     store = LedgerStore(spark, folder)
-    store.open(ledger[0])
-    offered = table(spark, "journal_lines", [dict(txn_id=2), dict(txn_id=9)])
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
-        assert "GreaterThanOrEqual(txn_id,2)" in plan_of(store.stored_versions(offered, 1))
+    store.ledger.merge_every = 3
+    store.open(table(spark, "journal_lines", [dict(txn_id=n) for n in (1, 2, 3, IDS_PER_RUN)]))
+    correct(1, 10, step=1)
+    correct(2, 20, step=2)
+    with interrupted_write("ledger"), pytest.raises(Interruption):
+        correct(1, 11, step=3)
+    assert stored() == [(1, 10), (2, 20), (3, 0), (IDS_PER_RUN, 0)]
 
+    correct(1, 11, step=3)
+    assert stored() == [(1, 11), (2, 20), (3, 0), (IDS_PER_RUN, 0)]
+    assert stored(before=2) == [(1, 10), (2, 0), (3, 0), (IDS_PER_RUN, 0)]
+    read = {Path(file).parts[-4:-2] for file in store.ledger.current().inputFiles()}
+    assert read == {("increment=3", "bucket=0"), ("increment=0", "bucket=1")}
+    assert "Join" not in plan_of(store.ledger.current())
 
-def test_a_refresh_restates_later_balances_and_counts_no_line_twice(spark, folder):
-    early, cut = datetime(2024, 6, 30), datetime(2024, 9, 8)
+
+def test_a_refresh_restates_later_balances_and_counts_no_line_twice(spark, tmp_path, folder):
+    early, cut, root = datetime(2024, 6, 30), datetime(2024, 9, 8), str(tmp_path)
     entries = [("January", early), ("March", early), ("May", early), ("March", cut), ("April", cut)]
-    lines = table(
-        spark,
-        "journal_lines",
-        [dict(month=month, posted_at=at, credit=1) for month, at in [*entries, ("MAY", cut)]],
-    )
+    lines = [dict(month=month, posted_at=at, credit=1) for month, at in [*entries, ("MAY", cut)]]
+    deliver(root, "journal_lines", lines)
     summary = StoredSummary(spark, folder, opening=Decimal(100))
-    summary.refresh(lines, entered_before=cut)
+    summary.refresh(root, entered_before=cut)
     with interrupted_write("progress"), pytest.raises(Interruption):
-        summary.refresh(lines)
-    assert (summary.applied_through(), summary.current().count()) == (early, 3)
+        summary.refresh(root)
+    assert rows_of(summary.progress.current(), "waiting_from") == [(cut,)]
+    assert summary.current().count() == 3
 
-    summary.refresh(lines)
-    summary.refresh(lines)
-    assert summary.applied_through() == cut
-    changes = summary.changes_since(refreshes=1).orderBy("closing_balance")
+    for entered_before in (early, None, None):
+        summary.refresh(root, entered_before)
+    assert rows_of(summary.progress.current(), "waiting_from") == [(None,)]
+    changes = summary.changes_since(steps=1).orderBy("closing_balance")
     assert rows_of(changes, "month", "closing_balance", "change_kind") == [
         ("January", 101, "unchanged"),
         ("March", 103, "restated"),
         ("April", 104, "new"),
         ("May", 105, "rebalanced"),
     ]
+
+
+def test_a_later_delivery_counts_whatever_its_entry_times(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(summary_refresh, "FILES_PER_STEP", 2)
+    noon, root = datetime(2024, 1, 1, 12), str(tmp_path / "the bøoks")
+    summary = StoredSummary(spark, folder, opening=Decimal(0))
+    deliver(root, "journal_lines", [dict(debit=10, posted_at=noon)])
+    summary.refresh(root, entered_before=datetime(2024, 2, 1))
+    for debit, entered in [(5, noon), (7, noon.replace(hour=11)), (100, None)]:
+        deliver(root, "journal_lines", [dict(debit=debit, posted_at=entered)])
+
+    with scans_of(spark, "journal_lines.parquet") as read:
+        summary.refresh(root)
+        summary.refresh(root)
+    assert sum(read) == 3
+    assert rows_of(summary.current()) == [(1, 2023, "January", 122, 0, -122)]
+
+
+def test_a_refresh_refuses_a_ledger_whose_files_were_replaced(spark, ledger, tmp_path, folder):
+    summary = StoredSummary(spark, folder)
+    store_table(ledger[0], str(tmp_path), "transactions")
+    summary.refresh(str(tmp_path))
+    store_table(ledger[0], str(tmp_path), "transactions")
+    with pytest.raises(LedgerRewritten):
+        summary.refresh(str(tmp_path))
+    assert rows_of(summary.current(), "year", "total_debit") == [(2023, 30)]
