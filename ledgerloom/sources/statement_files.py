@@ -1,11 +1,14 @@
 """Statement exports, from a table of documents or from a folder of XML files."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.frames import union_all
-from ledgerloom.sources.filesystem import qualified
+from ledgerloom.sources.filesystem import empty_files, qualified
 from ledgerloom.sources.schemas import COLUMN_DEFAULTS
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import file_stream, has_table, read_table, spread, stream_table
 
 # The account code of a statement that shows an entity's whole books.
@@ -13,6 +16,7 @@ WHOLE_BOOKS = "ALL"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {"pathGlobFilter": "*.[xX][mM][lL]", "recursiveFileLookup": "true"}
+_ORIGIN = "ledgerloom.origin"
 
 
 def read_statements(spark: SparkSession, location: str, start_year: int | None = None) -> DataFrame:
@@ -33,7 +37,8 @@ def read_statement_files(
     is not a number gets a ``statement_id`` hashed from its path. Numbers must not repeat.
     """
     files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(str(location))
-    exports = _as_exports(union_all([files, _empty_files(files)]), location, start_year)
+    empty = materialize(_empty_files(spark, location), "empty-files")
+    exports = _as_exports(union_all([files, empty]), location, start_year)
     clash = exports.groupBy("statement_id").count().where(F.col("count") > 1).first()
     if clash:
         raise ValueError(f"Several files in {location} are numbered {clash.statement_id}.")
@@ -46,25 +51,35 @@ def stream_statements(
     start_year: int | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """`read_statements` as a stream, which picks up each non-empty file as it arrives."""
+    """`read_statements` as a stream, which picks up each file as it arrives.
+
+    Spark gives no row for a file of zero bytes; `unscanned_statements` has those.
+    """
     if has_table(spark, location, "statement_exports"):
         return stream_table(spark, location, "statement_exports", files_per_batch)
     reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_exports(reader.load(str(location), **_FILE_OPTIONS), location, start_year)
+    exports = _as_exports(reader.load(str(location), **_FILE_OPTIONS), location, start_year)
+    return exports.withMetadata("source_file", {_ORIGIN: json.dumps([str(location), start_year])})
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """The files of zero bytes, which Spark lists but leaves out of a scan.
+def unscanned_statements(stream: DataFrame) -> DataFrame | None:
+    """The zero-byte exports in the folder that a stream follows, listed anew at every read.
 
-    They are broken exports and have to be reported. This compares the names in the listing that
-    Spark already holds, and opens no file.
+    None for a stream that does not come from XML files.
     """
-    listed = files.sparkSession.createDataFrame(zip(files.inputFiles()), "uri string")
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    metadata = stream.schema["source_file"].metadata if "source_file" in stream.columns else {}
+    if _ORIGIN not in metadata:
+        return None
+    location, start_year = json.loads(metadata[_ORIGIN])
+    return _as_exports(_empty_files(stream.sparkSession, location), location, start_year)
+
+
+def _empty_files(spark: SparkSession, location: str) -> DataFrame:
+    """The XML files of zero bytes. They are broken exports and have to be reported."""
     return (
-        listed.select(F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("path"))
-        .join(files.select("path"), "path", "left_anti")
-        .withColumn("content", F.lit(b""))
+        empty_files(spark, location)
+        .where(F.lower("path").endswith(".xml"))
+        .select("path", F.col("modified").alias("modificationTime"), F.lit(b"").alias("content"))
     )
 
 

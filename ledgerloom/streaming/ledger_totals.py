@@ -7,8 +7,8 @@ state has one row per result row, however many lines pass.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.lines import month_status
-from ledgerloom.functions.money import from_cents, or_zero, to_cents
+from ledgerloom.functions.lines import month_status, side_totals
+from ledgerloom.functions.money import totals
 from ledgerloom.functions.periods import ENTITY, ENTITY_PERIOD
 from ledgerloom.operators.balances import monthly_rollup
 from ledgerloom.streaming.job import StreamJob
@@ -19,9 +19,11 @@ _SUMMARY = (
     "last_posted_at timestamp_ntz"
 )
 _ACTIVITY = (
-    "window_start date, voucher_type string, transaction_count bigint, "
-    "total_debit decimal(18,2), total_credit decimal(18,2)"
+    "voucher_type string, transaction_count bigint, total_debit decimal(18,2), "
+    "total_credit decimal(18,2)"
 )
+_DAY = ["txn_date", "voucher_type"]
+_WINDOW = ["window_start", "voucher_type"]
 
 
 class MonthlySummaryStream(StreamJob):
@@ -43,29 +45,36 @@ class MonthlySummaryStream(StreamJob):
 
 
 class VoucherActivityStream(StreamJob):
-    """Keeps volume and value per voucher type in ``activity``, for a window starting every day."""
+    """Keeps volume and value per voucher type in ``activity``, for a window starting every day.
+
+    Lines are summed per day, in ``daily``. The windows around a changed day are then summed from
+    those totals, so a line is counted once, not once for each of its windows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 7):
         super().__init__(spark, folder)
         self.days = days
-        self.activity = self.table("activity", _ACTIVITY, ["window_start", "voucher_type"])
+        self.daily = self.table("daily", f"txn_date date, {_ACTIVITY}", _DAY)
+        self.activity = self.table("activity", f"window_start date, {_ACTIVITY}", _WINDOW)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        # Plain dates aggregate several times faster than time windows, and have no time zone.
-        days_back = F.explode(F.lit(list(range(self.days))))
-        return (
-            lines.withColumns({side: to_cents(or_zero(side)) for side in ("debit", "credit")})
-            .withColumn("days_back", days_back)
-            .groupBy(F.date_sub("txn_date", "days_back").alias("window_start"), "voucher_type")
+        return lines.groupBy(_DAY).agg(F.count("*").alias("transaction_count"), *side_totals())
+
+    def store(self, batch: DataFrame, increment: int) -> None:
+        self.daily.write(batch, increment)
+        start = F.explode(F.sequence(F.date_sub("txn_date", self.days - 1), "txn_date"))
+        changed = self.daily.increment(increment).withColumn("window_start", start)
+        windows = (
+            self.daily.current()
+            .withColumn("window_start", start)
+            .join(changed, _WINDOW, "left_semi")
+            .groupBy(_WINDOW)
             .agg(
-                F.count("*").alias("transaction_count"),
-                from_cents(F.sum("debit")).alias("total_debit"),
-                from_cents(F.sum("credit")).alias("total_credit"),
+                F.sum("transaction_count").alias("transaction_count"),
+                *totals("total_debit", "total_credit"),
             )
         )
-
-    def store(self, batch: DataFrame, increment: int) -> None:
-        self.activity.write(batch, increment)
+        self.activity.write(windows, increment)
 
     def result(self) -> DataFrame:
         return self.activity.current()

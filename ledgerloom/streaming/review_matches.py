@@ -2,18 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.frames import value_range
 from ledgerloom.plans.running import run_together
-from ledgerloom.sources.schemas import AUDIT_REVIEWS
 from ledgerloom.streaming.job import StreamJob
 
+# Parquet scans skip nothing by a timestamp without a zone, so rows also carry their time as dates.
+_DATES = "day date, month_start date"
 _LINE = (
     "txn_id bigint, entity_id bigint, account_code string, debit decimal(18,2), "
-    "credit decimal(18,2), posted_at timestamp_ntz"
+    f"credit decimal(18,2), posted_at timestamp_ntz, {_DATES}"
 )
+_REVIEW = f"review_id bigint, txn_id bigint, reviewed_at timestamp_ntz, is_error boolean, {_DATES}"
 _MATCH = (
     "review_id bigint, txn_id bigint, entity_id bigint, account_code string, debit decimal(18,2), "
     "credit decimal(18,2), is_error boolean, lag_hours int"
@@ -25,18 +26,24 @@ class ReviewMatchStream(StreamJob):
 
     Either side may arrive first, and arbitrarily late. A stream-stream join could promise that
     only without a watermark, by holding the whole ledger in executor state. Here both sides rest
-    in Parquet tables, and a batch reads only the stretch of time that its rows can match.
+    in Parquet tables, partitioned by month and sorted by day. A batch opens only the months that
+    its rows can match, and within them skips the stretches without a day that they can match.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = timedelta(days=30)):
         super().__init__(spark, folder)
         self.horizon = horizon
-        self.lines = self.table("lines", _LINE)
-        self.reviews = self.table("reviews", AUDIT_REVIEWS.schema)
+        self.lines = self.table("lines", _LINE, partition_by=["month_start"], sort_by=["day"])
+        self.reviews = self.table("reviews", _REVIEW, partition_by=["month_start"], sort_by=["day"])
         self.matches = self.table("matches", _MATCH)
 
     def transform(self, lines: DataFrame, reviews: DataFrame) -> DataFrame:
-        return lines.select(*self.lines.schema.names).unionByName(reviews, allowMissingColumns=True)
+        day = F.coalesce("posted_at", "reviewed_at").cast("date")
+        return (
+            lines.unionByName(reviews, allowMissingColumns=True)
+            .withColumns({"day": day, "month_start": F.trunc(day, "month")})
+            .select(*dict.fromkeys(self.lines.schema.names + self.reviews.schema.names))
+        )
 
     def store(self, batch: DataFrame, increment: int) -> None:
         is_review = F.col("review_id").isNotNull()
@@ -48,10 +55,8 @@ class ReviewMatchStream(StreamJob):
         lines, reviews = self.lines.increment(increment), self.reviews.increment(increment)
         found = self._match(lines, reviews)
         if increment > 1:
-            first_review, last_review = value_range(reviews, "reviewed_at")
-            first_entry, last_entry = value_range(lines, "posted_at")
-            reviewable = F.col("posted_at").between(first_review - self.horizon, last_review)
-            waiting = F.col("reviewed_at").between(first_entry, last_entry + self.horizon)
+            days = -(-self.horizon // timedelta(days=1))
+            reviewable, waiting = _within_days_of(reviews, -days), _within_days_of(lines, days)
             old_lines = self.lines.history(before=increment).where(reviewable)
             old_reviews = self.reviews.history(before=increment).where(waiting)
             found = found.union(self._match(old_lines, reviews))
@@ -70,3 +75,15 @@ class ReviewMatchStream(StreamJob):
             .withColumn("lag_hours", whole_hours.cast("int"))
             .select(*self.matches.schema.names)
         )
+
+
+def _within_days_of(rows: DataFrame, days: int) -> Column:
+    """Whether a day lies up to so many days after one of the rows' days; negative means before.
+
+    The days are listed one by one, so that one very late row does not open all months since.
+    """
+    reach = F.explode(F.sequence("day", F.date_add("day", days)))
+    reached = rows.select("day").distinct().select(reach).distinct()
+    found = sorted(day for (day,) in reached.collect())
+    months = sorted({day.replace(day=1) for day in found})
+    return F.col("month_start").isin(months) & F.col("day").isin(found)

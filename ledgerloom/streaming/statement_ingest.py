@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.frames import value_range
 from ledgerloom.operators.statements import (
     VERSION_KEY,
     flatten_statements,
+    is_usable,
     parse_statements,
     statement_totals,
 )
 from ledgerloom.plans.running import run_together
 from ledgerloom.plans.statement_jobs import unusable_documents
+from ledgerloom.sources.schemas import STATEMENT_EXPORTS
+from ledgerloom.sources.statement_files import unscanned_statements
 from ledgerloom.sources.tables import spread
 from ledgerloom.streaming.job import StreamJob, cached
 
 _STATEMENT = "entity_id bigint, account_code string, start_year int, statement_id bigint"
 _PERIOD = (
     f"{_STATEMENT}, period_pos int, month string, debit_amount decimal(18,2), "
-    "credit_amount decimal(18,2), closing_balance decimal(18,2)"
+    "credit_amount decimal(18,2), closing_balance decimal(18,2), source_file string"
 )
+_SET_ASIDE = f"{_STATEMENT}, reason string, source_file string"
 _TOTALS = (
     f"{_STATEMENT}, versions bigint, period_rows int, total_debit decimal(18,2), "
     "total_credit decimal(18,2), closing_balance decimal(18,2)"
@@ -30,29 +35,57 @@ class StatementIngestStream(StreamJob):
     """Appends every document to ``periods`` or ``quarantine``, and upserts ``totals``.
 
     The totals are those of each statement's newest usable version, whatever the order of arrival.
+    Among XML files, a number belongs to the first usable file that has it; later ones are
+    quarantined as ``duplicate_number``. A file of zero bytes is quarantined as ``malformed``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.periods = self.table("periods", _PERIOD)
-        self.quarantine = self.table("quarantine", f"{_STATEMENT}, reason string")
+        self.quarantine = self.table("quarantine", _SET_ASIDE)
         self.totals = self.table("totals", _TOTALS, VERSION_KEY)
+        self._empty_files: DataFrame | None = None
 
     def transform(self, exports: DataFrame) -> DataFrame:
-        return exports.select("statement_id", *VERSION_KEY, "xml_text")
+        self._empty_files = unscanned_statements(exports)
+        if "source_file" not in exports.columns:
+            exports = exports.withColumn("source_file", F.lit(None).cast("string"))
+        return exports.select(*STATEMENT_EXPORTS.columns, "source_file")
 
     def store(self, batch: DataFrame, increment: int) -> None:
         with cached(parse_statements(spread(batch, "statement_id"))) as documents:
-            self.periods.write(flatten_statements(documents), increment)
+            set_aside = unusable_documents(documents)
+            if self._empty_files is not None:
+                documents = self._with_clashes_marked(documents, increment)
+                set_aside = unusable_documents(documents).union(self._new_empty_files(increment))
+            self.periods.write(flatten_statements(documents.where(is_usable())), increment)
             run_together(
                 self.spark,
-                lambda: self.quarantine.write(unusable_documents(documents), increment),
+                lambda: self.quarantine.write(set_aside, increment),
                 lambda: self.totals.write(self._updated_totals(increment), increment),
             )
 
     def result(self) -> DataFrame:
         return self.totals.current()
 
+    def _with_clashes_marked(self, documents: DataFrame, increment: int) -> DataFrame:
+        usable = documents.where(is_usable())
+        in_range = F.col("statement_id").between(*value_range(usable, "statement_id"))
+        taken = self.periods.history(before=increment).where(in_range & (F.col("period_pos") == 1))
+        first_file = F.min_by("source_file", F.struct("received_at", "source_file"))
+        owners = usable.groupBy("statement_id").agg(first_file.alias("owner"))
+        clashes = is_usable() & ~F.col("owner").eqNullSafe(F.col("source_file"))
+        return (
+            documents.join(owners.join(taken, "statement_id", "left_anti"), "statement_id", "left")
+            .withColumn("status", F.when(clashes, "duplicate_number").otherwise(F.col("status")))
+            .drop("owner")
+        )
+
+    def _new_empty_files(self, increment: int) -> DataFrame:
+        reported = self.quarantine.history(before=increment)
+        new = self._empty_files.join(reported, "source_file", "left_anti")
+        return unusable_documents(parse_statements(new))
+
     def _updated_totals(self, increment: int) -> DataFrame:
         arrived = (
             statement_totals(self.periods.increment(increment), keep=VERSION_KEY)

@@ -3,6 +3,7 @@
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,6 +24,7 @@ from tests.support import (
     defined_result,
     deliver,
     rows_of,
+    scans_of,
     statement,
     table,
     values_of,
@@ -137,6 +139,52 @@ def test_a_running_job_picks_up_xml_files(spark, tmp_path, folder):
     assert sorted(values_of(job.periods.history(), "statement_id")) == [1, 2]
 
 
+def test_empty_files_and_repeated_numbers_are_quarantined_across_batches(spark, tmp_path, folder):
+    def deliver_and_run(debits):
+        for name, debit in debits.items():
+            (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "inbox" / name).write_text(statement(("May", debit, 0, 0)) if debit else "")
+        job = StatementIngestStream(spark, folder)
+        job.catch_up(stream_statements(spark, str(tmp_path / "inbox")))
+        return job
+
+    deliver_and_run({"a/1.xml": 10, "b/1.xml": 20, "a/2.xml": None})
+    deliver_and_run({"c/1.xml": 40, "c/0.xml": 5})
+    job = deliver_and_run({"d/e/f/3.xml": None, "d/_upload.xml": None, "d/notes.txt": None})
+    assert rows_of(job.result(), "statement_id", "versions", "total_debit") == [(1, 2, 10)]
+    assert rows_of(job.quarantine.history(), "source_file", "reason", order=["source_file"]) == [
+        ("a/2.xml", "malformed"),
+        ("b/1.xml", "duplicate_number"),
+        ("c/1.xml", "duplicate_number"),
+        ("d/e/f/3.xml", "malformed"),
+    ]
+
+
+def test_a_batch_reads_no_history_that_it_cannot_match(spark, tmp_path, folder):
+    def deliver_and_run(lines, reviews):
+        deliver(tmp_path, "journal_lines", lines)
+        deliver(tmp_path, "audit_reviews", reviews)
+        followed = "journal_lines", "audit_reviews"
+        streams = (stream_table(spark, str(tmp_path), name) for name in followed)
+        return ReviewMatchStream(spark, folder).catch_up(*streams)
+
+    quarters = [datetime(year, month, 10) for year in (2022, 2023) for month in (1, 4, 7, 10)]
+    for part in (range(4), range(4, 8)):
+        deliver_and_run(
+            [dict(txn_id=n, posted_at=quarters[n]) for n in part],
+            [dict(review_id=n, txn_id=100 + n, reviewed_at=quarters[n]) for n in part],
+        )
+    month = timedelta(days=30)
+    with scans_of(spark, f"{folder}/lines/increment=1") as old_lines:
+        with scans_of(spark, f"{folder}/reviews/increment=1") as old_reviews:
+            matches = deliver_and_run(
+                [dict(txn_id=103, posted_at=quarters[3] - month)],
+                [dict(review_id=10 + n, txn_id=n, reviewed_at=quarters[n] + month) for n in (0, 7)],
+            )
+    assert (sum(old_lines), sum(old_reviews)) == (2, 1)
+    assert sorted(rows_of(matches, "review_id", "lag_hours")) == [(3, 720), (10, 720), (17, 720)]
+
+
 def test_alerts_refuse_a_batch_that_is_older_than_an_accounts_history(spark, tmp_path, folder):
     def deliver_and_run(*ids):
         deliver(tmp_path, "journal_lines", [dict(txn_id=txn_id, debit=1) for txn_id in ids])
