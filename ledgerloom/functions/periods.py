@@ -5,9 +5,10 @@ dated 1 March, so a stored period is never recomputed from a date. Only the exac
 places a row in the calendar; other labels (``MAY``, ``Jan``) have no month number.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName, as_column
@@ -34,6 +35,15 @@ ENTITY_YEAR = ("entity_id", "year")
 ENTITY_PERIOD = ("entity_id", "year", "month")
 
 
+def load_order(summary: DataFrame, by: Sequence[str]) -> list[str]:
+    """The time axis of summaries within a scope, without ties.
+
+    A ``summary_id`` is unique only within its entity, so where entities mix, theirs breaks the tie.
+    """
+    entities_mix = "entity_id" in summary.columns and "entity_id" not in by
+    return ["summary_id", "entity_id"] if entities_mix else ["summary_id"]
+
+
 def is_calendar_month(month: ColumnOrName = "month") -> Column:
     return as_column(month).isin(*MONTHS)
 

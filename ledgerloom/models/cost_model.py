@@ -1,5 +1,7 @@
 """Splits each entity's costs into a fixed and a variable part by least squares."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from ledgerloom.sources.schemas import MEASURES
 REVENUE_MEASURES = ("sales", "services")
 COST_MEASURES = tuple(name for name in MEASURES if name not in REVENUE_MEASURES)
 
+# Long numbers are multiplied in three limbs of 13 digits.
+_LIMB = Decimal(10**13)
+
 
 def fit_cost_model(measures: DataFrame, min_months: int = 3) -> DataFrame:
     """The line of monthly cost on monthly revenue, for entities whose revenue varies.
@@ -40,9 +45,8 @@ def fit_cost_model(measures: DataFrame, min_months: int = 3) -> DataFrame:
     )
     xx, xy, yy = (F.col(name).cast("double") for name in ("xx", "xy", "yy"))
     rate = xy / xx
-    # The exact form has too many digits for amounts in the billions; then floats stand in.
-    exact = F.try_subtract(F.try_multiply("y_sum", "xx"), F.try_multiply("x_sum", "xy")) / xx
-    fixed_cost = F.coalesce(exact, F.col("y_sum") - F.col("x_sum") * rate) / F.col("months") / 100
+    sums = _with_cross_difference(sums, "intercept", ("y_sum", "xx"), ("x_sum", "xy"))
+    fixed_cost = F.col("intercept") / xx / F.col("months") / 100
     contribution = (F.col("xx") - F.col("xy")) / xx
     breaks_even = (fixed_cost > 0) & (contribution > 0)
     return sums.select(
@@ -53,3 +57,32 @@ def fit_cost_model(measures: DataFrame, min_months: int = 3) -> DataFrame:
         F.when(yy > 0, F.least(rate * xy / yy, F.lit(1.0))).alias("r_squared"),
         F.when(breaks_even, fixed_cost / contribution).alias("break_even_revenue"),
     )
+
+
+def _with_cross_difference(
+    rows: DataFrame, name: str, plus: tuple[str, str], minus: tuple[str, str]
+) -> DataFrame:
+    """Add the difference of two products of whole numbers, as a float whose sign is exact.
+
+    The products can have more digits than a decimal holds. So the second factors are cut into
+    limbs, and everything that cancels does so before the first rounding.
+    """
+
+    def split(value: Column) -> tuple[Column, Column]:
+        low = value % F.lit(_LIMB)
+        return ((value - low) / F.lit(_LIMB)).cast("decimal(38,0)"), low
+
+    rests, digits = {"_plus": F.col(plus[1]), "_minus": F.col(minus[1])}, []
+    rows = rows.withColumns({**rests, "_carry": F.lit(0)})
+    for place in range(3):
+        (plus_rest, plus_limb), (minus_rest, minus_limb) = (split(F.col(rest)) for rest in rests)
+        difference = F.col(plus[0]) * plus_limb - F.col(minus[0]) * minus_limb
+        carry, digit = split(difference + F.col("_carry"))
+        digits.append(f"_digit_{place}")
+        rows = rows.withColumns(
+            {"_plus": plus_rest, "_minus": minus_rest, "_carry": carry, digits[-1]: digit}
+        )
+    value = F.col("_carry").cast("double")
+    for digit in reversed(digits):
+        value = value * float(_LIMB) + F.col(digit).cast("double")
+    return rows.withColumn(name, value)

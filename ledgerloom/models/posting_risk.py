@@ -18,7 +18,7 @@ from ledgerloom.functions.lines import broken_rules, gross_value, wording
 from ledgerloom.functions.money import to_cents
 from ledgerloom.operators.audit import duplicate_postings
 from ledgerloom.operators.chart import mark_known_accounts
-from ledgerloom.operators.group_totals import with_group_totals
+from ledgerloom.operators.group_totals import GroupTotals
 from ledgerloom.sources.scratch import materialize
 
 SIGNS = ("large", "outsized", "doubled", "rounded", "undescribed", "ill_formed", "late", "at_night")
@@ -37,45 +37,33 @@ def score_posting_risk(
     """Learn from the verdicts on earlier years, and score every line from ``from_year`` on.
 
     ``label`` is the line's latest verdict, if any. It plays no part in the line's ``risk_score``.
+    Earlier lines without a verdict count towards their account's usual size and as originals of
+    double postings, but are not described themselves.
     """
     closed = reviews.where(F.col("is_error").isNotNull())
     latest = newest(closed, ["txn_id"], "reviewed_at", "review_id")
-    verdicts = materialize(latest.select("txn_id", F.col("is_error").alias("label")), "verdicts")
-    signs = warning_signs(lines, accounts)
-    described = materialize(signs.join(verdicts, "txn_id", "left"), "signs")
+    verdicts = latest.select("txn_id", F.col("is_error").alias("label"))
+    repeats = duplicate_postings(lines).select("txn_id", F.lit(True).alias("doubled"))
+    marks = materialize(verdicts.join(repeats, "txn_id", "full"), "marked-lines")
+    own = _own_signs(lines, accounts)
+    usual = GroupTotals(own, ["entity_id", "account_code"], {"usual": F.avg("magnitude")})
+
+    def described(marked: DataFrame) -> DataFrame:
+        excess = F.col("magnitude") - F.col("usual")
+        return (
+            usual.attach(marked)
+            .withColumn("large", excess > _magnitude(F.lit(LARGE_FACTOR)))
+            .withColumn("outsized", excess > _magnitude(F.lit(OUTSIZED_FACTOR)))
+            .fillna(False, SIGNS)
+        )
+
     is_earlier = F.col("year") < from_year
-    risk = _fit(described.where(is_earlier & F.col("label").isNotNull()))
-    return described.where(~is_earlier).select(
+    risk = _fit(described(own.where(is_earlier).join(marks.dropna(subset="label"), "txn_id")))
+    return described(own.where(~is_earlier).join(marks, "txn_id", "left")).select(
         "txn_id", "entity_id", "label", risk.alias("risk_score")
     )
 
 
-def warning_signs(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each line's id, entity and year, and a boolean column for each of `SIGNS`."""
-    own = mark_known_accounts(lines, accounts).select(
-        "txn_id",
-        "entity_id",
-        "year",
-        "account_code",
-        _magnitude(gross_value() + 1).alias("magnitude"),
-        (to_cents(gross_value()) % 10_000 == 0).alias("rounded"),
-        (wording() == "").alias("undescribed"),
-        reduce(or_, broken_rules().values(), ~F.col("known_account")).alias("ill_formed"),
-        (F.datediff("posted_at", "txn_date") > LATE_AFTER_DAYS).alias("late"),
-        (~F.hour("posted_at").between(*OFFICE_HOURS)).alias("at_night"),
-    )
-    repeats = duplicate_postings(lines).select("txn_id", F.lit(True).alias("doubled"))
-    excess = F.col("magnitude") - F.col("usual")
-    return (
-        with_group_totals(own, ["entity_id", "account_code"], {"usual": F.avg("magnitude")})
-        .withColumn("large", excess > _magnitude(F.lit(LARGE_FACTOR)))
-        .withColumn("outsized", excess > _magnitude(F.lit(OUTSIZED_FACTOR)))
-        .join(materialize(repeats, "repeats"), "txn_id", "left")
-        .select("txn_id", "entity_id", "year", *SIGNS)
-        .fillna(False)
-    )
-
-
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row: the exact area under the ROC curve on the labelled lines."""
     per_score = scored.groupBy("risk_score").agg(
@@ -90,6 +78,22 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     )
 
 
+def _own_signs(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each line's ``magnitude``, and those of the `SIGNS` that need no other line."""
+    return mark_known_accounts(lines, accounts).select(
+        "txn_id",
+        "entity_id",
+        "year",
+        "account_code",
+        _magnitude(gross_value() + 1).alias("magnitude"),
+        (to_cents(gross_value()) % 10_000 == 0).alias("rounded"),
+        (wording() == "").alias("undescribed"),
+        reduce(or_, broken_rules().values(), ~F.col("known_account")).alias("ill_formed"),
+        (F.datediff("posted_at", "txn_date") > LATE_AFTER_DAYS).alias("late"),
+        (~F.hour("posted_at").between(*OFFICE_HOURS)).alias("at_night"),
+    )
+
+
 def _magnitude(value: Column) -> Column:
     """A logarithm in whole thousandths, so that its sums do not depend on the order of rows."""
     return F.floor(F.log(value) * 1000)
@@ -97,7 +101,7 @@ def _magnitude(value: Column) -> Column:
 
 def _fit(labelled: DataFrame) -> Column:
     """The probability of an error as an expression over `SIGNS`."""
-    observed = labelled.groupBy(*SIGNS, "label").count()
+    observed = materialize(labelled.groupBy(*SIGNS, "label").count(), "sign-patterns")
     # A few hundred rows at most. Summing them in a fixed order makes the fit exactly repeatable.
     patterns = observed.union(_prior(labelled)).repartition(1)
     patterns = patterns.sortWithinPartitions(*patterns.columns)

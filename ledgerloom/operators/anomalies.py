@@ -1,7 +1,8 @@
 """Journal lines that are high against the average of their account.
 
 An average covers the amounts above 0, the tested line's included. A line must be strictly above
-the factor times the unrounded average.
+the factor times the unrounded average. Where the lines have been ``condensed`` already, the
+averages are taken from those rows, which saves a pass over the journal.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.lines import if_positive
 from ledgerloom.functions.money import mean_of_cents, multiple_of_mean, to_cents
 from ledgerloom.functions.periods import ENTITY_YEAR
-from ledgerloom.operators.group_totals import with_group_totals
+from ledgerloom.operators.condensing import largest_amount, line_count
+from ledgerloom.operators.group_totals import GroupTotals
 
 # How many times its account's average makes a line an anomaly, or merely a high debit.
 ANOMALY_FACTOR = Decimal("2")
@@ -21,16 +23,20 @@ HIGH_DEBIT_FACTOR = Decimal("1.5")
 
 
 def posting_anomalies(
-    lines: DataFrame, by: Sequence[str] = ENTITY_YEAR, factor: Decimal = ANOMALY_FACTOR
+    lines: DataFrame,
+    by: Sequence[str] = ENTITY_YEAR,
+    factor: Decimal = ANOMALY_FACTOR,
+    condensed: DataFrame | None = None,
 ) -> DataFrame:
     """Lines with an outsized debit or credit for their account name and side, by date."""
     line = ["txn_id", *by, "txn_date", "month", "account_name", "txn_type", "debit", "credit"]
-    compared = with_group_totals(
-        lines.select(*line),
+    basis = lines if condensed is None else condensed
+    compared = GroupTotals(
+        basis,
         [*by, "account_name", "txn_type"],
-        _statistics("debit", factor) | _statistics("credit", factor),
+        _statistics(basis, "debit", factor) | _statistics(basis, "credit", factor),
         having=_has_high("debit") | _has_high("credit"),
-    )
+    ).attach(lines.select(*line))
     high_debit, high_credit = _is_high("debit"), _is_high("credit")
     flag = F.when(high_debit, "HIGH DEBIT ANOMALY").otherwise("HIGH CREDIT ANOMALY")
     # A sort reads its input twice. Shuffling the few findings first spares the second search.
@@ -47,6 +53,7 @@ def high_debits(
     by: Sequence[str] = ENTITY_YEAR,
     factor: Decimal = HIGH_DEBIT_FACTOR,
     limit: int = 10,
+    condensed: DataFrame | None = None,
 ) -> DataFrame:
     """The ``limit`` largest of the debits that are high for their account name, in each scope.
 
@@ -55,7 +62,7 @@ def high_debits(
     largest_first = [F.desc("debit"), "txn_id"]
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*largest_first))
     return (
-        _debits_above_average(lines, by, by, factor)
+        _debits_above_average(lines, lines if condensed is None else condensed, by, by, factor)
         .withColumn("place", place)
         .where(F.col("place") <= limit)
         .drop("place")
@@ -66,28 +73,30 @@ def high_debits(
 
 def high_debits_overall(lines: DataFrame, factor: Decimal = HIGH_DEBIT_FACTOR) -> DataFrame:
     """Every debit that is high for its account name across all entities and years, unordered."""
-    high = _debits_above_average(lines, by=(), keep=["entity_id"], factor=factor)
+    high = _debits_above_average(lines, lines, by=(), keep=["entity_id"], factor=factor)
     return high.withColumn("flag", F.lit("HIGH DEBIT ANOMALY"))
 
 
 def _debits_above_average(
-    lines: DataFrame, by: Sequence[str], keep: Sequence[str], factor: Decimal
+    lines: DataFrame, basis: DataFrame, by: Sequence[str], keep: Sequence[str], factor: Decimal
 ) -> DataFrame:
     line = ["txn_id", *keep, "txn_date", "month", "account_name", "debit"]
-    debits = lines.where(F.col("debit") > 0).select(*line)
-    compared = with_group_totals(
-        debits, [*by, "account_name"], _statistics("debit", factor), having=_has_high("debit")
-    )
+    compared = GroupTotals(
+        basis.where("debit > 0"),
+        [*by, "account_name"],
+        _statistics(basis, "debit", factor),
+        having=_has_high("debit"),
+    ).attach(lines.where("debit > 0").select(*line))
     return compared.where(_is_high("debit")).select(*line, _average("debit"))
 
 
-def _statistics(side: str, factor: Decimal) -> dict[str, Column]:
-    cents, count = F.sum(to_cents(if_positive(side))), F.count(if_positive(side))
+def _statistics(rows: DataFrame, side: str, factor: Decimal) -> dict[str, Column]:
+    cents, count = F.sum(to_cents(if_positive(side))), line_count(rows, F.col(side) > 0)
     return {
         f"{side}_cents": cents,
         f"{side}_count": count,
         f"{side}_limit": multiple_of_mean(factor, cents, count),
-        f"{side}_largest": F.max(side),
+        f"{side}_largest": largest_amount(rows, side),
     }
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.condensing import line_count
 from ledgerloom.operators.windows import min_split_rows
 from ledgerloom.sources.scratch import materialize_and_measure
 
@@ -12,35 +13,55 @@ from ledgerloom.sources.scratch import materialize_and_measure
 MAX_BROADCAST_GROUPS = 10_000
 
 
+class GroupTotals:
+    """Aggregates per group, computed and materialized at once, with the size of each group.
+
+    With ``having``, only the groups that meet it are kept. Keys must not be null.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        aggregates: Mapping[str, Column],
+        having: Column | None = None,
+    ):
+        self._keys, self._names = list(by), list(aggregates)
+        self._having = F.lit(True) if having is None else having
+        size, min_rows = F.col("_group_rows"), min_split_rows(rows)
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        groups = rows.groupBy(self._keys).agg(*named, line_count(rows).alias("_group_rows"))
+        self._stored, (self._group_count, row_count, largest) = materialize_and_measure(
+            groups.where(self._having | (size > min_rows)),
+            "group-totals",
+            [F.count("*"), F.sum(size), F.max(size)],
+        )
+        # Fewer than MAX_BROADCAST_GROUPS groups can be above this size.
+        large_size = max(min_rows, (row_count or 0) // MAX_BROADCAST_GROUPS)
+        self._is_large = size > large_size if (largest or 0) > large_size else None
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """The rows of the kept groups, with their group's aggregates.
+
+        The few large groups are joined by broadcast, so their rows are never shuffled. For the
+        others, Spark chooses the join by the size of their totals.
+        """
+        keys, columns = self._keys, [*rows.columns, *self._names]
+        totals = self._stored.where(self._having)
+        if self._group_count <= MAX_BROADCAST_GROUPS:
+            return rows.join(F.broadcast(totals), keys).select(columns)
+        if self._is_large is None:
+            return rows.join(totals, keys).select(columns)
+        in_large = rows.join(F.broadcast(totals.where(self._is_large)), keys)
+        in_small = rows.join(F.broadcast(self._stored.where(self._is_large)), keys, "left_anti")
+        return in_large.unionByName(in_small.join(totals, keys)).select(columns)
+
+
 def with_group_totals(
     rows: DataFrame,
     by: Sequence[str],
     aggregates: Mapping[str, Column],
     having: Column | None = None,
 ) -> DataFrame:
-    """Add each group's aggregates to its rows; with ``having``, keep only the groups that meet it.
-
-    The totals are computed and materialized at once, with the size of each group. The few large
-    groups are joined by broadcast, so their rows are never shuffled. For the others, Spark chooses
-    the join by the size of their totals. Like any join, this needs keys that are not null.
-    """
-    keys, size, min_rows = list(by), F.col("_group_rows"), min_split_rows(rows)
-    having = F.lit(True) if having is None else having
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    groups = rows.groupBy(keys).agg(*named, F.count("*").alias("_group_rows"))
-    stored, (group_count, row_count, largest) = materialize_and_measure(
-        groups.where(having | (size > min_rows)),
-        "group-totals",
-        [F.count("*"), F.sum(size), F.max(size)],
-    )
-    totals, columns = stored.where(having), [*rows.columns, *aggregates]
-    if group_count <= MAX_BROADCAST_GROUPS:
-        return rows.join(F.broadcast(totals), keys).select(columns)
-
-    # Fewer than MAX_BROADCAST_GROUPS groups can be above this size.
-    large_size = max(min_rows, row_count // MAX_BROADCAST_GROUPS)
-    if largest <= large_size:
-        return rows.join(totals, keys).select(columns)
-    in_large = rows.join(F.broadcast(totals.where(size > large_size)), keys)
-    in_small = rows.join(F.broadcast(stored.where(size > large_size)), keys, "left_anti")
-    return in_large.unionByName(in_small.join(totals, keys)).select(columns)
+    """Add each group's aggregates to its own rows; see `GroupTotals`."""
+    return GroupTotals(rows, by, aggregates, having).attach(rows)

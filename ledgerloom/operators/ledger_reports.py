@@ -5,7 +5,8 @@ Shares are taken by a window over the aggregated rows, never over lines. Where a
 matches an account name, it is the name on the line; run
 `ledgerloom.operators.chart.repair_account_names` first if names have drifted.
 
-Every report is computed within the scope ``by``: per entity and year unless told otherwise.
+Every report is computed within the scope ``by``: per entity and year unless told otherwise. Each
+also accepts the rows of `ledgerloom.operators.condensing.condense_lines` as its lines.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,9 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.lines import posted_value
-from ledgerloom.functions.money import as_money, mean, percent, ratio, total_or_null
+from ledgerloom.functions.money import (
+    as_money,
+    mean_of_cents,
+    percent,
+    ratio,
+    to_cents,
+    total_or_null,
+)
 from ledgerloom.functions.periods import ENTITY_YEAR, period_index
 from ledgerloom.operators.chart import BALANCE_SHEET_TYPES, classify_lines
+from ledgerloom.operators.condensing import line_count
 from ledgerloom.operators.windows import partition_for_sort
 
 # The account names that the monthly reports look for.
@@ -67,7 +76,7 @@ def top_expense_accounts(
     expenses = (
         classify_lines(lines.where(F.col("debit") > 0), accounts, "Expense")
         .groupBy(*by, *account)
-        .agg(spend.alias("total_expense"), F.count("*").alias("line_count"))
+        .agg(spend.alias("total_expense"), line_count(lines).alias("line_count"))
     )
     return (
         _with_share(expenses, by, "total_expense", "pct_of_total_expense")
@@ -96,7 +105,7 @@ def revenue_sources(
         .groupBy(*by, "account_name")
         .agg(
             total_or_null("credit").alias("total_revenue"),
-            F.count("*").alias("line_count"),
+            line_count(lines).alias("line_count"),
             F.concat(first, F.lit(" → "), last).alias("active_period"),
         )
     )
@@ -116,11 +125,12 @@ def revenue_sources(
 
 def voucher_analysis(lines: DataFrame, by: Sequence[str] = ENTITY_YEAR) -> DataFrame:
     """Number and value of lines per voucher type. Lines without a value stay out of the mean."""
+    valued_lines = line_count(lines, posted_value().isNotNull())
     vouchers = lines.groupBy(*by, "voucher_type").agg(
-        F.count("*").alias("transaction_count"),
+        line_count(lines).alias("transaction_count"),
         total_or_null("debit").alias("total_debit"),
         total_or_null("credit").alias("total_credit"),
-        mean(posted_value()).alias("avg_txn_value"),
+        mean_of_cents(F.sum(to_cents(posted_value())), valued_lines).alias("avg_txn_value"),
     )
     return _with_share(vouchers, by, "transaction_count", "pct_of_transactions").orderBy(
         *by, F.desc("transaction_count"), "voucher_type"

@@ -2,7 +2,7 @@
 
 Figures are taken as reported. "Revenue" is a month's total credit and "expenses" its total debit,
 over all account types; `ledgerloom.operators.management.income_statement` gives the true profit.
-Time order is ``summary_id``, the order in which months were loaded.
+Time order is ``summary_id``, the order in which months were loaded, and then ``entity_id``.
 
 Every report is computed within the scope ``by``: per entity and year unless told otherwise.
 ``by=()`` treats the whole input as one set of books.
@@ -23,7 +23,7 @@ from ledgerloom.functions.money import (
     to_cents,
     total_or_null,
 )
-from ledgerloom.functions.periods import ENTITY_YEAR, quarter_name
+from ledgerloom.functions.periods import ENTITY_YEAR, load_order, quarter_name
 from ledgerloom.operators.chart import classify_lines
 from ledgerloom.operators.windows import (
     group_size,
@@ -37,8 +37,6 @@ from ledgerloom.operators.windows import (
 # The names of the performance tiers, best first.
 TIER_LABELS = ("High Performance", "Average", "Needs Improvement")
 
-_LOAD_ORDER = ("summary_id",)
-
 
 def monthly_pnl(
     summary: DataFrame, by: Sequence[str] = ENTITY_YEAR, keep: Sequence[str] = ()
@@ -52,12 +50,12 @@ def monthly_pnl(
         "closing_balance",
         month_status("net_profit_loss").alias("month_status"),
         *keep,
-    ).orderBy(*by, *_LOAD_ORDER)
+    ).orderBy(*by, *load_order(summary, by))
 
 
 def profit_margins(summary: DataFrame, by: Sequence[str] = ENTITY_YEAR) -> DataFrame:
     """Profit and expenses of each month as percentages of its revenue; null without revenue."""
-    return summary.orderBy(*by, *_LOAD_ORDER).select(
+    return summary.orderBy(*by, *load_order(summary, by)).select(
         *_month_identity(by),
         F.col("total_credit").alias("revenue"),
         F.col("net_profit_loss").alias("net_profit"),
@@ -68,10 +66,11 @@ def profit_margins(summary: DataFrame, by: Sequence[str] = ENTITY_YEAR) -> DataF
 
 def cumulative_profit(summary: DataFrame, by: Sequence[str] = ENTITY_YEAR) -> DataFrame:
     """The running profit through each scope, starting from 0 and not from the opening balance."""
-    running = {"running_cents": running_sum(to_cents("net_profit_loss"), _LOAD_ORDER)}
+    order = load_order(summary, by)
+    running = {"running_cents": running_sum(to_cents("net_profit_loss"), order)}
     return (
         with_ordered_windows(summary, by, running, will_sort=True)
-        .orderBy(*by, *_LOAD_ORDER)
+        .orderBy(*by, *order)
         .select(
             *_month_identity([*by, "year"]),
             F.col("total_credit").alias("monthly_revenue"),
@@ -88,15 +87,16 @@ def month_over_month_growth(summary: DataFrame, by: Sequence[str] = ENTITY_YEAR)
 
     Profit growth is relative to the size of the previous result, so a shrinking loss is positive.
     """
+    order = load_order(summary, by)
     earlier = {
-        "prev_month_revenue": previous("total_credit", _LOAD_ORDER),
-        "prev_profit": previous("net_profit_loss", _LOAD_ORDER),
+        "prev_month_revenue": previous("total_credit", order),
+        "prev_profit": previous("net_profit_loss", order),
     }
     revenue_change = F.col("total_credit") - F.col("prev_month_revenue")
     profit_change = F.col("net_profit_loss") - F.col("prev_profit")
     return (
         with_ordered_windows(summary, by, earlier, will_sort=True)
-        .orderBy(*by, *_LOAD_ORDER)
+        .orderBy(*by, *order)
         .select(
             *_month_identity(by),
             F.col("total_credit").alias("revenue"),
@@ -116,14 +116,15 @@ def month_ranking(
 
     Tied months share a rank, but may fall in different tiers: the one loaded first goes first.
     """
+    order = load_order(summary, by)
     descending = summary.withColumns(
         {"by_profit": -F.col("net_profit_loss"), "by_revenue": -F.col("total_credit")}
     )
     standings = {
         "profit_rank": rank(["by_profit"]),
         "revenue_rank": rank(["by_revenue"]),
-        "place": row_number(["by_profit", *_LOAD_ORDER]),
-        "months": group_size(["by_profit", *_LOAD_ORDER]),
+        "place": row_number(["by_profit", *order]),
+        "months": group_size(["by_profit", *order]),
     }
     tier = _tier(F.col("place"), F.col("months"), len(labels))
     return (
@@ -168,7 +169,7 @@ def annual_results(
     """
     balances = {
         "highest": F.max("closing_balance"),
-        "last": F.max_by("closing_balance", "summary_id"),
+        "last": F.max_by("closing_balance", F.struct(*load_order(summary, by))),
     }
     revenue, profit = total_or_null("total_credit"), total_or_null("net_profit_loss")
     return summary.groupBy(*by).agg(

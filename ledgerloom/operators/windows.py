@@ -9,8 +9,10 @@ be a scan or a materialized table, and must give the same rows each time that it
 with a null in its key is computed correctly, but is not split.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -52,6 +54,15 @@ def running_sum(value: ColumnOrName, order: Sequence[str]) -> OrderedFunction:
     return OrderedFunction(tuple(order), local, F.sum(value), _sum_of_earlier, _plus_carry)
 
 
+def running_max(value: ColumnOrName, order: Sequence[str]) -> OrderedFunction:
+    """The greatest value up to and including each row. The order must have no ties."""
+
+    def of_earlier(summary: str, slices: WindowSpec) -> Column:
+        return F.max(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+    return OrderedFunction(tuple(order), F.max(value).over, F.max(value), of_earlier, F.greatest)
+
+
 def row_number(order: Sequence[str]) -> OrderedFunction:
     """Numbers from 1 without gaps, as bigint. The order must have no ties."""
     return _counting(F.row_number(), order)
@@ -73,6 +84,17 @@ def previous(value: ColumnOrName, order: Sequence[str]) -> OrderedFunction:
     )
 
 
+def following(value: ColumnOrName, order: Sequence[str]) -> OrderedFunction:
+    """A non-null value of the row after; null for the last. The order must have no ties."""
+    return OrderedFunction(
+        tuple(order),
+        local=F.lead(value).over,
+        summary=F.min_by(value, F.struct(*order)),
+        carry=lambda summary, slices: F.lead(summary).over(slices),
+        combine=F.coalesce,
+    )
+
+
 def group_size(order: Sequence[str]) -> OrderedFunction:
     """The number of rows in the group. It rides along on an order that has no ties."""
 
@@ -93,7 +115,6 @@ def with_ordered_windows(
     by: Sequence[str],
     functions: Mapping[str, OrderedFunction],
     *,
-    basis: DataFrame | None = None,
     will_sort: bool = False,
 ) -> DataFrame:
     """Add a column for each function, computed within the groups of ``by``.
@@ -102,13 +123,11 @@ def with_ordered_windows(
     slice is a window of its own, corrected by a small table of what precedes it. With no ``by``
     columns all rows are one group, which is always cut.
 
-    When calls are chained, pass the first input as ``basis``: samples and slice summaries are
-    then taken from it, and earlier windows are not computed again. Set ``will_sort`` if the result
-    is going to be sorted by the ``by`` columns, so that window and sort can share one shuffle.
+    Set ``will_sort`` if the result is going to be sorted by the ``by`` columns, so that window and
+    sort can share one shuffle.
     """
-    basis = rows if basis is None else basis
     orders = list(dict.fromkeys(function.order for function in functions.values()))
-    sample = _sample_large_groups(basis, by, [name for order in orders for name in order])
+    (sample,) = _sample_large_groups(rows, [by], [name for order in orders for name in order])
     if sample is None:
         whole_group = Window.partitionBy(*by)
         return (partition_for_sort(rows, by) if will_sort else rows).withColumns(
@@ -117,10 +136,38 @@ def with_ordered_windows(
     result = rows
     for order in orders:
         in_order = {name: f for name, f in functions.items() if f.order == order}
-        result = _with_sliced_windows(result, basis, sample, by, order, in_order)
+        result = _with_sliced_windows(result, rows, sample, by, order, in_order)
     return result.select(*rows.columns, *functions)
 
 
+def with_row_numbers(
+    rows: DataFrame, order: Sequence[str], scopes: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Add a `row_number` for each named scope, in four passes however many scopes there are.
+
+    The scopes share the count, the sample, and one aggregate of the sizes of all their slices.
+    """
+    placed, slice_of = rows, {}
+    for name, sample in zip(scopes, _sample_large_groups(rows, list(scopes.values()), order)):
+        if sample is not None:
+            by, slice_of[name] = scopes[name], f"_slice_{name}"
+            placed = _with_slice(placed, _cuts(sample, by, order), by, order, how="left").select(
+                *placed.columns, F.when(F.col("_is_cut"), F.col("_slice")).alias(slice_of[name])
+            )
+    if slice_of:
+        sizes = materialize(_slice_sizes(placed, scopes, slice_of), "slice-sizes")
+    for name, by in scopes.items():
+        keys, earlier = list(by), F.lit(None)
+        if name in slice_of:
+            keys, earlier = [*by, slice_of[name]], F.col(f"_earlier_{name}")
+            before = _sum_of_earlier("count", Window.partitionBy(*by).orderBy("_slice"))
+            carries = sizes.where(F.col("_scope") == name).select(*by, "_slice", before)
+            placed = placed.join(F.broadcast(carries.toDF(*keys, f"_earlier_{name}")), keys, "left")
+        local = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        placed = placed.withColumn(name, _plus_carry(local.cast("bigint"), earlier))
+    return placed.select(*rows.columns, *scopes)
+
+
 def materialize_numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Materialize rows, numbered from 1 without gaps in an order that has no ties.
 
@@ -181,28 +228,51 @@ def _sample_limit(rows: DataFrame) -> int:
 
 
 def _sample_large_groups(
-    rows: DataFrame, by: Sequence[str], columns: Sequence[str]
-) -> DataFrame | None:
-    """Sampled rows of the large groups, or None if there is no such group.
+    rows: DataFrame, scopes: Sequence[Sequence[str]], columns: Sequence[str]
+) -> list[DataFrame | None]:
+    """For each scope, the sampled rows of its large groups, or None if it has no such group.
 
     The sample is fixed as a local table, so that every part of a plan sees the same one. Its
     size limit also bounds everything that this module broadcasts.
     """
-    min_rows = min_split_rows(rows) if by else 0
-    row_count = rows.count()
-    if row_count <= min_rows:
-        return None
+    min_rows, row_count = min_split_rows(rows), rows.count()
+    if row_count <= (min_rows if all(scopes) else 0):
+        return [None] * len(scopes)
     limit = _sample_limit(rows)
     fraction = min(1.0, limit / 2 / row_count)
-    sample = rows.select(*dict.fromkeys([*by, *columns])).sample(fraction, seed=0).limit(limit)
-    if by:
-        sample = (
-            sample.withColumn("_sampled", F.count("*").over(Window.partitionBy(*by)))
-            .where(F.col("_sampled") >= max(_SAMPLE_ROWS_OF_LARGE_GROUP, min_rows * fraction))
-            .drop("_sampled")
+    sampled = rows.select(*dict.fromkeys([*chain(*scopes), *columns])).sample(fraction, seed=0)
+    sample = sampled.limit(limit).toArrow()
+    least_rows = max(_SAMPLE_ROWS_OF_LARGE_GROUP, min_rows * fraction)
+
+    def of_large_groups(by: Sequence[str]) -> DataFrame | None:
+        keys = list(zip(*(sample[name].to_pylist() for name in by)))
+        sizes = Counter(keys)
+        large = sample.filter([sizes[key] >= least_rows for key in keys]) if keys else sample
+        return rows.sparkSession.createDataFrame(large, sampled.schema) if len(large) else None
+
+    return [of_large_groups(by) for by in scopes]
+
+
+def _cuts(sample: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    positions = F.sort_array(F.collect_set(F.struct(*order)))
+    return sample.coalesce(1).groupBy(*by).agg(positions.alias("_cuts"))
+
+
+def _slice_sizes(
+    placed: DataFrame, scopes: Mapping[str, Sequence[str]], slice_of: Mapping[str, str]
+) -> DataFrame:
+    """The ``count`` of each slice of each ``_scope``; key columns of other scopes are null."""
+    keys = list(dict.fromkeys(chain(*scopes.values())))
+    memberships = [
+        F.struct(
+            F.lit(name).alias("_scope"),
+            F.col(slice_name).alias("_slice"),
+            *(F.when(F.lit(key in scopes[name]), F.col(key)).alias(key) for key in keys),
         )
-    fixed = sample.toArrow()
-    return rows.sparkSession.createDataFrame(fixed, sample.schema) if fixed.num_rows else None
+        for name, slice_name in slice_of.items()
+    ]
+    in_slices = placed.select(F.inline(F.array(*memberships))).where("_slice IS NOT NULL")
+    return in_slices.groupBy("_scope", "_slice", *keys).count()
 
 
 def _with_sliced_windows(
@@ -213,8 +283,7 @@ def _with_sliced_windows(
     order: Sequence[str],
     functions: Mapping[str, OrderedFunction],
 ) -> DataFrame:
-    positions = F.sort_array(F.collect_set(F.struct(*order)))
-    cuts = sample.coalesce(1).groupBy(*by).agg(positions.alias("_cuts"))
+    cuts = _cuts(sample, by, order)
     slices = Window.partitionBy(*by).orderBy("_slice")
     inherited = [f.carry(name, slices).alias(f"_carry_{name}") for name, f in functions.items()]
     carries = (
@@ -257,7 +326,11 @@ def _with_slice(
         reached = F.try_element_at("_cuts", further) <= position
         placed = placed.withColumn("_passed", F.when(reached, further).otherwise(passed))
     on_cut = F.get("_cuts", passed - 1).eqNullSafe(position)
-    found = F.struct((2 * passed - on_cut.cast("int")).alias("_slice"), on_cut.alias("_on_cut"))
+    found = F.struct(
+        (2 * passed - on_cut.cast("int")).alias("_slice"),
+        on_cut.alias("_on_cut"),
+        F.col("_cuts").isNotNull().alias("_is_cut"),
+    )
     # Spark traces a join key back by substituting every projection into the next, which would
     # triple the expression with each step of the search. It does not trace through a generator.
     return placed.select(*rows.columns, F.inline(F.array(found)))

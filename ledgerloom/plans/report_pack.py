@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.frames import union_all
 from ledgerloom.functions.periods import ENTITY_YEAR
 from ledgerloom.operators.anomalies import high_debits, posting_anomalies
+from ledgerloom.operators.condensing import condense_lines
 from ledgerloom.operators.ledger_reports import (
     account_type_breakdown,
     balance_sheet,
@@ -30,6 +31,8 @@ from ledgerloom.operators.summary_reports import (
     quarterly_performance,
 )
 from ledgerloom.plans.running import report, run_together
+from ledgerloom.sources.publication import publication
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Books, write_table
 
 # Reports by name, in their numbered order. Each is built only when it is called.
@@ -40,7 +43,12 @@ SHORT_TIER_LABELS = ("High", "Average", "Low")
 
 
 def full_reports(books: Books, by: Sequence[str] = ENTITY_YEAR) -> Pack:
-    accounts, lines, summary = books
+    """The sixteen reports. The journal is condensed at once, and only report 13 reads it again."""
+    return _reports(books, _condensed(books, by), by)
+
+
+def _reports(books: Books, lines: DataFrame, by: Sequence[str]) -> Pack:
+    accounts, journal, summary = books
     return {
         "monthly_pnl": partial(monthly_pnl, summary, by),
         "profit_margins": partial(profit_margins, summary, by),
@@ -54,7 +62,7 @@ def full_reports(books: Books, by: Sequence[str] = ENTITY_YEAR) -> Pack:
         "quarterly_performance": partial(quarterly_performance, summary, by),
         "expense_pivot": partial(expense_pivot, lines, by),
         "working_capital": partial(working_capital, lines, by),
-        "posting_anomalies": partial(posting_anomalies, lines, by),
+        "posting_anomalies": partial(posting_anomalies, journal, by, condensed=lines),
         "tax_provision": partial(tax_provision, lines, by),
         "balance_sheet": partial(balance_sheet, lines, accounts, by),
         "health_scorecard": partial(health_scorecard, summary, lines, accounts, by),
@@ -67,7 +75,8 @@ def short_reports(books: Books, by: Sequence[str] = ENTITY_YEAR) -> Pack:
     Three reports also compute something else: expenses are grouped without their category, odd
     month names count towards the fourth quarter, and the ten highest debits replace the anomalies.
     """
-    full = full_reports(books, by)
+    condensed = _condensed(books, by)
+    full = _reports(books, condensed, by)
     return {
         "monthly_pnl": _shorten(
             full["monthly_pnl"],
@@ -116,7 +125,7 @@ def short_reports(books: Books, by: Sequence[str] = ENTITY_YEAR) -> Pack:
         ),
         "expense_pivot": _shorten(full["expense_pivot"], ["interest", "depreciation"]),
         "working_capital": _shorten(full["working_capital"], [], ar_balance="ar", ap_balance="ap"),
-        "high_debits": partial(high_debits, books.transactions, by),
+        "high_debits": partial(high_debits, books.transactions, by, condensed=condensed),
         "tax_provision": _shorten(
             full["tax_provision"], ["net_after_tax"], total_revenue="revenue", tax_provision="tax"
         ),
@@ -145,29 +154,47 @@ def run_report_pack(
     The manifest gives each report's ``row_count`` and, as ``entity_years``, its number of scopes.
     """
     spark = books.accounts.sparkSession
-    stored = publish_reports(spark, (short_reports if short else full_reports)(books, by), output)
-    rows = union_all(
-        report_rows.select(F.lit(name).alias("report_name"), *by)
-        for name, report_rows in stored.items()
+    pack = (short_reports if short else full_reports)(books, by)
+    with publication(spark, output):
+        manifest = _manifest(spark, publish_reports(spark, pack, output), by)
+        return report(manifest, output, "manifest").orderBy("report_no")
+
+
+def report_scopes(stored: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
+    """The ``report_name`` and the scope of every row of every report."""
+    return union_all(
+        rows.select(F.lit(name).alias("report_name"), *by) for name, rows in stored.items()
     )
-    scopes = rows.groupBy("report_name", *by).count()
+
+
+def _condensed(books: Books, by: Sequence[str]) -> DataFrame:
+    return materialize(condense_lines(books.transactions, by), "condensed-lines")
+
+
+def _manifest(spark: SparkSession, stored: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
+    scopes = report_scopes(stored, by).groupBy("report_name", *by).count()
     sizes = scopes.groupBy("report_name").agg(
         F.sum("count").alias("row_count"), F.count("*").alias("entity_years")
     )
-    manifest = (
+    return (
         spark.tvf.posexplode(F.lit(list(stored)))
         .toDF("index", "report_name")
         .join(sizes, "report_name", "left")
         .select((F.col("index") + 1).alias("report_no"), *sizes.columns)
         .fillna(0)
     )
-    return report(manifest, output, "manifest").orderBy("report_no")
 
 
 def _shorten(
     build: Callable[[], DataFrame], dropped: Sequence[str], **new_names: str
 ) -> Callable[[], DataFrame]:
-    return lambda: build().drop(*dropped).withColumnsRenamed(new_names)
+    def shortened() -> DataFrame:
+        full = build()
+        if unknown := {*dropped, *new_names} - {*full.columns}:
+            raise KeyError(f"The report has no column {sorted(unknown)}.")
+        return full.drop(*dropped).withColumnsRenamed(new_names)
+
+    return shortened
 
 
 def _short_scorecard(summary: DataFrame, by: Sequence[str]) -> DataFrame:

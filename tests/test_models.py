@@ -2,6 +2,8 @@
 
 import random
 from datetime import date, datetime
+from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -150,6 +152,19 @@ def test_cost_models_are_exact_at_the_borders_of_breaking_even(spark):
     ]
 
 
+def test_a_fixed_cost_of_a_cent_or_of_nothing_is_found_at_every_size(spark):
+    draw, cases, measures = random.Random(3), list(product(range(3, 15), (-1, 0, 1))), []
+    for entity, (digits, cents) in enumerate(cases):
+        for month in range(1, 13):
+            sales = Decimal(draw.randrange(10**digits, 10 ** (digits + 1))) / 10
+            rent = sales * Decimal("0.3") + Decimal(cents) / 100
+            day = date(2023, month, 1)
+            measures.append(dict(entity_id=entity, base_date=day, sales=sales, rent=rent))
+    found = sorted(fit_cost_model(table(spark, "monthly_measures", measures)).collect())
+    assert [row.fixed_cost for row in found] == pytest.approx([c / 100 for _, c in cases], 1e-9, 0)
+    assert [row.break_even_revenue is None for row in found] == [cents <= 0 for _, cents in cases]
+
+
 def test_a_changed_mix_is_unusual_but_a_busy_month_is_not(spark):
     draw = random.Random(2)
     lines = [

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import group_totals, windows
-from tests.support import assert_same_rows, plan_of, settings
+from tests.support import assert_same_rows, plan_of, scans_of, settings
 
 ROWS = 6000
 COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -41,6 +41,8 @@ def test_ordered_functions_equal_plain_windows(rows, by):
             "rank": windows.rank(["score"]),
             "previous": windows.previous("value", order),
             "size": windows.group_size(order),
+            "highest": windows.running_max("value", order),
+            "following": windows.following("value", order),
         },
     )
     group = Window.partitionBy(*by)
@@ -51,11 +53,26 @@ def test_ordered_functions_equal_plain_windows(rows, by):
         F.rank().over(group.orderBy("score")),
         F.lag("value").over(group.orderBy(*order)),
         F.count("*").over(group),
+        F.max("value").over(group.orderBy(*order)),
+        F.lead("value").over(group.orderBy(*order)),
     )
     assert "_slice" in plan_of(found)
     assert_same_rows(found.collect(), expected.collect())
 
 
+def test_row_numbers_in_several_scopes_share_four_passes(spark, rows, folder):
+    rows.write.parquet(folder)
+    order = ["score", "id"]
+    scopes = {"overall": [], "alone": ["id"], "in_score": ["key", "score"], "in_key": ["key"]}
+    with scans_of(spark, folder) as read:
+        numbered = windows.with_row_numbers(spark.read.parquet(folder), order, scopes)
+        found = numbered.collect()
+    plain = [F.row_number().over(Window.partitionBy(*by).orderBy(*order)) for by in scopes.values()]
+    assert_same_rows(found, rows.select("*", *plain).collect())
+    assert read == [ROWS] * 4
+    assert largest_task(numbered) < ROWS / 3
+
+
 @pytest.mark.parametrize("broadcast_groups", [5, 10_000])
 @pytest.mark.parametrize("having", ["true", "lines < 9", "lines > 9"])
 def test_group_totals_equal_plain_windows(spark, rows, monkeypatch, broadcast_groups, having):
