@@ -13,7 +13,10 @@ from ledgerloom.functions.periods import ENTITY_YEAR
 from ledgerloom.operators.balances import OPENING_BALANCE
 from ledgerloom.plans import database, ledger_store, report_pack, statement_jobs
 from ledgerloom.plans.adhoc import run_sql
+from ledgerloom.plans.audit_trail import AuditTrail, journal_audit_trail
+from ledgerloom.plans.clean_ledger import build_clean_ledger
 from ledgerloom.plans.summary_refresh import StoredSummary
+from ledgerloom.plans.year_end_close import close_financial_years
 from ledgerloom.queries.catalog import named_queries
 from ledgerloom.sources import tables
 from ledgerloom.sources.filesystem import qualified
@@ -74,6 +77,13 @@ def _statements_to_journal(spark: SparkSession, args: argparse.Namespace) -> Dat
     return statement_jobs.statements_to_journal(exports, accounts, args.output)
 
 
+def _statements_to_pack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn statements into a ledger database, workbooks and the sixteen reports."""
+    exports = read_statements(spark, args.input, args.start_year)
+    accounts = tables.read_table(spark, args.chart or args.input, "accounts")
+    return statement_jobs.statements_to_report_pack(exports, accounts, args.output)
+
+
 def _build_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build a ledger database from monthly measures."""
     inputs = tables.read_tables(spark, args.input, "monthly_measures", "posting_rules", "accounts")
@@ -113,10 +123,32 @@ def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return merged.groupBy("change_kind").count()
 
 
+def _clean_ledger(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the journal with repaired texts and without double postings, as a database."""
+    outcomes = build_clean_ledger(*_journal_and_chart(spark, args), args.output, args.opening)
+    return outcomes.groupBy("outcome").count()
+
+
+def _close_years(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Post the year-end closing entries to a stored ledger."""
+    return close_financial_years(*_journal_and_chart(spark, args), args.output)
+
+
+def _audit_trail(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the feed to the stored history of all versions of all lines."""
+    feed = tables.read_feed(spark, args.input)
+    versions = journal_audit_trail(feed, *_journal_and_chart(spark, args), args.output)
+    return AuditTrail(spark, args.output).as_of(args.as_of) if args.as_of else versions
+
+
+def _journal_and_chart(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    return tables.read_tables(spark, args.input, tables.journal_name(spark, args.input), "accounts")
+
+
 def _refresh_summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Apply newly entered lines to a stored monthly summary."""
+    """Apply newly delivered lines to a stored monthly summary."""
     summary = StoredSummary(spark, args.output, args.opening)
-    summary.refresh(tables.read_table(spark, args.input, "journal_lines"), args.entered_before)
+    summary.refresh(args.input, args.entered_before)
     return summary.current()
 
 
@@ -163,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_convert_statements)
     to_reports, to_journal = command(_statements_to_reports), command(_statements_to_journal)
-    to_journal.add_argument("--chart", help="folder with the accounts table, if not the input")
+    to_pack = command(_statements_to_pack)
     build, build_and_report = command(_build_database), command(_build_and_report)
     load = command(_load_tables)
     load.add_argument("--only-absent", action="store_true", help="keep tables that exist")
@@ -172,6 +204,10 @@ def _parser() -> argparse.ArgumentParser:
     pack.add_argument("--by", nargs="*", default=ENTITY_YEAR, help="scope: entity_id, year or none")
     command(_load_feed)
     command(_merge_feed)
+    clean = command(_clean_ledger)
+    command(_close_years)
+    trail = command(_audit_trail)
+    trail.add_argument("--as-of", type=datetime.fromisoformat, help="show the ledger at this time")
     refresh = command(_refresh_summary)
     refresh.add_argument("--entered-before", type=datetime.fromisoformat, help="leave later lines")
     stream = command(_stream)
@@ -183,8 +219,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_sql, needs_output=False).add_argument("text", help="one SQL statement")
     commands.add_parser("list", help="Show the named queries.")
 
-    for sub in (to_reports, to_journal, stream):
+    for sub in (to_journal, to_pack):
+        sub.add_argument("--chart", help="folder with the accounts table, if not the input")
+    for sub in (to_reports, to_journal, to_pack, stream):
         sub.add_argument("--start-year", type=int, help="for XML files whose path gives none")
-    for sub in (build, build_and_report, refresh):
+    for sub in (build, build_and_report, clean, refresh):
         sub.add_argument("--opening", type=Decimal, default=OPENING_BALANCE, help="first balance")
     return parser

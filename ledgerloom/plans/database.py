@@ -1,4 +1,8 @@
-"""Jobs that create a ledger database: ``accounts``, ``transactions`` and ``monthly_summary``."""
+"""Jobs that create a ledger database: ``accounts``, ``transactions`` and ``monthly_summary``.
+
+Each also replaces the side tables ``quarantine``, ``control_totals`` and ``row_counts``, so that
+none describes an earlier database. Until all are written, the folder is marked as unfinished.
+"""
 
 from decimal import Decimal
 from functools import partial
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.frames import union_all
 from ledgerloom.functions.money import total
-from ledgerloom.operators.balances import OPENING_BALANCE, monthly_rollup, roll_forward_balance
+from ledgerloom.operators.balances import OPENING_BALANCE, summarize_journal
 from ledgerloom.operators.chart import attach_account_names, check_account_refs
 from ledgerloom.operators.constraints import check_table
 from ledgerloom.operators.postings import (
@@ -20,6 +24,7 @@ from ledgerloom.operators.postings import (
 from ledgerloom.operators.windows import materialize_numbered
 from ledgerloom.plans.report_pack import publish_reports, short_reports
 from ledgerloom.plans.running import report, run_together
+from ledgerloom.sources.publication import publication, require_finished
 from ledgerloom.sources.schemas import TABLES
 from ledgerloom.sources.tables import (
     Books,
@@ -28,7 +33,6 @@ from ledgerloom.sources.tables import (
     has_table,
     read_delivery,
     store_table,
-    table_row_counts,
     write_table,
 )
 
@@ -57,7 +61,7 @@ def load_ledger_tables(source: Books, output: str, replace: bool = True) -> Data
 
     Required columns and unique keys are checked before anything is written. Lines with a code
     that the stored chart lacks go to the ``quarantine`` table. Without ``replace``, a table that
-    already exists is left as it is.
+    already exists is left as it is, unless the job that wrote it never finished, which is an error.
     """
     spark = source.accounts.sparkSession
     books = Books(*map(conform_table, source, Books._fields))
@@ -65,20 +69,23 @@ def load_ledger_tables(source: Books, output: str, replace: bool = True) -> Data
     if violations:
         raise ConstraintViolation("; ".join(row.violation for row in violations))
 
+    if not replace:
+        require_finished(spark, output)
     mode = "overwrite" if replace else "ignore"
-    accounts = write_table(books.accounts, output, "accounts", mode)
     keeps_journal = not replace and has_table(spark, output, "transactions")
     lines = books.transactions.limit(0) if keeps_journal else books.transactions
     lines_mode = "ignore" if keeps_journal else "overwrite"
-    admitted = lines.join(accounts, "account_code", "left_semi").select(*lines.columns)
-    journal, rejected, summary = run_together(
-        spark,
-        lambda: write_table(admitted, output, "transactions", lines_mode),
-        lambda: write_table(check_account_refs(lines, accounts), output, "quarantine", lines_mode),
-        lambda: write_table(books.monthly_summary, output, "monthly_summary", mode),
-    )
-    controls = _control_totals(Books(accounts, journal, summary), rejected)
-    return report(controls, output, "control_totals")
+    with publication(spark, output):
+        accounts = write_table(books.accounts, output, "accounts", mode)
+        admitted = lines.join(accounts, "account_code", "left_semi").select(*lines.columns)
+        refused = check_account_refs(lines, accounts)
+        journal, rejected, summary = run_together(
+            spark,
+            lambda: write_table(admitted, output, "transactions", lines_mode),
+            lambda: write_table(refused, output, "quarantine", lines_mode),
+            lambda: write_table(books.monthly_summary, output, "monthly_summary", mode),
+        )
+        return _report_totals(Books(accounts, journal, summary), rejected, output)
 
 
 def build_ledger_database(
@@ -105,18 +112,17 @@ def build_ledger_database(
         .withColumnRenamed("submitted_at", "posted_at")
     )
     journal = attach_account_names(lines, accounts)
-    summary = roll_forward_balance(monthly_rollup(lines), opening).withColumnRenamed(
-        "period_no", "summary_id"
-    )
-    stored = run_together(
-        spark,
-        partial(store_table, accounts, output, "accounts"),
-        partial(store_table, journal, output, "transactions", keep=["line_no"]),
-        partial(store_table, summary, output, "monthly_summary"),
-    )
-    books = Books(*stored)
-    report(table_row_counts(books._asdict()), output, "row_counts")
-    return books
+    none_rejected = conform_table(journal, "transactions").limit(0)
+    with publication(spark, output):
+        *stored, _ = run_together(
+            spark,
+            partial(store_table, accounts, output, "accounts"),
+            partial(store_table, journal, output, "transactions", keep=["line_no"]),
+            partial(store_table, summarize_journal(lines, opening), output, "monthly_summary"),
+            partial(write_table, none_rejected, output, "quarantine"),
+        )
+        _report_totals(Books(*stored), none_rejected, output)
+    return Books(*stored)
 
 
 def build_and_report(
@@ -128,8 +134,9 @@ def build_and_report(
 ) -> DataFrame:
     """Build the database, publish the short reports under ``reports/``, return the scorecard."""
     books = build_ledger_database(measures, rules, accounts, output, opening)
-    reports = publish_reports(measures.sparkSession, short_reports(books), f"{output}/reports")
-    return reports["health_scorecard"]
+    spark, folder = measures.sparkSession, f"{output}/reports"
+    with publication(spark, folder):
+        return publish_reports(spark, short_reports(books), folder)["health_scorecard"]
 
 
 def _count_checked_rules(rules: DataFrame, accounts: DataFrame) -> int:
@@ -138,6 +145,12 @@ def _count_checked_rules(rules: DataFrame, accounts: DataFrame) -> int:
     return named.agg(F.count("account_name")).first()[0]
 
 
+def _report_totals(stored: Books, rejected: DataFrame, output: str) -> DataFrame:
+    controls = report(_control_totals(stored, rejected), output, "control_totals")
+    write_table(controls.selectExpr("table_name", "loaded_rows AS row_count"), output, "row_counts")
+    return controls
+
+
 def _control_totals(stored: Books, rejected: DataFrame) -> DataFrame:
     none = F.lit(0).cast("bigint")
     sources = {

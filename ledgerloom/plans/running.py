@@ -18,6 +18,10 @@ _CONCURRENT_STEPS = 8
 _LOGGED_ROWS = 20
 
 
+class ControlFailure(RuntimeError):
+    """What a job has stored does not pass the job's own checks."""
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent steps at once, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:

@@ -1,15 +1,23 @@
 """Jobs that start from XML statement exports.
 
 Each parses its documents once, and no document stops it: what cannot be used goes to the
-``quarantine`` table with a reason. A rerun replaces the job's tables and workbooks.
+``quarantine`` table with a reason. A rerun replaces the job's tables, and the folder is marked as
+unfinished meanwhile. Each run saves its workbooks in a new folder below ``workbooks/``, which
+``workbook_index`` names, so the current set never holds a file of an earlier run.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import UTC, datetime
+from functools import partial
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.frames import union_all
 from ledgerloom.functions.lines import SIDES
-from ledgerloom.operators.chart import attach_account_names
+from ledgerloom.functions.periods import ENTITY_YEAR
+from ledgerloom.operators.chart import attach_account_names, mark_known_accounts
+from ledgerloom.operators.reconciliation import reconcile_balances, trial_balance
 from ledgerloom.operators.statements import (
     cross_check_periods,
     flatten_statements,
@@ -22,10 +30,12 @@ from ledgerloom.operators.statements import (
 )
 from ledgerloom.operators.summary_reports import monthly_pnl
 from ledgerloom.operators.windows import materialize_numbered
+from ledgerloom.plans.report_pack import full_reports, publish_reports, report_scopes
 from ledgerloom.plans.running import report, run_together
+from ledgerloom.sources.publication import publication
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.statement_files import WHOLE_BOOKS
-from ledgerloom.sources.tables import store_table, write_table
+from ledgerloom.sources.tables import Books, store_table, write_table
 from ledgerloom.sources.workbooks import export_workbooks, save_workbooks
 
 _SOURCE = ("statement_id",)
@@ -39,12 +49,13 @@ def convert_statements_to_workbooks(exports: DataFrame, output: str) -> DataFram
     ``quarantine`` and ``document_counts``.
     """
     documents = materialize(parse_statements(exports), "documents")
-    rows, *_ = run_together(
-        exports.sparkSession,
-        lambda: _publish_workbooks(documents, output),
-        lambda: write_table(unusable_documents(documents), output, "quarantine"),
-        lambda: report(documents.groupBy("status").count(), output, "document_counts"),
-    )
+    with publication(exports.sparkSession, output):
+        rows, *_ = run_together(
+            exports.sparkSession,
+            lambda: _publish_workbooks(documents, output),
+            lambda: write_table(unusable_documents(documents), output, "quarantine"),
+            lambda: report(documents.groupBy("status").count(), output, "document_counts"),
+        )
     return rows
 
 
@@ -54,24 +65,20 @@ def statements_to_reports(exports: DataFrame, output: str) -> DataFrame:
     The newest statement to show a month supplies it. Every statement that supplies a month also
     gets a workbook. Failed cross-checks show in the report and remove no row.
     """
-    whole_books = exports.where(F.col("account_code") == WHOLE_BOOKS)
-    documents = materialize(parse_statements(whole_books), "documents")
+    documents = materialize(parse_statements(exports.where(_shows_whole_books())), "documents")
     dated = statement_to_summary(documents)
-    calendar = Window.partitionBy("entity_id").orderBy("year", "month_no")
-    months = newest_periods(cross_check_periods(dated)).withColumn(
-        "summary_id", F.row_number().over(calendar)
-    )
-    set_aside = union_all([unusable_documents(documents), _undatable_periods(dated)])
-    summary, _ = run_together(
-        exports.sparkSession,
-        lambda: store_table(months, output, "monthly_summary", _CHECKED),
-        lambda: write_table(set_aside, output, "quarantine"),
-    )
-    profit_and_loss, _ = run_together(
-        exports.sparkSession,
-        lambda: write_table(_checked_profit_and_loss(summary), output, "monthly_pnl"),
-        lambda: _publish_workbooks(documents.join(summary, "statement_id", "left_semi"), output),
-    )
+    with publication(exports.sparkSession, output):
+        summary, _ = run_together(
+            exports.sparkSession,
+            lambda: _store_summary(newest_periods(cross_check_periods(dated)), output),
+            lambda: _store_quarantine(output, documents),
+        )
+        loaded = documents.join(summary, "statement_id", "left_semi")
+        profit_and_loss, _ = run_together(
+            exports.sparkSession,
+            lambda: write_table(_checked_profit_and_loss(summary), output, "monthly_pnl"),
+            lambda: _publish_workbooks(loaded, output),
+        )
     return profit_and_loss
 
 
@@ -84,24 +91,51 @@ def statements_to_journal(exports: DataFrame, accounts: DataFrame, output: str)
     known = exports.join(accounts, "account_code", "left_semi")
     unknown = exports.join(accounts, "account_code", "left_anti")
     documents = materialize(parse_statements(known), "documents")
-    dated = statement_to_summary(documents)
-    set_aside = union_all(
-        [
-            unusable_documents(documents),
-            _with_reason(unknown, F.lit("unknown_account")),
-            _undatable_periods(dated),
-        ]
-    )
+    periods = newest_periods(statement_to_summary(documents))
+    with publication(exports.sparkSession, output):
+        journal, _ = run_together(
+            exports.sparkSession,
+            lambda: _store_journal(periods, accounts, output),
+            lambda: _store_quarantine(output, documents, unknown),
+        )
+    return journal
+
 
-    def store_journal() -> DataFrame:
-        order = ["entity_id", "txn_date", "account_code", "txn_type"]
-        lines = materialize_numbered(_as_lines(newest_periods(dated)), order, "txn_id")
-        return store_table(attach_account_names(lines, accounts), output, "transactions", _SOURCE)
+def statements_to_report_pack(exports: DataFrame, accounts: DataFrame, output: str) -> DataFrame:
+    """Go from exports and a chart to a ledger database, workbooks and the sixteen ``reports/``.
 
-    journal, _ = run_together(
-        exports.sparkSession, store_journal, lambda: write_table(set_aside, output, "quarantine")
+    Statements of single accounts give the journal, and those of whole books the summary; neither
+    is derived from the other. Where the two disagree shows in ``reconciliation``, and where debits
+    and credits do in ``trial_balance``. A failed check removes no row. Returns the scorecard of
+    each entity and year, after its numbers of stored lines, summaries and report rows.
+    """
+    spark, accounts = exports.sparkSession, materialize(accounts, "chart")
+    exports = mark_known_accounts(exports, accounts)
+    is_wanted = F.col("known_account") | _shows_whole_books()
+    documents = materialize(parse_statements(exports.where(is_wanted)), "documents")
+    checked = cross_check_periods(statement_to_summary(documents))
+    periods = materialize(newest_periods(checked), "periods")
+    loaded = documents.join(periods, "statement_id", "left_semi")
+    with publication(spark, output):
+        *tables, _, _ = run_together(
+            spark,
+            partial(store_table, accounts, output, "accounts"),
+            partial(_store_journal, periods.where("known_account"), accounts, output),
+            partial(_store_summary, periods.where(_shows_whole_books()), output),
+            partial(_store_quarantine, output, documents, exports.where(~is_wanted)),
+            partial(_publish_workbooks, loaded, output),
+        )
+        _, journal, summary = books = Books(*tables)
+        reports, *_ = run_together(
+            spark,
+            lambda: publish_reports(spark, full_reports(books), f"{output}/reports"),
+            lambda: write_table(trial_balance(journal), output, "trial_balance"),
+            lambda: write_table(reconcile_balances(summary, journal), output, "reconciliation"),
+        )
+    counts = _rows_per_year(
+        line_count=journal, summary_rows=summary, report_rows=report_scopes(reports, ENTITY_YEAR)
     )
-    return journal
+    return counts.join(reports["health_scorecard"], list(ENTITY_YEAR), "left")
 
 
 def unusable_documents(documents: DataFrame) -> DataFrame:
@@ -109,9 +143,40 @@ def unusable_documents(documents: DataFrame) -> DataFrame:
     return _with_reason(documents.where(~is_usable()), F.col("status"))
 
 
-def _undatable_periods(dated: DataFrame) -> DataFrame:
-    undatable = dated.where(~is_dated())
-    return _with_reason(undatable, F.lit("undatable_period"), "period_pos", "month")
+def _shows_whole_books() -> Column:
+    return F.col("account_code") == WHOLE_BOOKS
+
+
+def _store_summary(periods: DataFrame, output: str) -> DataFrame:
+    months = materialize_numbered(periods, [*ENTITY_YEAR, "month_no"], "summary_id")
+    return store_table(months, output, "monthly_summary", _CHECKED)
+
+
+def _store_journal(periods: DataFrame, accounts: DataFrame, output: str) -> DataFrame:
+    order = ["entity_id", "txn_date", "account_code", "txn_type"]
+    lines = materialize_numbered(_as_lines(periods), order, "txn_id")
+    return store_table(attach_account_names(lines, accounts), output, "transactions", _SOURCE)
+
+
+def _store_quarantine(output: str, documents: DataFrame, unknown: DataFrame | None = None) -> None:
+    """Set aside unusable documents, undatable periods and exports of ``unknown`` accounts."""
+    undatable = statement_to_summary(documents).where(~is_dated())
+    parts = [
+        unusable_documents(documents),
+        _with_reason(undatable, F.lit("undatable_period"), "period_pos", "month"),
+    ]
+    if unknown is not None:
+        parts.append(_with_reason(unknown, F.lit("unknown_account")))
+    write_table(union_all(parts), output, "quarantine")
+
+
+def _rows_per_year(**tables: DataFrame) -> DataFrame:
+    rows = union_all(
+        table.select(*ENTITY_YEAR, F.lit(name).alias("table")) for name, table in tables.items()
+    )
+    return rows.groupBy(*ENTITY_YEAR).agg(
+        *(F.count_if(F.col("table") == name).alias(name) for name in tables)
+    )
 
 
 def _with_reason(rows: DataFrame, reason: Column, *details: str) -> DataFrame:
@@ -130,7 +195,9 @@ def _publish_workbooks(documents: DataFrame, output: str) -> DataFrame:
     workbooks = export_workbooks(rows)
     if "source_file" in documents.columns:
         workbooks = workbooks.join(documents.select("statement_id", "source_file"), "statement_id")
-    write_table(save_workbooks(workbooks, f"{output}/workbooks"), output, "workbook_index")
+    folder = f"workbooks/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    index = save_workbooks(workbooks, f"{output}/{folder}")
+    write_table(index.withColumn("folder", F.lit(folder)), output, "workbook_index")
     return rows
 
 

@@ -5,7 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.periods import ENTITY_PERIOD
-from ledgerloom.plans import database, ledger_store, report_pack, statement_jobs, summary_refresh
+from ledgerloom.plans import (
+    audit_trail,
+    clean_ledger,
+    database,
+    ledger_store,
+    report_pack,
+    statement_jobs,
+    summary_refresh,
+    year_end_close,
+)
 from ledgerloom.sources.scratch import scratch_path
 from ledgerloom.sources.statement_files import read_statements
 from ledgerloom.sources.tables import read_books, read_feed, read_table, read_tables
@@ -41,6 +50,13 @@ def statements_to_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def statements_to_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn exports into a database, workbooks and all sixteen reports; returns the scorecard."""
+    exports, accounts = read_statements(spark, data_dir), read_table(spark, data_dir, "accounts")
+    output = scratch_path(spark, "statement-books")
+    return statement_jobs.statements_to_report_pack(exports, accounts, output)
+
+
 def build_ledger_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a three-table database from the monthly measures; returns its journal."""
     inputs = read_tables(spark, data_dir, "monthly_measures", "posting_rules", "accounts")
@@ -111,5 +127,39 @@ def refresh_monthly_summary(
     spark: SparkSession, data_dir: str, first_cut: datetime = datetime(2024, 7, 1)
 ) -> DataFrame:
     """Summarize the ledger as of a cut-off, then apply later entries; returns what they changed."""
-    lines = read_table(spark, data_dir, "journal_lines")
-    return summary_refresh.refresh_monthly_summary(lines, scratch_path(spark, "summary"), first_cut)
+    folder = scratch_path(spark, "summary")
+    return summary_refresh.refresh_monthly_summary(spark, data_dir, folder, first_cut)
+
+
+def build_clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a repaired ledger without double postings; returns what became of each line."""
+    lines, accounts = read_tables(spark, data_dir, "journal_lines", "accounts")
+    return clean_ledger.build_clean_ledger(lines, accounts, scratch_path(spark, "clean-ledger"))
+
+
+def close_financial_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close all years into retained earnings in a stored ledger; returns the closing entries."""
+    lines, accounts = read_tables(spark, data_dir, "journal_lines", "accounts")
+    entries = year_end_close.close_financial_years(lines, accounts, scratch_path(spark, "ledger"))
+    return entries.select(
+        "entity_id", "year", "account_code", "account_name", "txn_date", "debit", "credit"
+    )
+
+
+def journal_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every line; returns when each held and what it changed."""
+    feed = read_feed(spark, data_dir)
+    lines, accounts = read_tables(spark, data_dir, "journal_lines", "accounts")
+    folder = scratch_path(spark, "audit-trail")
+    return audit_trail.journal_audit_trail(feed, lines, accounts, folder).select(
+        "txn_id",
+        "version_no",
+        "feed_id",
+        "valid_from",
+        "valid_to",
+        *ENTITY_PERIOD,
+        "account_code",
+        "debit",
+        "credit",
+        "changed_fields",
+    )

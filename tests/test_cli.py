@@ -12,6 +12,10 @@ from tests.support import settings, statement
 # Each command with its options, and something that it must leave in the output folder.
 COMMANDS = {
     "statements-to-journal": "transactions.parquet",
+    "statements-to-pack": "reports/balance_sheet.parquet",
+    "clean-ledger": "control_totals.parquet",
+    "close-years": "closing_checks.parquet",
+    "audit-trail --as-of 2025-01-31": "history/increment=1",
     "build-database --opening 10": "row_counts.parquet",
     "build-and-report": "reports/health_scorecard.parquet",
     "load-tables --only-absent": "control_totals.parquet",
@@ -38,7 +42,8 @@ def test_one_xml_file_becomes_a_workbook_and_a_database(spark, tmp_path, folder,
     export = tmp_path / "my books.xml"
     export.write_text(statement(("December", "", 5, 5), ("January", "", 7, 12)))
     main(["convert-statements", str(export), folder])
-    assert list(Path(folder).rglob("*.xlsx")) == [Path(folder, "workbooks", "my books.xlsx")]
+    (saved,) = spark.read.parquet(f"{folder}/workbook_index.parquet").collect()
+    assert list(Path(folder).rglob("*.xlsx")) == [Path(folder, saved.folder, "my books.xlsx")]
     main(["statements-to-reports", str(export), folder, "--start-year", "2030"])
     capsys.readouterr()
     main(["sql", folder, "SELECT max(year) FROM monthly_summary"])

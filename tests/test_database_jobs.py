@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,8 +13,9 @@ from pyspark.errors import SparkRuntimeException
 from ledgerloom.functions.periods import MONTHS
 from ledgerloom.plans import database
 from ledgerloom.plans.report_pack import run_report_pack, short_reports
+from ledgerloom.sources.publication import UnfinishedOutput
 from ledgerloom.sources.tables import Books, read_books
-from tests.support import CHART, RULES, rows_of, settings, table, values_of
+from tests.support import CHART, RULES, Interruption, rows_of, settings, table, values_of
 
 MEASURES = [
     dict(base_date=date(2024, 2, 1), sales=999),
@@ -92,6 +94,23 @@ def test_loading_quarantines_unknown_codes_and_never_doubles(spark, folder):
     assert [row["txn_id"] for row in stored_rows(folder, "quarantine")] == [2]
 
 
+def test_a_rebuild_is_unreadable_until_it_ends_and_replaces_the_side_tables(spark, folder):
+    source = books_of(spark, [dict(debit=5), dict(account_code="9999")])
+    database.load_ledger_tables(source, folder)
+    with patch.object(database, "report", side_effect=Interruption), pytest.raises(Interruption):
+        database.build_ledger_database(*inputs(spark), folder)
+    with pytest.raises(UnfinishedOutput):
+        read_books(spark, folder)
+    with pytest.raises(UnfinishedOutput):
+        database.load_ledger_tables(source, folder, replace=False)
+
+    database.build_ledger_database(*inputs(spark), folder)
+    assert read_books(spark, folder).transactions.count() == 14
+    assert stored_rows(folder, "quarantine") == []
+    controls = {row["table_name"]: row for row in stored_rows(folder, "control_totals")}
+    assert [controls["transactions"][name] for name in ("loaded_rows", "rejected_rows")] == [14, 0]
+
+
 def test_one_companys_loosely_typed_tables_get_types_ids_and_an_entity(spark, tmp_path, folder):
     month = dict(year=2023, total_debit=0.1, total_credit=0.3, closing_balance=1.0)
     line = dict(CHART[0], month="May", year=2023, txn_type="Debit", voucher_type="Journal")

@@ -4,16 +4,20 @@ import zipfile
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 from xml.etree import ElementTree
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark import TaskContext
 
 from ledgerloom.operators.statements import flatten_statements, parse_statements
 from ledgerloom.plans import statement_jobs
+from ledgerloom.sources.publication import UnfinishedOutput
 from ledgerloom.sources.statement_files import read_statements
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_books, read_table
 from ledgerloom.sources.workbooks import export_workbooks, save_workbooks
-from tests.support import CHART, assert_same_rows, rows_of, statement, table
+from tests.support import CHART, Interruption, assert_same_rows, rows_of, statement, table
 
 HEADINGS = ("Month", "Debit Amount", "Credit Amount", "Closing Balance")
 
@@ -36,11 +40,17 @@ def sheet_of(path):
     ]
 
 
-def workbooks_in(folder):
-    files = (path for path in Path(folder, "workbooks").rglob("*") if path.is_file())
+def sheets_below(folder):
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
     return {int(path.name.removesuffix(".xlsx")): sheet_of(path) for path in files}
 
 
+def workbooks_in(folder):
+    """All files in the folder that a job's index names as current."""
+    (current,) = set(pq.read_table(f"{folder}/workbook_index.parquet")["folder"].to_pylist())
+    return sheets_below(Path(folder, current))
+
+
 def quarantined(spark, folder, *columns):
     stored = spark.read.parquet(f"{folder}/quarantine.parquet")
     return rows_of(stored, "statement_id", "reason", *columns, order=["statement_id"])
@@ -63,7 +73,17 @@ def test_a_rerun_replaces_workbooks_and_bad_documents_are_reported(spark, tmp_pa
         statement_jobs.convert_statements_to_workbooks(exports, folder)
     assert workbooks_in(folder) == {1: [HEADINGS, ("<R&D> 商会", 1, 0, -3), ("Total", 1, 0, -3)]}
     assert quarantined(spark, folder) == [(2, "missing"), (3, "malformed"), (4, "empty")]
-    assert rows_of(spark.read.parquet(f"{folder}/workbook_index.parquet")) == [(1, 2, "01/1.xlsx")]
+    index = spark.read.parquet(f"{folder}/workbook_index.parquet")
+    assert rows_of(index.drop("folder")) == [(1, 2, "01/1.xlsx")]
+
+
+def test_vanished_and_broken_statements_leave_no_workbook_among_the_current_ones(spark, folder):
+    good = statement(("May", 1, 2, 3))
+    for texts in ([good, good, good], [good, "<broken"]):
+        exports = table(spark, "statement_exports", [dict(xml_text=text) for text in texts])
+        statement_jobs.convert_statements_to_workbooks(exports, folder)
+    assert list(workbooks_in(folder)) == [1]
+    assert quarantined(spark, folder) == [(2, "malformed")]
 
 
 def test_a_task_that_dies_after_saving_leaves_each_workbook_once(spark, folder):
@@ -77,7 +97,7 @@ def test_a_task_that_dies_after_saving_leaves_each_workbook_once(spark, folder):
     workbooks = export_workbooks(flatten_statements(parse_statements(exports)))
     index = save_workbooks(workbooks, f"{folder}/workbooks")
     assert index.mapInArrow(die_the_first_time, index.schema).count() == 5
-    assert workbooks_in(folder) == dict.fromkeys(range(1, 6), [HEADINGS, ("May", 1, 2, 3)])
+    assert sheets_below(folder) == dict.fromkeys(range(1, 6), [HEADINGS, ("May", 1, 2, 3)])
 
 
 def test_statements_reach_the_summary_the_report_and_workbooks(spark, folder):
@@ -123,3 +143,46 @@ def test_the_newest_statement_gives_a_month_no_one_or_two_lines(spark, folder):
         (3, date(2023, 4, 30), 0, -4),
     ]
     assert quarantined(spark, folder) == [(3, "unknown_account"), (4, "undatable_period")]
+
+
+def test_xml_files_reach_the_database_and_the_scorecard(spark, tmp_path, folder):
+    files = {
+        "1.xml": statement(("November", 1, 1, 1)),
+        "2.xml": statement(("November", 40, 100, 560), ("December", 70, 50, 540), ("Dec", 0, 0, 0)),
+        "3.xml": "<cut",
+        "account_code=1002/4.xml": statement(("December", 30, 5, 25), ("January", 8, "", 33)),
+        "account_code=2001/5.xml": statement(("December", "", 10, 10)),
+        "account_code=9999/6.xml": statement(("December", 1, 1, 0)),
+        "7.xml": "",
+    }
+    for name, text in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(text.encode("utf-16" if name == "2.xml" else "utf-8"))
+
+    def run():
+        exports = read_statements(spark, str(tmp_path / "in"), start_year=2023)
+        chart = table(spark, "accounts", CHART)
+        return statement_jobs.statements_to_report_pack(exports, chart, folder)
+
+    with patch.object(statement_jobs, "publish_reports", side_effect=Interruption):
+        pytest.raises(Interruption, run)
+    pytest.raises(UnfinishedOutput, read_books, spark, folder)
+
+    # 2023: 2 rows in each of 5 monthly reports and of reports 3 and 15, and 1 in each of 6 others.
+    assert rows_of(run(), order=["year"]) == [
+        (1, 2023, 3, 2, 20, 150, 110, 40, 26.67, 20, 60, -20, 560, 25, 10, 2.5, "PROFITABLE YEAR"),
+        (1, 2024, 1, 0, 6, *[None] * 12),
+    ]
+    assert [rows.count() for rows in read_books(spark, folder)] == [len(CHART), 4, 2]
+    assert len(list(Path(folder, "reports").glob("*.parquet/_SUCCESS"))) == 16
+    assert sorted(workbooks_in(folder)) == [2, 4, 5]
+    assert quarantined(spark, folder) == [
+        (2, "undatable_period"),
+        (3, "malformed"),
+        (6, "unknown_account"),
+        (7, "malformed"),
+    ]
+    gaps = spark.read.parquet(f"{folder}/trial_balance.parquet")
+    assert rows_of(gaps, "month", "gap", order=["year"]) == [("December", 15), ("January", 8)]
+    checks = spark.read.parquet(f"{folder}/reconciliation.parquet").where("presence = 'both'")
+    assert rows_of(checks, "month", "balance_ok", "ledger_ok") == [("December", True, False)]
