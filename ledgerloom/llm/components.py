@@ -8,7 +8,7 @@ from ledgerloom.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``component_id``, the smallest id it reaches, for ids that reach a smaller one.
+    """Each ``doc_id`` that reaches a smaller id, with the smallest as its ``component_id``.
 
     ``links`` has two columns of ids. The number of passes is logarithmic in the length of chains,
     each pass is stored, and no neighbourhood is gathered in one task.

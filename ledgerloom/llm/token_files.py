@@ -15,12 +15,10 @@ import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +29,7 @@ from ledgerloom.llm.ordering import with_offsets
 from ledgerloom.llm.ragged import bounds_of, from_binary, to_binary
 from ledgerloom.llm.tasks import fold, slices
 from ledgerloom.llm.tokenizing import UINT16, UINT32, CachingEncoder, tokenize
-from ledgerloom.sources.filesystem import exists, qualified
+from ledgerloom.sources.filesystem import exists, open_in_task, qualified
 from ledgerloom.sources.scratch import materialize
 
 _MAGIC = b"LLHF0001"
@@ -76,7 +74,7 @@ def write_token_files(
     lengths = code_lengths(counts, max_code_bits)
     files = max(1, -(-int(counts.sum()) // file_tokens))
     ordered = tokens.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "ids")
-    write = partial(_write_file, _uri(spark, folder), lengths, block_tokens, id_type)
+    write = partial(_write_file, qualified(spark, folder), lengths, block_tokens, id_type)
     frames = materialize(ordered.mapInArrow(write, _FRAMES), "token-frames")
 
     index = with_offsets(frames, ["first_doc_id", "byte_offset"], start=F.col("n_tokens"))
@@ -96,17 +94,13 @@ def read_token_files(
         least, greatest = doc_ids
         index = index.where((F.col("last_doc_id") >= least) & (F.col("first_doc_id") <= greatest))
     tasks = max(spark.sparkContext.defaultParallelism, index.count() // _FRAMES_PER_TASK)
-    read = partial(_read_frames, _uri(spark, folder))
+    read = partial(_read_frames, qualified(spark, folder))
     documents = index.repartition(tasks).mapInArrow(read, _DOCUMENTS)
     return documents.where(F.col("doc_id").between(*doc_ids)) if doc_ids else documents
 
 
-def _uri(spark: SparkSession, folder: str) -> str:
-    return quote(qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
-
-
 def _write_file(
-    uri: str,
+    location: str,
     lengths: np.ndarray,
     block_tokens: int,
     id_type: np.dtype,
@@ -117,7 +111,7 @@ def _write_file(
     if first is None:
         return
     code = HuffmanCode(lengths, block_tokens)
-    system, folder = FileSystem.from_uri(uri)
+    system, folder = open_in_task(location)
     system.create_dir(folder)
     name = f"tokens-{TaskContext.get().partitionId():06d}.huff"
     unfinished = f"{folder}/.{name}.{uuid4().hex}"
@@ -150,8 +144,8 @@ def _frame(code: HuffmanCode, doc_ids: np.ndarray, ids: np.ndarray, bounds: np.n
     return struct.pack(_FRAME_HEADER, len(doc_ids), len(ids), len(stream), zlib.crc32(body)) + body
 
 
-def _read_frames(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, folder = FileSystem.from_uri(uri)
+def _read_frames(location: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = open_in_task(location)
     code = None
     for frame in chain.from_iterable(batch.to_pylist() for batch in batches):
         with system.open_input_file(f"{folder}/{frame['file']}") as file:

@@ -129,9 +129,12 @@ def test_shards_are_even_and_describe_their_documents(rows_of, column):
 
 
 def test_exactly_the_documents_that_quote_an_item_are_flagged(rows_of, column):
-    items = [" ".join(text.lower().split()) for text in column("benchmark", "text").values()]
-    texts = {key: " ".join(text.lower().split()) for key, text in column("documents", "text").items()}
-    quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
+    texts, items = (
+        {key: " ".join(text.lower().split()) for key, text in column(table, "text").items()}
+        for table in ("documents", "benchmark")
+    )
+    quoting = {key for key, text in texts.items() if any(item in text for item in items.values())}
+    assert quoting
     assert quoting == {row.doc_id for row in rows_of(queries.decontamination) if row.contaminated}
 
 
@@ -157,7 +160,7 @@ def planted(spark, folder):
         40: f"{prose(102, 50)} {item}",
         50: prose(103, 30_000),
     }
-    rows = [(doc_id, text, "ka" if doc_id < 20 else None, None, None) for doc_id, text in texts.items()]
+    rows = [(n, text, "ka" if n < 20 else None, None, None) for n, text in texts.items()]
     docs = frame(spark, DOCUMENTS, [*rows, rows[0], (None, prose(104, 60), None, None, None)])
     docs = with_clashing_columns(docs, "kept", "rejected", "component_id", "contaminated", "ids")
     docs.write.parquet(f"{folder}/documents.parquet")

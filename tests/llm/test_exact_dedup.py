@@ -19,7 +19,7 @@ from tests.llm.support import (
 
 def test_groups_equal_those_of_whole_lowered_texts(spark):
     long = prose(1, 150_000)
-    cased = ["Élan Vital", "ÉLAN VITAL", "élan vital", "abc", "ABC", "abd", "abc ", "K", "\u212a"]
+    cased = ["Élan", "ÉLAN", "élan", "abc", "ABC", "abd", "abc ", "K", "\u212a"]
     rows = list(enumerate([*ODD_TEXTS, *cased, long + "a", long.upper() + "A", long + "b"]))
     rows += [(100 + n, "one of very many") for n in range(300)]
     groups = defaultdict(list)

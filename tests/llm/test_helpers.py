@@ -73,6 +73,7 @@ def test_a_fold_merges_many_tasks_in_a_tree(spark):
 
 def test_components_of_a_shuffled_chain_a_hub_and_odd_links(spark):
     chain = random.Random(0).sample(range(100, 160), 60)
-    links = [*zip(chain, chain[1:]), *((n, 50) for n in range(-3, 20)), (7, 50), (90, 90), (91, None)]
+    links = [*zip(chain, chain[1:]), *((n, 50) for n in range(-3, 20))]
+    links += [(7, 50), (90, 90), (91, None)]
     found = dict(connected_components(frame(spark, "a long, b long", links)).collect())
     assert found == dict.fromkeys(range(101, 160), 100) | dict.fromkeys([*range(-2, 20), 50], -3)

@@ -28,7 +28,8 @@ TINY = dict(chunk_bytes=4000, block_shingles=400)
 
 def shingles_of(text, n_words):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    return {tuple(words[i : i + n_words]) for i in range(max(len(words) - n_words + 1, bool(words)))}
+    starts = range(max(len(words) - n_words + 1, bool(words)))
+    return {tuple(words[start : start + n_words]) for start in starts}
 
 
 def all_links(sets, threshold):

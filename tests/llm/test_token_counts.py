@@ -16,7 +16,8 @@ from ledgerloom.llm.tokenizing import CachingEncoder, tokenizer_path
 from tests.llm.support import ODD_TEXTS, bag, documents, library_ids, prose, with_clashing_columns
 from tests.support import plan_of
 
-FRAGMENTS = [*"×÷дŁ \n\t.,'!<|aZ0é\u0301\xa0\u2003\u3000中", "'s", "'ll", "<|endoftext|>", "  ", "word"]
+FRAGMENTS = [*"×÷дŁ \n\t.,'!<|aZ0é\u0301\xa0\u2003\u3000中"]
+FRAGMENTS += ["'s", "'ll", "<|endoftext|>", "  ", "word"]
 TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 

@@ -60,7 +60,8 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     }
     pages = frame(spark, PAGES, [(0, f"http://{host}/", text) for host, text in html.items()])
     seeds = frame(spark, SEEDS, [("Good.test", 1.0, None), (None, 1.0, 1.0)])
-    found = {row.host: row for row in judge_urls(pages, [Rule(BLOCK, "spam.test")], seeds).collect()}
+    judged = judge_urls(pages, [Rule(BLOCK, "spam.test")], seeds)
+    found = {row.host: row for row in judged.collect()}
     blocked = {host for host, row in found.items() if row.verdict == BLOCK}
     assert blocked == {"spam.test", "farm.test", "feeder.test"}
     assert found["news.test"].trust > found["news.test"].distrust > 0.05
