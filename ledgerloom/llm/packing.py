@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ledgerloom.llm.joins import stored_for_join
 from ledgerloom.llm.tokenizing import UINT32
 from ledgerloom.sources.scratch import materialize
 
@@ -36,15 +37,15 @@ def cut_examples(
     Examples have ``doc_id`` and ``ids``, as `tokenize` gives them. ``loss_spans`` may name an array
     of disjoint ``(start, stop)`` token ranges that bear loss, such as the answers of a dialogue;
     where it is absent or null, every token does. An example that fits stays whole; one with null
-    or no ids has no piece. Returns ``doc_id``, ``start``, ``length``, ``loss_tokens``,
-    ``doc_tokens`` and ``ids``.
+    or no ids has no piece. Returns ``doc_id``, ``doc_tokens``, ``start``, ``length``,
+    ``loss_tokens`` and ``ids``.
     """
     if min(limits) < 1:
         raise ValueError("Every limit must be at least 1.")
-    doc_tokens, start, length = F.col("doc_tokens"), F.col("start"), F.col("length")
+    doc_tokens = F.col("doc_tokens")
 
-    def loss_between(first, stop):
-        def add_overlap(total, span):
+    def loss_between(first: Column, stop: Column) -> Column:
+        def add_overlap(total: Column, span: Column) -> Column:
             overlap = F.least(span["stop"], stop) - F.greatest(span["start"], first)
             return total + F.greatest(overlap, F.lit(0))
 
@@ -59,17 +60,24 @@ def cut_examples(
     ).where(doc_tokens > 0)
     loss_fits = loss_between(F.lit(0), doc_tokens) <= limits.loss_tokens
     step = F.when(loss_fits, limits.tokens).otherwise(min(limits.tokens, limits.loss_tokens))
-    pieces = sized.withColumn("step", step.cast("long"))
-    pieces = pieces.withColumn("start", F.explode(F.sequence(F.lit(0), doc_tokens - 1, "step")))
-    first_byte, size = (start * UINT32.itemsize + 1), length * UINT32.itemsize
-    return pieces.withColumn("length", F.least("step", doc_tokens - start)).select(
-        "doc_id",
-        "start",
-        "length",
-        loss_between(start, start + length).alias("loss_tokens"),
-        "doc_tokens",
-        F.substring("ids", first_byte.cast("int"), size.cast("int")).alias("ids"),
-    )
+    starts = F.sequence(F.lit(0), doc_tokens - 1, "step")
+
+    def pieces_of(ids: Column) -> Column:
+        def piece(start: Column) -> Column:
+            length = F.least("step", doc_tokens - start)
+            skipped, size = ((tokens * UINT32.itemsize).cast("int") for tokens in (start, length))
+            return F.struct(
+                start.alias("start"),
+                length.alias("length"),
+                loss_between(start, start + length).alias("loss_tokens"),
+                F.substring(ids, skipped + 1, size).alias("ids"),
+            )
+
+        return F.transform(starts, piece)
+
+    # Every read of a binary column copies it, so the ids are bound to a lambda's variable once.
+    pieces = F.flatten(F.transform(F.array("ids"), pieces_of))
+    return sized.withColumn("step", step).select("doc_id", "doc_tokens", F.inline(pieces))
 
 
 def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 2048) -> DataFrame:
@@ -82,7 +90,7 @@ def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 2
     like any other, and a piece beyond the limits gets a sequence to itself. Sequence ids are
     unique, with gaps towards the end.
     """
-    pieces = materialize(pieces.drop(*_PLACEMENT, "_pool"), "pieces")
+    pieces = materialize(pieces.drop(*_PLACEMENT, "_pool", "_crowded"), "pieces")
     pools = max(1, -(-pieces.count() // pool_size))
     placed = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
 
@@ -93,10 +101,7 @@ def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 2
         pool = pool.append_column("sequence_id", pa.array(sequences * pools + key[0].as_py()))
         return pool.append_column("offset", pa.array(offsets)).drop_columns("_pool")
 
-    # Rows without an id may be many, so their place in the stored table spreads them instead.
-    owner = F.coalesce("doc_id", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    pool = F.pmod(F.xxhash64(owner, "start"), F.lit(pools))
-    return pieces.withColumn("_pool", pool).groupBy("_pool").applyInArrow(pack_pool, placed)
+    return _in_pools(pieces, pools, pool_size).groupBy("_pool").applyInArrow(pack_pool, placed)
 
 
 def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
@@ -146,3 +151,17 @@ def dot_product_fit(demands: np.ndarray, limits: Limits) -> tuple[np.ndarray, np
         items, waiting = items[is_waiting], waiting.compress(is_waiting, axis=1)
         current += 1
     return bins, offsets
+
+
+def _in_pools(stored: DataFrame, pools: int, pool_size: int) -> DataFrame:
+    """Add ``_pool``. Where equal or null ids crowd one, its rows go by their place in the table."""
+    by_id = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools))
+    by_place = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(pools))
+    sizes = stored.groupBy(by_id.alias("_crowded")).count()
+    crowded = stored_for_join(sizes.where(F.col("count") > 2 * pool_size).drop("count"), "pools")
+    return (
+        stored.withColumn("_pool", by_place)
+        .join(crowded, by_id == F.col("_crowded"), "left")
+        .withColumn("_pool", F.when(F.col("_crowded").isNull(), by_id).otherwise(F.col("_pool")))
+        .drop("_crowded")
+    )

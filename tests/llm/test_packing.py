@@ -98,6 +98,13 @@ def test_an_example_is_cut_only_as_far_as_its_tokens_and_its_loss_require(spark)
     ]
 
 
+def test_a_huge_example_and_a_mass_of_equal_ids_are_spread_over_the_pools(spark):
+    limits, rows = Limits(1000, 1, 1000), [(1, bytes(4 * 5_000_000), None)]
+    pieces = cut_examples(frame(spark, EXAMPLES, rows + [(2, bytes(4), None)] * 5000), limits)
+    pools = bag(pack_pieces(pieces.drop("ids"), limits, 200).selectExpr("sequence_id % 50"))
+    assert pools.total() == 10_000 and max(pools.values()) < 400
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     plan = packing_plan(documents(spark, [(1, None), (1, None), (None, "")]))
     assert bag(plan, "doc_id", "sequence_id", "offset") == Counter(
