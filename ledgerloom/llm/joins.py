@@ -1,6 +1,7 @@
 """Joins that stay even when one key holds much of the data, and broadcasts of bounded size."""
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,43 +34,52 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+class SaltedGroups(NamedTuple):
+    """Rows with a salt, and one row per key that knows which salts the key's rows have.
+
+    What is joined to a key is copied for those salts only. So a hot key is spread over tasks,
+    and a rare one costs no more than in a plain join. Keys must not be null.
+    """
+
+    rows: DataFrame
+    groups: DataFrame
+    keys: list[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: Column) -> Self:
+        """Derive the salt from ``spread_by``. The aggregates are combined before the shuffle."""
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
+        values = [value.alias(name) for name, value in aggregates.items()]
+        groups = salted.groupBy(*keys).agg(_bit_set(F.col("_salt")).alias("_salts"), *values)
+        return cls(salted, groups, list(keys))
+
+    def stored(self, purpose: str) -> Self:
+        """The same, computed once for many joins."""
+        rows, groups = (materialize(part, purpose) for part in (self.rows, self.groups))
+        return self._replace(rows=rows, groups=groups)
+
+    def join(self, other: DataFrame | None = None, how: str = "inner") -> DataFrame:
+        """The rows with their group's aggregates, in an inner or left join with ``other``."""
+        groups = self.groups if other is None else self.groups.join(other, self.keys)
+        every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+        in_use = F.filter(every_salt, lambda salt: F.getbit("_salts", salt) == 1)
+        copies = groups.withColumn("_salt", F.explode(in_use)).drop("_salts")
+        return self.rows.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: Column
 ) -> DataFrame:
-    """Add aggregates over each row's group, as a window would, but never gather a group.
-
-    The aggregates are combined before the shuffle, and joined back under a salt that is derived
-    from ``spread_by``. Keys must not be null.
-    """
-    salted = _salted(rows, spread_by)
-    values = [value.alias(name) for name, value in aggregates.items()]
-    groups = salted.groupBy(*keys).agg(_bit_set(F.col("_salt")).alias("_salts"), *values)
-    return salted.join(_per_salt(groups), [*keys, "_salt"]).drop("_salt")
+    """Add aggregates over each row's group, as a window would, but never gather a group."""
+    return SaltedGroups.of(rows, keys, spread_by, **aggregates).join()
 
 
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that spreads the ``rows`` of a key over tasks by ``spread_by``.
-
-    A row of ``other`` is copied only for the salts that its key really has, so that rare keys
-    cost no more than in a plain join.
-    """
-    salted = _salted(rows, spread_by)
-    salts = salted.groupBy(*keys).agg(_bit_set(F.col("_salt")).alias("_salts"))
-    copies = _per_salt(other.join(salts, list(keys)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
+    """An inner or left join that spreads the ``rows`` of a key over tasks by ``spread_by``."""
+    return SaltedGroups.of(rows, keys, spread_by).join(other, how)
 
 
 def _bit_set(bit: Column) -> Column:
     return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-
-
-def _per_salt(groups: DataFrame) -> DataFrame:
-    every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
-    in_use = F.filter(every_salt, lambda salt: F.getbit("_salts", salt) == 1)
-    return groups.withColumn("_salt", F.explode(in_use)).drop("_salts")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.frames import union_all
 from ledgerloom.llm.corpus import ascii_lower
-from ledgerloom.llm.joins import salted_join, with_group_values
+from ledgerloom.llm.joins import SaltedGroups, salted_join
 from ledgerloom.sources.scratch import materialize, materialize_and_measure
 
 ALLOW, BLOCK = "allow", "block"
@@ -113,7 +113,7 @@ def propagate(
     arrived, seeded = store(seeds.where("host IS NOT NULL AND mass > 0"))
     steps, moving, visits = [arrived], seeded, seeded
     while any(mass > tolerance * start for mass, start in zip(moving, seeded)):
-        passed = salted_join(edges, arrived, ["signal", "host"], spread_by="receiver")
+        passed = edges.join(arrived)
         mass = damping * F.col("mass") / F.col("receivers")
         arrived, moving = store(
             passed.select("signal", F.col("receiver").alias("host"), mass.alias("mass"))
@@ -129,7 +129,7 @@ def propagate(
     return union_all(steps).groupBy("host").agg(*per_signal).withColumns(scaled)
 
 
-def _signal_edges(links: DataFrame) -> DataFrame:
+def _signal_edges(links: DataFrame) -> SaltedGroups:
     """Who passes which signal to whom, and among how many ``receivers`` it is shared."""
 
     def edge(signal: str, host: str, receiver: str) -> Column:
@@ -138,10 +138,10 @@ def _signal_edges(links: DataFrame) -> DataFrame:
 
     links = links.select("source", "target").where("source != target").distinct()
     both = F.array(edge("trust", "source", "target"), edge("distrust", "target", "source"))
-    edges = with_group_values(
+    edges = SaltedGroups.of(
         links.select(F.inline(both)), ["signal", "host"], "receiver", receivers=F.count("*")
     )
-    return materialize(edges, "host-edges")
+    return edges.stored("host-edges")
 
 
 def _best_rule(rules: Sequence[Rule]) -> Column:
