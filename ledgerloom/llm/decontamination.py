@@ -172,10 +172,10 @@ def _matching_windows(texts: DataFrame, benchmark: DataFrame, window_words: int)
     is_verbatim = F.slice("window", 1, width) == F.col("item_window")
     pairs = F.arrays_zip("item_template", "item_window", "window")
     bindings = F.filter(pairs, lambda pair: _is_slot(pair["item_template"]))
+    fits_template = F.slice("template", 1, width) == F.col("item_template")
     return (
         windows.join(item_windows, "anchor")
-        .where(F.slice("template", 1, width) == F.col("item_template"))
-        .where(is_verbatim | (2 * F.size(bindings) <= width))
+        .where(is_verbatim | fits_template & (2 * F.size(bindings) <= width))
         .select(
             "doc_id",
             "item_key",
