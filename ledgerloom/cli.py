@@ -31,6 +31,11 @@ from ledgerloom.streaming.statement_ingest import StatementIngestStream
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Beyond so many groups in a task, Spark sorts its input instead of keeping sketches in a hash map.
+# Its own limit of 128 is below the accounts times the years of any real ledger.
+SKETCH_GROUPS_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+_SKETCH_GROUPS = 2048
+
 # Each streaming job with the tables that it reads once, and the tables that it follows.
 _STREAMS = {
     "statement-ingest": (StatementIngestStream, [], ["statement_exports"]),
@@ -160,8 +165,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             return stream_statements(spark, args.input, args.start_year, args.files_per_batch)
         return tables.stream_table(spark, args.input, name, args.files_per_batch)
 
-    if not spark.sparkContext.getConf().contains(STATE_STORE_SETTING):
-        spark.conf.set(STATE_STORE_SETTING, _STATE_ON_DISK)
+    _prefer(spark, STATE_STORE_SETTING, _STATE_ON_DISK)
     kind, fixed, followed = _STREAMS[args.job]
     job = kind(spark, args.output, *tables.read_tables(spark, args.input, *fixed))
     job.start(*map(follow, followed), every=args.every).awaitTermination()
@@ -170,6 +174,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query; `list` shows the names."""
+    if args.name.startswith("approx_"):
+        _prefer(spark, SKETCH_GROUPS_SETTING, _SKETCH_GROUPS)
     result = named_queries()[args.name](spark, args.input)
     return tables.write_table(result, args.output, args.name) if args.output else result
 
@@ -180,6 +186,12 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return tables.write_table(result, args.output, "answer") if args.output else result
 
 
+def _prefer(spark: SparkSession, setting: str, value: str | int) -> None:
+    """Apply a setting, unless the application was submitted with a value of its own."""
+    if not spark.sparkContext.getConf().contains(setting):
+        spark.conf.set(setting, value)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Accounting jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
