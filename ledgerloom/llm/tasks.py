@@ -18,6 +18,17 @@ T = TypeVar("T")
 
 SLICE_BYTES = 2 << 20
 _FAN_IN = 16
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over about a slice at a time, unless the session has a limit of its own.
+
+    By default a batch may hold 64 MB of text, and exists several times over between the JVM and
+    the worker, all of it outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
 
 
 def slices(cells: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -29,8 +40,10 @@ def slices(cells: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 def share(spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast a value of bounded size. In a task, the result returns its worker's own copy.
 
-    The copy lasts from task to task, so it can hold a cache.
+    The copy lasts from task to task, so it can hold a cache. Tasks that get a model read texts,
+    so this also calls `prefer_small_batches`.
     """
+    prefer_small_batches(spark)
     broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
 
     def own_copy() -> T:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.corpus import texts_of
+from ledgerloom.llm.piece_table import PieceTable
 from ledgerloom.llm.ragged import Pieces, cut, from_binary, to_binary, to_list
 from ledgerloom.llm.tasks import share, slices
 
@@ -36,10 +37,9 @@ _FLAGS[_LETTER_LEADS] |= _LEADS_LETTER
 # A text with every kind of cut, which shows whether a tokenizer looks across them.
 _PROBE = "It's one of the 1,024.50 U.S. cases,\n\nand  so on...\nÉté: да, 中文 x; yes!? No\n"
 
-# At about 160 bytes an entry, a worker's cache stays near 200 MB.
+# A full cache takes up to 75 MB in each worker.
 _CACHE_ENTRIES = 1_250_000
-_LONGEST_CACHED = 64
-_PIECES_PER_CALL = 256
+_PIECES_PER_CALL = 512
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -57,14 +57,14 @@ class CachingEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
+        self._cache: PieceTable | None = None
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = _PROBE + "".join(f"a {token} b{token}c\n{token}\nd " for token in added)
         pieces = cut(pa.array([probe]), _is_pretoken_boundary)
-        in_pieces = self._encode(to_list(pieces.distinct.take(pieces.index)))
-        self._may_cut = b"".join(in_pieces) == self._encode([probe])[0]
+        in_pieces = to_list(self._encode(pieces.distinct.take(pieces.index)))
+        self._may_cut = b"".join(in_pieces) == self._encode(pa.array([probe]))[0].as_py()
 
     def pretokens(self, texts: pa.Array) -> Pieces:
         """Cut texts wherever the bytes alone prove that one pre-token ends and another starts."""
@@ -72,17 +72,15 @@ class CachingEncoder:
 
     def lookup(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece as a binary cell of unsigned 32-bit integers."""
-        strings = pieces.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._cache.get, strings), object, len(strings))
-        missing = np.flatnonzero(np.equal(found, None))
-        if len(self._cache) + len(missing) > _CACHE_ENTRIES:
-            self._cache.clear()
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            some = missing[start : start + _PIECES_PER_CALL]
-            found[some] = self._encode(strings[some].tolist())
-        short = missing[pc.binary_length(pieces).to_numpy()[missing] <= _LONGEST_CACHED]
-        self._cache.update(zip(strings[short], found[short]))
-        return pa.array(found, pa.large_binary())
+        self._cache = self._cache or PieceTable(_CACHE_ENTRIES)
+        found = self._cache.get(pieces)
+        missing = pieces.filter(found.is_null())
+        if not len(missing):
+            return found
+        calls = range(0, len(missing), _PIECES_PER_CALL)
+        ids = pa.concat_arrays([self._encode(missing[at : at + _PIECES_PER_CALL]) for at in calls])
+        self._cache.put(missing, ids)
+        return pc.replace_with_mask(found, found.is_null(), ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
@@ -90,10 +88,11 @@ class CachingEncoder:
         ids, piece_bounds = from_binary(self.lookup(pieces.distinct).take(pieces.index), UINT32)
         return ids, piece_bounds[pieces.bounds]
 
-    def _encode(self, pieces: list[str]) -> np.ndarray:
-        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(pieces) + 1))
-        return to_binary(np.array(encoding.ids, UINT32), bounds).to_numpy(zero_copy_only=False)
+    def _encode(self, pieces: pa.Array) -> pa.Array:
+        words = to_list(pieces)
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
+        return to_binary(np.array(encoding.ids, UINT32), bounds)
 
 
 def tokenize(

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from ledgerloom.llm import tokenizing
+from ledgerloom.llm.piece_table import PieceTable
 from ledgerloom.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER
 from ledgerloom.llm.token_counts import build_length_table, count_tokens
 from ledgerloom.llm.tokenizing import CachingEncoder, tokenizer_path
@@ -41,10 +42,22 @@ def test_cutting_and_caching_never_change_the_ids(name, texts):
 def test_a_full_cache_starts_over(monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_ENTRIES", 50)
     encoder = CachingEncoder(tokenizer_path(COUNTING_TOKENIZER))
-    for seed in range(5):
-        text = prose(seed, 30)
-        assert ids_by_text(encoder, [text]) == [library_ids(COUNTING_TOKENIZER, text)]
-        assert len(encoder._cache) <= 50
+    for seed, n_words in enumerate([30, 30, 200, 30, 30]):
+        text = prose(seed, n_words)
+        assert ids_by_text(encoder, [text] * 2) == [library_ids(COUNTING_TOKENIZER, text)] * 2
+    first, last = (encoder.pretokens(pa.array([prose(seed, 30)])).distinct for seed in (0, 4))
+    assert encoder._cache.get(first).null_count > 25 and encoder._cache.get(last).null_count < 10
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.text("ab\0é", min_size=1, max_size=40), unique=True)))
+def test_a_crowded_table_forgets_entries_but_never_confuses_them(batches):
+    table = PieceTable(capacity=8)
+    for batch in batches:
+        pieces, values = pa.array(batch, pa.string()), [piece[::-1].encode() for piece in batch]
+        table.put(pieces[::2], pa.array(values[::2], pa.binary()))
+        for found, value in zip(table.get(pieces).to_pylist(), values, strict=True):
+            assert found in (None, value)
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
