@@ -10,45 +10,31 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import texts_of
-from ledgerloom.llm.ragged import from_binary, row_sums, scramble
+from ledgerloom.llm.piece_table import LONGEST_PIECE, PieceTable
+from ledgerloom.llm.ragged import from_binary, row_sums, to_binary
 from ledgerloom.llm.tasks import apply_to_texts, fold, share
 from ledgerloom.llm.tokenizing import UINT32, CachingEncoder
 
-_KEY_BYTES = 16
-_SLOTS_PER_ENTRY = 4
+_ABSENT = 255
 _NO_PRETOKENS = pa.table({"piece": pa.array([], pa.string()), "count": pa.array([], pa.int64())})
 
 
 class LengthTable:
-    """Token lengths of short pre-tokens, at 17 bytes a slot.
-
-    A key is the pre-token itself, padded and followed by its size, so a hit is never mistaken.
-    Of pre-tokens that compete for a slot, the one listed first gets it.
-    """
+    """The token lengths of some pre-tokens, in a byte each. Later ones win a contested slot."""
 
     def __init__(self, pretokens: pa.Array, encoder: CachingEncoder):
-        pretokens = pretokens.filter(pc.less(pc.binary_length(pretokens), _KEY_BYTES))
-        self._keys = np.zeros((_SLOTS_PER_ENTRY * len(pretokens) + 1, 2), np.uint64)
-        self._lengths = np.zeros(len(self._keys), np.uint8)
-        keys = _keys_of(pretokens)
-        slots, winners = np.unique(self._slots_of(keys), return_index=True)
-        self._keys[slots] = keys[winners]
-        self._lengths[slots] = _encoded_lengths(encoder, pretokens.take(winners))
+        lengths = np.minimum(_encoded_lengths(encoder, pretokens), _ABSENT).astype(np.uint8)
+        self._table = PieceTable(2 * len(pretokens))
+        self._table.put(pretokens, to_binary(lengths, np.arange(len(lengths) + 1)))
 
     def lookup(self, pretokens: pa.Array) -> np.ndarray:
         """The number of tokens of each pre-token, or -1 if it is not in the table."""
-        keys = _keys_of(pretokens)
-        slots = self._slots_of(keys)
-        is_hit = (self._keys[slots] == keys).all(axis=1)
-        return np.where(is_hit, self._lengths[slots].astype(np.int64), -1)
-
-    def _slots_of(self, keys: np.ndarray) -> np.ndarray:
-        return scramble(scramble(keys[:, 0]) ^ keys[:, 1]) % np.uint64(len(self._keys))
+        lengths, _ = from_binary(self._table.get(pretokens).fill_null(bytes([_ABSENT])), np.uint8)
+        return np.where(lengths == _ABSENT, -1, lengths.astype(np.int64))
 
 
 def count_tokens(
@@ -81,13 +67,12 @@ def build_length_table(docs: DataFrame, tokenizer_file: str, entries: int = 65_5
     def summarize(texts: pa.Array) -> pa.Table:
         pieces = own_encoder().pretokens(texts)
         counts = pa.table({"piece": pieces.distinct, "count": np.bincount(pieces.index)})
-        fits = pc.less(pc.binary_length(pieces.distinct), _KEY_BYTES)
+        fits = pc.less_equal(pc.binary_length(pieces.distinct), LONGEST_PIECE)
         return _heavy_hitters(entries, counts.filter(fits))
 
     texts = texts_of(docs).select("text")
     frequent = fold(texts, summarize, partial(_merge_counts, entries), _NO_PRETOKENS)
-    frequent = frequent.sort_by([("count", "descending")])
-    return LengthTable(frequent["piece"].combine_chunks(), encoder)
+    return LengthTable(frequent.sort_by("count")["piece"].combine_chunks(), encoder)
 
 
 def _merge_counts(entries: int, left: pa.Table, right: pa.Table) -> pa.Table:
@@ -113,13 +98,3 @@ def _count(table: LengthTable, encoder: CachingEncoder, texts: pa.Array) -> pa.A
 
 def _encoded_lengths(encoder: CachingEncoder, pretokens: pa.Array) -> np.ndarray:
     return pc.binary_length(encoder.lookup(pretokens)).to_numpy() // UINT32.itemsize
-
-
-def _keys_of(pretokens: pa.Array) -> np.ndarray:
-    """Two words per pre-token. One that is too long gets a size that no stored key has."""
-    data, bounds = from_binary(pretokens, np.uint8)
-    sizes = np.minimum(np.diff(bounds), _KEY_BYTES)
-    keys = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[bounds[:-1]]
-    keys = keys * (np.arange(_KEY_BYTES) < sizes[:, None])
-    keys[:, -1] = sizes
-    return np.ascontiguousarray(keys).view(np.uint64)
