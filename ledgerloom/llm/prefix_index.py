@@ -3,8 +3,9 @@
 The keys come from a document's rarest shingles, so each shingle's frequency over the whole corpus
 must reach each document that has it. Documents are dealt into chunks, and shingles into buckets.
 A chunk asks each bucket about its distinct shingles in one packed row, and the bucket answers with
-one byte for each. So a shingle costs about five bytes, and a very common one no more than one entry
-per chunk. A chunk follows from ids alone, so a repeated task asks the same questions again.
+one byte for each. So a very common shingle costs no more than one entry per chunk. An entry takes
+about five bytes; beyond a terabyte of text the rows shrink towards one entry each, which a larger
+``chunk_bytes`` offsets. A chunk follows from ids alone, so a repeated task asks the same again.
 """
 
 from fractions import Fraction

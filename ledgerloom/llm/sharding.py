@@ -28,7 +28,7 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``curve_index``, ``shard`` and a gapless ``slot`` in the shard to every row.
 
-    Each dimension, of any sortable type, is cut into ``2 ** bits`` cells of equal population;
+    Each dimension, of any atomic type, is cut into ``2 ** bits`` cells of equal population;
     nulls sort first. Shards hold equal numbers of rows, to within one. If ``balance`` is a size
     (null or less than 1 counts as 1), they hold equal totals, to within the largest size. Rows in
     one cell are ordered by ``tie_break`` and may span shards, so no hot value unbalances them.
@@ -74,7 +74,7 @@ def write_shards(placed: DataFrame, folder: str, rows_per_file: int = 100_000) -
 
     The statistics of each file then bound all dimensions, which lets readers skip it.
     """
-    ordered = placed.sortWithinPartitions("shard", "slot")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(folder)
 
 
