@@ -1,3 +1,3 @@
 """Accounting analytics on Spark: statement ingestion, ledger upkeep, checks and reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

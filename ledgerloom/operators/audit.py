@@ -1,6 +1,7 @@
 """An auditor's tests of single journal lines."""
 
 import math
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -24,15 +25,15 @@ SAMPLING_INTERVAL = Decimal("250000")
 DIGIT_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
 
 
-def duplicate_postings(lines: DataFrame) -> DataFrame:
+def duplicate_postings(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Lines that repeat a line with a lower id, the original, in all that makes a posting.
 
     That is entity, date, account, side, voucher type, amounts and the whole description, up to
-    letter case and outer spaces. ``copies`` counts the original too.
+    letter case and outer spaces. ``copies`` counts the original too; the ``keep`` columns follow.
     """
     fields = ["entity_id", "txn_date", "account_code", "txn_type", "voucher_type"]
     amounts = {side: or_zero(side) for side in ("debit", "credit")}
-    postings = lines.select("txn_id", *fields, "description", *amounts).withColumns(amounts)
+    postings = lines.select("txn_id", *fields, "description", *amounts, *keep).withColumns(amounts)
     # A hash of the short fields rules out most lines, so only the rest are compared in full.
     suspects = with_group_totals(
         postings.withColumn("fingerprint", F.xxhash64(*fields, *amounts)),
@@ -45,7 +46,7 @@ def duplicate_postings(lines: DataFrame) -> DataFrame:
     return (
         with_group_totals(suspects, [*fields, *amounts, "description"], sets)
         .where(F.col("txn_id") != F.col("original_txn_id"))
-        .select("txn_id", "original_txn_id", "entity_id", "copies", "debit", "credit")
+        .select("txn_id", "original_txn_id", "entity_id", "copies", "debit", "credit", *keep)
     )
 
 

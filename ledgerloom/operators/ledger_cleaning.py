@@ -5,25 +5,26 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.frames import union_all
 from ledgerloom.functions.periods import MONTHS
 from ledgerloom.functions.text import strip
 from ledgerloom.operators.audit import duplicate_postings
 from ledgerloom.sources.scratch import materialize
 
 STANDARDIZED_TEXTS = ("month", "txn_type", "account_code", "account_name")
-FIT_FOR_REPORTS = ("clean", "repaired")
 
 # The accepted spellings in lower case, each with what it means.
 _MONTH_SPELLINGS = {text.lower(): month for month in MONTHS for text in (month, month[:3])}
 _SIDE_SPELLINGS = {"debit": "Debit", "dr": "Debit", "credit": "Credit", "cr": "Credit"}
 
 
-def judge_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every line as entered, with the ``standard`` form of its four texts and its ``outcome``.
+def sort_out_lines(lines: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that are fit for reports, in standard form, and the others, as they were entered.
 
-    The outcome is the first that applies: ``unknown_account``, ``bad_month``, ``bad_side``,
-    ``duplicate`` of an ``original_txn_id``, ``repaired`` or ``clean``. Double postings are looked
-    for among the standardized lines, so a copy cannot hide behind another spelling.
+    The first have the ``outcome`` ``repaired`` or ``clean``. The others have the first ``reason``
+    that applies: ``unknown_account``, ``bad_month``, ``bad_side``, or ``duplicate`` of an
+    ``original_txn_id``. Double postings are looked for among the standardized lines, so a copy
+    cannot hide behind another spelling.
     """
     chart = accounts.selectExpr("account_code AS chart_code", "account_name AS chart_name")
     standard = F.struct(
@@ -40,20 +41,18 @@ def judge_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     read = lines.join(chart, strip("account_code") == F.col("chart_code"), "left")
     read = read.select(*lines.columns, standard.alias("standard"))
 
-    repeats = duplicate_postings(in_standard_form(read.where(fault.isNull())))
-    repeats = materialize(repeats.select("txn_id", "original_txn_id"), "repeats")
-    state = (
-        F.when(F.col("original_txn_id").isNotNull(), "duplicate")
-        .when(F.col("standard") == F.struct(*STANDARDIZED_TEXTS), "clean")
-        .otherwise("repaired")
+    is_unchanged = F.col("standard") == F.struct(*STANDARDIZED_TEXTS)
+    readable = read.where(fault.isNull()).select(
+        *lines.drop(*STANDARDIZED_TEXTS).columns,
+        "standard.*",
+        F.when(is_unchanged, "clean").otherwise("repaired").alias("outcome"),
+        F.struct(*lines.columns).alias("entered"),
     )
-    return read.join(repeats, "txn_id", "left").withColumn("outcome", F.coalesce(fault, state))
-
-
-def in_standard_form(judged: DataFrame) -> DataFrame:
-    """Lines of `judge_lines` with the standard texts in place of the entered ones."""
-    texts = {name: F.col("standard")[name] for name in STANDARDIZED_TEXTS}
-    return judged.withColumns(texts).drop("standard")
+    repeats = duplicate_postings(readable, keep=["entered"]).select("entered.*", "original_txn_id")
+    repeats = materialize(repeats.withColumn("reason", F.lit("duplicate")), "repeats")
+    faulty = read.where(fault.isNotNull()).select(*lines.columns, fault.alias("reason"))
+    fit = readable.drop("entered").join(repeats, "txn_id", "left_anti")
+    return fit, union_all([faulty, repeats])
 
 
 def _meaning(name: str, spellings: Mapping[str, str]) -> Column:

@@ -57,22 +57,20 @@ class AuditTrail:
     def extend(self, feed: DataFrame, accounts: DataFrame) -> None:
         """Add the versions of a delivery that are not known yet, and quarantine its invalid rows.
 
-        Only the lines that gain a version are read and numbered again, so a late older version
-        takes its place in the order.
+        Only the lines that it names are read. All their versions are numbered again, so a late
+        older one takes its place in the order.
         """
         step = self.history.next_increment()
         validated = validate_feed(conform_table(feed, "journal_feed"), accounts)
         validated = materialize(validated, "validated-feed")
         offered = valid_lines(validated)
-        known = self.history.lookup(offered).select(*offered.columns)
-        new = offered.distinct().join(known, ["txn_id", "feed_id"], "left_anti")
-        new, _ = run_together(
+        versions = self.history.lookup(offered).select(*offered.columns).union(offered)
+        versions, _ = run_together(
             self.spark,
-            lambda: materialize(new.select(*offered.columns), "new-versions"),
+            lambda: materialize(versions.dropDuplicates(["txn_id", "feed_id"]), "versions"),
             lambda: self.quarantine.write(rejected_rows(validated), step),
         )
-        versions = known.join(new.select("txn_id").distinct(), "txn_id", "left_semi").union(new)
-        self.history.write(number_versions(materialize(versions, "versions")), step)
+        self.history.write(number_versions(versions), step)
 
     def as_of(self, moment: datetime) -> DataFrame:
         """The journal as it stood at a time."""

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.frames import union_all
 from ledgerloom.functions.lines import side_totals
 from ledgerloom.operators.balances import OPENING_BALANCE, summarize_journal
-from ledgerloom.operators.ledger_cleaning import (
-    FIT_FOR_REPORTS,
-    STANDARDIZED_TEXTS,
-    in_standard_form,
-    judge_lines,
-)
+from ledgerloom.operators.ledger_cleaning import STANDARDIZED_TEXTS, sort_out_lines
 from ledgerloom.plans.running import ControlFailure, report, run_together
 from ledgerloom.sources.publication import publication
 from ledgerloom.sources.tables import conform_table, store_table, write_table
@@ -26,12 +21,10 @@ def build_clean_ledger(
 
     Quarantined lines stay as they were entered, with a ``reason``. The ``control_totals`` of both
     tables must add up to the source's, or the output is left unfinished. Returns every line's
-    ``outcome`` (see `judge_lines`), with its stored texts and amounts if it was admitted.
+    ``outcome`` (see `sort_out_lines`), with its stored texts and amounts if it was admitted.
     """
     spark, lines = lines.sparkSession, conform_table(lines, "transactions")
-    judged, is_fit = judge_lines(lines, accounts), F.col("outcome").isin(*FIT_FOR_REPORTS)
-    admitted = in_standard_form(judged.where(is_fit))
-    set_aside = judged.where(~is_fit).drop("standard").withColumnRenamed("outcome", "reason")
+    admitted, set_aside = sort_out_lines(lines, accounts)
     with publication(spark, output):
         ledger, quarantine, _ = run_together(
             spark,

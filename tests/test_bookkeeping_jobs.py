@@ -56,9 +56,9 @@ def test_lines_are_repaired_or_set_aside_and_a_second_pass_finds_nothing(spark,
 
 
 def test_a_clean_ledger_that_lost_a_line_is_not_published(spark, chart, folder):
-    judge = clean_ledger.judge_lines
     lines = table(spark, "journal_lines", [dict(debit=1), dict(debit=2)])
-    with patch.object(clean_ledger, "judge_lines", lambda *a: judge(*a).where("txn_id = 1")):
+    incomplete = clean_ledger.sort_out_lines(lines.where("txn_id = 1"), chart)
+    with patch.object(clean_ledger, "sort_out_lines", return_value=incomplete):
         pytest.raises(ControlFailure, build_clean_ledger, lines, chart, folder)
     pytest.raises(UnfinishedOutput, read_books, spark, folder)
 

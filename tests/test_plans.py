@@ -10,7 +10,7 @@ from ledgerloom.operators.windows import MIN_SPLIT_ROWS_SETTING
 from ledgerloom.queries.catalog import named_queries
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.review_matches import ReviewMatchStream
-from tests.support import plan_of, settings, table
+from tests.support import CHART, plan_of, settings, table
 
 MOSTLY_ONE_KEY = [number if number % 10 == 0 else 1 for number in range(3000)]
 
@@ -109,6 +109,17 @@ def test_an_owner_of_very_many_entities_is_split(spark, as_if_large):
     assert_hot_key_is_split(ownership._double(materialize(first_level, "owners")))
 
 
+def test_a_consolidation_splits_a_large_owner_and_a_long_ring(spark, as_if_large):
+    owned = [dict(entity_id=n, parent_entity_id=n and n % 20 // 19 * (n - 1)) for n in range(8000)]
+    owned[0]["parent_entity_id"] = None
+    ring = [dict(entity_id=-n, parent_entity_id=-(n % 4000 + 1)) for n in range(1, 4001)]
+    lines = table(spark, "journal_lines", [dict(entity_id=n, debit=1) for n in (1, 2, -1)])
+    entities, chart = table(spark, "entities", owned + ring), table(spark, "accounts", CHART)
+    result = ownership.group_consolidation(entities, lines, chart)
+    assert len(result.collect()) == 3 + len(ring)
+    assert {"ancestor", "ring"} <= set(re.findall(r"skew=true\) \[(\w+)#", plan_of(result)))
+
+
 def test_a_line_with_very_many_reviews_is_split(spark, as_if_large, folder):
     lines = table(spark, "journal_lines", [dict(txn_id=key) for key in set(MOSTLY_ONE_KEY)])
     reviews = table(spark, "audit_reviews", [dict(txn_id=key) for key in MOSTLY_ONE_KEY])

@@ -7,6 +7,7 @@ import pytest
 
 from ledgerloom.plans.adhoc import run_sql
 from ledgerloom.sources import tables
+from ledgerloom.sources.buckets import BucketedTable
 from ledgerloom.sources.increments import IncrementalTable
 from ledgerloom.sources.schemas import JOURNAL
 from ledgerloom.sources.scratch import materialize, scratch_path
@@ -88,6 +89,12 @@ def test_a_merged_increment_replaces_earlier_changes_but_not_the_starting_state(
     assert dict(rows_of(stored.increment(2))) == {2: "b", 3: "c"}
 
 
+def test_a_table_stored_without_buckets_is_not_read_as_an_empty_one(spark, folder):
+    IncrementalTable(spark, folder, "id bigint", ["id"]).write(spark.range(3), 0)
+    with pytest.raises(ValueError, match="without partitions"):
+        BucketedTable(spark, folder, "id bigint", ["id"]).current()
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3), "numbers").inputFiles()
