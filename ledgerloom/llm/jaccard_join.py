@@ -7,7 +7,9 @@
    two blocks (a tile) by matrix products, so candidate pairs never become rows.
 
 To find groups, every class is first compared within its largest bucket. That connects a mass of
-near copies in linear time, and afterwards only classes that are still apart need comparing.
+near copies in linear time, and afterwards only classes that are still apart need comparing. Form
+letters, whose own parts keep them just apart, are not compared with each other at all: the smaller
+of two similar sets must share a larger part of its shingles than they do.
 """
 
 from collections.abc import Callable
@@ -129,12 +131,16 @@ def _candidates(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, Dat
         .join(classes.where("doc_id = class_id"), "doc_id", "left_semi")
         .select(
             "doc_id",
+            "leads",
             F.greatest("n_shingles", F.lit(least_weight)).alias("weight"),
             F.explode("signatures").alias("signature"),
         )
     )
-    postings = with_group_values(postings, ["signature"], "doc_id", bucket_size=F.count("*"))
-    return index, classes, materialize(postings.where("bucket_size > 1"), "shared-signatures")
+    postings = with_group_values(
+        postings, ["signature"], "doc_id", bucket_size=F.count("*"), is_led=F.bool_or("leads")
+    )
+    shared = postings.where("bucket_size > 1 AND is_led").drop("is_led")
+    return index, classes, materialize(shared, "shared-signatures")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -161,32 +167,38 @@ def _unsettled(postings: DataFrame) -> DataFrame:
     marked = with_group_values(
         postings, ["signature"], spread_by="doc_id", is_open=is_open, area=F.max("home")
     )
-    columns = "doc_id", "weight", "signature", "component_id", "area"
+    columns = "doc_id", "leads", "weight", "signature", "component_id", "area"
     return materialize(marked.where("is_open").select(*columns), "open-signatures")
 
 
 def _tile_visits(postings: DataFrame, settings: JoinSettings) -> DataFrame:
     """Send documents to tiles so that any two meet that share a bucket but not a component.
 
-    A component that could fill a block forms a group of its own, whose blocks never meet.
+    A component that could fill a block forms a group of its own, whose blocks never meet. So do
+    the documents of an area that cannot lead a pair.
     """
-    members = postings.groupBy("doc_id", "weight", "component_id").agg(F.max("area").alias("area"))
+    members = postings.groupBy("doc_id", "leads", "weight", "component_id").agg(
+        F.max("area").alias("area")
+    )
     fills_block = F.sum("weight") >= settings.block_shingles
     members = with_group_values(members, ["component_id"], "doc_id", is_large=fills_block)
-    group = F.when(F.col("is_large"), F.xxhash64("component_id")).otherwise(F.col("area.signature"))
+    group = F.when(F.col("is_large"), F.xxhash64("component_id"))
+    group = group.otherwise(F.xxhash64("area", "leads"))
     members = _in_blocks(members.select("doc_id", "weight", group.alias("group")), settings)
 
-    placed = postings.select("doc_id", "signature", "component_id").join(
+    placed = postings.select("doc_id", "leads", "signature", "component_id").join(
         members.select("doc_id", "group", "block"), "doc_id"
     )
     is_one_component = F.min("component_id") == F.max("component_id")
-    partners = placed.groupBy("signature", F.col("group").alias("partner")).agg(
+    partner = F.col("group").alias("partner"), F.col("leads").alias("partner_leads")
+    partners = placed.groupBy("signature", *partner).agg(
         F.min("block").alias("first"),
         F.max("block").alias("last"),
         F.when(is_one_component, F.min("component_id")).alias("sole_component"),
     )
     needed = (
         salted_join(placed, partners, ["signature"], spread_by="doc_id")
+        .where("leads OR partner_leads")
         .where(~F.col("sole_component").eqNullSafe(F.col("component_id")))
         .groupBy("doc_id", "group", "block", "partner")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))

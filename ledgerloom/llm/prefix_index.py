@@ -19,7 +19,12 @@ from xxhash import xxh3_128_digest
 
 from ledgerloom.llm.corpus import identified_texts_of
 from ledgerloom.llm.ragged import from_binary, to_binary
-from ledgerloom.llm.shingles import frequency_levels, prefix_signatures, shingle_sets
+from ledgerloom.llm.shingles import (
+    can_be_the_smaller,
+    frequency_levels,
+    prefix_signatures,
+    shingle_sets,
+)
 from ledgerloom.sources.scratch import materialize
 
 _QUESTIONS = "bucket int, asker int, keys binary, counts binary"
@@ -30,6 +35,7 @@ _INDEX = pa.schema(
         "n_shingles": pa.int64(),
         "digest": pa.binary(),
         "signatures": pa.list_(pa.int64()),
+        "leads": pa.bool_(),
         "text": pa.string(),
     }
 )
@@ -38,11 +44,11 @@ _INDEX = pa.schema(
 def build_prefix_index(
     docs: DataFrame, shingle_words: int, threshold: Fraction, chunk_bytes: int
 ) -> DataFrame:
-    """One stored row per id: ``doc_id``, ``n_shingles``, ``digest``, ``signatures`` and ``text``.
+    """One stored row per id: ``doc_id``, ``n_shingles`` and what a join needs of it.
 
-    The last three are null for a document with too many shingles of its own to resemble any
-    other, as most are. Of documents in a chunk with the same ``digest`` of their set, only the
-    one with the smallest id has signatures and text.
+    That is nothing for a document with too many shingles of its own to resemble any other, as most
+    are. The others have a ``digest`` of their set. The first of each digest in a chunk also has
+    its ``signatures`` and ``text``, and ``leads``: whether it can be the smaller of a similar pair.
     """
     texts = identified_texts_of(docs)
     row_bytes = F.octet_length("text") + 64
@@ -109,7 +115,7 @@ def _index_chunk(
     levels, _ = from_binary(answers.sort_by("bucket")["levels"], np.uint8)
     levels = levels[np.unique(shingles, return_inverse=True)[1]]
 
-    digests, signatures, text_rows = ([None] * len(chunk) for _ in range(3))
+    digests, signatures, leads, text_rows = ([None] * len(chunk) for _ in range(4))
     seen = set()
     for row in range(len(chunk)):
         own = slice(bounds[row], bounds[row + 1])
@@ -119,5 +125,7 @@ def _index_chunk(
             if digests[row] not in seen:
                 seen.add(digests[row])
                 signatures[row], text_rows[row] = keys.view(np.int64), row
+                leads[row] = can_be_the_smaller(levels[own], threshold)
     texts = chunk["text"].take(pa.array(text_rows, pa.int64()))
-    return pa.table([chunk["doc_id"], np.diff(bounds), digests, signatures, texts], schema=_INDEX)
+    columns = [chunk["doc_id"], np.diff(bounds), digests, signatures, leads, texts]
+    return pa.table(columns, schema=_INDEX)

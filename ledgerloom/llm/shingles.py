@@ -93,6 +93,11 @@ def prefix_signatures(shingles: np.ndarray, levels: np.ndarray, threshold: Fract
     return np.concatenate(keys)
 
 
+def can_be_the_smaller(levels: np.ndarray, threshold: Fraction) -> bool:
+    """Whether a set shares enough of its shingles to resemble one that is at least as large."""
+    return int(np.count_nonzero(levels > 1)) * (1 + threshold) >= 2 * threshold * len(levels)
+
+
 def similar_sets(shingles: np.ndarray, bounds: np.ndarray, threshold: Fraction) -> np.ndarray:
     """A matrix that tells which of some non-empty sets reach the threshold, in whole numbers.
 

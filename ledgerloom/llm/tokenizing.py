@@ -44,7 +44,10 @@ _PIECES_PER_CALL = 512
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default in the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise FileNotFoundError(f"Set TOKENIZER_DIR to the folder that holds {file_name}.")
+    return os.path.join(folder, file_name)
 
 
 class CachingEncoder:

@@ -125,13 +125,16 @@ def test_pairs_of_classes_give_every_link(spark):
     assert sorted(links.collect()) == sorted(all_links(representatives, Fraction(3, 4)))
 
 
-def test_a_mass_of_near_copies_takes_linear_work(spark):
-    base = prose(1, 100)
-    docs = documents(spark, [(n, f"{base} copy{n}") for n in range(1500)])
+@pytest.mark.parametrize("own_words, visits_each", [(1, 2), (20, 4)], ids=["near", "form letters"])
+def test_a_mass_of_variants_of_one_text_takes_linear_work(spark, own_words, visits_each):
+    # With twenty words of its own, a variant resembles the bare text but no other variant.
+    base = prose(-1, 100)
+    variants = [(n, f"{base} v{n} {prose(n, own_words - 1)}") for n in range(2, 1502)]
     with patch.object(jaccard_join, "_verify", wraps=jaccard_join._verify) as verify:
+        docs = documents(spark, [(0, base), *variants])
         found = similarity_groups(docs, JoinSettings(block_shingles=5000))
-    assert bag(found, "component_id") == {(0,): 1500}
-    assert sum(call.args[0].count() for call in verify.call_args_list) <= 2 * 1500
+    assert bag(found, "component_id") == {(0,): 1501}
+    assert sum(call.args[0].count() for call in verify.call_args_list) <= visits_each * 1501
 
 
 def test_long_texts_are_compared_whole_and_one_of_each_group_stays(spark):
