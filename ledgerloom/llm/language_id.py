@@ -88,7 +88,7 @@ def train_language_model(
     return LanguageModel(idf, np.hstack(centroids), tuple(languages), np.array(spreads))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.6) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.7) -> DataFrame:
     """One row per input row: ``doc_id``, ``lang_pred``, its cosine as ``score``, and ``rejected``.
 
     ``tolerance``, from 0 to 1, is how far a text may fall short of the usual similarity. A rejected
@@ -101,7 +101,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
     return predicted.select("doc_id", "prediction.*")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, tolerance: float = 0.6) -> DataFrame:
+def drop_unidentified(docs: DataFrame, model: LanguageModel, tolerance: float = 0.7) -> DataFrame:
     """The rows that `identify_languages` does not reject, with all their columns."""
     return docs.where(~_prediction(docs, model, tolerance)["rejected"])
 
@@ -158,9 +158,9 @@ def _ngram_counts(text: str) -> np.ndarray:
 
 
 def _tf_idf(ngrams: np.ndarray, idf: np.ndarray) -> _Vector:
-    """Counts are damped by their logarithm, so that one repeated word does not make up a text."""
+    """Counts are damped by a square root, which unlike a logarithm does not flatten long texts."""
     features = ngrams["feature"].astype(np.intp)
-    weights = (1 + np.log(ngrams["count"].astype(np.float32))) * idf[features]
+    weights = np.sqrt(ngrams["count"].astype(np.float32)) * idf[features]
     return _Vector(features, weights / np.sqrt(weights @ weights))
 
 

@@ -1,5 +1,7 @@
 """Language identification by held-out accuracy, on invented languages."""
 
+from itertools import permutations
+
 import numpy as np
 import pytest
 
@@ -44,6 +46,12 @@ def test_the_end_of_a_long_text_counts(model):
     assert model.predict("ka " * 20_000 + prose(1, 50_000, "sz"), tolerance=0.6)[0] == "sz"
 
 
+@pytest.mark.parametrize("opening, rest", list(permutations(SYLLABLES, 2)))
+def test_a_long_mixed_text_takes_the_language_of_its_larger_part(model, opening, rest):
+    text = f"{prose(1, 12_000, opening)} {prose(2, 36_000, rest)}"
+    assert model.predict(text, tolerance=0.6)[0] == rest
+
+
 def test_distant_and_letterless_texts_are_rejected(spark, model):
     foreign = [prose(7, 60).translate(TO_CYRILLIC), "fox hop oxo flop pooh hoof off loop fool " * 9]
     rows = list(enumerate([*foreign, None, "", "12 + 3 = 15 😀", prose(8, 60)]))
