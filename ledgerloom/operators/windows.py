@@ -115,6 +115,7 @@ def with_ordered_windows(
     by: Sequence[str],
     functions: Mapping[str, OrderedFunction],
     *,
+    basis: DataFrame | None = None,
     will_sort: bool = False,
 ) -> DataFrame:
     """Add a column for each function, computed within the groups of ``by``.
@@ -123,11 +124,13 @@ def with_ordered_windows(
     slice is a window of its own, corrected by a small table of what precedes it. With no ``by``
     columns all rows are one group, which is always cut.
 
-    Set ``will_sort`` if the result is going to be sorted by the ``by`` columns, so that window and
-    sort can share one shuffle.
+    When calls are chained, pass the first input as ``basis``: samples and slice summaries are
+    then taken from it, and earlier windows are not computed again. Set ``will_sort`` if the result
+    is going to be sorted by the ``by`` columns, so that window and sort can share one shuffle.
     """
+    basis = rows if basis is None else basis
     orders = list(dict.fromkeys(function.order for function in functions.values()))
-    (sample,) = _sample_large_groups(rows, [by], [name for order in orders for name in order])
+    (sample,) = _sample_large_groups(basis, [by], [name for order in orders for name in order])
     if sample is None:
         whole_group = Window.partitionBy(*by)
         return (partition_for_sort(rows, by) if will_sort else rows).withColumns(
@@ -136,7 +139,7 @@ def with_ordered_windows(
     result = rows
     for order in orders:
         in_order = {name: f for name, f in functions.items() if f.order == order}
-        result = _with_sliced_windows(result, rows, sample, by, order, in_order)
+        result = _with_sliced_windows(result, basis, sample, by, order, in_order)
     return result.select(*rows.columns, *functions)
 
 
