@@ -3,7 +3,7 @@
 Both sides are rewritten as templates, in which such words are typed placeholders (slots). Windows
 of the templates are joined by hash. A match counts only if its slots are filled consistently: what
 the item repeats, the document repeats, and what the item tells apart, the document tells apart.
-Only DataFrame operations are used, and no text is shuffled.
+Only DataFrame operations are used, and no whole text is shuffled.
 """
 
 from functools import reduce
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import identified_texts_of, text_or_empty, without_documents
-from ledgerloom.llm.joins import possibly_among, stored_for_join
+from ledgerloom.llm.joins import possibly_among, salted_join
+from ledgerloom.sources.scratch import materialize
 
 # English numerals that stand for a number.
 NUMBER_WORDS = """
@@ -42,6 +43,8 @@ SENTENCE_OPENERS = """
 _WORD = r"[0-9]+(?:[.,][0-9]+){0,6}|[\p{L}\p{M}]+|[\p{N}\p{Sc}%°]"
 _ANCHOR_WORDS = 5
 _MAX_BROADCAST_WINDOWS = 200_000
+# Against a benchmark of ten million windows, these stop all but 1 in 2,700 unrelated ones.
+_BITMAPS_BEFORE_SHUFFLE = 4
 
 
 def find_contamination(
@@ -137,7 +140,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         F.slice("template", F.col("position") + 1, width).alias("item_template"),
         F.slice("words", F.col("position") + 1, width).alias("item_window"),
     )
-    return stored_for_join(windows.distinct(), "benchmark-windows", _MAX_BROADCAST_WINDOWS)
+    return materialize(windows.distinct(), "benchmark-windows")
 
 
 def _anchored(templates: DataFrame, width: Column) -> DataFrame:
@@ -157,24 +160,38 @@ def _anchored(templates: DataFrame, width: Column) -> DataFrame:
     return templates.withColumn("position", positions).withColumn("anchor", anchor)
 
 
+def _join_on_anchors(texts: DataFrame, item_windows: DataFrame, window_words: int) -> DataFrame:
+    """Each window of a document beside the items' windows that have its anchor.
+
+    A small benchmark is broadcast. For a larger one, the windows that may match are stored and
+    joined with a salt, since a large share of all documents may quote the same item.
+    """
+    anchored = _anchored(with_template(texts), F.lit(_ANCHOR_WORDS))
+
+    def candidates(bitmaps: int) -> DataFrame:
+        return possibly_among(anchored, item_windows, ["anchor"], bitmaps).select(
+            "doc_id",
+            "anchor",
+            "position",
+            F.slice("template", F.col("position") + 1, window_words).alias("template"),
+            F.slice("words", F.col("position") + 1, window_words).alias("window"),
+        )
+
+    if item_windows.count() <= _MAX_BROADCAST_WINDOWS:
+        return candidates(bitmaps=1).join(F.broadcast(item_windows), "anchor")
+    stored = materialize(candidates(_BITMAPS_BEFORE_SHUFFLE), "candidate-windows")
+    return salted_join(stored, item_windows, ["anchor"], spread_by="doc_id")
+
+
 def _matching_windows(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     """Pairs of equal template windows, with the ``bindings`` of item words to document words."""
-    item_windows = _item_windows(benchmark, window_words)
-    anchored = _anchored(with_template(texts), F.lit(_ANCHOR_WORDS))
-    windows = possibly_among(anchored, item_windows, ["anchor"]).select(
-        "doc_id",
-        "anchor",
-        "position",
-        F.slice("template", F.col("position") + 1, window_words).alias("template"),
-        F.slice("words", F.col("position") + 1, window_words).alias("window"),
-    )
     width = F.size("item_template")
     is_verbatim = F.slice("window", 1, width) == F.col("item_window")
     pairs = F.arrays_zip("item_template", "item_window", "window")
     bindings = F.filter(pairs, lambda pair: _is_slot(pair["item_template"]))
     fits_template = F.slice("template", 1, width) == F.col("item_template")
     return (
-        windows.join(item_windows, "anchor")
+        _join_on_anchors(texts, _item_windows(benchmark, window_words), window_words)
         .where(is_verbatim | fits_template & (2 * F.size(bindings) <= width))
         .select(
             "doc_id",

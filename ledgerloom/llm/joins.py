@@ -20,18 +20,23 @@ def stored_for_join(rows: DataFrame, purpose: str, max_rows: int = MAX_BROADCAST
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possibly_among(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], bitmaps: int = 1
+) -> DataFrame:
     """All rows whose keys occur in ``wanted``, and a few others, without shuffling the rows.
 
-    The wanted keys are hashed into a bitmap of at most 8 MiB, which is broadcast. The more keys
-    there are, the more other rows slip through; a wanted row is never lost.
+    The wanted keys are hashed into bitmaps of at most 8 MiB each, which are broadcast. Of the
+    other rows, each bitmap lets about 1.5% through per million keys; a wanted row is never lost.
     """
     hashed = F.xxhash64(*keys)
-    word = F.shiftright(hashed, 6).bitwiseAND(_BITMAP_WORDS - 1)
-    bit = hashed.bitwiseAND(63).cast("int")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(_bit_set(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    for _ in range(bitmaps):
+        word = F.shiftright(hashed, 6).bitwiseAND(_BITMAP_WORDS - 1)
+        bit = hashed.bitwiseAND(63).cast("int")
+        bitmap = wanted.groupBy(word.alias("_word")).agg(_bit_set(bit).alias("_bits"))
+        is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+        rows = rows.join(F.broadcast(bitmap), is_set, "left_semi")
+        hashed = F.xxhash64(hashed)
+    return rows
 
 
 class SaltedGroups(NamedTuple):

@@ -1,14 +1,18 @@
 """Benchmark items in documents. The questions and the people in them are made up."""
 
+from unittest.mock import patch
+
 import pytest
 
 from ledgerloom.llm import decontamination
 from ledgerloom.llm.decontamination import drop_contaminated, find_contamination, with_template
 from tests.llm.support import (
+    AS_ON_LARGE_DATA,
     ODD_TEXTS,
     bag,
     documents,
     frame,
+    largest_partition,
     prose,
     runs_python,
     with_clashing_columns,
@@ -71,10 +75,12 @@ def benchmark(spark):
     return with_clashing_columns(frame(spark, BENCHMARK, ITEMS), "doc_id")
 
 
-@pytest.fixture(scope="module")
-def verdicts(spark, benchmark):
+@pytest.fixture(scope="module", params=[1000, 0], ids=["broadcast", "shuffled"])
+def verdicts(request, spark, benchmark):
     rows = [(n, f"{prose(n, 30)}\n{text}") for n, (text, _) in enumerate(CASES.values())]
-    result = find_contamination(with_clashing_columns(documents(spark, rows), "item_id"), benchmark)
+    docs = with_clashing_columns(documents(spark, rows), "item_id")
+    with patch.object(decontamination, "_MAX_BROADCAST_WINDOWS", request.param):
+        result = find_contamination(docs, benchmark)
     assert not runs_python(result)
     return dict(zip(CASES, sorted(result.collect()), strict=True))
 
@@ -104,6 +110,15 @@ def test_odd_rows_stay_also_when_the_benchmark_is_too_large_to_broadcast(
         assert bag(drop_contaminated(docs, benchmark)) == bag(documents(spark, clean))
 
 
+def test_an_item_that_most_documents_quote_is_not_joined_in_one_task(spark, benchmark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_MAX_BROADCAST_WINDOWS", 0)
+    docs = documents(spark, [(n, "Which river feeds the salt lake?") for n in range(3000)])
+    with settings(spark, AS_ON_LARGE_DATA):
+        matches = decontamination._matching_windows(docs, benchmark, window_words=8)
+        assert largest_partition(matches) < 1000
+        assert bag(matches, "doc_id", "item_id") == {(n, 4): 1 for n in range(3000)}
+
+
 def test_empty_tables(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).collect() == []
     found = find_contamination(documents(spark, [(1, ORIGINAL)]), frame(spark, BENCHMARK, []))

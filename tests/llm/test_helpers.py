@@ -12,21 +12,15 @@ from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.joins import possibly_among, salted_join, stored_for_join, with_group_values
 from ledgerloom.llm.ordering import with_offsets
 from ledgerloom.llm.tasks import fold
-from tests.llm.support import bag, frame
+from tests.llm.support import AS_ON_LARGE_DATA, bag, frame, largest_partition
 from tests.support import plan_of, settings
 
-AS_ON_LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
-
 
 @pytest.fixture
 def skewed(spark):
     return spark.range(4000).selectExpr("id", "IF(id < 3600, 0, id) AS key")
 
 
-def largest_partition(rows):
-    return max(bag(rows.select(F.spark_partition_id())).values())
-
-
 def test_a_hot_group_gets_its_values_without_meeting_in_one_task(spark, skewed):
     with settings(spark, AS_ON_LARGE_DATA):
         result = with_group_values(skewed, ["key"], "id", size=F.count("*"), last=F.max("id"))
@@ -50,6 +44,14 @@ def test_the_bitmap_keeps_all_wanted_rows_and_few_others(spark):
     assert ids >= set(range(0, 100_000, 10)) and len(ids) < 10_100
 
 
+def test_each_further_bitmap_lets_fewer_other_rows_through(spark):
+    rows, wanted = spark.range(-1000, 200_000), spark.range(-1_000_000, 0)
+    one, two = (possibly_among(rows, wanted, ["id"], bitmaps) for bitmaps in (1, 2))
+    assert one.where("id >= 0").count() > 2000
+    kept = bag(two.selectExpr("id < 0 AS is_wanted"))
+    assert kept[True,] == 1000 and kept[False,] < 100
+
+
 def test_only_rows_within_the_bound_are_broadcast(spark):
     with settings(spark, AS_ON_LARGE_DATA):
         for max_rows, is_broadcast in [(5, True), (4, False)]:
