@@ -21,7 +21,8 @@ ALLOW, BLOCK = "allow", "block"
 
 _SIGNALS = ("trust", "distrust")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+# Blanks are matched possessively: trying every split of a long run would take quadratic time.
+_LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
 class Rule(NamedTuple):

@@ -68,6 +68,14 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert found["victim.test"].distrust == 0
 
 
+def test_a_million_blanks_in_a_link_do_not_stall_the_scan(spark):
+    blanks = " " * 1_000_000
+    html = f"<a href={blanks}'/local'> <a href={blanks}'//spam.test'>"
+    pages = frame(spark, PAGES, [(1, "http://farm.test/", html), (2, "http://spam.test/", None)])
+    judged = judge_urls(pages, [Rule(BLOCK, "spam.test")])
+    assert bag(judged, "page_id", "verdict") == {(1, BLOCK): 1, (2, BLOCK): 1}
+
+
 def test_scores_are_personalised_pagerank(spark):
     draw, size = random.Random(0), 30
     edges = [(draw.randrange(25), draw.choice([0, draw.randrange(size)])) for _ in range(90)]
