@@ -1,7 +1,9 @@
 """Operators that prepare a text corpus for training language models.
 
 They take DataFrames with a ``doc_id`` and a ``text`` and read no other column unless they say so,
-so further columns may have any name. The rest of the library does not depend on this package.
+so further columns may have any name. Rows that share a ``doc_id`` are taken for repeats of one
+document, so different texts need different ids. The rest of the library does not depend on this
+package.
 """
 
 import sys
