@@ -10,7 +10,7 @@ from ledgerloom.functions.lines import side_totals
 from ledgerloom.operators.balances import OPENING_BALANCE, summarize_journal
 from ledgerloom.operators.ledger_cleaning import STANDARDIZED_TEXTS, sort_out_lines
 from ledgerloom.plans.running import ControlFailure, report, run_together
-from ledgerloom.sources.publication import publication
+from ledgerloom.sources.publication import database_publication
 from ledgerloom.sources.tables import conform_table, store_table, write_table
 
 
@@ -25,7 +25,7 @@ def build_clean_ledger(
     """
     spark, lines = lines.sparkSession, conform_table(lines, "transactions")
     admitted, set_aside = sort_out_lines(lines, accounts)
-    with publication(spark, output):
+    with database_publication(spark, output):
         ledger, quarantine, _ = run_together(
             spark,
             lambda: store_table(admitted, output, "transactions", keep=["outcome"]),

@@ -2,6 +2,7 @@
 
 Each also replaces the side tables ``quarantine``, ``control_totals`` and ``row_counts``, so that
 none describes an earlier database. Until all are written, the folder is marked as unfinished.
+Earlier ``reports/`` are marked as outdated until they are published again.
 """
 
 from decimal import Decimal
@@ -24,7 +25,12 @@ from ledgerloom.operators.postings import (
 from ledgerloom.operators.windows import materialize_numbered
 from ledgerloom.plans.report_pack import publish_reports, short_reports
 from ledgerloom.plans.running import report, run_together
-from ledgerloom.sources.publication import publication, require_finished
+from ledgerloom.sources.publication import (
+    database_publication,
+    publication,
+    reports_folder,
+    require_finished,
+)
 from ledgerloom.sources.schemas import TABLES
 from ledgerloom.sources.tables import (
     Books,
@@ -75,7 +81,7 @@ def load_ledger_tables(source: Books, output: str, replace: bool = True) -> Data
     keeps_journal = not replace and has_table(spark, output, "transactions")
     lines = books.transactions.limit(0) if keeps_journal else books.transactions
     lines_mode = "ignore" if keeps_journal else "overwrite"
-    with publication(spark, output):
+    with (database_publication if replace else publication)(spark, output):
         accounts = write_table(books.accounts, output, "accounts", mode)
         admitted = lines.join(accounts, "account_code", "left_semi").select(*lines.columns)
         refused = check_account_refs(lines, accounts)
@@ -113,7 +119,7 @@ def build_ledger_database(
     )
     journal = attach_account_names(lines, accounts)
     none_rejected = conform_table(journal, "transactions").limit(0)
-    with publication(spark, output):
+    with database_publication(spark, output):
         *stored, _ = run_together(
             spark,
             partial(store_table, accounts, output, "accounts"),
@@ -134,7 +140,7 @@ def build_and_report(
 ) -> DataFrame:
     """Build the database, publish the short reports under ``reports/``, return the scorecard."""
     books = build_ledger_database(measures, rules, accounts, output, opening)
-    spark, folder = measures.sparkSession, f"{output}/reports"
+    spark, folder = measures.sparkSession, reports_folder(output)
     with publication(spark, folder):
         return publish_reports(spark, short_reports(books), folder)["health_scorecard"]
 

@@ -32,7 +32,7 @@ from ledgerloom.operators.summary_reports import monthly_pnl
 from ledgerloom.operators.windows import materialize_numbered
 from ledgerloom.plans.report_pack import full_reports, publish_reports, report_scopes
 from ledgerloom.plans.running import report, run_together
-from ledgerloom.sources.publication import publication
+from ledgerloom.sources.publication import database_publication, publication, reports_folder
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.statement_files import WHOLE_BOOKS
 from ledgerloom.sources.tables import Books, store_table, write_table
@@ -67,7 +67,7 @@ def statements_to_reports(exports: DataFrame, output: str) -> DataFrame:
     """
     documents = materialize(parse_statements(exports.where(_shows_whole_books())), "documents")
     dated = statement_to_summary(documents)
-    with publication(exports.sparkSession, output):
+    with database_publication(exports.sparkSession, output):
         summary, _ = run_together(
             exports.sparkSession,
             lambda: _store_summary(newest_periods(cross_check_periods(dated)), output),
@@ -92,7 +92,7 @@ def statements_to_journal(exports: DataFrame, accounts: DataFrame, output: str)
     unknown = exports.join(accounts, "account_code", "left_anti")
     documents = materialize(parse_statements(known), "documents")
     periods = newest_periods(statement_to_summary(documents))
-    with publication(exports.sparkSession, output):
+    with database_publication(exports.sparkSession, output):
         journal, _ = run_together(
             exports.sparkSession,
             lambda: _store_journal(periods, accounts, output),
@@ -116,7 +116,7 @@ def statements_to_report_pack(exports: DataFrame, accounts: DataFrame, output: s
     checked = cross_check_periods(statement_to_summary(documents))
     periods = materialize(newest_periods(checked), "periods")
     loaded = documents.join(periods, "statement_id", "left_semi")
-    with publication(spark, output):
+    with database_publication(spark, output):
         *tables, _, _ = run_together(
             spark,
             partial(store_table, accounts, output, "accounts"),
@@ -126,12 +126,13 @@ def statements_to_report_pack(exports: DataFrame, accounts: DataFrame, output: s
             partial(_publish_workbooks, loaded, output),
         )
         _, journal, summary = books = Books(*tables)
-        reports, *_ = run_together(
-            spark,
-            lambda: publish_reports(spark, full_reports(books), f"{output}/reports"),
-            lambda: write_table(trial_balance(journal), output, "trial_balance"),
-            lambda: write_table(reconcile_balances(summary, journal), output, "reconciliation"),
-        )
+        with publication(spark, reports_folder(output)):
+            reports, *_ = run_together(
+                spark,
+                lambda: publish_reports(spark, full_reports(books), reports_folder(output)),
+                lambda: write_table(trial_balance(journal), output, "trial_balance"),
+                lambda: write_table(reconcile_balances(summary, journal), output, "reconciliation"),
+            )
     counts = _rows_per_year(
         line_count=journal, summary_rows=summary, report_rows=report_scopes(reports, ENTITY_YEAR)
     )

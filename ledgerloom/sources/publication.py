@@ -13,11 +13,11 @@ from ledgerloom.sources.filesystem import exists, read_text, write_text
 
 STATUS_FILE = "_STATUS"
 
-_UNFINISHED, _FINISHED = "unfinished\n", "finished\n"
+_UNFINISHED, _FINISHED, _OUTDATED = "unfinished\n", "finished\n", "outdated\n"
 
 
 class UnfinishedOutput(RuntimeError):
-    """The job that writes a folder is still running, or was interrupted."""
+    """The job that writes a folder is running or was interrupted, or its input was replaced."""
 
 
 @contextmanager
@@ -28,8 +28,24 @@ def publication(spark: SparkSession, folder: str) -> Iterator[None]:
     write_text(spark, f"{folder}/{STATUS_FILE}", _FINISHED)
 
 
+@contextmanager
+def database_publication(spark: SparkSession, folder: str) -> Iterator[None]:
+    """A `publication` of ledger tables, which marks the reports on the earlier ones as outdated."""
+    with publication(spark, folder):
+        reports_status = f"{reports_folder(folder)}/{STATUS_FILE}"
+        if exists(spark, reports_status):
+            write_text(spark, reports_status, _OUTDATED)
+        yield
+
+
+def reports_folder(database: str) -> str:
+    """Where a database keeps the reports on its own tables."""
+    return f"{database}/reports"
+
+
 def require_finished(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder whose last job has not finished. One without a status is plain input."""
-    status = f"{folder}/{STATUS_FILE}"
-    if exists(spark, status) and read_text(spark, status) != _FINISHED:
-        raise UnfinishedOutput(f"The job that writes {folder} has not finished; run it again.")
+    """Refuse a folder that is unfinished or outdated. One without a status is plain input."""
+    status_file = f"{folder}/{STATUS_FILE}"
+    if exists(spark, status_file) and (status := read_text(spark, status_file)) != _FINISHED:
+        problem = "is outdated" if status == _OUTDATED else "has not finished"
+        raise UnfinishedOutput(f"The last run that wrote {folder} {problem}; run the job again.")

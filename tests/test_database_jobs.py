@@ -13,7 +13,7 @@ from pyspark.errors import SparkRuntimeException
 from ledgerloom.functions.periods import MONTHS
 from ledgerloom.plans import database
 from ledgerloom.plans.report_pack import run_report_pack, short_reports
-from ledgerloom.sources.publication import UnfinishedOutput
+from ledgerloom.sources.publication import UnfinishedOutput, require_finished
 from ledgerloom.sources.tables import Books, read_books
 from tests.support import CHART, RULES, Interruption, rows_of, settings, table, values_of
 
@@ -65,6 +65,18 @@ def test_one_job_rebuilds_the_database_and_publishes_the_short_reports(spark, fo
     assert list(pivot)[3:] == ["salaries", "cogs", "marketing", "rent"]
 
 
+def test_reports_are_outdated_once_their_tables_are_replaced(spark, folder):
+    reports = f"{folder}/reports"
+    database.build_and_report(*inputs(spark), folder)
+    database.load_ledger_tables(books_of(spark, [{}]), folder, replace=False)
+    require_finished(spark, reports)
+
+    database.build_ledger_database(*inputs(spark, MEASURES[:1]), folder)
+    assert read_books(spark, folder).transactions.count() == 7
+    with pytest.raises(UnfinishedOutput, match="outdated"):
+        require_finished(spark, reports)
+
+
 def test_short_reports_put_odd_months_in_the_fourth_quarter(spark):
     summary = [dict(month="Jan", total_credit=4, net_profit_loss=1)]
     pack = short_reports(books_of(spark, [], summary))

@@ -175,6 +175,7 @@ def test_xml_files_reach_the_database_and_the_scorecard(spark, tmp_path, folder)
     ]
     assert [rows.count() for rows in read_books(spark, folder)] == [len(CHART), 4, 2]
     assert len(list(Path(folder, "reports").glob("*.parquet/_SUCCESS"))) == 16
+    assert Path(folder, "reports", "_STATUS").read_text() == "finished\n"
     assert sorted(workbooks_in(folder)) == [2, 4, 5]
     assert quarantined(spark, folder) == [
         (2, "undatable_period"),
