@@ -20,6 +20,7 @@ from ledgerloom.sources.scratch import materialize, materialize_and_measure
 ALLOW, BLOCK = "allow", "block"
 
 _SIGNALS = ("trust", "distrust")
+_TOLERANCE = 1e-3
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Blanks are matched possessively: trying every split of a long run would take quadratic time.
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -68,7 +69,9 @@ def judge_urls(
     if seeds is not None:
         ruled = ruled.union(seeds.select(ascii_lower(F.col("host")), *_SIGNALS))
     links = located.select(F.col("host").alias("source"), F.explode("targets").alias("target"))
-    scores = propagate(links.where("source != ''"), ruled.where("host != ''"))
+    # The error of a score must stay well below the threshold, however low that is set.
+    tolerance = min(_TOLERANCE, min_distrust / 50) if min_distrust > 0 else _TOLERANCE
+    scores = propagate(links.where("source != ''"), ruled.where("host != ''"), tolerance=tolerance)
 
     judged = salted_join(located.drop("targets"), scores, ["host"], "page_id", "left")
     is_distrusted = F.col("distrust") >= F.greatest(
@@ -85,7 +88,7 @@ def judge_urls(
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = _TOLERANCE
 ) -> DataFrame:
     """The personalised PageRank of every host that a seed reaches: ``trust`` and ``distrust``.
 
@@ -93,8 +96,9 @@ def propagate(
     walk returns to the seeds with probability ``1 - damping``, and always at a dead end. Each
     score sums to the weight of its seeds, so thresholds do not depend on the size of the graph.
 
-    Each step passes on only what arrived in the step before, and is stored. It ends when less
-    than ``tolerance`` of the weight is still moving: after 43 steps at most, by default.
+    Each step passes on only what arrived in the step before, and is stored. It ends when all
+    further steps together could not change any score by more than ``tolerance``, however many
+    seeds there are. By default that takes up to 54 steps for a weight of 1, and 139 for a million.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must lie in [0, 1) and the tolerance be positive.")
@@ -113,7 +117,7 @@ def propagate(
     seeds = seeds.unpivot("host", list(_SIGNALS), "signal", "mass")
     arrived, seeded = store(seeds.where("host IS NOT NULL AND mass > 0"))
     steps, moving, visits = [arrived], seeded, seeded
-    while any(mass > tolerance * start for mass, start in zip(moving, seeded)):
+    while max(moving) * damping / (1 - damping) > tolerance:
         passed = edges.join(arrived)
         mass = damping * F.col("mass") / F.col("receivers")
         arrived, moving = store(

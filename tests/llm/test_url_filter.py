@@ -68,6 +68,29 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert found["victim.test"].distrust == 0
 
 
+@pytest.mark.parametrize("unrelated", [0, 5000])
+def test_unrelated_seeds_leave_a_link_farm_blocked(spark, unrelated):
+    html = {
+        "spam.test": None,
+        "farm.test": "<a href=//spam.test>",
+        "feeder.test": "<a href=//farm.test>",
+    }
+    pages = frame(spark, PAGES, [(0, f"http://{host}/", text) for host, text in html.items()])
+    seeds = frame(spark, SEEDS, [(f"other{n}.test", 0.0, 1.0) for n in range(unrelated)])
+    judged = judge_urls(pages, [Rule(BLOCK, "spam.test")], seeds)
+    found = {row.host: row for row in judged.collect()}
+    assert [found[host].verdict for host in html] == [BLOCK] * 3
+    visits = 0.85 ** np.arange(3)
+    exact = visits * (1 + unrelated) / (visits.sum() + unrelated)
+    assert [found[host].distrust for host in html] == pytest.approx(exact)
+
+
+def test_a_low_threshold_is_met_by_faint_distrust(spark):
+    pages = frame(spark, PAGES, [(1, "http://farm.test/", "<a href=//spam.test>")])
+    seeds = frame(spark, SEEDS, [("spam.test", 0.0, 1e-4)])
+    assert judge_urls(pages, [], seeds, min_distrust=1e-5).first().verdict == BLOCK
+
+
 def test_a_million_blanks_in_a_link_do_not_stall_the_scan(spark):
     blanks = " " * 1_000_000
     html = f"<a href={blanks}'/local'> <a href={blanks}'//spam.test'>"
