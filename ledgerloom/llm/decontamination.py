@@ -62,15 +62,20 @@ def find_contamination(
     other values in its slots. Without a matching window, ``item_id`` is null.
 
     Punctuation, spacing and a change to all upper or all lower case make no difference. A window
-    that is mostly slots must match word for word. Consistency is the share of the pairings of
-    slot values that is one to one. Items of fewer than five words are too common to prove anything
-    and match nothing, as do null and empty texts. Texts are searched whole, ties go to the smaller
-    ``item_id``, repeated rows count once, and documents without an id are left out.
+    may hold any number of slots. But as any table of figures fits a run of slots, other values
+    count only in an occurrence that also shares wording with the item: a window word for word,
+    half a window's worth of ordinary words, or the whole template with at least one such word.
+
+    Consistency is the share of the pairings of slot values that is one to one. Items of fewer than
+    five words are too common to prove anything and match nothing, as do null and empty texts. Texts
+    are searched whole, ties go to the smaller ``item_id``, repeated rows count once, and documents
+    without an id are left out.
     """
     if window_words < _ANCHOR_WORDS:
         raise ValueError(f"A window needs at least {_ANCHOR_WORDS} words.")
     texts = identified_texts_of(docs)
     matches = _matching_windows(texts, benchmark, window_words)
+    matches = _with_common_windows(matches, texts, benchmark, window_words)
     evidence = _evidence(matches, min_consistency)
 
     is_leak = F.col("matched_words") >= F.least(F.lit(min_words), "item_words")
@@ -140,7 +145,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         F.slice("template", F.col("position") + 1, width).alias("item_template"),
         F.slice("words", F.col("position") + 1, width).alias("item_window"),
     )
-    return materialize(windows.distinct(), "benchmark-windows")
+    return windows.distinct()
 
 
 def _anchored(templates: DataFrame, width: Column) -> DataFrame:
@@ -149,15 +154,29 @@ def _anchored(templates: DataFrame, width: Column) -> DataFrame:
     Where those are nearly all slots, as in a table of figures, the words are hashed instead of the
     template, so that no anchor is common to everything.
     """
-    last = F.size("template") - width
-    positions = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     tokens, words = (
         [F.get(name, F.col("position") + offset) for offset in range(_ANCHOR_WORDS)]
         for name in ("template", "words")
     )
     slots = reduce(add, (_is_slot(token).cast("int") for token in tokens))
     anchor = F.when(slots < _ANCHOR_WORDS - 1, F.xxhash64(*tokens)).otherwise(F.xxhash64(*words))
-    return templates.withColumn("position", positions).withColumn("anchor", anchor)
+    return _positioned(templates, width).withColumn("anchor", anchor)
+
+
+def _positioned(templates: DataFrame, width: Column) -> DataFrame:
+    last = F.size("template") - width
+    positions = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
+    return templates.withColumn("position", positions)
+
+
+def _document_windows(positioned: DataFrame, window_words: int, *kept: str) -> DataFrame:
+    return positioned.select(
+        "doc_id",
+        *kept,
+        "position",
+        F.slice("template", F.col("position") + 1, window_words).alias("template"),
+        F.slice("words", F.col("position") + 1, window_words).alias("window"),
+    )
 
 
 def _join_on_anchors(texts: DataFrame, item_windows: DataFrame, window_words: int) -> DataFrame:
@@ -169,13 +188,8 @@ def _join_on_anchors(texts: DataFrame, item_windows: DataFrame, window_words: in
     anchored = _anchored(with_template(texts), F.lit(_ANCHOR_WORDS))
 
     def candidates(bitmaps: int) -> DataFrame:
-        return possibly_among(anchored, item_windows, ["anchor"], bitmaps).select(
-            "doc_id",
-            "anchor",
-            "position",
-            F.slice("template", F.col("position") + 1, window_words).alias("template"),
-            F.slice("words", F.col("position") + 1, window_words).alias("window"),
-        )
+        possible = possibly_among(anchored, item_windows, ["anchor"], bitmaps)
+        return _document_windows(possible, window_words, "anchor")
 
     if item_windows.count() <= _MAX_BROADCAST_WINDOWS:
         return candidates(bitmaps=1).join(F.broadcast(item_windows), "anchor")
@@ -183,55 +197,103 @@ def _join_on_anchors(texts: DataFrame, item_windows: DataFrame, window_words: in
     return salted_join(stored, item_windows, ["anchor"], spread_by="doc_id")
 
 
+def _join_on_shifts(
+    texts: DataFrame, item_windows: DataFrame, matches: DataFrame, window_words: int
+) -> DataFrame:
+    """Items' windows beside what a document has in their place, wherever the item has a match."""
+    occurrences = matches.select("doc_id", "item_key", "shift").distinct()
+    wanted = salted_join(occurrences, item_windows, ["item_key"], spread_by="doc_id")
+    wanted = wanted.withColumn("position", F.col("shift") + F.col("item_position"))
+    wanted = materialize(wanted.drop("anchor", "shift"), "wanted-windows")
+    quoting = with_template(possibly_among(texts, wanted, ["doc_id"]))
+    place = ["doc_id", "position"]
+    possible = possibly_among(_positioned(quoting, F.lit(_ANCHOR_WORDS)), wanted, place)
+    return _document_windows(possible, window_words).join(wanted, place)
+
+
 def _matching_windows(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Pairs of equal template windows, with the ``bindings`` of item words to document words."""
+    """Pairs of windows that share an anchor and have equal words or equal templates."""
+    item_windows = materialize(_item_windows(benchmark, window_words), "benchmark-windows")
+    return _verified(_join_on_anchors(texts, item_windows, window_words))
+
+
+def _with_common_windows(
+    matches: DataFrame, texts: DataFrame, benchmark: DataFrame, window_words: int
+) -> DataFrame:
+    """Complete each occurrence by the windows whose template is too common to be an anchor."""
+    leading_slots = F.size(F.filter(F.slice("item_template", 1, _ANCHOR_WORDS), _is_slot))
+    common = _item_windows(benchmark, window_words).where(leading_slots >= _ANCHOR_WORDS - 1)
+    common = materialize(common, "common-windows")
+    if common.isEmpty():
+        return matches
+    matches = materialize(matches, "matching-windows")
+    return matches.union(_verified(_join_on_shifts(texts, common, matches, window_words)))
+
+
+def _verified(candidates: DataFrame) -> DataFrame:
+    """The pairs that match, with the ``bindings`` of item words to document words in the slots.
+
+    ``wording`` holds the positions in the item of the window's other, ordinary words.
+    """
     width = F.size("item_template")
     is_verbatim = F.slice("window", 1, width) == F.col("item_window")
     pairs = F.arrays_zip("item_template", "item_window", "window")
     bindings = F.filter(pairs, lambda pair: _is_slot(pair["item_template"]))
     fits_template = F.slice("template", 1, width) == F.col("item_template")
-    return (
-        _join_on_anchors(texts, _item_windows(benchmark, window_words), window_words)
-        .where(is_verbatim | fits_template & (2 * F.size(bindings) <= width))
-        .select(
-            "doc_id",
-            "item_key",
-            "item_id",
-            "item_words",
-            width.alias("width"),
-            "item_position",
-            (F.col("position") - F.col("item_position")).alias("shift"),
-            is_verbatim.alias("is_verbatim"),
-            bindings.alias("bindings"),
-        )
+    wording = F.transform(
+        "item_template", lambda token, at: F.when(~_is_slot(token), F.col("item_position") + at)
+    )
+    return candidates.where(is_verbatim | fits_template).select(
+        "doc_id",
+        "item_key",
+        "item_id",
+        "item_words",
+        width.alias("width"),
+        "item_position",
+        (F.col("position") - F.col("item_position")).alias("shift"),
+        is_verbatim.alias("is_verbatim"),
+        bindings.alias("bindings"),
+        F.array_compact(wording).alias("wording"),
     )
 
 
 def _evidence(matches: DataFrame, min_consistency: float) -> DataFrame:
     """Per document and item, the words matched. No list here grows beyond the item's length.
 
-    Windows with the same shift are one occurrence of the item. If its slots are inconsistent,
-    only its word-for-word windows count.
+    Windows with the same shift are one occurrence of the item. If its slots are inconsistent, or
+    it shares hardly more than slots with the item, only its word-for-word windows count.
     """
+
+    def words_covered(starts: Column) -> Column:
+        covered = F.transform(starts, lambda at: F.sequence(at, at + F.col("width") - 1))
+        return F.size(F.array_distinct(F.flatten(covered)))
+
     pair = ["doc_id", "item_key", "item_id", "item_words", "width"]
     occurrences = matches.groupBy(*pair, "shift").agg(
         F.collect_set("item_position").alias("starts"),
         F.collect_set(F.when(F.col("is_verbatim"), F.col("item_position"))).alias("verbatim"),
         F.array_distinct(F.flatten(F.collect_set("bindings"))).alias("bindings"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("wording")))).alias("ordinary_words"),
+    )
+    is_whole = words_covered(F.col("starts")) == F.col("item_words")
+    shares_wording = (
+        (F.size("verbatim") > 0)
+        | (2 * F.col("ordinary_words") >= F.col("width"))
+        | is_whole & (F.col("ordinary_words") > 0)
     )
     one_to_one = F.least(
         F.size(F.array_distinct("bindings.item_window")),
         F.size(F.array_distinct("bindings.window")),
     )
     is_consistent = one_to_one >= min_consistency * F.size("bindings")
+    is_instance = is_consistent & shares_wording
     windows = occurrences.select(
         *pair,
-        (is_consistent & (F.size("verbatim") < F.size("starts"))).alias("reparameterised"),
-        F.explode(F.when(is_consistent, F.col("starts")).otherwise(F.col("verbatim"))).alias("at"),
+        (is_instance & (F.size("verbatim") < F.size("starts"))).alias("reparameterised"),
+        F.explode(F.when(is_instance, F.col("starts")).otherwise(F.col("verbatim"))).alias("at"),
     )
-    covered = F.transform(F.collect_set("at"), lambda at: F.sequence(at, at + F.col("width") - 1))
     return windows.groupBy(*pair).agg(
-        F.size(F.array_distinct(F.flatten(covered))).alias("matched_words"),
+        words_covered(F.collect_set("at")).alias("matched_words"),
         F.bool_or("reparameterised").alias("reparameterised"),
     )
 

@@ -27,6 +27,9 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Orla", "Benet", "Orla", 3, 4, "miles")
 PASSAGE = prose(77, 40)
 FIGURES = " ".join(map(str, range(20)))
+SHOPPING = "{0} buys {2} kg for ${3} and {1} buys {4} kg for ${5}. How much do they pay?"
+DRIVING = "Tom drives {0} miles in 2 hours. What is the average speed?"
+SERIES = "Work out the median of {0} and round it down to {1}"
 ITEMS = [
     (1, ORIGINAL),
     (2, PASSAGE),
@@ -35,6 +38,10 @@ ITEMS = [
     (5, "far too short"),
     (6, FIGURES),
     (7, None),
+    (8, SHOPPING.format("Tom", "Ann", 3, 5, 2, 4)),
+    (9, DRIVING.format(120)),
+    (10, SERIES.format(list(range(100, 120)), list(range(200, 210)))),
+    (11, "Tom owes Ann $5 plus 3%"),
     (None, ""),
     (1, ORIGINAL),
 ]
@@ -66,6 +73,21 @@ CASES = {
     "a common phrase": ("far too short", (False, None, 0, False)),
     "the same figures": (FIGURES, (True, 6, 20, False)),
     "other figures": (" ".join(map(str, range(50, 90))), (False, None, 0, False)),
+    "rich in slots": (SHOPPING.format("Imre", "Zoë", 7, 9, 6, 8), (True, 8, 20, True)),
+    "rich in slots that do not correspond": (
+        SHOPPING.format("Imre", "Imre", 7, 7, 7, 7),
+        (False, None, 0, False),
+    ),
+    "short, with one other number": (DRIVING.format(150), (True, 9, 12, True)),
+    "with long runs of other figures": (
+        SERIES.format(list(range(300, 320)), list(range(400, 410))),
+        (True, 10, 40, True),
+    ),
+    "other figures after one shared word": (
+        f"a table of {list(range(300, 320))}",
+        (False, None, 0, False),
+    ),
+    "mostly slots throughout": ("Tom owes Ann $5 plus 4%", (True, 11, 8, True)),
     "at the end of a long text": (f"{prose(5, 200_000)} {PASSAGE}", (True, 2, 40, False)),
 }
 
