@@ -6,6 +6,7 @@ the item repeats, the document repeats, and what the item tells apart, the docum
 Only DataFrame operations are used, and no whole text is shuffled.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -41,6 +42,7 @@ SENTENCE_OPENERS = """
 """.split()
 
 _WORD = r"[0-9]+(?:[.,][0-9]+){0,6}|[\p{L}\p{M}]+|[\p{N}\p{Sc}%°]"
+_SLOTS = ["<number>", "<unit>", "<name>"]
 _ANCHOR_WORDS = 5
 _MAX_BROADCAST_WINDOWS = 200_000
 # Against a benchmark of ten million windows, these stop all but 1 in 2,700 unrelated ones.
@@ -136,7 +138,8 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
     width = F.least(F.lit(window_words), F.size("words"))
     readings = items.withColumn("template", F.explode(F.array("template", caseless)))
-    windows = _anchored(readings, F.greatest(width, F.lit(_ANCHOR_WORDS))).select(
+    positioned = _positioned(readings, F.greatest(width, F.lit(_ANCHOR_WORDS)))
+    windows = _anchored(positioned, [width]).select(
         "anchor",
         "item_key",
         "item_id",
@@ -148,22 +151,45 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return windows.distinct()
 
 
-def _anchored(templates: DataFrame, width: Column) -> DataFrame:
-    """One row per ``position`` at which ``width`` words remain, with a hash of the first five.
+def _anchored(positioned: DataFrame, widths: Sequence[Column | int]) -> DataFrame:
+    """One row per ``anchor`` of each position: hashes of which matching windows share at least one.
 
-    Where those are nearly all slots, as in a table of figures, the words are hashed instead of the
-    template, so that no anchor is common to everything.
+    The first five lower-cased words find copies, whatever their capitals. The first five tokens of
+    the template find other values. Where those are nearly all slots, the whole template is hashed
+    instead, for each of the ``widths`` that an item's window may have. Slots alone are no anchor,
+    since that would pair every table of figures with every other; see `_with_common_windows`.
     """
     tokens, words = (
         [F.get(name, F.col("position") + offset) for offset in range(_ANCHOR_WORDS)]
         for name in ("template", "words")
     )
     slots = reduce(add, (_is_slot(token).cast("int") for token in tokens))
-    anchor = F.when(slots < _ANCHOR_WORDS - 1, F.xxhash64(*tokens)).otherwise(F.xxhash64(*words))
-    return _positioned(templates, width).withColumn("anchor", anchor)
+    # How many tokens of the template each anchor spans; 0 stands for the words. Without a slot,
+    # the first five tokens are the words, and one anchor serves for both.
+    spans = (
+        F.when(F.col("slots") == 0, F.array(F.lit(0)))
+        .when(F.col("slots") < _ANCHOR_WORDS - 1, F.array(F.lit(0), F.lit(_ANCHOR_WORDS)))
+        .otherwise(F.array(F.lit(0), *map(F.lit, widths)))
+    )
+    spanned = F.slice("template", F.col("position") + 1, F.col("span"))
+    has_wording = F.size(F.array_except(spanned, F.lit(_SLOTS))) > 0
+    anchor = F.when(F.col("span") == 0, F.xxhash64(*words)).when(
+        (F.col("position") + F.col("span") <= F.size("template"))
+        & ((F.col("slots") < _ANCHOR_WORDS) | has_wording),
+        F.xxhash64(spanned),
+    )
+    return (
+        positioned.withColumn("slots", slots)
+        .withColumn("span", F.explode(spans))
+        # Through a generator, the anchor is computed once and not again in each filter on it.
+        .withColumn("anchor", F.explode(F.array(anchor)))
+        .where(F.col("anchor").isNotNull())
+        .drop("slots", "span")
+    )
 
 
 def _positioned(templates: DataFrame, width: Column) -> DataFrame:
+    """One row per ``position`` at which ``width`` words remain."""
     last = F.size("template") - width
     positions = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     return templates.withColumn("position", positions)
@@ -180,12 +206,13 @@ def _document_windows(positioned: DataFrame, window_words: int, *kept: str) -> D
 
 
 def _join_on_anchors(texts: DataFrame, item_windows: DataFrame, window_words: int) -> DataFrame:
-    """Each window of a document beside the items' windows that have its anchor.
+    """Each window of a document beside the items' windows that share an anchor with it.
 
     A small benchmark is broadcast. For a larger one, the windows that may match are stored and
     joined with a salt, since a large share of all documents may quote the same item.
     """
-    anchored = _anchored(with_template(texts), F.lit(_ANCHOR_WORDS))
+    positioned = _positioned(with_template(texts), F.lit(_ANCHOR_WORDS))
+    anchored = _anchored(positioned, range(_ANCHOR_WORDS, window_words + 1))
 
     def candidates(bitmaps: int) -> DataFrame:
         possible = possibly_among(anchored, item_windows, ["anchor"], bitmaps)
@@ -220,9 +247,8 @@ def _matching_windows(texts: DataFrame, benchmark: DataFrame, window_words: int)
 def _with_common_windows(
     matches: DataFrame, texts: DataFrame, benchmark: DataFrame, window_words: int
 ) -> DataFrame:
-    """Complete each occurrence by the windows whose template is too common to be an anchor."""
-    leading_slots = F.size(F.filter(F.slice("item_template", 1, _ANCHOR_WORDS), _is_slot))
-    common = _item_windows(benchmark, window_words).where(leading_slots >= _ANCHOR_WORDS - 1)
+    """Complete each occurrence by its windows of slots alone, whose template is no anchor."""
+    common = _item_windows(benchmark, window_words).where(F.forall("item_template", _is_slot))
     common = materialize(common, "common-windows")
     if common.isEmpty():
         return matches

@@ -29,6 +29,7 @@ PASSAGE = prose(77, 40)
 FIGURES = " ".join(map(str, range(20)))
 SHOPPING = "{0} buys {2} kg for ${3} and {1} buys {4} kg for ${5}. How much do they pay?"
 DRIVING = "Tom drives {0} miles in 2 hours. What is the average speed?"
+LUNCH = "{0} gives {1} ${2} for lunch. How much money is left?"
 SERIES = "Work out the median of {0} and round it down to {1}"
 ITEMS = [
     (1, ORIGINAL),
@@ -42,6 +43,9 @@ ITEMS = [
     (9, DRIVING.format(120)),
     (10, SERIES.format(list(range(100, 120)), list(range(200, 210)))),
     (11, "Tom owes Ann $5 plus 3%"),
+    (12, LUNCH.format("Tom", "Ann", 5)),
+    (13, "name the river that feeds the salt lake"),
+    (14, "Tom lends Ann $5"),
     (None, ""),
     (1, ORIGINAL),
 ]
@@ -88,6 +92,14 @@ CASES = {
         (False, None, 0, False),
     ),
     "mostly slots throughout": ("Tom owes Ann $5 plus 4%", (True, 11, 8, True)),
+    "opening with slots": (LUNCH.format("Imre", "Zoë", 9), (True, 12, 12, True)),
+    "one window, opening with slots": ("Imre owes Zoë €9 plus 4%", (True, 11, 8, True)),
+    "less than a window, opening with slots": ("Imre lends Zoë €9 for now", (True, 14, 5, True)),
+    "with a capital that the item lacks": (
+        "Name the river that feeds the salt lake.",
+        (True, 13, 8, False),
+    ),
+    "in title case": (PASSAGE.title(), (True, 2, 40, False)),
     "at the end of a long text": (f"{prose(5, 200_000)} {PASSAGE}", (True, 2, 40, False)),
 }
 
