@@ -8,13 +8,16 @@ folder and read again, so a lost executor costs no more than its own tasks.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import read_corpus_table
 from ledgerloom.llm.decontamination import drop_contaminated
 from ledgerloom.llm.exact_dedup import drop_exact_duplicates
 from ledgerloom.llm.jaccard_join import JoinSettings, drop_near_duplicates
 from ledgerloom.llm.language_id import drop_unidentified, train_language_model
-from ledgerloom.llm.queries import packing_plan
+from ledgerloom.llm.packing import cut_examples, pack_pieces
+from ledgerloom.llm.queries import END_ID, SEQUENCE_LIMITS, TRAINING_TOKENIZER
+from ledgerloom.llm.tokenizing import CachingEncoder, tokenize, tokenizer_path
 from ledgerloom.sources.scratch import materialize
 
 
@@ -52,8 +55,22 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4,096. A null or empty text is only an end id."""
-    return packing_plan(docs)
+    """Place every row's tokens in sequences of 4,096. A null or empty text is only an end id.
+
+    Each piece keeps its ``ids``, so `assemble_sequences` needs nothing but this result.
+    """
+    tokens = tokenize(docs, CachingEncoder(tokenizer_path(TRAINING_TOKENIZER)), END_ID)
+    return pack_pieces(cut_examples(tokens, SEQUENCE_LIMITS), SEQUENCE_LIMITS).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "loss_tokens",
+        "ids",
+    )
 
 
 STAGES = [

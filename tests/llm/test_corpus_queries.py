@@ -13,8 +13,9 @@ import pytest
 import corpus_pipeline
 from ledgerloom.llm import queries
 from ledgerloom.llm.definitions import EXACT_DUPLICATES_SQL, JACCARD_GROUPS_SQL
+from ledgerloom.llm.packing import assemble_sequences
 from ledgerloom.sources.scratch import materialize
-from tests.llm.support import bag, frame, library_ids, prose, with_clashing_columns
+from tests.llm.support import bag, frame, library_ids, prose, unpacked, with_clashing_columns
 from tests.support import assert_same_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -189,6 +190,21 @@ def test_the_pipeline_packs_what_its_filters_keep(spark, planted, folder):
     assert bag(packed, "doc_id") == Counter(zip([*range(20), 31, 50, None]))
 
 
+def test_the_packed_pieces_give_sequences_with_every_token(spark, folder):
+    texts = {1: prose(1, 60), 2: prose(2, 6000), 3: None}
+    docs = frame(spark, DOCUMENTS, texts.items())
+    packed = materialize(corpus_pipeline.pack(spark, docs, folder), "packing")
+    assert all(row.ids_crc32 == zlib.crc32(row.ids) for row in packed.collect())
+    pieces = sorted(
+        (part.doc_id, part.start, unpacked(sequence.ids)[part.offset : part.offset + part.length])
+        for sequence in assemble_sequences(packed, queries.SEQUENCE_LIMITS).collect()
+        for part in sequence.segments
+    )
+    for doc_id, text in texts.items():
+        found = [token for owner, _, ids in pieces if owner == doc_id for token in ids]
+        assert found == [*library_ids(queries.TRAINING_TOKENIZER, text), queries.END_ID]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, folder):
     frame(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id long, text string", []).write.parquet(f"{folder}/benchmark.parquet")
