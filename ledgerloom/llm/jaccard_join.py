@@ -196,8 +196,9 @@ def _tile_visits(postings: DataFrame, settings: JoinSettings) -> DataFrame:
         F.max("block").alias("last"),
         F.when(is_one_component, F.min("component_id")).alias("sole_component"),
     )
+    placed, partners = _by_roster(placed, partners)
     needed = (
-        salted_join(placed, partners, ["signature"], spread_by="doc_id")
+        salted_join(placed, partners, ["roster"], spread_by="doc_id")
         .where("leads OR partner_leads")
         .where(~F.col("sole_component").eqNullSafe(F.col("component_id")))
         .groupBy("doc_id", "group", "block", "partner")
@@ -208,6 +209,23 @@ def _tile_visits(postings: DataFrame, settings: JoinSettings) -> DataFrame:
     return needed.withColumn("tile", F.xxhash64(F.least(*sides), F.greatest(*sides)))
 
 
+def _by_roster(placed: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace ``signature`` on both sides by ``roster``, a hash of all the bucket's partners.
+
+    Similar documents share many buckets, and most of those name the same partners. Merged, they
+    set a document against these partners once, and not once for each of its keys.
+    """
+    partners = materialize(partners, "bucket-partners")
+    entry = F.xxhash64(*partners.drop("signature").columns)
+    rosters = partners.groupBy("signature").agg(F.bit_xor(entry).alias("roster"))
+
+    def merged(rows: DataFrame, spread_by: str) -> DataFrame:
+        named = salted_join(rows, rosters, ["signature"], spread_by)
+        return materialize(named.drop("signature").distinct(), "rosters")
+
+    return merged(placed, "doc_id"), merged(partners, "partner")
+
+
 def _verify(
     visits: DataFrame, index: DataFrame, settings: JoinSettings, choose_links: _Links
 ) -> DataFrame:

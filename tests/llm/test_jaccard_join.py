@@ -137,6 +137,23 @@ def test_a_mass_of_variants_of_one_text_takes_linear_work(spark, own_words, visi
     assert sum(call.args[0].count() for call in verify.call_args_list) <= visits_each * 1501
 
 
+def test_a_document_is_set_against_its_partners_once_for_all_its_keys(spark):
+    # Form letters share many keys with each other, and stay apart.
+    base = prose(-1, 400)
+    letters = [(n, f"{base} v{n} {prose(n, 54)}") for n in range(2, 302)]
+    joined = []
+
+    def salted_join(*arguments, join=jaccard_join.salted_join, **options):
+        joined.append(join(*arguments, **options))
+        return joined[-1]
+
+    with patch.object(jaccard_join, "salted_join", salted_join):
+        links, _ = similar_pairs(documents(spark, [(0, base), *letters]))
+    assert sorted(links.collect()) == [(n, 0) for n, _ in letters]
+    (meetings,) = (rows for rows in joined if {"doc_id", "partner"} <= set(rows.columns))
+    assert meetings.count() <= 4 * 301
+
+
 def test_long_texts_are_compared_whole_and_one_of_each_group_stays(spark):
     start, end, other_end = prose(1, 60_000), prose(2, 20_000), prose(3, 20_000)
     texts = [f"{start} {end}", f"{start} {end} more", f"{start} {other_end}", None, None]
