@@ -21,6 +21,9 @@ from ledgerloom.sources.scratch import materialize
 
 SAMPLING_INTERVAL = Decimal("250000")
 
+# Queueing and pairing a line takes about 500 bytes of a task's memory.
+MATCHED_LINES_PER_TASK = 500_000
+
 # How often each leading digit occurs under the first-digit law.
 DIGIT_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
 
@@ -50,11 +53,13 @@ def duplicate_postings(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def match_offsetting_lines(lines: DataFrame) -> DataFrame:
+def match_offsetting_lines(
+    lines: DataFrame, lines_per_task: int = MATCHED_LINES_PER_TASK
+) -> DataFrame:
     """Pair debits one-to-one with equal credits on the same account, oldest first.
 
     Each side is numbered and equal numbers pair up, so the work is linear however many lines share
-    an amount.
+    an amount. A task takes about ``lines_per_task`` lines at most, which never changes a result.
     """
     item = ["amount", "entity_id", "account_code"]
     movements = lines.where(or_zero("debit") != or_zero("credit")).select(
@@ -71,7 +76,8 @@ def match_offsetting_lines(lines: DataFrame) -> DataFrame:
         "debits": running_sum(F.col("is_debit").cast("int"), oldest_first),
     }
     turn = F.when(F.col("is_debit"), F.col("debits")).otherwise(F.col("lines") - F.col("debits"))
-    queued = with_ordered_windows(movements, item, so_far).withColumn("turn", turn)
+    queued = with_ordered_windows(movements, item, so_far, rows_per_task=lines_per_task)
+    queued = queued.withColumn("turn", turn)
 
     def of_side(is_debit: bool, name: str) -> Column:
         return F.max(F.when(F.col("is_debit") == is_debit, F.col(name)))
