@@ -13,8 +13,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.bitmaps import possibly_among
 from ledgerloom.llm.corpus import identified_texts_of, text_or_empty, without_documents
-from ledgerloom.llm.joins import possibly_among, salted_join
+from ledgerloom.llm.joins import salted_join
 from ledgerloom.sources.scratch import materialize
 
 # English numerals that stand for a number.

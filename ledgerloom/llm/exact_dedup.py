@@ -8,13 +8,14 @@ normalised and hashed in full. No text is ever shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.bitmaps import possibly_among
 from ledgerloom.llm.corpus import (
     ascii_lower,
     identified_texts_of,
     without_documents,
     without_repeated_rows,
 )
-from ledgerloom.llm.joins import possibly_among, with_group_values
+from ledgerloom.llm.joins import with_group_values
 from ledgerloom.sources.scratch import materialize
 
 

@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.bitmaps import possibly_among
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.corpus import without_documents, without_repeated_rows
-from ledgerloom.llm.joins import possibly_among, salted_join, with_group_values
+from ledgerloom.llm.joins import salted_join, with_group_values
 from ledgerloom.llm.prefix_index import build_prefix_index
 from ledgerloom.llm.shingles import shingle_sets, similar_sets
 from ledgerloom.sources.scratch import materialize

@@ -6,12 +6,12 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.bitmaps import bit_set
 from ledgerloom.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 # The salts in use by a key are the bits of one long. Adaptive execution splits further if needed.
 _SALTS = 64
-_BITMAP_WORDS = 1 << 20
 
 
 def stored_for_join(rows: DataFrame, purpose: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -20,25 +20,6 @@ def stored_for_join(rows: DataFrame, purpose: str, max_rows: int = MAX_BROADCAST
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def possibly_among(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], bitmaps: int = 1
-) -> DataFrame:
-    """All rows whose keys occur in ``wanted``, and a few others, without shuffling the rows.
-
-    The wanted keys are hashed into bitmaps of at most 8 MiB each, which are broadcast. Of the
-    other rows, each bitmap lets about 1.5% through per million keys; a wanted row is never lost.
-    """
-    hashed = F.xxhash64(*keys)
-    for _ in range(bitmaps):
-        word = F.shiftright(hashed, 6).bitwiseAND(_BITMAP_WORDS - 1)
-        bit = hashed.bitwiseAND(63).cast("int")
-        bitmap = wanted.groupBy(word.alias("_word")).agg(_bit_set(bit).alias("_bits"))
-        is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-        rows = rows.join(F.broadcast(bitmap), is_set, "left_semi")
-        hashed = F.xxhash64(hashed)
-    return rows
-
-
 class SaltedGroups(NamedTuple):
     """Rows with a salt, and one row per key that knows which salts the key's rows have.
 
@@ -55,7 +36,7 @@ class SaltedGroups(NamedTuple):
         """Derive the salt from ``spread_by``. The aggregates are combined before the shuffle."""
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
         values = [value.alias(name) for name, value in aggregates.items()]
-        groups = salted.groupBy(*keys).agg(_bit_set(F.col("_salt")).alias("_salts"), *values)
+        groups = salted.groupBy(*keys).agg(bit_set(F.col("_salt")).alias("_salts"), *values)
         return cls(salted, groups, list(keys))
 
     def stored(self, purpose: str) -> Self:
@@ -84,7 +65,3 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join that spreads the ``rows`` of a key over tasks by ``spread_by``."""
     return SaltedGroups.of(rows, keys, spread_by).join(other, how)
-
-
-def _bit_set(bit: Column) -> Column:
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))

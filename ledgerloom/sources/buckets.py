@@ -9,14 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.bitmaps import bitmaps_for, possibly_among, surely_not_among
 from ledgerloom.frames import newest
-from ledgerloom.sources.filesystem import matching_paths
+from ledgerloom.sources.filesystem import hold_more_than, matching_paths
 from ledgerloom.sources.increments import IncrementalTable
 
 # Runs of this many ids go round the buckets. Stored tables depend on both numbers.
 IDS_PER_RUN = 1 << 15
 BUCKETS = 4096
 
+# Beyond these sizes keys are not broadcast, and bitmaps keep unrelated rows out of the shuffle.
+MAX_BROADCAST_IDS = 1_000_000
+MAX_UNSIFTED_CHANGE_BYTES = 32 << 20
+
 _PART = re.compile(r"increment=(\d+)/bucket=(\d+)/whole=(true|false)$")
 
 
@@ -52,16 +57,21 @@ class BucketedTable(IncrementalTable):
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows of the ids in ``wanted``. No other bucket is listed or read."""
-        ids = wanted.select(self.keys[0])
-        buckets = self._parts(before, self._buckets_of(ids)).values()
-        parts = [part for bucket in buckets for part in bucket]
-        found = self._scan(parts).join(ids.distinct(), self.keys[0], "left_semi")
+        key = self.keys[0]
+        ids = wanted.select(F.col(key).cast(self.schema[key].dataType))
+        counts = self._rows_per_bucket(ids)
+        parts = [part for bucket in self._parts(before, set(counts)).values() for part in bucket]
+        if (id_count := sum(counts.values())) <= MAX_BROADCAST_IDS:
+            found = self._scan(parts).join(F.broadcast(ids.distinct()), key, "left_semi")
+        else:
+            candidates = possibly_among(self._scan(parts), ids, [key], bitmaps_for(id_count))
+            found = candidates.join(ids.distinct(), key, "left_semi")
         return self._newest(found, list({part.increment for part in parts}))
 
     def _rows_to_store(self, rows: DataFrame, increment: int) -> DataFrame:
         rows, parts = rows.select(*self.schema.names), self._parts(increment)
         due = {bucket for bucket in parts if len(parts[bucket]) >= self.merge_every}
-        if due and (due := due & self._buckets_of(rows)):
+        if due and (due := due & self._rows_per_bucket(rows).keys()):
             earlier = self._merged(parts[bucket] for bucket in due)
             rows = self._match(earlier, rows, "left_anti").union(rows)
         is_whole = ~self._bucket().isin(sorted(parts.keys() - due))
@@ -70,8 +80,8 @@ class BucketedTable(IncrementalTable):
     def _bucket(self) -> Column:
         return F.pmod(F.call_function("div", F.col(self.keys[0]), F.lit(IDS_PER_RUN)), BUCKETS)
 
-    def _buckets_of(self, rows: DataFrame) -> set[int]:
-        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+    def _rows_per_bucket(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket()).count().collect())
 
     def _parts(self, before: int | None, only: set[int] | None = None) -> dict[int, list[_Part]]:
         """Per bucket, its last whole part and the changes since."""
@@ -91,9 +101,19 @@ class BucketedTable(IncrementalTable):
         for whole, *later in buckets:
             (bases if later else settled).append(whole)
             changes += later
-        untouched = self._match(self._scan(bases), self._scan(changes), "left_anti")
+        untouched = self._untouched(bases, changes)
         changed = newest(self._scan(changes), self.keys, "increment")
         return self._scan(settled).union(untouched).unionByName(changed).drop("increment")
 
+    def _untouched(self, bases: list[_Part], changes: list[_Part]) -> DataFrame:
+        """The rows that no change replaces. Only those that one might replace are shuffled."""
+        rows, changed = self._scan(bases), self._scan(changes)
+        folders = (part.folder for part in changes)
+        if not hold_more_than(self.spark, folders, MAX_UNSIFTED_CHANGE_BYTES):
+            return self._match(rows, changed, "left_anti")
+        sieve = changed, self.keys, bitmaps_for(changed.count())
+        strays = self._match(possibly_among(rows, *sieve), changed.hint("merge"), "left_anti")
+        return surely_not_among(rows, *sieve).union(strays)
+
     def _scan(self, parts: Iterable[_Part]) -> DataFrame:
         return self._read_folders([part.folder for part in parts])

@@ -8,8 +8,9 @@ from operator import add
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.bitmaps import possibly_among
 from ledgerloom.llm.components import connected_components
-from ledgerloom.llm.joins import possibly_among, salted_join, stored_for_join, with_group_values
+from ledgerloom.llm.joins import salted_join, stored_for_join, with_group_values
 from ledgerloom.llm.ordering import with_offsets
 from ledgerloom.llm.tasks import fold
 from tests.llm.support import AS_ON_LARGE_DATA, bag, frame, largest_partition
