@@ -228,3 +228,17 @@ def scans_of(spark, location):
                 if (metric := ids["number of output rows"]) in values:
                     by_metric[metric] = int(values[metric].replace(",", ""))
     counts += by_metric.values()
+
+
+@contextmanager
+def writes_to(spark, location):
+    """Gives a list that ends up with the names of the plan nodes of each write to a location."""
+    plans = []
+    spark.range(1).collect()
+    first = _executions(spark)[0].executionsList().last().executionId() + 1
+    yield plans
+    store, as_java = _executions(spark)
+    for execution in range(first, store.executionsList().last().executionId() + 1):
+        nodes = list(as_java(store.planGraph(execution).allNodes()))
+        if any("InsertInto" in node.name() and str(location) in node.desc() for node in nodes):
+            plans.append({node.name() for node in nodes})

@@ -1,17 +1,20 @@
 """Stored tables, incremental tables and scratch space."""
 
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ledgerloom.plans.adhoc import run_sql
+from ledgerloom.plans.running import run_together
 from ledgerloom.sources import tables
 from ledgerloom.sources.buckets import BucketedTable
 from ledgerloom.sources.increments import IncrementalTable
 from ledgerloom.sources.schemas import JOURNAL
 from ledgerloom.sources.scratch import materialize, scratch_path
-from tests.support import deliver, rows_of, table, values_of
+from tests.support import deliver, rows_of, settings, table, values_of, writes_to
 
 
 def test_an_omitted_amount_is_zero_but_an_explicit_null_stays(spark):
@@ -46,6 +49,27 @@ def test_tables_are_replaced_kept_or_appended_to(spark, folder):
     assert Path(folder, "transactions.parquet", "year=2023").is_dir()
 
 
+@pytest.mark.parametrize("years", [3, 40])
+def test_a_journal_is_stored_by_year_without_a_planned_sort_or_shuffle(spark, folder, years):
+    deliver(folder, "journal_lines", [dict(year=1990 + n % years) for n in range(120)])
+    lines = tables.read_table(spark, folder, "journal_lines")
+    with writes_to(spark, tables.table_path(folder, "transactions")) as plans:
+        stored = tables.write_table(lines, folder, "transactions")
+    assert [nodes & {"Sort", "Exchange"} for nodes in plans] == [set()]
+    assert sorted(rows_of(stored)) == sorted(rows_of(lines))
+    assert len({Path(file).parent for file in stored.inputFiles()}) == years
+
+
+def test_writes_leave_the_sessions_limit_on_open_files_as_it_was(spark, folder):
+    write = partial(tables.write_table, table(spark, "transactions", [{}]), name="transactions")
+    run_together(spark, *(partial(write, f"{folder}/{n}") for n in range(3)))
+    pytest.raises(AnalysisException, write, f"{folder}/0", mode="error")
+    assert spark.conf.get(tables.OPEN_FILES_SETTING, None) is None
+    with settings(spark, {tables.OPEN_FILES_SETTING: 2}):
+        write(f"{folder}/0")
+        assert spark.conf.get(tables.OPEN_FILES_SETTING) == "2"
+
+
 def test_sql_sees_the_journal_under_both_names_and_takes_parameters(spark, folder):
     deliver(folder, "journal_lines", [dict(debit=1), dict(debit=5)])
     for name in ("journal_lines", "transactions"):
