@@ -14,7 +14,16 @@ from ledgerloom.plans.running import ControlFailure
 from ledgerloom.plans.year_end_close import close_financial_years
 from ledgerloom.sources.publication import UnfinishedOutput
 from ledgerloom.sources.tables import read_books, read_table
-from tests.support import CHART, NOON, Interruption, interrupted_write, rows_of, table, values_of
+from tests.support import (
+    CHART,
+    NOON,
+    Interruption,
+    interrupted_write,
+    rows_of,
+    table,
+    values_of,
+    writes_to,
+)
 
 
 @pytest.fixture
@@ -55,6 +64,14 @@ def test_lines_are_repaired_or_set_aside_and_a_second_pass_finds_nothing(spark,
     assert values_of(build_clean_ledger(journal, accounts, second), "outcome") == ["clean"] * 2
 
 
+def test_clean_lines_are_not_held_for_a_sort_on_their_way_to_the_ledger(spark, chart, tmp_path):
+    lines = table(spark, "journal_lines", [dict(year=2020 + n % 3, debit=n % 8) for n in range(9)])
+    with writes_to(spark, tmp_path / "transactions.parquet") as plans:
+        outcomes = build_clean_ledger(lines, chart, str(tmp_path))
+    assert [nodes & {"Sort"} for nodes in plans] == [set()]
+    assert values_of(outcomes, "outcome", order=["txn_id"]) == ["clean"] * 8 + ["duplicate"]
+
+
 def test_a_clean_ledger_that_lost_a_line_is_not_published(spark, chart, folder):
     lines = table(spark, "journal_lines", [dict(debit=1), dict(debit=2)])
     incomplete = clean_ledger.sort_out_lines(lines.where("txn_id = 1"), chart)
