@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.bitmaps import bitmaps_for, possibly_among
 from ledgerloom.functions.lines import gross_value, net_debit, posted_value, wording
 from ledgerloom.functions.money import as_money, from_cents, or_zero, to_cents, total
 from ledgerloom.functions.periods import (
@@ -15,12 +16,15 @@ from ledgerloom.functions.periods import (
     period_index,
     period_index_of,
 )
-from ledgerloom.operators.group_totals import with_group_totals
+from ledgerloom.operators.group_totals import repeated_keys, with_group_totals
 from ledgerloom.operators.windows import row_number, running_sum, with_ordered_windows
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, materialize_and_measure
 
 SAMPLING_INTERVAL = Decimal("250000")
 
+# Counting a line's fingerprint takes about 200 bytes of a task's memory.
+COUNTED_LINES_PER_TASK = 500_000
+
 # Queueing and pairing a line takes about 500 bytes of a task's memory.
 MATCHED_LINES_PER_TASK = 500_000
 
@@ -28,26 +32,30 @@ MATCHED_LINES_PER_TASK = 500_000
 DIGIT_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
 
 
-def duplicate_postings(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def duplicate_postings(
+    lines: DataFrame, keep: Sequence[str] = (), lines_per_task: int = COUNTED_LINES_PER_TASK
+) -> DataFrame:
     """Lines that repeat a line with a lower id, the original, in all that makes a posting.
 
     That is entity, date, account, side, voucher type, amounts and the whole description, up to
     letter case and outer spaces. ``copies`` counts the original too; the ``keep`` columns follow.
+    A task counts about ``lines_per_task`` fingerprints at most, which never changes a result.
     """
     fields = ["entity_id", "txn_date", "account_code", "txn_type", "voucher_type"]
     amounts = {side: or_zero(side) for side in ("debit", "credit")}
     postings = lines.select("txn_id", *fields, "description", *amounts, *keep).withColumns(amounts)
     # A hash of the short fields rules out most lines, so only the rest are compared in full.
-    suspects = with_group_totals(
-        postings.withColumn("fingerprint", F.xxhash64(*fields, *amounts)),
-        ["fingerprint"],
-        {"alike": F.count("*")},
-        having=F.col("alike") > 1,
+    hashed = postings.withColumn("fingerprint", F.xxhash64(*fields, *amounts))
+    shared, (shared_count,) = materialize_and_measure(
+        repeated_keys(hashed, "fingerprint", lines_per_task), "fingerprints", [F.count("*")]
     )
+    # In a large ledger, a single bitmap would let more unrelated lines through than copies.
+    bitmaps = max(2, bitmaps_for(shared_count))
+    suspects = possibly_among(hashed, shared, ["fingerprint"], bitmaps).drop("fingerprint")
     suspects = materialize(suspects.withColumn("description", wording()), "suspects")
     sets = {"original_txn_id": F.min("txn_id"), "copies": F.count("*")}
     return (
-        with_group_totals(suspects, [*fields, *amounts, "description"], sets)
+        with_group_totals(suspects, [*fields, *amounts, "description"], sets, F.col("copies") > 1)
         .where(F.col("txn_id") != F.col("original_txn_id"))
         .select("txn_id", "original_txn_id", "entity_id", "copies", "debit", "credit", *keep)
     )

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.condensing import line_count
-from ledgerloom.operators.windows import min_split_rows
-from ledgerloom.sources.scratch import materialize_and_measure
+from ledgerloom.operators.windows import min_split_rows, tasks_for
+from ledgerloom.sources.scratch import materialize, materialize_and_measure
 
 # The most groups whose totals are broadcast without asking the planner.
 MAX_BROADCAST_GROUPS = 10_000
 
+# A key with a tenth of a task's rows is then nearly always sampled twice.
+_SAMPLE_ROWS_PER_TASK = 100
+
 
 class GroupTotals:
     """Aggregates per group, computed and materialized at once, with the size of each group.
@@ -65,3 +68,24 @@ def with_group_totals(
 ) -> DataFrame:
     """Add each group's aggregates to its own rows; see `GroupTotals`."""
     return GroupTotals(rows, by, aggregates, having).attach(rows)
+
+
+def repeated_keys(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """The values of a nearly unique column that occur more than once. It must not hold nulls.
+
+    A plain aggregation would hold every key of an input split in memory, and save no shuffling.
+    Here keys are shuffled first, to tasks of about ``rows_per_task`` rows at most. Those that
+    repeat within a sample need no count, so a very frequent key burdens no task.
+    """
+
+    def repeated(keys: DataFrame) -> DataFrame:
+        return keys.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key)
+
+    keys, (row_count,) = materialize_and_measure(rows.select(key), "keys", [F.count("*")])
+    tasks = tasks_for(keys, row_count, rows_per_task)
+    if tasks is None:
+        return repeated(keys)
+    sample = keys.sample(min(1.0, _SAMPLE_ROWS_PER_TASK / rows_per_task), seed=0)
+    frequent = materialize(repeated(sample), "frequent-keys")
+    others = keys.join(F.broadcast(frequent), key, "left_anti")
+    return frequent.unionByName(repeated(others.repartition(tasks, key)))

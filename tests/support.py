@@ -1,5 +1,6 @@
 """Small tables for tests, and ways to look at results. All figures and names are made up."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -242,3 +243,22 @@ def writes_to(spark, location):
         nodes = list(as_java(store.planGraph(execution).allNodes()))
         if any("InsertInto" in node.name() and str(location) in node.desc() for node in nodes):
             plans.append({node.name() for node in nodes})
+
+
+@contextmanager
+def memory_peaks(spark):
+    """Gives a list that ends up with the most bytes that a task held for each aggregate or sort."""
+    peaks = []
+    spark.range(1).collect()
+    first = _executions(spark)[0].executionsList().last().executionId() + 1
+    yield peaks
+    store, as_java = _executions(spark)
+    for execution in range(first, store.executionsList().last().executionId() + 1):
+        listed = store.executionMetrics(execution).mkString("\0").split("\0")
+        values = dict(pair.split(" -> ", 1) for pair in listed if pair)
+        for node in as_java(store.planGraph(execution).allNodes()):
+            ids = {each.name(): str(each.accumulatorId()) for each in as_java(node.metrics())}
+            if (metric := ids.get("peak memory")) in values:
+                # The sizes are given in the order total, least, median and most.
+                size, unit = re.findall(r"([\d.]+) ([KMG]?)i?B", values[metric])[-1]
+                peaks.append(float(size) * 1024 ** ["", "K", "M", "G"].index(unit))
